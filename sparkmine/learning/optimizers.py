@@ -1,0 +1,54 @@
+"""Update rules. Each changes ``state`` in place: the weights, then two vectors for its own memory."""
+
+from __future__ import annotations
+
+import numpy as np
+
+_TINY = 1e-8
+
+
+def sgd(state: np.ndarray, gradient: np.ndarray, rate: float, steps: float) -> None:
+    """Gradient descent with momentum 0.9."""
+    weights, velocity, _ = state
+    velocity += gradient - 0.1 * velocity
+    weights -= rate * velocity
+
+
+def adagrad(state: np.ndarray, gradient: np.ndarray, rate: float, steps: float) -> None:
+    """Steps scaled by the root of all squared gradients so far (Duchi et al., 2011)."""
+    weights, _, squares = state
+    squares += gradient * gradient
+    weights -= rate * gradient / (np.sqrt(squares) + _TINY)
+
+
+def rmsprop(state: np.ndarray, gradient: np.ndarray, rate: float, steps: float) -> None:
+    """Steps scaled by the root of a moving mean of squared gradients (Tieleman and Hinton, 2012)."""
+    weights, _, squares = state
+    squares += 0.01 * (gradient * gradient - squares)
+    weights -= rate * gradient / (np.sqrt(squares) + _TINY)
+
+
+def adadelta(state: np.ndarray, gradient: np.ndarray, rate: float, steps: float) -> None:
+    """Steps scaled by the ratio of recent moves to recent gradients (Zeiler, 2012)."""
+    weights, moves, squares = state
+    squares += 0.1 * (gradient * gradient - squares)
+    move = gradient * np.sqrt((moves + 1e-6) / (squares + 1e-6))
+    moves += 0.1 * (move * move - moves)
+    weights -= rate * move
+
+
+def adam(state: np.ndarray, gradient: np.ndarray, rate: float, steps: float) -> None:
+    """Moving means of the gradient and its square, corrected for their start (Kingma and Ba, 2015)."""
+    weights, mean, squares = state
+    mean += 0.1 * (gradient - mean)
+    squares += 0.001 * (gradient * gradient - squares)
+    weights -= rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps) * mean / (np.sqrt(squares) + _TINY)
+
+
+def adamw(state: np.ndarray, gradient: np.ndarray, rate: float, steps: float) -> None:
+    """Adam with a weight decay of 0.01 outside the gradient (Loshchilov and Hutter, 2019)."""
+    state[0] *= 1 - 0.01 * rate
+    adam(state, gradient, rate, steps)
+
+
+OPTIMIZERS = {rule.__name__: rule for rule in (sgd, adagrad, rmsprop, adadelta, adam, adamw)}

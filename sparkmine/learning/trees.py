@@ -1,0 +1,154 @@
+"""Random forests and boosted trees for binary labels.
+
+MLlib grows trees over any amount of data, but runs a Spark job per tree level: 3,600 jobs for 600
+boosted trees of depth 6. That only pays for large fits. So each fit's size is checked, and those
+below ``ROWS_PER_TASK`` run side by side as one task each, on the same binned features.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.functions.arrays import to_numpy
+from sparkmine.learning.linear import sigmoid
+from sparkmine.operators.joins import union_all
+from sparkmine.runtime import concurrently, materialize, shared_root
+
+ROWS_PER_TASK = 250_000
+BINS = 32
+
+
+def _binned(features: np.ndarray, training: np.ndarray) -> np.ndarray:
+    """Each varying feature as its quantile bin among the training rows, one feature per matrix row."""
+    cuts = np.quantile(features[training], np.arange(1, BINS) / BINS, axis=0, method="lower")
+    bins = np.stack([np.unique(edges).searchsorted(values) for edges, values in zip(cuts.T, features.T)])
+    varying = np.ptp(bins[:, training], axis=1) > 0
+    return bins[varying] if varying.any() else bins[:1]
+
+
+def _split_gains(slots: np.ndarray, weights: np.ndarray | None, targets: np.ndarray, histograms: int) -> np.ndarray:
+    """How far a cut after each bin lowers the squared error (for 0/1 targets, the Gini impurity)."""
+    counts, sums = (np.bincount(slots, w, histograms * BINS).reshape(-1, BINS).cumsum(axis=1) for w in (weights, targets))
+    balance = counts * (counts[:, -1:] - counts)
+    surplus = sums * counts[:, -1:] - sums[:, -1:] * counts
+    return np.where(balance > 0, surplus * surplus / np.maximum(balance, 1), -1.0)
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """Trees on resampled rows, each split choosing the best cut of one random feature."""
+
+    trees: int
+    max_depth: int
+    seed: int = 2020
+
+    def estimator(self) -> Estimator:
+        """The MLlib estimator with these settings."""
+        return RandomForestClassifier(
+            numTrees=self.trees, maxDepth=self.max_depth, featureSubsetStrategy="1", maxBins=BINS, seed=self.seed
+        )
+
+    def probabilities(self, bins: np.ndarray, labels: np.ndarray, training: np.ndarray) -> np.ndarray:
+        """The trees' mean share of label 1. Held-out rows follow the splits with weight zero."""
+        rng, total, pool = np.random.default_rng(self.seed), np.zeros(len(labels)), np.flatnonzero(training)
+        for _ in range(self.trees):
+            weights = np.bincount(rng.choice(pool, len(pool)), minlength=len(labels)).astype(np.float64)
+            rows, nodes, ones = np.arange(len(labels)), np.zeros(len(labels), np.int64), weights * labels
+            for depth in range(self.max_depth + 1):
+                shares = np.bincount(nodes, ones) / np.maximum(np.bincount(nodes, weights), 1)
+                mixed = (shares > 0) & (shares < 1) & (depth < self.max_depth)
+                going = mixed[nodes]
+                total[rows[~going]] += shares[nodes[~going]]
+                if not mixed.any():
+                    break
+                rows, weights, ones, nodes = rows[going], weights[going], ones[going], (mixed.cumsum() - 1)[nodes[going]]
+                values = bins[rng.integers(len(bins), size=mixed.sum())[nodes], rows]
+                gains = _split_gains(nodes * BINS + values, weights, ones, mixed.sum())
+                nodes = 2 * nodes + (values > np.where(gains.max(axis=1) < 0, BINS, gains.argmax(axis=1))[nodes])
+        return total / self.trees
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Gradient boosting for log loss (Friedman, 2002), each tree on a ``row_share`` of the rows."""
+
+    trees: int
+    row_share: float
+    learning_rate: float
+    max_depth: int = 6
+    seed: int = 2020
+
+    def estimator(self) -> Estimator:
+        """The MLlib estimator with these settings."""
+        return GBTClassifier(
+            maxIter=self.trees,
+            subsamplingRate=self.row_share,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            maxBins=BINS,
+            seed=self.seed,
+        )
+
+    def probabilities(self, bins: np.ndarray, labels: np.ndarray, training: np.ndarray) -> np.ndarray:
+        """Fit each tree to the residuals and move its leaves by one Newton step."""
+        rng, pool, width = np.random.default_rng(self.seed), np.flatnonzero(training), len(bins)
+        margins = np.full(len(labels), np.log(labels[pool].mean() / (1 - labels[pool].mean())))
+        cells, everyone = bins + BINS * np.arange(width)[:, None], np.arange(len(labels))
+        for _ in range(self.trees):
+            rows = np.sort(rng.choice(pool, max(1, round(self.row_share * len(pool))), replace=False))
+            p = sigmoid(margins[rows])
+            residuals, nodes = labels[rows] - p, np.zeros(len(labels), np.int64)
+            sampled, targets = cells.take(rows, axis=1), np.tile(residuals, width)
+            for depth in range(self.max_depth):
+                slots = (sampled + nodes[rows] * width * BINS).ravel()
+                gains = _split_gains(slots, None, targets, width << depth).reshape(1 << depth, -1)
+                features, cuts = np.divmod(gains.argmax(axis=1), BINS)
+                cuts[gains.max(axis=1) <= 0] = BINS
+                nodes = 2 * nodes + (bins[features[nodes], everyone] > cuts[nodes])
+            pulls, curvatures = (np.bincount(nodes[rows], w, 1 << self.max_depth) for w in (residuals, p * (1 - p)))
+            margins += self.learning_rate * np.clip(pulls / np.maximum(curvatures, 1e-12), -10, 10)[nodes]
+        return sigmoid(margins)
+
+
+Ensemble = RandomForest | BoostedTrees
+
+
+def _score_in_task(batches: Iterator[pa.RecordBatch], settings: Mapping[int, Ensemble]) -> Iterator[pa.RecordBatch]:
+    if parts := list(batches):
+        rows = pa.Table.from_batches(parts).sort_by([("part", "ascending"), ("key", "ascending")])
+        training = to_numpy(rows["part"]) == 0
+        bins, labels = _binned(to_numpy(rows["features"]), training), to_numpy(rows["label"]) * training
+        scores = settings[rows["dataset"][0].as_py()].probabilities(bins, labels, training)
+        yield from rows.drop_columns("features").append_column("score", pa.array(scores)).filter(~training).to_batches()
+
+
+def _score_with_mllib(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
+    vectors = rows.withColumn("features", array_to_vector(F.col("features")))
+    scored = ensemble.estimator().fit(vectors.where("part = 0")).transform(vectors.where("part = 1"))
+    return materialize(scored.select(*rows.drop("features").columns, vector_to_array(F.col("probability"))[1].alias("score")))
+
+
+def ensemble_scores(rows: DataFrame, settings: Mapping[int, Ensemble], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Fit each ``dataset`` on its rows of ``part`` 0, and give those of part 1 the ``score`` of label 1."""
+    spark = rows.sparkSession
+    sizes = dict(rows.groupBy("dataset").count().collect())
+    large = [dataset for dataset in sorted(sizes) if sizes[dataset] > rows_per_task]
+    small = rows.where(~F.col("dataset").isin(large)).repartitionById(max(sizes, default=0) + 1, "dataset")
+    schema = f"{rows.drop('features').schema.toDDL()}, score double"
+    scores = [small.mapInArrow(partial(_score_in_task, settings=dict(settings)), schema)]
+    if large:
+        # MLlib cuts the lineage of long boosting runs only if the context has a checkpoint folder.
+        shared_root(spark)
+        fits = [partial(_score_with_mllib, rows.where(F.col("dataset") == d), settings[d]) for d in large]
+        scores += concurrently(spark, fits)
+    return union_all(scores)
