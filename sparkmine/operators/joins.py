@@ -72,6 +72,8 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     oversized = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).select(*keys)
     if oversized.isEmpty():
         return rows, None
+    if not keys:
+        return rows.limit(0), rows
     oversized = materialize(oversized)
     return group_join(rows, oversized, keys, "left_anti"), group_join(rows, oversized, keys, "left_semi")
 
@@ -83,19 +85,19 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     of bands is joined on its own, so no task meets more than about ``tile_rows`` squared
     pairs of one key. Other keys are joined as usual.
     """
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
-    bands = (
-        sides.groupBy(*keys)
-        .agg(
-            F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _left_bands"),
-            F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _right_bands"),
-        )
-        .where("_left_bands > 1 OR _right_bands > 1")
+    sides = union_all(rows.select(*keys, F.lit(rows is left).alias("_left")) for rows in (left, right))
+    bands = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _left_bands"),
+        F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _right_bands"),
     )
     tile = [*keys, "_left_band", "_right_band"]
 
     def banded(rows: DataFrame, own: str, other: str) -> DataFrame:
-        copies = lookup_join(rows, bands, keys).select(
+        if keys:
+            sized = lookup_join(rows, bands.where("_left_bands > 1 OR _right_bands > 1"), keys)
+        else:
+            sized = rows.withColumns({name: bands.select(name).scalar() for name in bands.columns})
+        copies = sized.select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), F.expr(f"greatest(_{own}_bands, 1)")).alias(f"_{own}_band"),
             F.expr(f"explode(sequence(0L, greatest(_{other}_bands, 1) - 1)) AS _{other}_band"),

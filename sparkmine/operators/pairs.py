@@ -30,9 +30,8 @@ def unordered_pairs(rows: DataFrame, keys: Sequence[str], id_column: str, tile_r
     This is only for results that are defined pair by pair; the clustering jobs never need
     it. A large group is cut into tiles, so its pairs come from many tasks.
     """
-    rows, tile_keys = (rows, keys) if keys else (rows.withColumn("_table", F.lit(0)), ["_table"])
-    pairs = tiled_join(suffixed(rows, "a", tile_keys), suffixed(rows, "b", tile_keys), tile_keys, tile_rows)
-    return pairs.where(F.col(f"{id_column}_a") < F.col(f"{id_column}_b")).drop("_table")
+    pairs = tiled_join(suffixed(rows, "a", keys), suffixed(rows, "b", keys), keys, tile_rows)
+    return pairs.where(F.col(f"{id_column}_a") < F.col(f"{id_column}_b"))
 
 
 def pair_distances(

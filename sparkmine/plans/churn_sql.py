@@ -1,15 +1,17 @@
 """The model inputs of ``churn`` in DuckDB SQL."""
 
-from sparkmine.plans.churn import DENSE, INTERVALS
+from sparkmine.plans.churn import DENSE
 
 _SETS_BY_PREFIX = {"diff": "('diff', 'all')", "infl": "('all')"}
 
 
-def _filled(columns: tuple[str, ...]) -> str:
+def filled(columns: tuple[str, ...]) -> str:
+    """The columns with 0 for whatever is not finite."""
     return ", ".join(f"if(isfinite({name}::DOUBLE), {name}::DOUBLE, 0) AS {name}" for name in columns)
 
 
-def _scaled(columns: tuple[str, ...], over: str) -> str:
+def scaled(columns: tuple[str, ...], over: str) -> str:
+    """The columns standardised over a window, and null outside their feature sets."""
     return ", ".join(
         f"CASE WHEN feature_set IN {_SETS_BY_PREFIX.get(c[:4], ('basic', 'diff', 'all'))} THEN ({c} - avg({c}) {over})"
         f" / if(min({c}) {over} = max({c}) {over}, 1, stddev_pop({c}) {over}) END AS {c}"
@@ -17,25 +19,15 @@ def _scaled(columns: tuple[str, ...], over: str) -> str:
     )
 
 
-CHURN_FOLD_DATASETS = f"""
-WITH listed AS (
-    SELECT feature_set, lists.fold, subset, user_id, labels.label, {_filled(INTERVALS + DENSE)}
-    FROM churn_features files JOIN churn_labels labels USING (user_id)
-    JOIN (SELECT DISTINCT * FROM churn_folds) lists USING (user_id)
-    WHERE files.fold = if(feature_set = 'all', lists.fold, 0))
-SELECT feature_set, fold, subset, user_id, label, {_scaled(INTERVALS + DENSE, "FILTER (subset = 'train') OVER fit")}
-FROM listed WINDOW fit AS (PARTITION BY feature_set, fold)
-"""
-
 CHURN_CATEGORICAL_INPUTS = f"""
 WITH files AS (
     SELECT feature_set, fold, user_id, labels.label, coalesce(first_interval, -1) AS first_gap,
-           coalesce(last_interval, -1) AS last_gap, {_filled(DENSE)}
+           coalesce(last_interval, -1) AS last_gap, {filled(DENSE)}
     FROM churn_features JOIN churn_labels labels USING (user_id))
 SELECT feature_set, fold, user_id, label,
        dense_rank() OVER (file ORDER BY first_gap)::INT - 1 AS first_code,
        dense_rank() OVER (file ORDER BY last_gap)::INT - 1 AS last_code,
        count(DISTINCT first_gap) OVER file::INT AS first_size, count(DISTINCT last_gap) OVER file::INT AS last_size,
-       {_scaled(DENSE, "OVER file")}
+       {scaled(DENSE, "OVER file")}
 FROM files WINDOW file AS (PARTITION BY feature_set, fold)
 """

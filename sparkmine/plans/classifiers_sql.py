@@ -1,4 +1,4 @@
-"""The stored models' scores and the perceptron steps of ``classifiers`` in DuckDB SQL."""
+"""The stored models' scores of ``classifiers`` in DuckDB SQL."""
 
 
 def _layer(name: str, x: str, inputs: int, outputs: int, bias: bool = True) -> str:
@@ -24,15 +24,3 @@ SELECT model, specimen_id, e[1] / list_sum(e) AS p0, e[2] / list_sum(e) AS p1, e
 FROM (SELECT unnest(['softmax', 'relu_net']) AS model, specimen_id FROM specimens)
 LEFT JOIN powers USING (model, specimen_id)
 """
-
-PERCEPTRON_STEPS = """
-WITH RECURSIVE examples AS (SELECT m0, m1, (label = 0)::INT AS target FROM specimens
-                            WHERE subset = 'train' AND isfinite(m0) AND isfinite(m1) AND label IS NOT NULL),
-steps(step, w0, w1, w2, errors) AS (
-    SELECT 0, 1::DOUBLE, -1.5::DOUBLE, -1.5::DOUBLE, 0::BIGINT
-    UNION ALL
-    SELECT step + 1, w0 + 0.1 * avg(miss), w1 + 0.1 * avg(miss * m0), w2 + 0.1 * avg(miss * m1), sum(abs(miss))::BIGINT
-    FROM (SELECT *, target - (w0 + w1 * m0 + w2 * m1 >= 0)::INT AS miss FROM steps, examples WHERE step < 100)
-    GROUP BY step, w0, w1, w2)
-SELECT * FROM steps WHERE step > 0
-"""

@@ -14,12 +14,6 @@ FROM (SELECT DISTINCT user_id, coalesce(time, -1) AS time, coalesce(creative_id,
 LEFT JOIN (SELECT DISTINCT * FROM ad_catalog) USING (creative_id)
 """
 
-LABELLED_CLICKS = f"""
-SELECT clicks.*, coalesce(labels.age - 1, -1) AS age, coalesce(labels.gender - 1, -1) AS gender,
-       {", ".join(f"coalesce(labels.{t} - 1 = {c}, false)::SMALLINT AS {t}_{c}" for t, c in CLASSES)}
-FROM ({CLEAN_CLICKS}) clicks LEFT JOIN user_labels labels USING (user_id)
-"""
-
 USER_ROSTER = """
 SELECT user_id, true AS labelled, labels.age - 1 AS age, labels.gender - 1 AS gender,
        (labels.age - 1) * 2 + labels.gender - 1 AS joint_label,

@@ -1,44 +1,23 @@
 """The results of ``predictions`` in DuckDB SQL."""
 
-_PROBABILITIES = f"if(target = 'age', [{', '.join(f'age_{c}' for c in range(10))}], [gender_0, gender_1])"
+PROBABILITIES = f"if(target = 'age', [{', '.join(f'age_{c}' for c in range(10))}], [gender_0, gender_1])"
 _USABLE = "len(list_filter(p, lambda value: isfinite(value))) = len(p)"
-_TEST_NAME = r"'submission_test_(age|gender)_([0-9])_([0-9]+\.?[0-9]*|\.[0-9]+)\.csv'"
+TEST_NAME = r"'submission_test_(age|gender)_([0-9])_([0-9]+\.?[0-9]*|\.[0-9]+)\.csv'"
 _DEV_NAME = r"'submission_dev_(age|gender)_([0-9])\.csv'"
 
 
-def _rows_of(pattern: str) -> str:
+def rows_of(pattern: str) -> str:
+    """The rows of the files with such a name, with their target, fold, probabilities and class."""
     return f"""(
     SELECT *, regexp_extract(file_name, {pattern}, 1) AS target, regexp_extract(file_name, {pattern}, 2)::INT AS fold,
-           {_PROBABILITIES} AS p, list_position(p, list_max(p)) AS predicted
+           {PROBABILITIES} AS p, list_position(p, list_max(p)) AS predicted
     FROM fold_predictions WHERE regexp_full_match(file_name, {pattern}))"""
 
 
-ENSEMBLE_SUBMISSION = f"""
-WITH files AS (
-    SELECT user_id, if(contains(file_name, 'submission_test_gender'), 'gender', 'age') AS target, {_PROBABILITIES} AS p
-    FROM fold_predictions WHERE regexp_matches(file_name, 'submission_test_(age|gender)')),
-means AS (
-    SELECT user_id, target, class, avg(value) FILTER (isfinite(value)) AS mean,
-           mean >= max(mean) OVER (PARTITION BY user_id, target) - 1e-9 AS top
-    FROM (SELECT user_id, target, unnest(p) AS value, generate_subscripts(p, 1) AS class FROM files)
-    GROUP BY user_id, target, class)
-SELECT user_id, min(class) FILTER (top AND target = 'age')::INT AS predicted_age,
-       min(class) FILTER (top AND target = 'gender')::INT AS predicted_gender
-FROM means GROUP BY user_id
-"""
-
-PREDICTION_FILE_SCORES = f"""
-WITH files AS (SELECT file_name, target, fold, regexp_extract(file_name, {_TEST_NAME}, 3)::DOUBLE AS score,
-                      count(*) AS n_rows FROM {_rows_of(_TEST_NAME)} GROUP BY ALL)
-SELECT *, avg(score) OVER (PARTITION BY target) AS target_score,
-       avg(score) FILTER (target = 'age') OVER () + avg(score) FILTER (target = 'gender') OVER () AS total_score
-FROM files
-"""
-
 PREDICTION_SUMMARY = f"""
 SELECT file_name, class_no::INT AS class_no, avg(p[class_no]) AS mean_probability,
        count(*) FILTER (predicted = class_no) AS predicted_rows, avg(predicted) AS mean_predicted_class
-FROM (SELECT *, generate_subscripts(p, 1) AS class_no FROM {_rows_of(_TEST_NAME)} WHERE {_USABLE})
+FROM (SELECT *, generate_subscripts(p, 1) AS class_no FROM {rows_of(TEST_NAME)} WHERE {_USABLE})
 GROUP BY file_name, class_no
 """
 
@@ -47,7 +26,7 @@ WITH folds AS (
     SELECT target, fold, count(*) AS n, avg((predicted = truth)::INT) AS accuracy,
            avg(-ln(greatest(p[truth], 1e-15))) AS log_loss
     FROM (SELECT *, if(target = 'age', age, gender) AS truth
-          FROM {_rows_of(_DEV_NAME)} JOIN user_labels USING (user_id) WHERE {_USABLE})
+          FROM {rows_of(_DEV_NAME)} JOIN user_labels USING (user_id) WHERE {_USABLE})
     GROUP BY ALL)
 SELECT own.*, own.accuracy + other.accuracy AS fold_score
 FROM folds own LEFT JOIN folds other ON own.fold = other.fold AND own.target != other.target
@@ -55,7 +34,7 @@ FROM folds own LEFT JOIN folds other ON own.fold = other.fold AND own.target !=
 
 HELDOUT_AUC_F1 = f"""
 WITH scored AS (SELECT fold, gender = 2 AS positive, gender_1 AS score
-                FROM {_rows_of(_DEV_NAME)} JOIN user_labels USING (user_id)
+                FROM {rows_of(_DEV_NAME)} JOIN user_labels USING (user_id)
                 WHERE target = 'gender' AND isfinite(gender_1)),
 pairs AS (SELECT fold, avg((sign(p.score - n.score) + 1) / 2) AS auc
           FROM scored p JOIN scored n USING (fold) WHERE p.positive AND NOT n.positive GROUP BY fold),

@@ -28,7 +28,8 @@ FROM points a JOIN points b ON b.x BETWEEN a.x - 3 AND a.x + 3 WHERE distance <=
 """
 
 
-def _dbscan(min_points: int) -> str:
+def dbscan_labels(min_points: int) -> str:
+    """A WITH clause that ends in ``labelled``: each point's cluster and whether it is core."""
     return f"""
     WITH RECURSIVE {_POINTS}, near AS ({RADIUS_NEIGHBOURS}),
     cores AS (SELECT specimen_id FROM near GROUP BY ALL HAVING count(*) >= {min_points}),
@@ -42,11 +43,7 @@ def _dbscan(min_points: int) -> str:
                  FROM near LEFT JOIN numbered USING (neighbour_id) GROUP BY specimen_id)"""
 
 
-DBSCAN_CLUSTERS = f"""{_dbscan(2)}
-SELECT specimen_id, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM labelled
-"""
-
-DBSCAN_CLUSTER_SUMMARY = f"""{_dbscan(5)}
+DBSCAN_CLUSTER_SUMMARY = f"""{dbscan_labels(5)}
 SELECT cluster, count(*) AS size, count(*) FILTER (core) AS core_points, min(specimen_id) AS first_id,
        min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y
 FROM labelled JOIN points USING (specimen_id) GROUP BY cluster

@@ -5,7 +5,7 @@ _END = r"[\s\v]*$"
 _HITS = "' correct: ([0-9]{1,9}) total: ([0-9]{1,9}) '"
 _EVALUATION = rf"' epoch: ([0-9]{{1,9}}) target: ([^\s\v]+) val_loss: ({_NUMBER}) acc: ({_NUMBER}){_END}'"
 
-_LOSSES = f"""(
+LOSS_LINES = f"""(
 SELECT *, row_number() OVER (PARTITION BY experiment_id, run_no ORDER BY line_no) - 1 AS step FROM (
     SELECT DISTINCT *,
            try_cast(regexp_extract(line, ' loss: ([+-]?{_NUMBER}(?:[eE][+-]?[0-9]+)?){_END}', 1) AS DOUBLE) AS loss,
@@ -19,21 +19,8 @@ SELECT DISTINCT experiment_id, run_no, line_no, regexp_extract(line, {_EVALUATIO
        regexp_extract(line, {_EVALUATION}, 4)::DOUBLE AS accuracy
 FROM training_logs WHERE regexp_matches(line, {_EVALUATION}))"""
 
-LOSS_POINTS = rf"""
-SELECT experiment_id, run_no, line_no, step,
-       try_cast(regexp_extract(line, '^\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{{3}}') AS TIMESTAMP) AS logged_at, epoch,
-       try_cast(regexp_extract(line, ' batch: ([0-9]{{1,9}}) ', 1) AS INT) AS batch, loss
-FROM {_LOSSES}
-"""
-
-EPOCH_LOSSES = f"""
-SELECT experiment_id, run_no, epoch, count(*) AS loss_lines, avg(loss) AS mean_loss, min(loss) AS min_loss,
-       arg_max(loss, line_no) AS last_loss
-FROM {_LOSSES} WHERE epoch IS NOT NULL GROUP BY ALL
-"""
-
 LOSS_CURVE_COMPARISON = f"""
-WITH curves AS {_LOSSES}
+WITH curves AS {LOSS_LINES}
 SELECT experiment_id, run_no, step, baseline_loss, loss
 FROM (SELECT experiment_id, step, loss AS baseline_loss FROM curves WHERE run_no = 1)
 JOIN (SELECT DISTINCT experiment_id, run_no FROM training_logs WHERE run_no != 1) USING (experiment_id)
@@ -44,7 +31,7 @@ RUNNING_BATCH_METRICS = f"""
 SELECT experiment_id, run_no, line_no, epoch, avg(loss) OVER so_far AS running_loss,
        sum(try_cast(regexp_extract(line, {_HITS}, 1) AS INT)) OVER so_far
            / nullif(sum(try_cast(regexp_extract(line, {_HITS}, 2) AS INT)) OVER so_far, 0) AS running_accuracy
-FROM {_LOSSES} WHERE epoch IS NOT NULL WINDOW so_far AS (PARTITION BY experiment_id, run_no, epoch ORDER BY line_no)
+FROM {LOSS_LINES} WHERE epoch IS NOT NULL WINDOW so_far AS (PARTITION BY experiment_id, run_no, epoch ORDER BY line_no)
 """
 
 BEST_CHECKPOINTS = f"""
