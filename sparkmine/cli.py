@@ -20,6 +20,7 @@ from sparkmine.plans import (
     demographics,
     dendrograms,
     documents,
+    encoder_finetuning,
     image_training,
     images,
     predictions,
@@ -47,6 +48,7 @@ _QUERY_MODULES = (
     demographics,
     dendrograms,
     documents,
+    encoder_finetuning,
     image_training,
     images,
     predictions,

@@ -21,22 +21,27 @@ def assemble(columns: Sequence[str], value_type: str = "double") -> Column:
     return F.expr(f"array({', '.join(f'cast(`{name}` AS {value_type})' for name in columns)})")
 
 
-def _as_rows(values: np.ndarray, lengths: pa.Array) -> np.ndarray:
-    distinct = pc.unique(lengths).to_pylist()
-    if len(distinct) > 1 or None in distinct:
-        raise ValueError(f"vectors must all have one length; found {distinct[:5]}")
-    return values.reshape(len(lengths), distinct[0] if distinct else 0)
+def _byte_rows(column: pa.Array) -> np.ndarray:
+    rows = [np.frombuffer(value, np.uint8) for value in column.to_pylist()]
+    return np.stack(rows) if len(set(map(len, rows))) == 1 else np.fromiter(rows, object)
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column as a numpy array. Equally long lists or byte strings become the rows of a matrix."""
+    """A column as a numpy array.
+
+    Lists must be equally long and become the rows of a matrix. So do equally long byte strings;
+    others become an array of byte arrays.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
-        return _as_rows(column.flatten().to_numpy(zero_copy_only=False), pc.list_value_length(column))
     if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
-        return _as_rows(np.frombuffer(b"".join(column.to_pylist()), np.uint8), pc.binary_length(column))
-    return column.to_numpy(zero_copy_only=False)
+        return _byte_rows(column)
+    if not pa.types.is_list(column.type):
+        return column.to_numpy(zero_copy_only=False)
+    lengths = pc.unique(pc.list_value_length(column)).to_pylist() or [0]
+    if len(lengths) > 1 or None in lengths:
+        raise ValueError(f"vectors must all have one length; found {lengths[:5]}")
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), lengths[0])
 
 
 def to_arrow(values: np.ndarray) -> pa.Array:

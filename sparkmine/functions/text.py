@@ -21,7 +21,8 @@ def tokenize(text: Column | str) -> Column:
 
 
 def _captured(line: Column | str, pattern: str, group: int, data_type: str) -> Column:
-    return F.regexp_extract(line, pattern, group).try_cast(data_type)
+    """``regexp_extract`` gives '' without a match, and each failed cast of that costs a JVM exception."""
+    return F.get(F.regexp_extract_all(line, F.lit(pattern), group), 0).try_cast(data_type)
 
 
 def batch_loss(line: Column | str) -> Column:

@@ -1,0 +1,129 @@
+"""Self-attention encoders over event sequences (Vaswani et al., 2017).
+
+An entity's inputs travel unpadded, as half-precision bytes: its dense values, then a vector per
+event, then a second, "side" vector per event. Each batch is padded just before it is used.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sparkmine.learning.layers import Backward, Chain, Dense, Layer, Parameter, Relu, Residual, Rng, Tensors
+
+_NEVER = -1e4
+
+
+def half_precision_bytes(values: Column | str) -> Column:
+    """An array of numbers in the form that ``SequenceEncoders`` reads."""
+
+    def pack(rows: pa.Array) -> pa.Array:
+        return pa.array([row.values.to_numpy().astype(np.float16).tobytes() for row in rows], pa.binary())
+
+    return F.arrow_udf(pack, "binary")(values)
+
+
+@dataclass(frozen=True)
+class _Attend(Layer):
+    """Mix the unpadded positions' values by how well their keys match each position's query."""
+
+    mask: np.ndarray | None
+
+    def __call__(self, tensors: Tensors, x: np.ndarray, rng: Rng) -> tuple[np.ndarray, Backward]:
+        queries, keys, values = np.split(x, 3, axis=2)
+        scale = keys.shape[2] ** -0.5
+        matches = np.where(self.mask[:, None, :], (queries * scale) @ keys.mT, _NEVER)
+        shares = np.exp(matches - matches.max(axis=2, keepdims=True))
+        shares /= shares.sum(axis=2, keepdims=True)
+        mixed = shares @ values
+
+        def backward(slope: np.ndarray, _: Tensors) -> np.ndarray:
+            by_match = shares * (slope @ values.mT - (slope * mixed).sum(axis=2, keepdims=True))
+            return np.concatenate([by_match @ keys * scale, by_match.mT @ queries * scale, shares.mT @ slope], axis=2)
+
+        return mixed, backward
+
+
+@dataclass(frozen=True)
+class _Pool(Layer):
+    """The mean and the maximum over the unpadded positions; zeros for an empty sequence."""
+
+    mask: np.ndarray
+
+    def __call__(self, tensors: Tensors, x: np.ndarray, rng: Rng) -> tuple[np.ndarray, Backward]:
+        mask = self.mask[:, :, None]
+        even = (mask / np.maximum(mask.sum(axis=1, keepdims=True), 1)).astype(x.dtype)
+        peaks = mask & (np.where(mask, x, _NEVER).argmax(axis=1, keepdims=True) == np.arange(x.shape[1])[:, None])
+
+        def backward(slope: np.ndarray, _: Tensors) -> np.ndarray:
+            by_mean, by_max = np.split(slope[:, None, :], 2, axis=2)
+            return by_mean * even + by_max * peaks
+
+        return np.hstack([(x * even).sum(axis=1), (x * peaks).sum(axis=1)]), backward
+
+
+@dataclass(frozen=True)
+class SequenceEncoders(Layer):
+    """A sequence encoder, and a fusion encoder that reads its states together with the side vectors.
+
+    The output is the dense values followed by the pooled states of both. With no ``side`` values
+    there is no fusion encoder, which is how the sequence encoder is pretrained on its own.
+    """
+
+    dense: int
+    event: int
+    side: int
+    width: int = 32
+
+    @property
+    def outputs(self) -> int:
+        """The length of an output row."""
+        return self.dense + 2 * self.width * (2 if self.side else 1)
+
+    def _block(self, name: str, inputs: int, mask: np.ndarray | None = None) -> Chain:
+        width = self.width
+        return Chain(
+            Dense(f"{name}.input", inputs, width),
+            Relu(),
+            Residual(Dense(f"{name}.attention", width, 3 * width), _Attend(mask)),
+            Residual(Dense(f"{name}.expand", width, 2 * width), Relu(), Dense(f"{name}.reduce", 2 * width, width)),
+        )
+
+    def parameters(self) -> dict[str, Parameter]:
+        fusion = self._block("fusion", self.width + self.side).parameters() if self.side else {}
+        return self._block("encoder", self.event).parameters() | fusion
+
+    def _pad(self, rows: np.ndarray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A batch's dense values, padded event and side vectors, and mask."""
+        values = [row.view(np.float16) for row in rows]
+        lengths = np.array([(len(row) - self.dense) // (self.event + self.side) for row in values])
+        mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
+        parts = [np.split(row, [self.dense, self.dense + length * self.event]) for row, length in zip(values, lengths)]
+        dense, *sequences = zip(*parts)
+        events, sides = (np.zeros((*mask.shape, size), dtype) for size in (self.event, self.side))
+        for padded, pieces in zip((events, sides), sequences):
+            padded[mask] = np.concatenate(pieces).reshape(lengths.sum(), padded.shape[2])
+        return np.array(dense, dtype), events, sides, mask
+
+    def __call__(self, tensors: Tensors, x: np.ndarray, rng: Rng) -> tuple[np.ndarray, Backward]:
+        dense, events, sides, mask = self._pad(x, tensors["encoder.input.w"].dtype)
+        states, encoder_backward = self._block("encoder", self.event, mask)(tensors, events, rng)
+        pooled, pool_backward = _Pool(mask)(tensors, states, rng)
+        outputs = [dense, pooled]
+        if self.side:
+            fusion = Chain(self._block("fusion", self.width + self.side, mask), _Pool(mask))
+            fused, fusion_backward = fusion(tensors, np.concatenate([states, sides], axis=2), rng)
+            outputs.append(fused)
+
+        def backward(slope: np.ndarray, gradients: Tensors) -> None:
+            _, by_pooled, by_fused = np.split(slope, [self.dense, self.dense + 2 * self.width], axis=1)
+            by_states = pool_backward(by_pooled, gradients)
+            if self.side:
+                by_states += fusion_backward(by_fused, gradients)[:, :, : self.width]
+            encoder_backward(by_states, gradients)
+
+        return np.hstack(outputs), backward

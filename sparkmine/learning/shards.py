@@ -17,7 +17,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.arrays import to_numpy
@@ -65,6 +65,18 @@ def _add_up(parts: Iterable[Sums]) -> Sums:
     return total
 
 
+def _first_shards(counts: Mapping[Hashable, int]) -> dict[Hashable, int]:
+    return dict(zip(counts, accumulate(counts.values(), initial=0)))
+
+
+def shard_number(dataset: str, counts: Mapping[Hashable, int]) -> Column:
+    """A row's shard, by its hash column ``key``, when the datasets' shards are numbered one after the other."""
+    number = F.when(F.lit(False), 0)
+    for name, first in _first_shards(counts).items():
+        number = number.when(F.col(dataset) == name, F.expr(f"int({first} + pmod(key, {counts[name]}))"))
+    return number
+
+
 class Shards:
     """A cached table of blocks. Use it as a context manager, so that the cache is released."""
 
@@ -101,9 +113,7 @@ class Shards:
             dataset: max(math.ceil(size * row_bytes / shard_bytes), min(cores_each, size // MIN_SHARD_ROWS))
             for dataset, size in sizes.items()
         }
-        starts = dict(zip(counts, accumulate(counts.values(), initial=0)))
-        cases = " ".join(f"WHEN {dataset} THEN {starts[dataset]} + pmod(key, {counts[dataset]})" for dataset in counts)
-        numbered = rows.withColumn("shard", F.expr(f"int(CASE dataset {cases} END)" if counts else "0"))
+        starts, numbered = _first_shards(counts), rows.withColumn("shard", shard_number("dataset", counts))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if parts := list(batches):

@@ -7,6 +7,7 @@ below ``ROWS_PER_TASK`` run side by side as one task each, on the same binned fe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,7 @@ from sparkmine.operators.joins import union_all
 from sparkmine.runtime import concurrently, materialize, shared_root
 
 ROWS_PER_TASK = 250_000
+TREES_PER_MODEL = 25
 BINS = 32
 
 
@@ -52,11 +54,11 @@ class RandomForest:
     max_depth: int
     seed: int = 2020
 
-    def estimator(self) -> Estimator:
-        """The MLlib estimator with these settings."""
-        return RandomForestClassifier(
-            numTrees=self.trees, maxDepth=self.max_depth, featureSubsetStrategy="1", maxBins=BINS, seed=self.seed
-        )
+    def estimators(self) -> Iterator[tuple[float, Estimator]]:
+        """MLlib forests with their share of the trees. Fitting them in turn bounds the model in memory."""
+        settings = {"maxDepth": self.max_depth, "featureSubsetStrategy": "1", "maxBins": BINS}
+        for number, part in enumerate(np.array_split(range(self.trees), math.ceil(self.trees / TREES_PER_MODEL))):
+            yield len(part) / self.trees, RandomForestClassifier(numTrees=len(part), seed=self.seed + number, **settings)
 
     def probabilities(self, bins: np.ndarray, labels: np.ndarray, training: np.ndarray) -> np.ndarray:
         """The trees' mean share of label 1. Held-out rows follow the splits with weight zero."""
@@ -88,16 +90,10 @@ class BoostedTrees:
     max_depth: int = 6
     seed: int = 2020
 
-    def estimator(self) -> Estimator:
-        """The MLlib estimator with these settings."""
-        return GBTClassifier(
-            maxIter=self.trees,
-            subsamplingRate=self.row_share,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            maxBins=BINS,
-            seed=self.seed,
-        )
+    def estimators(self) -> Iterator[tuple[float, Estimator]]:
+        """The one MLlib estimator with these settings."""
+        settings = {"maxDepth": self.max_depth, "subsamplingRate": self.row_share, "maxBins": BINS}
+        yield 1.0, GBTClassifier(maxIter=self.trees, stepSize=self.learning_rate, seed=self.seed, **settings)
 
     def probabilities(self, bins: np.ndarray, labels: np.ndarray, training: np.ndarray) -> np.ndarray:
         """Fit each tree to the residuals and move its leaves by one Newton step."""
@@ -134,8 +130,12 @@ def _score_in_task(batches: Iterator[pa.RecordBatch], settings: Mapping[int, Ens
 
 def _score_with_mllib(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     vectors = rows.withColumn("features", array_to_vector(F.col("features")))
-    scored = ensemble.estimator().fit(vectors.where("part = 0")).transform(vectors.where("part = 1"))
-    return materialize(scored.select(*rows.drop("features").columns, vector_to_array(F.col("probability"))[1].alias("score")))
+    scored = vectors.where("part = 1").withColumn("score", F.lit(0.0))
+    for share, estimator in ensemble.estimators():
+        voted = estimator.fit(vectors.where("part = 0")).transform(scored)
+        total = F.col("score") + share * vector_to_array(F.col("probability"))[1]
+        scored = materialize(voted.withColumn("score", F.least(total, F.lit(1.0))).select(*scored.columns))
+    return scored.drop("features")
 
 
 def ensemble_scores(rows: DataFrame, settings: Mapping[int, Ensemble], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.arrays import assemble
 from sparkmine.functions.numbers import MISSING, parse_digits
-from sparkmine.operators.joins import group_join
+from sparkmine.operators.joins import lookup_join
 from sparkmine.operators.ordering import Running, with_running
 
 
@@ -39,7 +39,7 @@ def label_encode(
     counts = {code: Running("sum", F.lit(1)), size: Running("sum", F.lit(1), "all")}
     values = with_running(known, keys, [column], counts)
     codes = values.withColumns({code: (F.col(code) - 1).cast("int"), size: F.col(size).cast("int")})
-    return group_join(rows, codes, [*keys, column])
+    return lookup_join(rows, codes, [*keys, column])
 
 
 def standardize(
@@ -57,7 +57,7 @@ def standardize(
     fitted = rows if fit_on is None else rows.where(fit_on)
     statistics = fitted.groupBy(*keys).agg(F.expr(f"array({', '.join(moments)}) AS _moments"))
     if keys:
-        joined = group_join(rows, statistics, keys)
+        joined = lookup_join(rows, statistics, keys)
     else:
         values = ", ".join("double(NULL)" if value is None else f"double('{value}')" for value in statistics.first()[0])
         joined = rows.withColumn("_moments", F.expr(f"array({values})"))

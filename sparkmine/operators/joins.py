@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from sparkmine.runtime import materialize, spread_by
 
+HOT_KEY_ROWS = 50_000
 STREAM_SALTS = 8
 TILE_ROWS = 1024
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
@@ -28,24 +31,19 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str
     """Join a table with hot keys to one that has a single row, or a few rows, per key.
 
     Spark broadcasts the dimension if it proves small, and otherwise splits each oversized
-    partition of ``facts`` over many tasks. It only splits when both inputs come straight
-    from a shuffle, which is not so for a dimension that was just aggregated by the join
-    key; rebalancing the dimension restores that shape. Stateful streams run without
-    adaptive execution, so their keys are salted instead.
+    partition of ``facts`` over many tasks. Keys are compared null-safely, as ``groupBy`` does.
+    That also gives both sides a shuffle of their own, without which Spark does not split: a
+    plain join would reuse the partitioning of a dimension that was just aggregated by its key.
+    Stateful streams run without adaptive execution, so their keys are salted instead.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if not facts.isStreaming:
-        return facts.join(dimension.hint("rebalance"), keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(STREAM_SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def group_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """``lookup_join`` for per-group results, where null is a key like any other, as in ``groupBy``."""
-    group = F.struct(*keys)
-    joined = lookup_join(rows.withColumn("_group", group), groups.withColumn("_group", group).drop(*keys), "_group", how)
-    return joined.drop("_group")
+    matches = {f"_lookup_{key}": f"`{key}`" for key in keys}
+    dimension = dimension.withColumnsRenamed(dict(zip(keys, matches)))
+    if facts.isStreaming:
+        dimension = dimension.withColumn("_lookup_salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
+        matches["_lookup_salt"] = f"pmod(hash({', '.join(f'`{name}`' for name in facts.columns)}), {STREAM_SALTS})"
+    condition = " AND ".join(f"{value} <=> `{name}`" for name, value in matches.items())
+    return facts.join(dimension, F.expr(condition), how).drop(*matches)
 
 
 def attach_features(
@@ -75,7 +73,21 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     if not keys:
         return rows.limit(0), rows
     oversized = materialize(oversized)
-    return group_join(rows, oversized, keys, "left_anti"), group_join(rows, oversized, keys, "left_semi")
+    return lookup_join(rows, oversized, keys, "left_anti"), lookup_join(rows, oversized, keys, "left_semi")
+
+
+def per_key(
+    rows: DataFrame, key: str, compute: Transform, compute_hot: Transform | None = None, limit: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Apply ``compute``, which treats each key on its own, with one shuffle for all ordinary keys.
+
+    Once their rows are partitioned by key, no distinct, window or aggregate in ``compute`` moves
+    them again. Keys with more than ``limit`` rows stay spread out, and go through ``compute_hot``
+    if ``compute`` would gather a key's rows in memory.
+    """
+    ordinary, hot = split_by_size(rows, [key], limit)
+    result = compute(spread_by(ordinary, key))
+    return result if hot is None else result.unionByName((compute_hot or compute)(hot))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

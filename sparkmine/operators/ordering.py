@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
-from sparkmine.operators.joins import group_join
+from sparkmine.operators.joins import lookup_join
 from sparkmine.runtime import materialize
 
 # A 32-bit order column is cut into at most 2**18 slices of 2**14 values each.
@@ -80,7 +80,7 @@ def with_running(
 
     carries = sliced.groupBy(*keys, "_slice").agg(*totals).select(*keys, "_slice", *carried)
     carries = carries.dropna(how="all", subset=[f"_carry_{name}" for name in aggregates])
-    joined = group_join(sliced.withColumns(local), carries, [*keys, "_slice"])
+    joined = lookup_join(sliced.withColumns(local), carries, [*keys, "_slice"])
     return joined.withColumns(combined).select(*dict.fromkeys([*rows.columns, *aggregates]))
 
 

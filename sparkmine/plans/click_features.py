@@ -1,8 +1,12 @@
-"""What a model learns about a user from their clicks: aggregates, sequences, encodings and vectors."""
+"""What a model learns about a user from their clicks: aggregates, sequences, encodings and vectors.
+
+A ``log`` is a table of enriched clicks in which a click may still come more than once.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +16,7 @@ from sparkmine.functions.numbers import MISSING
 from sparkmine.learning.skipgram import SkipGram
 from sparkmine.operators import target_encoding
 from sparkmine.operators.aggregates import aggregate_features, feature_name
-from sparkmine.operators.joins import attach_features, lookup_join
+from sparkmine.operators.joins import attach_features, lookup_join, per_key
 from sparkmine.operators.ordering import first_rows
 from sparkmine.operators.sequences import build_vocabulary, event_sequences, pad_sequences, pool_sequences, sequence_pieces
 from sparkmine.plans.clicks import CLICK_ORDER, FOLDS, INDICATORS, ClickInputs, filled_clicks, with_ad_fields, with_indicators
@@ -32,31 +36,37 @@ SEQUENCE_LENGTH = 128
 VECTOR_WIDTH = 16
 
 
-def activity_profile(users: DataFrame, clicks: DataFrame) -> DataFrame:
+def _profile(log: DataFrame, small_groups: bool = False) -> DataFrame:
+    return aggregate_features(log.distinct(), "user_id", PROFILE, small_groups=small_groups)
+
+
+def activity_profile(users: DataFrame, log: DataFrame) -> DataFrame:
     """Add the ten ``PROFILE_COLUMNS`` to ``users``, with -1 where one is undefined."""
-    return attach_features(users, aggregate_features(clicks, "user_id", PROFILE), ["user_id"], MISSING)
+    profiles = per_key(log, "user_id", partial(_profile, small_groups=True), _profile)
+    return attach_features(users, profiles, ["user_id"], MISSING)
 
 
 def with_user_folds(clicks: DataFrame, roster: DataFrame) -> DataFrame:
-    """The clicks of the roster's users, with their ``fold`` and label indicators."""
-    return with_indicators(lookup_join(clicks, roster.select("user_id", "age", "gender", "fold"), "user_id", "inner"))
+    """The clicks of the roster's users, with their labels and ``fold``."""
+    return clicks.join(roster.select("user_id", "age", "gender", "fold"), "user_id")
 
 
-def feature_table(clicks: DataFrame, roster: DataFrame) -> DataFrame:
+def feature_table(log: DataFrame, roster: DataFrame) -> DataFrame:
     """Seventy numbers per user: the activity profile, and the audience mix of what they clicked.
 
     The mix is the share of each age and gender among the other folds' visitors of a creative,
     ad, product, advertiser or industry, averaged over the creatives that the user visited.
     """
-    visits = materialize(with_user_folds(clicks.select("user_id", *ENCODED_FIELDS).distinct(), roster))
+    visits = per_key(log.select("user_id", *ENCODED_FIELDS), "user_id", lambda rows: rows.distinct())
+    visits = with_indicators(materialize(with_user_folds(visits, roster)))
     mix = target_encoding.oof_entity_features(visits, "user_id", ENCODED_FIELDS, INDICATORS, FOLDS)
-    return attach_features(activity_profile(roster.select("user_id"), clicks), mix, ["user_id"], MISSING)
+    return attach_features(activity_profile(roster.select("user_id"), log), mix, ["user_id"], MISSING)
 
 
-def leading_clicks(clicks: DataFrame, users: DataFrame) -> DataFrame:
-    """The first ``SEQUENCE_LENGTH`` clicks of the given users, with their ``position``."""
-    first = first_rows(clicks, ["user_id"], CLICK_ORDER, SEQUENCE_LENGTH)
-    return first.join(users.select("user_id"), "user_id")
+def leading_clicks(log: DataFrame, users: DataFrame) -> DataFrame:
+    """The first ``SEQUENCE_LENGTH`` clicks of the given users, with their ``position`` and the users' columns."""
+    first = per_key(log, "user_id", lambda rows: first_rows(rows.distinct(), ["user_id"], CLICK_ORDER, SEQUENCE_LENGTH))
+    return first.join(users, "user_id")
 
 
 def _as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,27 +76,27 @@ def _as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How much and how widely each user clicks, in ten numbers."""
     inputs = ClickInputs.from_tables(spark, folder)
-    return activity_profile(inputs.users().select("user_id"), inputs.clean_clicks())
+    return activity_profile(inputs.user_ids(), inputs.enriched_log())
 
 
 def user_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The dense model inputs of every user; see ``feature_table``."""
     inputs = ClickInputs.from_tables(spark, folder)
-    return feature_table(inputs.clean_clicks(), inputs.roster())
+    return feature_table(inputs.enriched_log(), inputs.roster())
 
 
 def user_click_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's whole click history as eight aligned token sequences in time order."""
     inputs = ClickInputs.from_tables(spark, folder)
-    sequences = event_sequences(inputs.clean_clicks(), "user_id", CLICK_ORDER, SEQUENCE_FIELDS)
-    return attach_features(inputs.users().select("user_id"), sequences, ["user_id"])
+    sequences = event_sequences(inputs.enriched_log(), "user_id", CLICK_ORDER, SEQUENCE_FIELDS)
+    return attach_features(inputs.user_ids(), sequences, ["user_id"])
 
 
 def oof_target_table(spark: SparkSession, folder: str) -> DataFrame:
     """The age and gender mix of each ad attribute's audience per fold, from the other folds' labels."""
     inputs = ClickInputs.from_tables(spark, folder)
     visits = with_ad_fields(filled_clicks(inputs.log).select("user_id", "creative_id").distinct(), inputs.catalog)
-    labelled = with_user_folds(visits, inputs.roster().where("labelled"))
+    labelled = with_indicators(with_user_folds(visits, inputs.roster().where("labelled")))
     return target_encoding.oof_target_table(labelled, ENCODED_FIELDS, INDICATORS, FOLDS)
 
 
@@ -95,14 +105,14 @@ def oof_token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     inputs = ClickInputs.from_tables(spark, folder)
     folds = inputs.roster().select("user_id", "fold")
     tokens = {f"{field}_fold": target_encoding.fold_token(field, FOLDS) for field in ENCODED_FIELDS}
-    clicks = lookup_join(inputs.clean_clicks(), folds, "user_id", "inner").withColumns(tokens)
+    clicks = lookup_join(inputs.enriched_log(), folds, "user_id", "inner").withColumns(tokens)
     return attach_features(folds, event_sequences(clicks, "user_id", CLICK_ORDER, list(tokens)), ["user_id"])
 
 
 def oof_token_vectors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export a standardised audience vector per attribute-and-fold token as text, and read it back."""
     inputs, output = ClickInputs.from_tables(spark, folder), output or scratch_folder(spark, "audience-vectors")
-    clicks = with_user_folds(inputs.clean_clicks(), inputs.roster())
+    clicks = with_indicators(with_user_folds(inputs.clean_clicks(), inputs.roster()))
     vectors = target_encoding.oof_value_vectors(clicks, ENCODED_FIELDS, INDICATORS, FOLDS)
     write_embedding_text(vectors.withColumn("token", target_encoding.fold_token("value", FOLDS)), output)
     return read_embedding_text(spark, output, "double").select("field", "token", *unpack("vector", INDICATORS))
@@ -116,8 +126,8 @@ def token_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def padded_model_inputs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each user's padded ids, mask and vector matrix; return the ids and the mask as text."""
     inputs, vectors = ClickInputs.from_tables(spark, folder), read_table(spark, folder, "token_vectors")
-    users = inputs.users()
-    clicks = leading_clicks(inputs.clean_clicks(), users)
+    users = inputs.user_ids()
+    clicks = leading_clicks(inputs.enriched_log(), users)
     padded = pad_sequences(users, clicks, "user_id", SEQUENCE_FIELDS, vectors, VECTOR_WIDTH, SEQUENCE_LENGTH)
     stored = stage_table(padded, output or scratch_folder(spark, "padded-inputs"))
     return _as_text(stored.drop("matrix"), ["mask", *(f"ids_{field}" for field in SEQUENCE_FIELDS)])
@@ -126,7 +136,7 @@ def padded_model_inputs(spark: SparkSession, folder: str, output: str | None = N
 def pooled_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and sequence field, the ``mean`` and ``max`` arrays of the leading clicks' token vectors."""
     inputs, vectors = ClickInputs.from_tables(spark, folder), read_table(spark, folder, "token_vectors")
-    clicks = leading_clicks(inputs.clean_clicks(), inputs.users())
+    clicks = leading_clicks(inputs.enriched_log(), inputs.user_ids())
     return pool_sequences(clicks, "user_id", SEQUENCE_FIELDS, vectors, VECTOR_WIDTH)
 
 
@@ -147,9 +157,9 @@ def embedding_text_exchange(spark: SparkSession, folder: str, output: str | None
 def sequence_embeddings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn and store skip-gram vectors for the tokens of each sequence field; a user is a sentence."""
     inputs = ClickInputs.from_tables(spark, folder)
-    pieces = sequence_pieces(inputs.clean_clicks(), "user_id", CLICK_ORDER, SEQUENCE_FIELDS)
+    pieces = sequence_pieces(inputs.enriched_log(), "user_id", CLICK_ORDER, SEQUENCE_FIELDS)
     fields = ", ".join(f"'{field}', cast({field} AS array<bigint>)" for field in SEQUENCE_FIELDS)
-    sentences = lookup_join(pieces, inputs.users().select("user_id"), "user_id", "inner").selectExpr(
+    sentences = pieces.join(inputs.user_ids(), "user_id").selectExpr(
         "xxhash64(user_id, piece) AS key", f"stack({len(SEQUENCE_FIELDS)}, {fields}) AS (field, tokens)"
     )
     vectors = SkipGram().fit(sentences).withColumn("token", F.col("token").cast("string"))

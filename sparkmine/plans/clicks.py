@@ -14,7 +14,7 @@ from sparkmine.operators.encoders import clean_sentinels
 from sparkmine.operators.folds import round_robin_folds, stratified_folds
 from sparkmine.operators.joins import lookup_join, union_all
 from sparkmine.operators.ordering import dedup_first
-from sparkmine.runtime import concurrently
+from sparkmine.runtime import concurrently, materialize
 from sparkmine.sources.csv_files import scan_csv
 from sparkmine.sources.predictions import TARGETS
 from sparkmine.sources.tables import SCHEMAS, read_table, stage_table
@@ -52,10 +52,18 @@ class ClickInputs(NamedTuple):
         catalog = scan_csv(spark, f"{folder}/ads.csv", SCHEMAS["ad_catalog"])
         return cls(log, catalog, scan_csv(spark, f"{folder}/users.csv", SCHEMAS["user_labels"]))
 
+    def enriched_log(self) -> DataFrame:
+        """Every row of the log with the fields of its ad, and -1 for whatever is missing."""
+        return with_ad_fields(filled_clicks(self.log), self.catalog)
+
     def clean_clicks(self) -> DataFrame:
-        """Each distinct click once, with the fields of its ad and -1 for whatever is missing."""
+        """The distinct rows of ``enriched_log``."""
         return with_ad_fields(filled_clicks(self.log).distinct(), self.catalog)
 
+    def user_ids(self) -> DataFrame:
+        """The ids of ``users``."""
+        return self.users().select("user_id")
+
     def users(self) -> DataFrame:
         """The users who are labelled or appear in the test log, with 0-based labels or -1."""
         return self.labelled_users().unionByName(self.unlabelled_users())
@@ -82,6 +90,11 @@ class ClickInputs(NamedTuple):
             "fold",
         )
 
+    def stored_clicks_and_roster(self) -> list[DataFrame]:
+        """``clean_clicks`` and ``roster``, computed once for jobs that read them many times."""
+        steps = [lambda: materialize(self.clean_clicks()), lambda: materialize(self.roster())]
+        return concurrently(self.log.sparkSession, steps)
+
 
 def filled_clicks(log: DataFrame) -> DataFrame:
     """The four columns that identify a click, with -1 for missing values."""

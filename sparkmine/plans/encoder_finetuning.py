@@ -1,0 +1,110 @@
+"""Predicting age and gender with attention over each user's clicks, instead of plain pooling."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkmine.learning.attention import SequenceEncoders, half_precision_bytes
+from sparkmine.learning.layers import Dense, Dropout
+from sparkmine.learning.networks import Network, perceptron_stack
+from sparkmine.learning.shards import Shards
+from sparkmine.learning.training import Recipe, train_networks
+from sparkmine.operators.sequences import sequence_vectors
+from sparkmine.plans.click_features import (
+    ENCODED_FIELDS,
+    SEQUENCE_FIELDS,
+    SEQUENCE_LENGTH,
+    VECTOR_WIDTH,
+    leading_clicks,
+)
+from sparkmine.plans.clicks import INDICATORS, ClickInputs
+from sparkmine.plans.demographics import (
+    DENSE_WIDTH,
+    JOINT_CLASSES,
+    FoldModels,
+    audience_vectors,
+    dense_inputs,
+    target_measures,
+)
+from sparkmine.runtime import concurrently, materialize, scratch_folder
+from sparkmine.sources.checkpoints import Checkpoint, CheckpointFolder, Tensors
+from sparkmine.sources.tables import read_table
+
+# Product categories are 1 to 18; class 0 stands for any other value.
+CATEGORY_CLASSES = 19
+
+_CLICK_WIDTH = len(SEQUENCE_FIELDS) * VECTOR_WIDTH
+_ENCODER = SequenceEncoders(dense=0, event=_CLICK_WIDTH, side=0)
+_BOTH_ENCODERS = SequenceEncoders(DENSE_WIDTH, _CLICK_WIDTH, side=len(ENCODED_FIELDS) * len(INDICATORS))
+_LARGEST_ROW_BYTES = 2 * (DENSE_WIDTH + SEQUENCE_LENGTH * (_BOTH_ENCODERS.event + _BOTH_ENCODERS.side))
+
+
+def pretrain_encoder(leading: DataFrame, tokens: DataFrame, checkpoints: CheckpointFolder, epochs: int = 2) -> None:
+    """Teach the sequence encoder, without any labels, to foresee the category of a user's last leading click."""
+    category = f"if(product_category BETWEEN 1 AND {CATEGORY_CLASSES - 1}, product_category, 0)"
+    last = leading.groupBy("user_id").agg(F.expr(f"max_by({category}, position) AS label"))
+    examples = tokens.join(last, "user_id").select(
+        F.lit(0).alias("dataset"),
+        F.xxhash64("user_id").alias("key"),
+        F.lit(0).alias("part"),
+        "label",
+        half_precision_bytes(F.expr(f"slice(tokens, 1, size(tokens) - {_CLICK_WIDTH})")).alias("features"),
+    )
+    network = Network(_ENCODER, Dense("category", _ENCODER.outputs, CATEGORY_CLASSES))
+    with Shards.dealt(examples, _LARGEST_ROW_BYTES) as shards:
+        fit = train_networks(shards, {"encoder": Recipe(network, epochs, 32, 0.002)})["encoder"]
+    loss = fit.history[-1]["train_loss"] if fit.history else float("nan")
+    checkpoints.save(Checkpoint(network.tensors(fit.weights), fit.epoch, loss))
+
+
+def _recipe(fold: int) -> Recipe:
+    head = perceptron_stack([_BOTH_ENCODERS.outputs, 128, JOINT_CLASSES], l2=1e-3, dropout=0.2)
+    network = Network(_BOTH_ENCODERS, Dropout(0.1), head)
+    return Recipe(network, 5, 16, 0.002, held_out=fold, decay_epochs=5, measures=target_measures)
+
+
+def _pretrained_tensors(checkpoints: CheckpointFolder) -> Tensors:
+    return checkpoints.load({name: parameter.shape for name, parameter in _ENCODER.parameters().items()}).tensors
+
+
+def demographic_encoder_finetuning(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    folds: Sequence[int] = (0,),
+    pretrained: str | None = None,
+) -> DataFrame:
+    """Fine-tune the sequence encoder with a new fusion encoder, holding out each of ``folds`` in turn.
+
+    The encoder comes from the checkpoint folder ``pretrained``; without one, it is first pretrained
+    on all users' clicks. The outputs and the result are those of ``demographic_fold_training``.
+    """
+    output = output or scratch_folder(spark, "encoders")
+    clicks, roster = ClickInputs.from_tables(spark, folder).stored_clicks_and_roster()
+    users = roster.select("user_id", "fold", "joint_label")
+    leading = leading_clicks(clicks, users)
+
+    def per_click(name: str, fields: Sequence[str], vectors: DataFrame, width: int) -> DataFrame:
+        gathered = sequence_vectors(leading, "user_id", fields, vectors, width)
+        return materialize(gathered.selectExpr("user_id", f"vectors AS {name}"))
+
+    steps = [
+        lambda: dense_inputs(clicks, roster),
+        lambda: per_click("tokens", SEQUENCE_FIELDS, read_table(spark, folder, "token_vectors"), VECTOR_WIDTH),
+        lambda: per_click("audiences", ENCODED_FIELDS, audience_vectors(clicks, roster), len(INDICATORS)),
+    ]
+    dense, tokens, audiences = concurrently(spark, steps)
+
+    checkpoints = CheckpointFolder(spark, pretrained or f"{output}/pretrained")
+    if pretrained is None:
+        pretrain_encoder(leading, tokens, checkpoints)
+
+    joined = users.join(dense, "user_id").join(tokens, "user_id", "left").join(audiences, "user_id", "left")
+    values = F.expr("concat(cast(features AS array<float>), coalesce(tokens, array()), coalesce(audiences, array()))")
+    inputs = materialize(joined.select(*users.columns, half_precision_bytes(values).alias("features")))
+    models = FoldModels(spark, output, _recipe)
+    models.train(inputs, folds, _LARGEST_ROW_BYTES, _pretrained_tensors(checkpoints))
+    return models.scores(folds)

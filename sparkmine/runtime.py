@@ -58,7 +58,8 @@ def spread_by(frame: DataFrame, *columns: str) -> DataFrame:
     Adaptive execution sizes partitions by their bytes and would merge these into a few tasks.
     """
     spark = frame.sparkSession
-    partitions = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = max(parallelism(spark), int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
     return frame.repartition(partitions, *columns)
 
 

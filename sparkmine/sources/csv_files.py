@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sparkmine.sources.filesystem import first_data_file, first_line, literal_path
-from sparkmine.sources.tables import replacing
+from sparkmine.sources.tables import write_output
 
 MISSING_TEXT = "\\N"
 _DIALECT = {"header": True, "nullValue": MISSING_TEXT, "escape": '"'}
@@ -58,6 +58,5 @@ def scan_csv(
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of CSV parts that ``scan_csv`` reads back, replacing earlier output."""
-    replacing(frame).partitionBy(*partition_by).csv(
-        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
-    )
+    keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    write_output(frame, path, "csv", partition_by, **keep_blanks, **_DIALECT)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 import uuid
 from contextlib import closing
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
+_ENTRIES_TO_INSPECT = 1000
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,6 +45,17 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def foreign_entry(spark: SparkSession, path: str) -> str | None:
+    """A file at ``path``, or one of its first entries, that is not named as Spark names its output."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    if system.isFile(location):
+        return path
+    names = (status.getPath().getName() for status in islice(system.listStatus(location), _ENTRIES_TO_INSPECT))
+    return next((name for name in names if not re.match(r"[_.]|part-|\w+=", name)), None)
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """``path`` if it is a file, else any one visible, non-empty file below it."""
     system, location = _resolve(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators.ordering import with_rank
-from sparkmine.sources.tables import replacing
+from sparkmine.sources.tables import write_output
 
 LINE_KEY = ("experiment_id", "run_no", "line_no")
 
@@ -14,7 +14,7 @@ LINE_KEY = ("experiment_id", "run_no", "line_no")
 def write_numbered_lines(lines: DataFrame, path: str) -> None:
     """Archive log lines as text, each after its tab-separated experiment, run and line number."""
     text = F.concat_ws("\t", *LINE_KEY, F.translate("line", "\n", "\r"))
-    replacing(lines.select(text)).text(path, lineSep="\n")
+    write_output(lines.select(text), path, "text", lineSep="\n")
 
 
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import parse_decimal
-from sparkmine.sources.tables import replacing
+from sparkmine.sources.tables import write_output
 
 
 class VectorScan(NamedTuple):
@@ -67,4 +67,4 @@ def write_positional(
     frame: DataFrame, columns: Sequence[str], path: str, *, separator: str = ",", header: bool = False
 ) -> None:
     """Write ``columns`` as delimited text, with nulls as ``NA``."""
-    replacing(frame.select(*columns)).csv(path, sep=separator, header=header, nullValue="NA")
+    write_output(frame.select(*columns), path, "csv", sep=separator, header=header, nullValue="NA")

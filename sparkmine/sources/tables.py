@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.runtime import parallelism
+from sparkmine.sources.filesystem import foreign_entry
 
 
 def _doubles(prefix: str, count: int) -> str:
@@ -56,18 +57,22 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     return table
 
 
-def replacing(frame: DataFrame) -> DataFrameWriter:
-    """A writer that replaces earlier output and marks the new output once it is complete."""
-    return (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+def write_output(
+    frame: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: object
+) -> None:
+    """Write a job's output in place of that of an earlier run, and mark it once it is complete.
+
+    A path that holds anything but the output of a Spark write is refused and left as it is.
+    """
+    if stranger := foreign_entry(frame.sparkSession, path):
+        raise FileExistsError(f"refusing to replace {path}: {stranger} is not the output of an earlier run")
+    options |= {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    frame.write.save(path, file_format, "overwrite", list(partition_by) or None, **options)
 
 
 def stage_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``frame`` as a Parquet table for the next stage and return it as read back."""
-    replacing(frame).partitionBy(*partition_by).parquet(path)
+    write_output(frame, path, partition_by=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

@@ -44,8 +44,8 @@ def online_centroids(points: DataFrame, key: str, order_by: str, k: int) -> Data
     return grouped.applyInPandasWithState(update, schema, state_schema, "update", GroupStateTimeout.NoTimeout)
 
 
-def site_centroid_stream(spark: SparkSession, source: str, output: str, k: int = 3, max_batch_bytes: int = MAX_BYTES_PER_BATCH) -> TableStream:
+def site_centroid_stream(spark: SparkSession, source: str, output: str, k: int = 3) -> TableStream:
     """Upsert the centroids of each site's positions as files of specimens arrive."""
-    points = with_finite(parquet_stream(spark, source, "specimens", max_batch_bytes), POSITION)
+    points = with_finite(parquet_stream(spark, source, "specimens", MAX_BYTES_PER_BATCH), POSITION)
     centroids = online_centroids(points, "site_id", "specimen_id", k)
     return TableStream(centroids.select("site_id", "centroid", *unpack("position", POSITION), "n"), output, ["site_id", "centroid"])

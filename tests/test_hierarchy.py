@@ -96,6 +96,14 @@ def test_edges_from_precomputed_distances(spark, odd_folder):
     assert_rows(dendrograms.dendrogram_from_distances(spark, odd_folder), expected)
 
 
+def test_heights_add_up_the_merge_distances(spark, odd_folder):
+    expected = []
+    for site, vectors in grouped(odd_folder, f"SELECT site_id, specimen_id, {MEASURED}").items():
+        distances = [merge[-1] for merge in brute_force.merge_tree(vectors, "ward")]
+        expected += [(site, len(distances) - at, d, sum(distances[: at + 1])) for at, d in enumerate(distances)]
+    assert_rows(dendrograms.site_merge_heights(spark, odd_folder), expected)
+
+
 def test_cutting_each_site_into_three(spark, odd_folder):
     expected = []
     for site, vectors in grouped(odd_folder, f"SELECT site_id, specimen_id, {MEASURED}").items():

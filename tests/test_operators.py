@@ -48,6 +48,16 @@ def test_a_tiled_join_spreads_one_key_over_many_tasks(frame):
     assert max(Counter(pair.task for pair in pairs).values()) < len(pairs) / 3
 
 
+def test_ordinary_keys_are_shuffled_once_and_hot_keys_give_the_same_result(spark):
+    rows = spark.range(90).selectExpr("if(id < 30, NULL, id % 6) AS key", "id % 4 AS a", "id % 5 AS b")
+
+    def compute(part):
+        return part.distinct().groupBy("key").agg(F.count_distinct("a"), F.sum("b"))
+
+    assert plan_of(joins.per_key(rows, "key", compute)).count("Exchange") == 1
+    assert rows_of(joins.per_key(rows, "key", compute, limit=10)) == rows_of(compute(rows))
+
+
 def test_features_replace_their_namesakes_and_fill_gaps(frame):
     users = frame("id int, age int, clicks int", [(1, None, 9), (2, 30, 9)])
     attached = joins.attach_features(users, frame("id int, clicks int", [(1, 4)]), ["id"], fill=-1)
@@ -92,9 +102,11 @@ def test_first_rows_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan_of(ordering.first_rows(spark.range(99).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 3))
 
 
-def test_aggregates_of_one_key_column(frame):
+@pytest.mark.parametrize("max_median_values", [100, 0])
+def test_aggregates_of_one_key_column(frame, max_median_values):
     rows = frame("k int, v double", [(1, 1.0), (1, 1.0), (1, 2.0), (1, 8.0), (1, None), (2, None), (None, 3.0)])
-    result = aggregate_features(rows, "k", [("v", mode) for mode in ("size", "median", "sum", "std", "unique")])
+    wanted = [("v", mode) for mode in ("size", "median", "sum", "std", "unique")]
+    result = aggregate_features(rows, "k", wanted, max_median_values=max_median_values)
     assert result.columns == ["k", "k__size", "k_v_median", "k_v_sum", "k_v_std", "k_v_unique"]
     assert_rows(result, [(1, 5, 1.5, 12, math.sqrt(34 / 3), 3), (2, 1, None, 0, None, 0), (None, 1, 3, 3, None, 1)])
     with pytest.raises(ValueError, match="unknown aggregate mode"):
@@ -188,14 +200,14 @@ def test_radius_join_misses_no_neighbour(frame, axes):
     assert_rows(radius_join(rows, "id", names, 2.0, tile_rows=16), [pair for pair in pairs if pair[2] <= 2])
 
 
-@pytest.mark.parametrize("max_items", [100, 0], ids=["few items", "many items"])
-def test_itemsets_include_those_exactly_at_the_minimum(frame, max_items):
+@pytest.mark.parametrize("limits", [{}, {"max_items": 0}, {"giant_items": 3}], ids=str)
+def test_itemsets_include_those_exactly_at_the_minimum(frame, limits):
     rng = random.Random(7)
     baskets = [rng.choices("abcdef", k=rng.randint(1, 9)) for _ in range(25)]
     rows = frame("basket int, item string", [(number, item) for number, items in enumerate(baskets) for item in [*items, None]])
     counts = Counter(subset for items in baskets for size in range(1, 7) for subset in combinations(sorted(set(items)), size))
     assert 7 in counts.values()
-    found = mine_itemsets(rows, ["basket"], "item", 7, max_items)
+    found = mine_itemsets(rows, ["basket"], "item", 7, **limits)
     assert rows_of(found) == sorted((list(items), count) for items, count in counts.items() if count >= 7)
 
 

@@ -32,6 +32,14 @@ def test_csv_round_trip(spark, frame, tmp_path):
     assert_rows(scan_csv(spark, str(tmp_path), "fold int, text string, v double", partition_by=["fold"]), rows)
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_missing_csv_files_and_columns_fail_clearly(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
