@@ -54,7 +54,8 @@ class _Grid:
         """Aggregates for a cell's bounding box and its outermost point along each axis and diagonal."""
         axes = range(self.dimensions)
         box = [F.expr(f"{end}(p{axis}) AS {end}{axis}") for axis in axes for end in ("min", "max")]
-        heights = [" + ".join(f"{s} * p{a}" for a, s in enumerate(signs)) for signs in product((-1, 0, 1), repeat=len(axes)) if any(signs)]
+        directions = filter(any, product((-1, 0, 1), repeat=self.dimensions))
+        heights = [" + ".join(f"{signs[axis]} * p{axis}" for axis in axes) for signs in directions]
         extremes = ", ".join(f"max_by(array({', '.join(self.names('p'))}), {height})" for height in heights)
         return [*box, F.expr(f"array_distinct(array({extremes})) AS rim")]
 
@@ -87,8 +88,9 @@ def _cell_clusters(core: DataFrame, grid: _Grid) -> DataFrame:
 
     rims_touch = f"exists(rim_a, u -> exists(rim_b, v -> {grid.within('u[{0}] - v[{0}]')}))"
     boxes_touch = grid.within("greatest(min{0}_a - max{0}_b, min{0}_b - max{0}_a, 0D)")
-    close = grid.meet(outlines, outlines).withColumnsRenamed({"node_a": "a", "node_b": "b"}).where(f"a < b AND {boxes_touch}")
-    close = materialize(close.withColumn("certain", F.expr(rims_touch)).drop("rim_a", "rim_b"))
+    close = grid.meet(outlines, outlines).withColumnsRenamed({"node_a": "a", "node_b": "b"})
+    close = close.where(f"a < b AND {boxes_touch}").withColumn("certain", F.expr(rims_touch))
+    close = materialize(close.drop("rim_a", "rim_b"))
     edges = close.where("certain").unionByName(_touching_by_points(core, close.where("NOT certain"), grid))
 
     regions = [F.rint(F.col(cell) / _REGION_CELLS) for cell in cells]
@@ -98,7 +100,29 @@ def _cell_clusters(core: DataFrame, grid: _Grid) -> DataFrame:
     return lookup_join(components, numbers, "component").select(*cells, F.expr("position + 1 AS cluster"))
 
 
-def dbscan(points: DataFrame, id_column: str, coordinates: Sequence[str], eps: float, min_points: int) -> DataFrame:
+def _neighbourhoods(points: DataFrame, grid: _Grid, min_points: int) -> tuple[DataFrame, DataFrame]:
+    """The points with their cells and ``core`` flag, and ``(id, neighbour)`` for those in sparse cells."""
+    cells, point = grid.names("cell"), grid.names("p")
+    located = points.withColumns(grid_cells(point, 0.999 * grid.limit / math.sqrt(grid.dimensions)))
+    crowded = located.groupBy(*cells).agg((F.count("*") >= min_points).alias("crowded"))
+    located = materialize(lookup_join(located, crowded, cells))
+
+    pairs = grid.meet(located.where("NOT crowded"), located).where(grid.within("p{0}_a - p{0}_b"))
+    neighbours = materialize(pairs.selectExpr("id_a AS id", "id_b AS neighbour"))
+    popular = neighbours.groupBy("id").agg((F.count("*") >= min_points).alias("popular"))
+    flagged = located.join(popular, "id", "left").select("id", *point, *cells, F.expr("crowded OR popular AS core"))
+    return materialize(flagged), neighbours
+
+
+def _attach_borders(others: DataFrame, clustered: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Give each point that is not core the lowest cluster among its core neighbours."""
+    candidates = lookup_join(neighbours, others, "id", "left_semi")
+    offers = lookup_join(candidates, clustered.selectExpr("id AS neighbour", "cluster"), "neighbour", "inner")
+    lowest = offers.groupBy("id").agg(F.min("cluster").alias("cluster"))
+    return others.join(lowest, "id", "left").fillna(NOISE, ["cluster"])
+
+
+def dbscan(rows: DataFrame, id_column: str, coordinates: Sequence[str], eps: float, min_points: int) -> DataFrame:
     """Each point's id and coordinates, whether it is ``core``, and its ``cluster``.
 
     A point is core if ``min_points`` points, itself included, lie within ``eps``. Clusters are
@@ -108,21 +132,11 @@ def dbscan(points: DataFrame, id_column: str, coordinates: Sequence[str], eps: f
     if not 1 <= len(coordinates) <= MAX_GRID_AXES:
         raise ValueError(f"DBSCAN takes 1 to {MAX_GRID_AXES} coordinates, not {len(coordinates)}")
     grid = _Grid(len(coordinates), eps + TIE_TOLERANCE)
-    cells, point = grid.names("cell"), grid.names("p")
-    located = points.select(F.col(id_column), *(F.col(name).cast("double") for name in coordinates)).toDF("id", *point)
-    located = located.withColumns(grid_cells(point, 0.999 * grid.limit / math.sqrt(grid.dimensions)))
-    crowded = located.groupBy(*cells).agg((F.count("*") >= min_points).alias("crowded"))
-    located = materialize(lookup_join(located, crowded, cells))
-
-    pairs = grid.meet(located.where("NOT crowded"), located).where(grid.within("p{0}_a - p{0}_b"))
-    neighbours = materialize(pairs.select(F.col("id_a").alias("id"), F.col("id_b").alias("neighbour")))
-    popular = neighbours.groupBy("id").agg((F.count("*") >= min_points).alias("popular"))
-    flagged = located.join(popular, "id", "left").select("id", *point, *cells, F.expr("crowded OR popular AS core"))
-    flagged = materialize(flagged)
-
-    core, others = flagged.where("core"), flagged.where("NOT core")
-    clustered = lookup_join(core, _cell_clusters(core, grid), cells)
-    offers = lookup_join(neighbours.join(others, "id", "left_semi"), clustered.selectExpr("id AS neighbour", "cluster"), "neighbour", "inner")
-    attached = others.join(offers.groupBy("id").agg(F.min("cluster").alias("cluster")), "id", "left")
-    labelled = clustered.unionByName(attached.fillna(NOISE, ["cluster"]))
-    return labelled.select("id", *point, "core", "cluster").toDF(id_column, *coordinates, "core", "cluster")
+    own_names = ["id", *grid.names("p")]
+    points = rows.select(id_column, *(F.col(name).cast("double") for name in coordinates)).toDF(*own_names)
+
+    flagged, neighbours = _neighbourhoods(points, grid, min_points)
+    core = flagged.where("core")
+    clustered = lookup_join(core, _cell_clusters(core, grid), grid.names("cell"))
+    labelled = clustered.unionByName(_attach_borders(flagged.where("NOT core"), clustered, neighbours))
+    return labelled.select(*own_names, "core", "cluster").toDF(id_column, *coordinates, "core", "cluster")

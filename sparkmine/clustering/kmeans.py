@@ -35,7 +35,7 @@ def assign_to_centroids(
 
     usable = F.when(is_finite_vector(features, centroids.shape[1]), F.col(features))
     located = rows.withColumn("_nearest", matrix_udf(locate, "array<double>")(usable))
-    return located.withColumns({"cluster": F.expr("int(_nearest[0])"), "distance": F.expr("_nearest[1]")}).drop("_nearest")
+    return located.selectExpr("*", "int(_nearest[0]) AS cluster", "_nearest[1] AS distance").drop("_nearest")
 
 
 @dataclass(frozen=True)

@@ -63,9 +63,12 @@ class Network:
     def scores(self, weights: np.ndarray, x: np.ndarray, prepare: Callable = np.asarray) -> np.ndarray:
         """The class scores of the rows ``prepare(x)``, computed a cache-sized chunk at a time."""
         tensors, step = self.tensors(weights), min(4096, max(1, _VALUES_PER_CHUNK // x[0].size))
-        return np.concatenate([self.body(tensors, prepare(x[at : at + step]), None)[0] for at in range(0, len(x), step)])
+        chunks = (prepare(x[start : start + step]) for start in range(0, len(x), step))
+        return np.concatenate([self.body(tensors, chunk, None)[0] for chunk in chunks])
 
-    def gradient(self, weights: np.ndarray, x: np.ndarray, labels: np.ndarray, rng: Rng = None) -> tuple[np.ndarray, np.ndarray]:
+    def gradient(
+        self, weights: np.ndarray, x: np.ndarray, labels: np.ndarray, rng: Rng = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The rows' log probabilities, and the gradient of their summed cross-entropy."""
         scores, backward = self.body(self.tensors(weights), x, rng)
         logs, gradient = log_softmax(scores), np.zeros_like(weights)

@@ -108,11 +108,12 @@ class Shards:
         cores would otherwise idle. ``counts`` gives their number.
         """
         sizes = dict(sorted(rows.groupBy("dataset").count().collect()))
-        cores_each = parallelism(rows.sparkSession) // max(len(sizes), 1)
-        counts = {
-            dataset: max(math.ceil(size * row_bytes / shard_bytes), min(cores_each, size // MIN_SHARD_ROWS))
-            for dataset, size in sizes.items()
-        }
+        cores_each = max(parallelism(rows.sparkSession) // max(len(sizes), 1), 1)
+        counts = {}
+        for dataset, size in sizes.items():
+            needed = math.ceil(size * row_bytes / shard_bytes)
+            full_waves = math.ceil(needed / cores_each) * cores_each
+            counts[dataset] = max(needed, min(full_waves, size // MIN_SHARD_ROWS))
         starts, numbered = _first_shards(counts), rows.withColumn("shard", shard_number("dataset", counts))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

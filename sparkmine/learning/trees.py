@@ -2,15 +2,15 @@
 
 MLlib grows trees over any amount of data, but runs a Spark job per tree level: 3,600 jobs for 600
 boosted trees of depth 6. That only pays for large fits. So each fit's size is checked, and those
-below ``ROWS_PER_TASK`` run side by side as one task each, on the same binned features.
+below ``ROWS_PER_TASK`` run side by side as one task each, with features binned as in MLlib.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ ROWS_PER_TASK = 250_000
 TREES_PER_MODEL = 25
 BINS = 32
 
+_LONGEST_STEP = 10.0
+
 
 def _binned(features: np.ndarray, training: np.ndarray) -> np.ndarray:
     """Each varying feature as its quantile bin among the training rows, one feature per matrix row."""
@@ -39,8 +41,12 @@ def _binned(features: np.ndarray, training: np.ndarray) -> np.ndarray:
 
 
 def _split_gains(slots: np.ndarray, weights: np.ndarray | None, targets: np.ndarray, histograms: int) -> np.ndarray:
-    """How far a cut after each bin lowers the squared error (for 0/1 targets, the Gini impurity)."""
-    counts, sums = (np.bincount(slots, w, histograms * BINS).reshape(-1, BINS).cumsum(axis=1) for w in (weights, targets))
+    """How far a cut after each bin lowers the squared error (for 0/1 targets, the Gini impurity).
+
+    The gain is -1 for a cut that leaves one side empty.
+    """
+    counts = np.bincount(slots, weights, histograms * BINS).reshape(-1, BINS).cumsum(axis=1)
+    sums = np.bincount(slots, targets, histograms * BINS).reshape(-1, BINS).cumsum(axis=1)
     balance = counts * (counts[:, -1:] - counts)
     surplus = sums * counts[:, -1:] - sums[:, -1:] * counts
     return np.where(balance > 0, surplus * surplus / np.maximum(balance, 1), -1.0)
@@ -54,29 +60,41 @@ class RandomForest:
     max_depth: int
     seed: int = 2020
 
+    threshold: ClassVar[float] = 0.5
+
     def estimators(self) -> Iterator[tuple[float, Estimator]]:
         """MLlib forests with their share of the trees. Fitting them in turn bounds the model in memory."""
         settings = {"maxDepth": self.max_depth, "featureSubsetStrategy": "1", "maxBins": BINS}
-        for number, part in enumerate(np.array_split(range(self.trees), math.ceil(self.trees / TREES_PER_MODEL))):
-            yield len(part) / self.trees, RandomForestClassifier(numTrees=len(part), seed=self.seed + number, **settings)
+        for first in range(0, self.trees, TREES_PER_MODEL):
+            trees = min(TREES_PER_MODEL, self.trees - first)
+            yield trees / self.trees, RandomForestClassifier(numTrees=trees, seed=self.seed + first, **settings)
+
+    def _one_tree(
+        self, bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, rng: np.random.Generator
+    ) -> np.ndarray:
+        """The share of label 1 in each row's leaf. The tree grows by levels, and pure nodes drop out."""
+        leaf_shares, rows, nodes = np.zeros(len(labels)), np.arange(len(labels)), np.zeros(len(labels), np.int64)
+        for depth in range(self.max_depth + 1):
+            ones = weights * labels[rows]
+            shares = np.bincount(nodes, ones) / np.maximum(np.bincount(nodes, weights), 1)
+            leaf_shares[rows] = shares[nodes]
+            mixed = (shares > 0) & (shares < 1)
+            if depth == self.max_depth or not mixed.any():
+                break
+            going = np.flatnonzero(mixed[nodes])
+            rows, weights, nodes = rows[going], weights[going], (mixed.cumsum() - 1)[nodes[going]]
+            values = bins[rng.integers(len(bins), size=mixed.sum())[nodes], rows]
+            gains = _split_gains(nodes * BINS + values, weights, ones[going], mixed.sum())
+            cuts = np.where(gains.max(axis=1) < 0, BINS, gains.argmax(axis=1))
+            nodes = 2 * nodes + (values > cuts[nodes])
+        return leaf_shares
 
     def probabilities(self, bins: np.ndarray, labels: np.ndarray, training: np.ndarray) -> np.ndarray:
         """The trees' mean share of label 1. Held-out rows follow the splits with weight zero."""
         rng, total, pool = np.random.default_rng(self.seed), np.zeros(len(labels)), np.flatnonzero(training)
         for _ in range(self.trees):
             weights = np.bincount(rng.choice(pool, len(pool)), minlength=len(labels)).astype(np.float64)
-            rows, nodes, ones = np.arange(len(labels)), np.zeros(len(labels), np.int64), weights * labels
-            for depth in range(self.max_depth + 1):
-                shares = np.bincount(nodes, ones) / np.maximum(np.bincount(nodes, weights), 1)
-                mixed = (shares > 0) & (shares < 1) & (depth < self.max_depth)
-                going = mixed[nodes]
-                total[rows[~going]] += shares[nodes[~going]]
-                if not mixed.any():
-                    break
-                rows, weights, ones, nodes = rows[going], weights[going], ones[going], (mixed.cumsum() - 1)[nodes[going]]
-                values = bins[rng.integers(len(bins), size=mixed.sum())[nodes], rows]
-                gains = _split_gains(nodes * BINS + values, weights, ones, mixed.sum())
-                nodes = 2 * nodes + (values > np.where(gains.max(axis=1) < 0, BINS, gains.argmax(axis=1))[nodes])
+            total += self._one_tree(bins, labels, weights, rng)
         return total / self.trees
 
 
@@ -90,29 +108,38 @@ class BoostedTrees:
     max_depth: int = 6
     seed: int = 2020
 
+    threshold: ClassVar[float] = 0.5
+
     def estimators(self) -> Iterator[tuple[float, Estimator]]:
         """The one MLlib estimator with these settings."""
         settings = {"maxDepth": self.max_depth, "subsamplingRate": self.row_share, "maxBins": BINS}
         yield 1.0, GBTClassifier(maxIter=self.trees, stepSize=self.learning_rate, seed=self.seed, **settings)
 
+    def _one_tree(self, bins: np.ndarray, rows: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """The leaf of every row, in a tree that is fitted to the residuals of ``rows``."""
+        width, count = bins.shape
+        cells, targets = bins.take(rows, axis=1) + BINS * np.arange(width)[:, None], np.tile(residuals, width)
+        nodes = np.zeros(count, np.int64)
+        for depth in range(self.max_depth):
+            slots = (cells + nodes[rows] * width * BINS).ravel()
+            gains = _split_gains(slots, None, targets, width << depth).reshape(1 << depth, -1)
+            features, cuts = np.divmod(gains.argmax(axis=1), BINS)
+            cuts[gains.max(axis=1) <= 0] = BINS
+            nodes = 2 * nodes + (bins[features[nodes], np.arange(count)] > cuts[nodes])
+        return nodes
+
     def probabilities(self, bins: np.ndarray, labels: np.ndarray, training: np.ndarray) -> np.ndarray:
-        """Fit each tree to the residuals and move its leaves by one Newton step."""
-        rng, pool, width = np.random.default_rng(self.seed), np.flatnonzero(training), len(bins)
+        """Start from the base rate; each tree moves the log odds of its leaves by one Newton step."""
+        rng, pool = np.random.default_rng(self.seed), np.flatnonzero(training)
         margins = np.full(len(labels), np.log(labels[pool].mean() / (1 - labels[pool].mean())))
-        cells, everyone = bins + BINS * np.arange(width)[:, None], np.arange(len(labels))
         for _ in range(self.trees):
             rows = np.sort(rng.choice(pool, max(1, round(self.row_share * len(pool))), replace=False))
             p = sigmoid(margins[rows])
-            residuals, nodes = labels[rows] - p, np.zeros(len(labels), np.int64)
-            sampled, targets = cells.take(rows, axis=1), np.tile(residuals, width)
-            for depth in range(self.max_depth):
-                slots = (sampled + nodes[rows] * width * BINS).ravel()
-                gains = _split_gains(slots, None, targets, width << depth).reshape(1 << depth, -1)
-                features, cuts = np.divmod(gains.argmax(axis=1), BINS)
-                cuts[gains.max(axis=1) <= 0] = BINS
-                nodes = 2 * nodes + (bins[features[nodes], everyone] > cuts[nodes])
-            pulls, curvatures = (np.bincount(nodes[rows], w, 1 << self.max_depth) for w in (residuals, p * (1 - p)))
-            margins += self.learning_rate * np.clip(pulls / np.maximum(curvatures, 1e-12), -10, 10)[nodes]
+            leaves = self._one_tree(bins, rows, labels[rows] - p)
+            pulls = np.bincount(leaves[rows], labels[rows] - p, 1 << self.max_depth)
+            curvatures = np.bincount(leaves[rows], p * (1 - p), 1 << self.max_depth)
+            steps = np.clip(pulls / np.maximum(curvatures, 1e-12), -_LONGEST_STEP, _LONGEST_STEP)
+            margins += self.learning_rate * steps[leaves]
         return sigmoid(margins)
 
 

@@ -54,7 +54,8 @@ def dense_rows(matrix: DataFrame, row: str, column: str, value: str) -> DataFram
         raise ValueError(f"{column} has more than {MAX_DENSE_WIDTH} values, too many for dense vectors")
     cells = matrix.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("cells"))
     names = F.lit(sorted(name for (name,) in found)).cast(ArrayType(matrix.schema[column].dataType))
-    return cells.select(row, F.transform(names, lambda name: F.coalesce(F.col("cells")[name], F.lit(0.0))).alias("features"))
+    vector = F.transform(names, lambda name: F.coalesce(F.col("cells")[name], F.lit(0.0)))
+    return cells.select(row, vector.alias("features"))
 
 
 def _partial_products(columns: pa.RecordBatch, same_band: bool) -> pa.RecordBatch:

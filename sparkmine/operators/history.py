@@ -27,7 +27,10 @@ def new_bests(evaluations: DataFrame, keys: Sequence[str], order_by: str) -> Dat
     ``best_sum`` adds up the run's best accuracy per target so far, and ``is_final`` marks the
     last improvement of each target.
     """
-    records = {"_before": Running("max", F.col("accuracy"), "before"), "_best": Running("max", F.col("accuracy"), "all")}
+    records = {
+        "_before": Running("max", F.col("accuracy"), "before"),
+        "_best": Running("max", F.col("accuracy"), "all"),
+    }
     compared = with_running(evaluations, [*keys, "target"], [order_by], records)
     improved = compared.withColumn("_gain", F.expr("accuracy - greatest(_before, 0D)")).where("_gain > 0")
     summed = with_running(improved, keys, [order_by], {"best_sum": Running("sum", F.col("_gain"))})

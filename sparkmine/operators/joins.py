@@ -95,9 +95,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
 
     Each side of a hot key is hashed into bands of about ``tile_rows`` rows, and every pair
     of bands is joined on its own, so no task meets more than about ``tile_rows`` squared
-    pairs of one key. Other keys are joined as usual.
+    pairs of one key. Other keys are joined as usual. Without keys, the whole table is one key.
     """
-    sides = union_all(rows.select(*keys, F.lit(rows is left).alias("_left")) for rows in (left, right))
+    sides = left.select(*keys, F.expr("true AS _left")).unionByName(right.select(*keys, F.expr("false AS _left")))
     bands = sides.groupBy(*keys).agg(
         F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _left_bands"),
         F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _right_bands"),

@@ -18,17 +18,44 @@ from sparkmine.operators import target_encoding
 from sparkmine.operators.aggregates import aggregate_features, feature_name
 from sparkmine.operators.joins import attach_features, lookup_join, per_key
 from sparkmine.operators.ordering import first_rows
-from sparkmine.operators.sequences import build_vocabulary, event_sequences, pad_sequences, pool_sequences, sequence_pieces
-from sparkmine.plans.clicks import CLICK_ORDER, FOLDS, INDICATORS, ClickInputs, filled_clicks, with_ad_fields, with_indicators
+from sparkmine.operators.sequences import (
+    build_vocabulary,
+    event_sequences,
+    pad_sequences,
+    pool_sequences,
+    sequence_pieces,
+)
+from sparkmine.plans.clicks import (
+    CLICK_ORDER,
+    FOLDS,
+    INDICATORS,
+    ClickInputs,
+    filled_clicks,
+    with_ad_fields,
+    with_indicators,
+)
 from sparkmine.runtime import materialize, scratch_folder
 from sparkmine.sources.embedding_text import read_embedding_text, write_embedding_text
 from sparkmine.sources.tables import read_table, stage_table
 
-SEQUENCE_FIELDS = ("product_id", "ad_id", "creative_id", "advertiser_id", "industry", "product_category", "time", "click_times")
+SEQUENCE_FIELDS = (
+    "product_id",
+    "ad_id",
+    "creative_id",
+    "advertiser_id",
+    "industry",
+    "product_category",
+    "time",
+    "click_times",
+)
 ENCODED_FIELDS = ("creative_id", "ad_id", "product_id", "advertiser_id", "industry")
 COUNTED_FIELDS = ("ad_id", "creative_id", "advertiser_id", "industry", "product_id", "time")
 
-PROFILE = (("", "size"), *((field, "unique") for field in COUNTED_FIELDS), *(("click_times", mode) for mode in ("sum", "mean", "std")))
+PROFILE = (
+    ("", "size"),
+    *((field, "unique") for field in COUNTED_FIELDS),
+    *(("click_times", mode) for mode in ("sum", "mean", "std")),
+)
 PROFILE_COLUMNS = tuple(feature_name(["user_id"], column, mode) for column, mode in PROFILE)
 
 # The models read a user's first 128 clicks, and downloaded token vectors have 16 values.
@@ -142,8 +169,8 @@ def pooled_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def pooled_sequence_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """``pooled_clicks`` with one column per value."""
-    values = [column for name in ("mean", "max") for column in unpack(name, [f"{name}_{i}" for i in range(VECTOR_WIDTH)])]
-    return pooled_clicks(spark, folder).select("user_id", "field", "length", *values)
+    means, maxima = (unpack(name, [f"{name}_{index}" for index in range(VECTOR_WIDTH)]) for name in ("mean", "max"))
+    return pooled_clicks(spark, folder).select("user_id", "field", "length", *means, *maxima)
 
 
 def embedding_text_exchange(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

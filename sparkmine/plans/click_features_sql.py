@@ -26,7 +26,8 @@ _LEADING = f"""
     kept AS (SELECT *, row_number() OVER (PARTITION BY user_id {_IN_ORDER}) AS place
              FROM clicks SEMI JOIN roster USING (user_id) QUALIFY place <= 128),
     looked_up AS (
-        SELECT user_id, place, kept.field, vocab_id, vector FROM ({_long("kept", "user_id, place", SEQUENCE_FIELDS)}) kept
+        SELECT user_id, place, kept.field, vocab_id, vector
+        FROM ({_long("kept", "user_id, place", SEQUENCE_FIELDS)}) kept
         LEFT JOIN token_vectors known ON known.field = kept.field AND token = value::VARCHAR)"""
 
 CLICKER_PROFILES = f"""

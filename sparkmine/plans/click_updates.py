@@ -20,7 +20,8 @@ PROFILE_SCHEMA = ", ".join(
 
 def click_store(spark: SparkSession, path: str) -> UpsertTable:
     """The table of distinct clicks. Its versions are the numbers of the deliveries applied to it."""
-    return UpsertTable(spark, path, f"{CLICK_SCHEMA}, first_arrival_day int, last_arrival_day int, copies bigint", CLICK_KEY)
+    schema = f"{CLICK_SCHEMA}, first_arrival_day int, last_arrival_day int, copies bigint"
+    return UpsertTable(spark, path, schema, CLICK_KEY)
 
 
 def merge_delivery(store: UpsertTable, rows: DataFrame, delivery: int) -> bool:
@@ -78,5 +79,5 @@ def refresh_user_features(store: UpsertTable, inputs: ClickInputs, through_day:
 def changes_since(store: UpsertTable, version: int) -> DataFrame:
     """The user table, with the ``action`` since ``version``: inserted, updated or unchanged."""
     before = store.read(as_of=version).selectExpr("user_id", "user_id__size AS stored_size")
-    action = "CASE WHEN stored_size IS NULL THEN 'inserted' WHEN stored_size != user_id__size THEN 'updated' ELSE 'unchanged' END"
+    action = "if(stored_size IS NULL, 'inserted', if(stored_size != user_id__size, 'updated', 'unchanged'))"
     return attach_features(store.read(), before, ["user_id"]).withColumn("action", F.expr(action)).drop("stored_size")

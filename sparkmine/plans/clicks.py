@@ -76,7 +76,7 @@ class ClickInputs(NamedTuple):
         """The users of the test log who have no labels."""
         seen = self.log.where("subset = 'test'").select("user_id").distinct()
         # Spark pushes an anti join below the distinct, where it would meet every click of a hot user.
-        unknown = seen.join(self.labels.selectExpr("user_id", "true AS known"), "user_id", "left").where("known IS NULL")
+        unknown = seen.join(self.labels, "user_id", "left").where("age IS NULL")
         return unknown.selectExpr("user_id", *(f"{MISSING} AS {target}" for target in TARGETS))
 
     def roster(self) -> DataFrame:
@@ -155,8 +155,8 @@ def first_click_per_creative(spark: SparkSession, folder: str) -> DataFrame:
 def click_group_stats(spark: SparkSession, folder: str) -> DataFrame:
     """All nine aggregates of ``click_times`` over the distinct clicks of each creative and day."""
     keys = ["creative_id", "time"]
-    clicks = read_table(spark, folder, "click_log").select(*CLICK_KEY).where("creative_id IS NOT NULL AND time IS NOT NULL")
-    return aggregate_features(clicks.distinct(), keys, [("click_times", mode) for mode in MODES])
+    log = read_table(spark, folder, "click_log").where("creative_id IS NOT NULL AND time IS NOT NULL")
+    return aggregate_features(log.select(*CLICK_KEY).distinct(), keys, [("click_times", mode) for mode in MODES])
 
 
 def _tally(rows: DataFrame, rules: dict[str, tuple[str, str]], weight: str = "1") -> DataFrame:
@@ -180,7 +180,10 @@ def audit_inputs(inputs: ClickInputs) -> DataFrame:
         "missing_value": ("true", " OR ".join(f"{name} IS NULL" for name in CLICK_KEY)),
         "unknown_creative": ("true", "creative_id IS NOT NULL AND industry IS NULL"),
     }
-    ad_rules = {"missing_product": ("true", f"product_id = {MISSING}"), "missing_industry": ("true", f"industry = {MISSING}")}
+    ad_rules = {
+        "missing_product": ("true", f"product_id = {MISSING}"),
+        "missing_industry": ("true", f"industry = {MISSING}"),
+    }
 
     clickers = inputs.log.groupBy("user_id").agg(F.expr("any(subset = 'test') AS in_test"))
     users = clickers.join(inputs.labels.selectExpr("user_id", "true AS labelled"), "user_id", "full")

@@ -12,7 +12,8 @@ FROM {_WORDS}
 """
 
 DOCUMENT_TFIDF = f"""
-WITH counts AS (SELECT doc_id, term, count(*) AS n FROM (SELECT doc_id, unnest(words) AS term FROM {_WORDS}) GROUP BY ALL)
+WITH counts AS (SELECT doc_id, term, count(*) AS n
+                FROM (SELECT doc_id, unnest(words) AS term FROM {_WORDS}) GROUP BY ALL)
 SELECT *, count(*) OVER (PARTITION BY term) AS doc_freq,
        n / sum(n) OVER (PARTITION BY doc_id) * ln((SELECT count(DISTINCT doc_id) FROM counts) / doc_freq) AS tfidf
 FROM counts

@@ -28,6 +28,8 @@ TEXT_LAYOUTS = {
     "spaced": {"width": 2, "separator": None, "label": True, "intercept": True},
 }
 
+_CENTROID = ("centroid_x", "centroid_y")
+
 
 def with_finite(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The rows whose ``columns`` are all finite, with these as the vector ``features``."""
@@ -47,9 +49,10 @@ def measured(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_numeric_text(spark: SparkSession, source: str, rejects: str) -> DataFrame:
     """Load the sub-folders named in ``TEXT_LAYOUTS`` into one table; other lines are stored in ``rejects``."""
     scans = {name: scan_vectors(spark, f"{source}/{name}", **options) for name, options in TEXT_LAYOUTS.items()}
-    vectors, rejected = (union_all(scans[name][part].withColumn("layout", F.lit(name)) for name in scans) for part in (0, 1))
-    stage_table(rejected, rejects)
-    return vectors.selectExpr("layout", *(f"get(features, {index}) AS f{index}" for index in range(len(MEASUREMENTS))), "label")
+    stage_table(union_all(scan.rejected.withColumn("layout", F.lit(name)) for name, scan in scans.items()), rejects)
+    vectors = union_all(scan.vectors.withColumn("layout", F.lit(name)) for name, scan in scans.items())
+    values = [f"get(features, {index}) AS f{index}" for index in range(len(MEASUREMENTS))]
+    return vectors.selectExpr("layout", *values, "label")
 
 
 def pairwise_distances(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,14 +82,15 @@ def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Three k-means clusters of all positions, from ``START_CENTROIDS`` until no centroid moves by 1."""
     points = located(spark, folder)
     model = fit_kmeans(points, 3, START_CENTROIDS, epsilon=1.0)
-    centres = [F.lit(values)[F.col("cluster")].alias(f"centroid_{axis}") for axis, values in zip(POSITION, model.centroids.T)]
-    return model.last_assignment(points).select("specimen_id", "cluster", *centres, F.lit(model.iterations).alias("rounds"))
+    assigned = model.last_assignment(points).withColumn("centroid", F.lit(model.centroids.tolist())[F.col("cluster")])
+    iterations = F.lit(model.iterations).alias("rounds")
+    return assigned.select("specimen_id", "cluster", *unpack("centroid", _CENTROID), iterations)
 
 
 def site_sequential_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Three online k-means clusters of each site's positions, in order of arrival."""
     clustered = sequential_kmeans(located(spark, folder), "site_id", "specimen_id", k=3, epsilon=1.0)
-    return clustered.select("specimen_id", "site_id", "cluster", *unpack("centroid", ["centroid_x", "centroid_y"]), "passes")
+    return clustered.select("specimen_id", "site_id", "cluster", *unpack("centroid", _CENTROID), "passes")
 
 
 def cluster_point_file(spark: SparkSession, path: str, eps: float = RADIUS, min_points: int = 2) -> DataFrame:

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.functions.text import batch_loss, evaluation_fields, is_evaluation, logged_counter, logged_hits, logged_time
+from sparkmine.functions.text import (
+    batch_loss,
+    evaluation_fields,
+    is_evaluation,
+    logged_counter,
+    logged_hits,
+    logged_time,
+)
 from sparkmine.operators.history import align_with_baseline, early_stopping, new_bests, running_metrics
 from sparkmine.operators.ordering import with_rank
 from sparkmine.runtime import materialize
@@ -49,8 +56,9 @@ def loss_curve_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The running mean loss and cumulative accuracy through every epoch of every run."""
-    batches = loss_lines(read_table(spark, folder, "training_logs"), "epoch", "correct", "total").where("epoch IS NOT NULL")
-    return running_metrics(materialize(batches), [*RUN_KEY, "epoch"], "line_no").drop("correct", "total", "loss")
+    batches = loss_lines(read_table(spark, folder, "training_logs"), "epoch", "correct", "total")
+    batches = materialize(batches.where("epoch IS NOT NULL"))
+    return running_metrics(batches, [*RUN_KEY, "epoch"], "line_no").drop("correct", "total", "loss")
 
 
 def best_checkpoints(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,8 @@ GROUP BY experiment_id, run_no, line_no, epoch, target, accuracy
 EARLY_STOPPING_EPOCHS = f"""
 WITH epochs AS (SELECT experiment_id, run_no, target, epoch, arg_max(loss, line_no) AS loss
                 FROM {_EVALUATIONS} GROUP BY ALL),
-marked AS (SELECT *, coalesce(loss < min(loss) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS better
+marked AS (SELECT *,
+           coalesce(loss < min(loss) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS better
            FROM epochs WINDOW run AS (PARTITION BY experiment_id, run_no, target ORDER BY epoch)),
 waits AS (SELECT *, NOT bool_or(better) OVER (
               PARTITION BY experiment_id, run_no, target ORDER BY epoch ROWS 49 PRECEDING) AS stalled FROM marked),

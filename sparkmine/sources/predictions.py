@@ -66,7 +66,9 @@ def scan_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_name_parts(rows: DataFrame, pattern: str, parts: Mapping[str, str]) -> DataFrame:
-    columns = {name: F.regexp_extract("file_name", pattern, at).try_cast(parts[name]) for at, name in enumerate(parts, 1)}
+    columns = {
+        name: F.regexp_extract("file_name", pattern, at).try_cast(parts[name]) for at, name in enumerate(parts, 1)
+    }
     return rows.where(F.col("file_name").rlike(pattern)).withColumns(columns)
 
 

@@ -48,4 +48,5 @@ def site_centroid_stream(spark: SparkSession, source: str, output: str, k: int =
     """Upsert the centroids of each site's positions as files of specimens arrive."""
     points = with_finite(parquet_stream(spark, source, "specimens", MAX_BYTES_PER_BATCH), POSITION)
     centroids = online_centroids(points, "site_id", "specimen_id", k)
-    return TableStream(centroids.select("site_id", "centroid", *unpack("position", POSITION), "n"), output, ["site_id", "centroid"])
+    changes = centroids.select("site_id", "centroid", *unpack("position", POSITION), "n")
+    return TableStream(changes, output, ["site_id", "centroid"])

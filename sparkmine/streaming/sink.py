@@ -38,7 +38,8 @@ class TableStream:
     @property
     def table(self) -> UpsertTable:
         """The stored table."""
-        return UpsertTable(self.changes.sparkSession, f"{self.output}/table", self.schema or self.changes.schema, self.keys)
+        schema = self.schema or self.changes.schema
+        return UpsertTable(self.changes.sparkSession, f"{self.output}/table", schema, self.keys)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         if not self.table.upsert(self.convert(batch) if self.convert else batch, number):

@@ -32,7 +32,9 @@ def merge_tree(vectors, linkage, metric=math.dist, touch=None, pick=min):
         distance, left, right = apart.pop((i, j)), members.pop(i), members.pop(j)
         for k, others in members.items():
             with_i, with_j = tuple(sorted((i, k))), tuple(sorted((j, k)))
-            apart[with_i] = _updated(linkage, apart[with_i], apart.pop(with_j), distance, len(left), len(right), len(others))
+            apart[with_i] = _updated(
+                linkage, apart[with_i], apart.pop(with_j), distance, len(left), len(right), len(others)
+            )
         merges.append((len(vectors) + len(merges), nodes[i], nodes[j], left, right, distance))
         members[i], nodes[i] = sorted(left + right), merges[-1][0]
     return merges
@@ -157,7 +159,9 @@ def resize(image):
 
 
 def standardised(image):
-    return (image / 255 - np.reshape([0.4914, 0.4822, 0.4465], (3, 1, 1))) / np.reshape([0.2023, 0.1994, 0.2010], (3, 1, 1))
+    return (image / 255 - np.reshape([0.4914, 0.4822, 0.4465], (3, 1, 1))) / np.reshape(
+        [0.2023, 0.1994, 0.2010], (3, 1, 1)
+    )
 
 
 def convnet_scores(tensors, image):

@@ -35,7 +35,12 @@ def _click_tables(rng):
         for _ in range(600)
     ]
     clicks += [(*click[:4], rng.choice(["train", "test"]), rng.choice([8, 105])) for click in rng.sample(clicks, 40)]
-    clicks += [(70, 3, 5, 1, "test", 1), (71, 3, 5, 1, "train", 1), (72, 3, 5, 1, "train", 1), (72, 3, 5, 1, "test", 105)]
+    clicks += [
+        (70, 3, 5, 1, "test", 1),
+        (71, 3, 5, 1, "train", 1),
+        (72, 3, 5, 1, "train", 1),
+        (72, 3, 5, 1, "test", 105),
+    ]
     texts = ["9", "10", "007", "\\N", None, "", " 4", "4\n", "-2", "1.5", "٣", "9" * 18, "9" * 19, 'a,"b']
     ads = [
         (creative, _sometimes(rng, creative // 2), texts[creative % 14], _sometimes(rng, creative % 6 + 1))
@@ -63,7 +68,11 @@ def _predictions(rng):
         "Submission_Test_Age_0_0.5.csv",
     ]
     rows = [
-        (rng.randint(1, 50), name, *(_sometimes(rng, rng.choice([0, 0.1, 0.5, 0.7]), NOT_FINITE, 0.03) for _ in range(12)))
+        (
+            rng.randint(1, 50),
+            name,
+            *(_sometimes(rng, rng.choice([0, 0.1, 0.5, 0.7]), NOT_FINITE, 0.03) for _ in range(12)),
+        )
         for name in names
         for _ in range(25)
     ]
@@ -79,7 +88,9 @@ def _churn_tables(rng):
         for name, fold in files
         for user in range(60)
     ]
-    lists = [(user, fold, "dev" if user % 5 == fold or fold == 5 else "train") for user in range(64) for fold in range(1, 6)]
+    lists = [
+        (user, fold, "dev" if user % 5 == fold or fold == 5 else "train") for user in range(64) for fold in range(1, 6)
+    ]
     return {"churn_features": features, "churn_labels": labels, "churn_folds": [*lists, *lists[::7], (2, 1, "dev")]}
 
 
@@ -98,9 +109,20 @@ def _specimens(rng):
 
 def _training_logs(rng):
     start = "2024-03-05 10:22:07.418 [INFO] 4711 net "
-    noise = [None, "", "batch loss: 1e999", "batch loss: nan", "batch Loss: 2", " loss: 3", "größe\tbatch loss: +4.e-2 \r"]
+    noise = [
+        None,
+        "",
+        "batch loss: 1e999",
+        "batch loss: nan",
+        "batch Loss: 2",
+        " loss: 3",
+        "größe\tbatch loss: +4.e-2 \r",
+    ]
     noise += ["2024-02-30 10:22:07.418 batch: 1234567890 epoch: 1234567890 epoch: 3 loss: -.5", "batch\rloss: 1"]
-    noise += [f"{start}epoch: 1 target: age val_loss: -1 acc: 0.9", f"{start}epoch: 1 target: age val_loss: 1 acc: 0.9 x"]
+    noise += [
+        f"{start}epoch: 1 target: age val_loss: -1 acc: 0.9",
+        f"{start}epoch: 1 target: age val_loss: 1 acc: 0.9 x",
+    ]
     rows = []
     for run, epochs in {(1, 0): 70, (1, 1): 30, (1, 2): 3, (2, 0): 5, (3, 1): 2}.items():
         lines = []
@@ -109,7 +131,9 @@ def _training_logs(rng):
             lines.append(f"{start}epoch: {epoch} batch: 0 {hits}loss: {rng.random():.3g}")
             for target in ("age", "gender"):
                 loss = 0.1 if epoch == 66 else max(0.5, 1 - epoch / (10 if target == "age" else 80))
-                lines.append(f"{start}epoch: {epoch * 999} target: {target} val_loss: {loss:.3f} acc: {rng.randint(0, 9) / 10} ")
+                lines.append(
+                    f"{start}epoch: {epoch * 999} target: {target} val_loss: {loss:.3f} acc: {rng.randint(0, 9) / 10} "
+                )
             lines.append(rng.choice(noise))
         rows += [(*run, 1 + 700 * place, line) for place, line in enumerate(lines)]
     return [*rows, *rows[::11], (3, 0, 1, None)]
@@ -128,7 +152,9 @@ def _image_files(rng):
 
     flat = bytes([3]) + bytes([200]) * 3072
     batches = [record(0) + record(255) + record(9) + record(1)[:100], flat + flat, None, b"", record(4) + record(10)]
-    files = [(number, "train" if number < 4 else "test", "batch.bin", content) for number, content in enumerate(batches)]
+    files = [
+        (number, "train" if number < 4 else "test", "batch.bin", content) for number, content in enumerate(batches)
+    ]
     names = ["a.png", "b c.jpg", "größe [1].jpeg", "_nodotpng", "100%.png"]
     files += [(number, "predict", name, png(pixels)) for name, (number, pixels) in zip(names, odd_pictures().items())]
     whole = files[-1][3]

@@ -31,7 +31,9 @@ def test_a_centroid_without_points_stays_and_the_lowest_wins_a_tie(frame):
 
 
 def test_interest_segments(spark, odd_folder):
-    clicks = np.array(sql_rows(odd_folder, f"SELECT user_id, product_category FROM ({CLEAN_CLICKS}) WHERE product_category != -1"))
+    clicks = np.array(
+        sql_rows(odd_folder, f"SELECT user_id, product_category FROM ({CLEAN_CLICKS}) WHERE product_category != -1")
+    )
     (users, rows), (categories, columns) = (np.unique(values, return_inverse=True) for values in clicks.T)
     counts = np.zeros((len(users), len(categories)))
     np.add.at(counts, (rows, columns), 1)
@@ -80,7 +82,9 @@ def test_round_clumps_that_only_just_touch_off_the_axes(frame, gap, clusters):
     angles = [math.radians(22.5 + 15 * step) for step in range(24)]
     centres = [(0, 0), ((gap + 0.6) * math.cos(angles[0]), (gap + 0.6) * math.sin(angles[0]))]
     places = [(x + 0.3 * math.cos(angle), y + 0.3 * math.sin(angle)) for x, y in centres for angle in angles]
-    result = dbscan(frame("id int, x double, y double", [(at, *p) for at, p in enumerate(places)]), "id", ["x", "y"], 2.0, 2)
+    result = dbscan(
+        frame("id int, x double, y double", [(at, *p) for at, p in enumerate(places)]), "id", ["x", "y"], 2.0, 2
+    )
     assert {row.cluster for row in result.collect()} == set(range(1, clusters + 1))
 
 

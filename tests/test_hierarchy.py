@@ -113,7 +113,8 @@ def test_cutting_each_site_into_three(spark, odd_folder):
 
 
 def test_one_tree_over_all_embeddings(spark, odd_folder):
-    usable = "SELECT vec_id, embedding FROM embeddings WHERE list_count(embedding) = 64 AND isfinite(list_sum(embedding))"
+    usable = """SELECT vec_id, embedding FROM embeddings
+                WHERE list_count(embedding) = 64 AND isfinite(list_sum(embedding))"""
     expected = [
         (linkage, left[0], right[0], distance, len(left + right))
         for linkage in ("complete", "average", "ward")
@@ -142,7 +143,9 @@ def test_the_tree_of_document_collections(spark, odd_folder):
             counts[lang, source][term] += 1
     names, spread = sorted(counts), Counter(term for terms in counts.values() for term in terms)
     vectors = {
-        leaf: np.array([counts[name][term] / counts[name].total() * math.log(len(names) / spread[term]) for term in spread])
+        leaf: np.array(
+            [counts[name][term] / counts[name].total() * math.log(len(names) / spread[term]) for term in spread]
+        )
         for leaf, name in enumerate(names)
     }
 
@@ -188,7 +191,10 @@ def test_ward_clusters_follow_from_tight_micro_clusters(spark, sample_folder):
     assert sum(map(spread, groups)) <= 1.25 * sum(spread(np.flatnonzero(settled == number)) for number in set(settled))
     while len(groups) > 3:
         means, sizes = [points[members].mean(axis=0) for members in groups], list(map(len, groups))
-        growth = {(a, b): math.dist(means[a], means[b]) ** 2 / (1 / sizes[a] + 1 / sizes[b]) for a, b in combinations(range(len(groups)), 2)}
+        growth = {
+            (a, b): math.dist(means[a], means[b]) ** 2 / (1 / sizes[a] + 1 / sizes[b])
+            for a, b in combinations(range(len(groups)), 2)
+        }
         a, b = min(growth, key=growth.get)
         groups[a] += groups.pop(b)
     assert [np.flatnonzero(labels == label).tolist() for label in range(3)] == sorted(map(sorted, groups))

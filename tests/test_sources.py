@@ -108,7 +108,9 @@ def test_prediction_files_become_an_ordered_submission(spark, tmp_path):
         submission = write_submission(scan_predictions(spark, str(folder)), str(tmp_path / "out.csv"))
     assert [tuple(row) for row in submission.collect()] == [(1, None, 1), (2, 10, 1), (3, None, 1)]
     scores = file_scores(scan_predictions(spark, str(folder))).drop("file_name")
-    assert_rows(scores, [("age", 0, 0.5, 1, 0.5, 1.3), ("gender", 0, 0.9, 2, 0.8, 1.3), ("gender", 1, 0.7, 2, 0.8, 1.3)])
+    assert_rows(
+        scores, [("age", 0, 0.5, 1, 0.5, 1.3), ("gender", 0, 0.9, 2, 0.8, 1.3), ("gender", 1, 0.7, 2, 0.8, 1.3)]
+    )
 
 
 def test_stored_tensors_are_checked(frame):
