@@ -42,11 +42,6 @@ def parse_digits(text: Column | str) -> Column:
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
-def parse_decimal(text: Column) -> Column:
-    """The finite number that a decimal spells, sign and exponent allowed; null for any other text."""
-    return F.when(text.rlike(rf"\A\s*{DECIMAL}\s*\z"), finite_or_null(text.try_cast("double")))
-
-
 def round_to(value: Column | str, decimals: int) -> Column:
     """Round in floating point, which is far cheaper than ``round`` and never gives -0.0."""
     scale = 10.0**decimals

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch of a file stream is looked up with one task per file, up to this many.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams remember every row they have seen; RocksDB keeps that state off the heap.

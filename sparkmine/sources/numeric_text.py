@@ -6,10 +6,10 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.functions.numbers import parse_decimal
+from sparkmine.functions.numbers import DECIMAL, all_finite
 from sparkmine.sources.tables import write_output
 
 
@@ -42,19 +42,19 @@ def scan_vectors(
     A ``separator`` of None means runs of white space. ``header`` skips the first line of
     every file, and ``intercept`` puts a 1.0 before each vector. Any other line is rejected.
     """
-    if separator is None:
-        fields = F.regexp_extract_all("line", F.lit(r"\S+"), 0)
-    else:
-        fields = F.split("line", re.escape(separator))
-    lines = _data_lines(spark, path, header).withColumn("numbers", F.transform(fields, parse_decimal))
+    gap = r"\s+" if separator is None else rf"\s*{re.escape(separator)}\s*"
+    well_formed = F.col("line").rlike(rf"\A\s*{DECIMAL}(?:{gap}{DECIMAL}){{{width + label - 1}}}+\s*\z")
+    numbers = F.regexp_extract_all("line", F.lit(DECIMAL), 0).cast("array<double>")
+    lines = _data_lines(spark, path, header).withColumn("numbers", numbers)
 
-    sound = F.expr(f"size(numbers) = {width + label} AND forall(numbers, number -> number IS NOT NULL)")
+    def acceptable(number: Column, position: Column) -> Column:
+        return F.when(position < width, all_finite(number)).otherwise(number.try_cast("int").eqNullSafe(number))
+
+    sound = well_formed & F.array_min(F.transform("numbers", acceptable))
     features = F.slice("numbers", 1, width)
     columns = [(F.array_prepend(features, 1.0) if intercept else features).alias("features")]
     if label:
-        last = F.get("numbers", width)
-        sound &= last.try_cast("int").eqNullSafe(last)
-        columns.append(last.try_cast("int").alias("label"))
+        columns.append(F.get("numbers", width).try_cast("int").alias("label"))
     return VectorScan(lines.where(sound).select(*columns), lines.where(~sound).select("file_name", "line"))
 
 
