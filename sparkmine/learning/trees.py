@@ -52,6 +52,11 @@ def _split_gains(slots: np.ndarray, weights: np.ndarray | None, targets: np.ndar
     return np.where(balance > 0, surplus * surplus / np.maximum(balance, 1), -1.0)
 
 
+def _best_cuts(gains: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Each node's best cut. Small nodes have many equally good ones; choosing at random keeps trees diverse."""
+    return (gains * (1 + 1e-9 * rng.random(gains.shape[1]))).argmax(axis=1)
+
+
 @dataclass(frozen=True)
 class RandomForest:
     """Trees on resampled rows, each split choosing the best cut of one random feature."""
@@ -85,7 +90,7 @@ class RandomForest:
             rows, weights, nodes = rows[going], weights[going], (mixed.cumsum() - 1)[nodes[going]]
             values = bins[rng.integers(len(bins), size=mixed.sum())[nodes], rows]
             gains = _split_gains(nodes * BINS + values, weights, ones[going], mixed.sum())
-            cuts = np.where(gains.max(axis=1) < 0, BINS, gains.argmax(axis=1))
+            cuts = np.where(gains.max(axis=1) < 0, BINS, _best_cuts(gains, rng))
             nodes = 2 * nodes + (values > cuts[nodes])
         return leaf_shares
 
@@ -115,7 +120,9 @@ class BoostedTrees:
         settings = {"maxDepth": self.max_depth, "subsamplingRate": self.row_share, "maxBins": BINS}
         yield 1.0, GBTClassifier(maxIter=self.trees, stepSize=self.learning_rate, seed=self.seed, **settings)
 
-    def _one_tree(self, bins: np.ndarray, rows: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    def _one_tree(
+        self, bins: np.ndarray, rows: np.ndarray, residuals: np.ndarray, rng: np.random.Generator
+    ) -> np.ndarray:
         """The leaf of every row, in a tree that is fitted to the residuals of ``rows``."""
         width, count = bins.shape
         cells, targets = bins.take(rows, axis=1) + BINS * np.arange(width)[:, None], np.tile(residuals, width)
@@ -123,7 +130,7 @@ class BoostedTrees:
         for depth in range(self.max_depth):
             slots = (cells + nodes[rows] * width * BINS).ravel()
             gains = _split_gains(slots, None, targets, width << depth).reshape(1 << depth, -1)
-            features, cuts = np.divmod(gains.argmax(axis=1), BINS)
+            features, cuts = np.divmod(_best_cuts(gains, rng), BINS)
             cuts[gains.max(axis=1) <= 0] = BINS
             nodes = 2 * nodes + (bins[features[nodes], np.arange(count)] > cuts[nodes])
         return nodes
@@ -135,7 +142,7 @@ class BoostedTrees:
         for _ in range(self.trees):
             rows = np.sort(rng.choice(pool, max(1, round(self.row_share * len(pool))), replace=False))
             p = sigmoid(margins[rows])
-            leaves = self._one_tree(bins, rows, labels[rows] - p)
+            leaves = self._one_tree(bins, rows, labels[rows] - p, rng)
             pulls = np.bincount(leaves[rows], labels[rows] - p, 1 << self.max_depth)
             curvatures = np.bincount(leaves[rows], p * (1 - p), 1 << self.max_depth)
             steps = np.clip(pulls / np.maximum(curvatures, 1e-12), -_LONGEST_STEP, _LONGEST_STEP)

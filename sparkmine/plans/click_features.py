@@ -1,6 +1,6 @@
 """What a model learns about a user from their clicks: aggregates, sequences, encodings and vectors.
 
-A ``log`` is a table of enriched clicks in which a click may still come more than once.
+A ``log`` holds enriched clicks keyed by user, and a click may still come more than once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from sparkmine.functions.numbers import MISSING
 from sparkmine.learning.skipgram import SkipGram
 from sparkmine.operators import target_encoding
 from sparkmine.operators.aggregates import aggregate_features, feature_name
-from sparkmine.operators.joins import attach_features, lookup_join, per_key
+from sparkmine.operators.hot_keys import KeyedRows
+from sparkmine.operators.joins import attach_features
 from sparkmine.operators.ordering import first_rows
 from sparkmine.operators.sequences import (
     build_vocabulary,
@@ -67,9 +68,9 @@ def _profile(log: DataFrame, small_groups: bool = False) -> DataFrame:
     return aggregate_features(log.distinct(), "user_id", PROFILE, small_groups=small_groups)
 
 
-def activity_profile(users: DataFrame, log: DataFrame) -> DataFrame:
+def activity_profile(users: DataFrame, log: KeyedRows) -> DataFrame:
     """Add the ten ``PROFILE_COLUMNS`` to ``users``, with -1 where one is undefined."""
-    profiles = per_key(log, "user_id", partial(_profile, small_groups=True), _profile)
+    profiles = log.per_key(partial(_profile, small_groups=True), _profile)
     return attach_features(users, profiles, ["user_id"], MISSING)
 
 
@@ -78,21 +79,21 @@ def with_user_folds(clicks: DataFrame, roster: DataFrame) -> DataFrame:
     return clicks.join(roster.select("user_id", "age", "gender", "fold"), "user_id")
 
 
-def feature_table(log: DataFrame, roster: DataFrame) -> DataFrame:
+def feature_table(log: KeyedRows, roster: DataFrame) -> DataFrame:
     """Seventy numbers per user: the activity profile, and the audience mix of what they clicked.
 
     The mix is the share of each age and gender among the other folds' visitors of a creative,
     ad, product, advertiser or industry, averaged over the creatives that the user visited.
     """
-    visits = per_key(log.select("user_id", *ENCODED_FIELDS), "user_id", lambda rows: rows.distinct())
+    visits = log.transform(lambda rows: rows.select("user_id", *ENCODED_FIELDS)).per_key(lambda rows: rows.distinct())
     visits = with_indicators(materialize(with_user_folds(visits, roster)))
     mix = target_encoding.oof_entity_features(visits, "user_id", ENCODED_FIELDS, INDICATORS, FOLDS)
     return attach_features(activity_profile(roster.select("user_id"), log), mix, ["user_id"], MISSING)
 
 
-def leading_clicks(log: DataFrame, users: DataFrame) -> DataFrame:
+def leading_clicks(log: KeyedRows, users: DataFrame) -> DataFrame:
     """The first ``SEQUENCE_LENGTH`` clicks of the given users, with their ``position`` and the users' columns."""
-    first = per_key(log, "user_id", lambda rows: first_rows(rows.distinct(), ["user_id"], CLICK_ORDER, SEQUENCE_LENGTH))
+    first = log.per_key(lambda rows: first_rows(rows.distinct(), ["user_id"], CLICK_ORDER, SEQUENCE_LENGTH))
     return first.join(users, "user_id")
 
 
@@ -103,19 +104,19 @@ def _as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How much and how widely each user clicks, in ten numbers."""
     inputs = ClickInputs.from_tables(spark, folder)
-    return activity_profile(inputs.user_ids(), inputs.enriched_log())
+    return activity_profile(inputs.user_ids(), inputs.log_by_user())
 
 
 def user_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The dense model inputs of every user; see ``feature_table``."""
     inputs = ClickInputs.from_tables(spark, folder)
-    return feature_table(inputs.enriched_log(), inputs.roster())
+    return feature_table(inputs.log_by_user(), inputs.roster())
 
 
 def user_click_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's whole click history as eight aligned token sequences in time order."""
     inputs = ClickInputs.from_tables(spark, folder)
-    sequences = event_sequences(inputs.enriched_log(), "user_id", CLICK_ORDER, SEQUENCE_FIELDS)
+    sequences = event_sequences(inputs.log_by_user(), CLICK_ORDER, SEQUENCE_FIELDS)
     return attach_features(inputs.user_ids(), sequences, ["user_id"])
 
 
@@ -132,8 +133,8 @@ def oof_token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     inputs = ClickInputs.from_tables(spark, folder)
     folds = inputs.roster().select("user_id", "fold")
     tokens = {f"{field}_fold": target_encoding.fold_token(field, FOLDS) for field in ENCODED_FIELDS}
-    clicks = lookup_join(inputs.enriched_log(), folds, "user_id", "inner").withColumns(tokens)
-    return attach_features(folds, event_sequences(clicks, "user_id", CLICK_ORDER, list(tokens)), ["user_id"])
+    clicks = inputs.log_by_user().transform(lambda rows: rows.join(folds, "user_id").withColumns(tokens))
+    return attach_features(folds, event_sequences(clicks, CLICK_ORDER, list(tokens)), ["user_id"])
 
 
 def oof_token_vectors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -154,7 +155,7 @@ def padded_model_inputs(spark: SparkSession, folder: str, output: str | None = N
     """Store each user's padded ids, mask and vector matrix; return the ids and the mask as text."""
     inputs, vectors = ClickInputs.from_tables(spark, folder), read_table(spark, folder, "token_vectors")
     users = inputs.user_ids()
-    clicks = leading_clicks(inputs.enriched_log(), users)
+    clicks = leading_clicks(inputs.log_by_user(), users)
     padded = pad_sequences(users, clicks, "user_id", SEQUENCE_FIELDS, vectors, VECTOR_WIDTH, SEQUENCE_LENGTH)
     stored = stage_table(padded, output or scratch_folder(spark, "padded-inputs"))
     return _as_text(stored.drop("matrix"), ["mask", *(f"ids_{field}" for field in SEQUENCE_FIELDS)])
@@ -163,7 +164,7 @@ def padded_model_inputs(spark: SparkSession, folder: str, output: str | None = N
 def pooled_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and sequence field, the ``mean`` and ``max`` arrays of the leading clicks' token vectors."""
     inputs, vectors = ClickInputs.from_tables(spark, folder), read_table(spark, folder, "token_vectors")
-    clicks = leading_clicks(inputs.enriched_log(), inputs.user_ids())
+    clicks = leading_clicks(inputs.log_by_user(), inputs.user_ids())
     return pool_sequences(clicks, "user_id", SEQUENCE_FIELDS, vectors, VECTOR_WIDTH)
 
 
@@ -184,7 +185,7 @@ def embedding_text_exchange(spark: SparkSession, folder: str, output: str | None
 def sequence_embeddings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn and store skip-gram vectors for the tokens of each sequence field; a user is a sentence."""
     inputs = ClickInputs.from_tables(spark, folder)
-    pieces = sequence_pieces(inputs.enriched_log(), "user_id", CLICK_ORDER, SEQUENCE_FIELDS)
+    pieces = sequence_pieces(inputs.log_by_user(), CLICK_ORDER, SEQUENCE_FIELDS)
     fields = ", ".join(f"'{field}', cast({field} AS array<bigint>)" for field in SEQUENCE_FIELDS)
     sentences = pieces.join(inputs.user_ids(), "user_id").selectExpr(
         "xxhash64(user_id, piece) AS key", f"stack({len(SEQUENCE_FIELDS)}, {fields}) AS (field, tokens)"

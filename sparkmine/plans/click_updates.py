@@ -65,14 +65,14 @@ def refresh_user_features(store: UpsertTable, inputs: ClickInputs, through_day:
         return
     inputs = inputs._replace(log=inputs.log.where(F.col("arrival_day") <= through_day))
     if not versions:
-        store.upsert(activity_profile(inputs.users(), inputs.enriched_log()), through_day)
+        store.upsert(activity_profile(inputs.users(), inputs.log_by_user()), through_day)
         return
     active = inputs.log.where(F.col("arrival_day") > versions[-1]).select("user_id").distinct()
     known = store.read(matching=active).withColumn("stored_size", F.col("user_id__size"))
     new = inputs.users().join(store.read(), "user_id", "left_anti")
     users = materialize(known.unionByName(new, allowMissingColumns=True))
     their_log = lookup_join(inputs.log, users.select("user_id"), "user_id", "left_semi")
-    profiled = activity_profile(users, inputs._replace(log=their_log).enriched_log())
+    profiled = activity_profile(users, inputs._replace(log=their_log).log_by_user())
     store.upsert(profiled.where("NOT stored_size <=> user_id__size"), through_day)
 
 

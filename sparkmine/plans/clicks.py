@@ -12,6 +12,7 @@ from sparkmine.functions.numbers import MISSING
 from sparkmine.operators.aggregates import MODES, aggregate_features
 from sparkmine.operators.encoders import clean_sentinels
 from sparkmine.operators.folds import round_robin_folds, stratified_folds
+from sparkmine.operators.hot_keys import KeyedRows
 from sparkmine.operators.joins import lookup_join, union_all
 from sparkmine.operators.ordering import dedup_first
 from sparkmine.runtime import concurrently, materialize
@@ -52,12 +53,13 @@ class ClickInputs(NamedTuple):
         catalog = scan_csv(spark, f"{folder}/ads.csv", SCHEMAS["ad_catalog"])
         return cls(log, catalog, scan_csv(spark, f"{folder}/users.csv", SCHEMAS["user_labels"]))
 
-    def enriched_log(self) -> DataFrame:
-        """Every row of the log with the fields of its ad, and -1 for whatever is missing."""
-        return with_ad_fields(filled_clicks(self.log), self.catalog)
+    def log_by_user(self) -> KeyedRows:
+        """The rows of ``clean_clicks`` before repeats are dropped, which work per user can do for free."""
+        by_user = KeyedRows.of(filled_clicks(self.log), "user_id")
+        return by_user.transform(lambda rows: with_ad_fields(rows, self.catalog))
 
     def clean_clicks(self) -> DataFrame:
-        """The distinct rows of ``enriched_log``."""
+        """Each distinct click once, with the fields of its ad and -1 for whatever is missing."""
         return with_ad_fields(filled_clicks(self.log).distinct(), self.catalog)
 
     def user_ids(self) -> DataFrame:

@@ -12,6 +12,7 @@ from sparkmine.learning.layers import Dense, Dropout
 from sparkmine.learning.networks import Network, perceptron_stack
 from sparkmine.learning.shards import Shards
 from sparkmine.learning.training import Recipe, train_networks
+from sparkmine.operators.hot_keys import KeyedRows
 from sparkmine.operators.sequences import sequence_vectors
 from sparkmine.plans.click_features import (
     ENCODED_FIELDS,
@@ -54,8 +55,9 @@ def pretrain_encoder(leading: DataFrame, tokens: DataFrame, checkpoints: Checkpo
         half_precision_bytes(F.expr(f"slice(tokens, 1, size(tokens) - {_CLICK_WIDTH})")).alias("features"),
     )
     network = Network(_ENCODER, Dense("category", _ENCODER.outputs, CATEGORY_CLASSES))
+    recipe = Recipe(network, epochs, batch_size=32, learning_rate=0.002)
     with Shards.dealt(examples, _LARGEST_ROW_BYTES) as shards:
-        fit = train_networks(shards, {"encoder": Recipe(network, epochs, 32, 0.002)})["encoder"]
+        fit = train_networks(shards, {"encoder": recipe})["encoder"]
     loss = fit.history[-1]["train_loss"] if fit.history else float("nan")
     checkpoints.save(Checkpoint(network.tensors(fit.weights), fit.epoch, loss))
 
@@ -63,7 +65,9 @@ def pretrain_encoder(leading: DataFrame, tokens: DataFrame, checkpoints: Checkpo
 def _recipe(fold: int) -> Recipe:
     head = perceptron_stack([_BOTH_ENCODERS.outputs, 128, JOINT_CLASSES], l2=1e-3, dropout=0.2)
     network = Network(_BOTH_ENCODERS, Dropout(0.1), head)
-    return Recipe(network, 5, 16, 0.002, held_out=fold, decay_epochs=5, measures=target_measures)
+    return Recipe(
+        network, epochs=5, batch_size=16, learning_rate=0.002, decay_epochs=5, held_out=fold, measures=target_measures
+    )
 
 
 def _pretrained_tensors(checkpoints: CheckpointFolder) -> Tensors:
@@ -85,14 +89,15 @@ def demographic_encoder_finetuning(
     output = output or scratch_folder(spark, "encoders")
     clicks, roster = ClickInputs.from_tables(spark, folder).stored_clicks_and_roster()
     users = roster.select("user_id", "fold", "joint_label")
-    leading = leading_clicks(clicks, users)
+    by_user = KeyedRows.of(clicks, "user_id")
+    leading = leading_clicks(by_user, users)
 
     def per_click(name: str, fields: Sequence[str], vectors: DataFrame, width: int) -> DataFrame:
         gathered = sequence_vectors(leading, "user_id", fields, vectors, width)
         return materialize(gathered.selectExpr("user_id", f"vectors AS {name}"))
 
     steps = [
-        lambda: dense_inputs(clicks, roster),
+        lambda: dense_inputs(by_user, roster),
         lambda: per_click("tokens", SEQUENCE_FIELDS, read_table(spark, folder, "token_vectors"), VECTOR_WIDTH),
         lambda: per_click("audiences", ENCODED_FIELDS, audience_vectors(clicks, roster), len(INDICATORS)),
     ]

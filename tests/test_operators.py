@@ -16,6 +16,7 @@ from sparkmine.operators.aggregates import aggregate_features
 from sparkmine.operators.cooccurrence import row_products
 from sparkmine.operators.encoders import assemble_features, impute_by_role, label_encode, standardize
 from sparkmine.operators.folds import stratified_folds
+from sparkmine.operators.hot_keys import KeyedRows
 from sparkmine.operators.itemsets import mine_itemsets
 from sparkmine.operators.metrics import binary_metrics
 from sparkmine.operators.ordering import Running
@@ -54,8 +55,8 @@ def test_ordinary_keys_are_shuffled_once_and_hot_keys_give_the_same_result(spark
     def compute(part):
         return part.distinct().groupBy("key").agg(F.count_distinct("a"), F.sum("b"))
 
-    assert plan_of(joins.per_key(rows, "key", compute)).count("Exchange") == 1
-    assert rows_of(joins.per_key(rows, "key", compute, limit=10)) == rows_of(compute(rows))
+    assert plan_of(KeyedRows.of(rows, "key").per_key(compute)).count("Exchange") == 1
+    assert rows_of(KeyedRows.of(rows, "key", limit=10).per_key(compute)) == rows_of(compute(rows))
 
 
 def test_features_replace_their_namesakes_and_fill_gaps(frame):
@@ -145,9 +146,10 @@ def test_stratified_folds_are_even_and_repeatable(frame):
 def test_a_long_history_is_gathered_in_pieces_and_stays_whole(frame):
     events = [(1, at, at % 7) for at in range(95)] + [(2, 10, 3), (2, 9, 4)]
     rows = frame("user int, at int, item int", random.Random(3).sample(events, len(events)))
-    pieces = sequences.sequence_pieces(rows, "user", ["at"], ["item"], piece_events=10)
+    by_user = KeyedRows.of(rows.union(rows.where("at < 10")), "user", limit=10)
+    pieces = sequences.sequence_pieces(by_user, ["at"], ["item"])
     assert max(len(row.item) for row in pieces.collect()) == 10
-    texts = sequences.event_sequences(rows, "user", ["at", "item"], ["item"], piece_events=10)
+    texts = sequences.event_sequences(by_user, ["at", "item"], ["item"])
     assert_rows(texts, [(1, " ".join(str(at % 7) for at in range(95))), (2, "4 3")])
 
 
