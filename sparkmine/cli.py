@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -11,22 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.learning.convnets import ARCHITECTURES
 from sparkmine.plans import (
-    audiences,
     churn,
-    classifiers,
-    click_features,
     click_updates,
     clicks,
     demographics,
-    dendrograms,
-    documents,
-    encoder_finetuning,
     image_training,
     images,
     predictions,
     specimens,
     training_logs,
 )
+from sparkmine.plans.queries import QUERIES
 from sparkmine.session import build_session
 from sparkmine.sources.images import scan_pictures
 from sparkmine.sources.logs import scan_run_files
@@ -39,41 +33,10 @@ from sparkmine.streaming.user_profiles import user_profile_stream
 
 Options = argparse.Namespace
 
-_QUERY_MODULES = (
-    audiences,
-    churn,
-    classifiers,
-    click_features,
-    clicks,
-    demographics,
-    dendrograms,
-    documents,
-    encoder_finetuning,
-    image_training,
-    images,
-    predictions,
-    specimens,
-    training_logs,
-)
-
-
-def table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``plans`` that need nothing but a session and a folder of tables."""
-
-    def required(function: Callable) -> list[str]:
-        return [name for name, known in inspect.signature(function).parameters.items() if known.default is known.empty]
-
-    return {
-        name: function
-        for module in _QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and required(function) == ["spark", "folder"]
-    }
-
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a query over a folder of Parquet tables and store its result."""
-    return stage_table(table_queries()[options.name](spark, options.source), options.output)
+    return stage_table(QUERIES[options.name](spark, options.source), options.output)
 
 
 def _preprocess(spark: SparkSession, options: Options) -> DataFrame:
@@ -174,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for job in (_preprocess, _ensemble, _merge_clicks, _loss_points):
         command(job)
-    command(_query)("--name", required=True, choices=sorted(table_queries()))
+    command(_query)("--name", required=True, choices=sorted(QUERIES))
     command(_demographics)("--stop-after", choices=demographics.STAGES, default=demographics.STAGES[-1])
     command(_train_folds)("--folds", type=int, nargs="+", default=range(clicks.FOLDS))
     command(_refresh_users)("--through-day", type=int, required=True)

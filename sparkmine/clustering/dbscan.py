@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import TIE_TOLERANCE
 from sparkmine.operators.graphs import connected_components
-from sparkmine.operators.joins import lookup_join
+from sparkmine.operators.joins import lookup_join, tiled_join
 from sparkmine.operators.ordering import with_position
 from sparkmine.operators.pairs import MAX_GRID_AXES, grid_cells, suffixed, to_nearby_cells
-from sparkmine.runtime import materialize, spread_by
+from sparkmine.runtime import materialize
 
 NOISE = 0
 _CELL_REACH = 2
 _REGION_CELLS = 256
-_PROBES_PER_TASK = 1024
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,13 @@ class _Grid:
     dimensions: int
     limit: float
 
+    @property
+    def cell_side(self) -> float:
+        """Just short enough for the diagonal to stay within ``limit`` despite rounding."""
+        return 0.999 * self.limit / math.sqrt(self.dimensions)
+
     def names(self, prefix: str) -> list[str]:
+        """A column name per axis."""
         return [f"{prefix}{axis}" for axis in range(self.dimensions)]
 
     def within(self, gap: str) -> str:
@@ -44,11 +49,16 @@ class _Grid:
         squares = " + ".join(f"({gap.format(axis)}) * ({gap.format(axis)})" for axis in range(self.dimensions))
         return f"sqrt({squares}) <= {self.limit!r}D"
 
-    def meet(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
-        """Pair a few visitors per cell (suffix ``_a``) with all residents (``_b``) of the cells in reach."""
-        cells = self.names("cell")
-        nearby = to_nearby_cells(suffixed(visitors, "a", cells), cells, _CELL_REACH)
-        return suffixed(residents, "b", cells).join(nearby.hint("merge"), cells)
+    def meet(self, visitors: DataFrame, residents: DataFrame, low: str, high: str) -> DataFrame:
+        """Pair a few visitors per cell (suffix ``_a``) with all residents (``_b``) of the cells in reach.
+
+        A visitor extends from its columns ``low`` to its columns ``high``.
+        """
+        cells, side = self.names("cell"), f"{self.cell_side!r}D"
+        steps = f"greatest({low}{{0}} / {side} - cell{{0}}, cell{{0}} - {high}{{0}} / {side})"
+        nearby = to_nearby_cells(visitors, cells, _CELL_REACH)
+        nearby = nearby.where(self.within(f"greatest({steps} - 0.501D, 0D) * {side}"))
+        return suffixed(residents, "b", cells).join(suffixed(nearby, "a", cells).hint("merge"), cells)
 
     def outline(self) -> list[Column]:
         """Aggregates for a cell's bounding box and its outermost point along each axis and diagonal."""
@@ -68,16 +78,10 @@ def _touching_by_points(core: DataFrame, doubtful: DataFrame, grid: _Grid) -> Da
         pairs = doubtful.withColumns({cell: F.col(f"home{axis}_{own}") for axis, cell in enumerate(cells)})
         near_box = grid.within(f"greatest(min{{0}}_{other} - p{{0}}, p{{0}} - max{{0}}_{other}, 0D)")
         points = lookup_join(core, pairs, cells, "inner").where(near_box)
-        bands = F.expr(f"ceil(points_a / {_PROBES_PER_TASK}) AS bands")
-        return points.select("a", "b", bands, *(F.col(name).alias(f"{name}_{own}") for name in point)).distinct()
+        return suffixed(points.select("a", "b", *point).distinct(), own, ["a", "b"])
 
-    probes = facing("a", "b").withColumn("band", F.pmod(F.xxhash64(*(f"{name}_a" for name in point)), "bands"))
-    targets = facing("b", "a").withColumn("band", F.expr("explode(sequence(0L, bands - 1))"))
-    same_task = " AND ".join(f"probe.{name} = target.{name}" for name in ("a", "b", "band"))
-    hits = spread_by(probes, "a", "b", "band").alias("probe").join(
-        targets.alias("target").hint("merge"), F.expr(f"{same_task} AND {grid.within('p{0}_a - p{0}_b')}"), "left_semi"
-    )
-    return doubtful.join(hits.select("a", "b"), ["a", "b"], "left_semi")
+    hits = tiled_join(facing("a", "b"), facing("b", "a"), ["a", "b"]).where(grid.within("p{0}_a - p{0}_b"))
+    return doubtful.join(hits.select("a", "b").distinct(), ["a", "b"])
 
 
 def _cell_clusters(core: DataFrame, grid: _Grid) -> DataFrame:
@@ -88,10 +92,13 @@ def _cell_clusters(core: DataFrame, grid: _Grid) -> DataFrame:
 
     rims_touch = f"exists(rim_a, u -> exists(rim_b, v -> {grid.within('u[{0}] - v[{0}]')}))"
     boxes_touch = grid.within("greatest(min{0}_a - max{0}_b, min{0}_b - max{0}_a, 0D)")
-    close = grid.meet(outlines, outlines).withColumnsRenamed({"node_a": "a", "node_b": "b"})
-    close = close.where(f"a < b AND {boxes_touch}").withColumn("certain", F.expr(rims_touch))
-    close = materialize(close.drop("rim_a", "rim_b"))
-    edges = close.where("certain").unionByName(_touching_by_points(core, close.where("NOT certain"), grid))
+    close = grid.meet(outlines, outlines, "min", "max").withColumnsRenamed({"node_a": "a", "node_b": "b"})
+    close = close.where(f"a < b AND {boxes_touch}").withColumn("touching", F.expr(rims_touch))
+    has_inner_points = "points_a > size(rim_a) OR points_b > size(rim_b)"
+    close = materialize(close.where(f"touching OR {has_inner_points}").drop("rim_a", "rim_b"))
+    edges, doubtful = close.where("touching"), close.where("NOT touching")
+    if not doubtful.isEmpty():
+        edges = edges.unionByName(_touching_by_points(core, doubtful, grid))
 
     regions = [F.rint(F.col(cell) / _REGION_CELLS) for cell in cells]
     components = outlines.select(*cells, "node").join(connected_components(edges.repartition(*regions)), "node", "left")
@@ -103,11 +110,11 @@ def _cell_clusters(core: DataFrame, grid: _Grid) -> DataFrame:
 def _neighbourhoods(points: DataFrame, grid: _Grid, min_points: int) -> tuple[DataFrame, DataFrame]:
     """The points with their cells and ``core`` flag, and ``(id, neighbour)`` for those in sparse cells."""
     cells, point = grid.names("cell"), grid.names("p")
-    located = points.withColumns(grid_cells(point, 0.999 * grid.limit / math.sqrt(grid.dimensions)))
+    located = points.withColumns(grid_cells(point, grid.cell_side))
     crowded = located.groupBy(*cells).agg((F.count("*") >= min_points).alias("crowded"))
     located = materialize(lookup_join(located, crowded, cells))
 
-    pairs = grid.meet(located.where("NOT crowded"), located).where(grid.within("p{0}_a - p{0}_b"))
+    pairs = grid.meet(located.where("NOT crowded"), located, "p", "p").where(grid.within("p{0}_a - p{0}_b"))
     neighbours = materialize(pairs.selectExpr("id_a AS id", "id_b AS neighbour"))
     popular = neighbours.groupBy("id").agg((F.count("*") >= min_points).alias("popular"))
     flagged = located.join(popular, "id", "left").select("id", *point, *cells, F.expr("crowded OR popular AS core"))

@@ -37,6 +37,15 @@ def adadelta(state: np.ndarray, gradient: np.ndarray, rate: float, steps: float)
     weights -= rate * move
 
 
+def rprop(state: np.ndarray, gradient: np.ndarray, rate: float, steps: float) -> None:
+    """Steps that grow while a gradient keeps its sign and halve when it turns (Riedmiller and Braun, 1993)."""
+    weights, previous, growth = state
+    agreement = np.sign(gradient) * previous
+    growth[:] = np.clip(growth + np.select([agreement > 0, agreement < 0], [np.log(1.2), np.log(0.5)]), -3, 3)
+    previous[:] = np.sign(gradient) * (agreement >= 0)
+    weights -= rate * np.exp(growth) * previous
+
+
 def adam(state: np.ndarray, gradient: np.ndarray, rate: float, steps: float) -> None:
     """Moving means of the gradient and its square, corrected for their start (Kingma and Ba, 2015)."""
     weights, mean, squares = state
@@ -51,4 +60,4 @@ def adamw(state: np.ndarray, gradient: np.ndarray, rate: float, steps: float) ->
     adam(state, gradient, rate, steps)
 
 
-OPTIMIZERS = {rule.__name__: rule for rule in (sgd, adagrad, rmsprop, adadelta, adam, adamw)}
+OPTIMIZERS = {rule.__name__: rule for rule in (sgd, adagrad, rmsprop, adadelta, rprop, adam, adamw)}

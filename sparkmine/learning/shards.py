@@ -147,8 +147,8 @@ class Shards:
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
             tagged = sums.withColumn("source", F.spark_partition_id())
-            gathered = tagged.repartitionById(partitions, "source").sortWithinPartitions("source")
-            sums = gathered.mapInArrow(sum_sums, "payload binary")
+            gathered = tagged.repartitionById(partitions, F.expr(f"int(source div {FAN_IN})"))
+            sums = gathered.sortWithinPartitions("source").mapInArrow(sum_sums, "payload binary")
         try:
             return _add_up(_payloads(sums.toArrow().to_batches()))
         finally:

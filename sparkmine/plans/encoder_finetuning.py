@@ -21,7 +21,7 @@ from sparkmine.plans.click_features import (
     VECTOR_WIDTH,
     leading_clicks,
 )
-from sparkmine.plans.clicks import INDICATORS, ClickInputs
+from sparkmine.plans.clicks import FOLDS, INDICATORS, ClickInputs
 from sparkmine.plans.demographics import (
     DENSE_WIDTH,
     JOINT_CLASSES,
@@ -78,7 +78,7 @@ def demographic_encoder_finetuning(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    folds: Sequence[int] = (0,),
+    folds: Sequence[int] = range(FOLDS),
     pretrained: str | None = None,
 ) -> DataFrame:
     """Fine-tune the sequence encoder with a new fusion encoder, holding out each of ``folds`` in turn.

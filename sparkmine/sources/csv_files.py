@@ -13,7 +13,7 @@ from sparkmine.sources.filesystem import first_data_file, first_line, literal_pa
 from sparkmine.sources.tables import write_output
 
 MISSING_TEXT = "\\N"
-_DIALECT = {"header": True, "nullValue": MISSING_TEXT, "escape": '"'}
+_DIALECT = {"header": True, "escape": '"'}
 
 
 def _file_schema(spark: SparkSession, paths: Sequence[str], declared: StructType, in_path: Sequence[str]) -> StructType:
@@ -48,6 +48,7 @@ def scan_csv(
     rows = spark.read.csv(
         [literal_path(path) for path in paths],
         _file_schema(spark, paths, declared, partition_by),
+        nullValue=MISSING_TEXT,
         enforceSchema=False,
         mode="FAILFAST" if strict else "PERMISSIVE",
         **_DIALECT,
@@ -57,6 +58,6 @@ def scan_csv(
 
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of CSV parts that ``scan_csv`` reads back, replacing earlier output."""
+    """Write a folder of CSV parts that ``scan_csv`` reads back, with nulls as empty fields."""
     keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     write_output(frame, path, "csv", partition_by, **keep_blanks, **_DIALECT)

@@ -91,16 +91,22 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    if exists(spark, target):
+        raise FileExistsError(target)
+    system, location = _resolve(spark, source)
+    if not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    _, draft = _resolve(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(content)
-    if not system.rename(draft, location):
-        raise OSError(f"could not publish {path}")
+    rename(spark, draft, path)
 
 
 def make_session_folder(spark: SparkSession, parent: str) -> str:
