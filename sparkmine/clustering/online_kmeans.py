@@ -25,6 +25,7 @@ from sparkmine.runtime import materialize, spread_by
 
 BUFFERED_POINTS = 50_000
 
+_ROWS_PER_BATCH = 10_000
 _MODEL = "struct<centroids: array<array<double>>, counts: array<bigint>, moves: array<double>, passes: int>"
 
 
@@ -65,28 +66,38 @@ class _Scan:
     buffered_points: int
 
     def settled(self, model: OnlineCentroids) -> bool:
+        """Whether the key needs no further pass."""
         return model.passes >= self.max_passes or max(model.moves) < self.epsilon - TIE_TOLERANCE
 
+    def starting_model(self, head: list[dict]) -> OnlineCentroids:
+        """Take the saved model off the front of a key's rows, or else seed one from its first points."""
+        if head[0].get("model"):
+            return OnlineCentroids(**head.pop(0)["model"])
+        model = OnlineCentroids()
+        for row in head[: self.k]:
+            model.seed(row["point"], 0)
+        return model
+
     def one_key(self, key: object, rows: Iterator[dict]) -> Iterator[dict]:
         """Run all passes over a key that fits in the buffer, and a single one over any other."""
-        head = list(islice(rows, self.buffered_points + self.k + 1))
-        whole = len(head) <= self.buffered_points
-        model = OnlineCentroids(**(head.pop(0)["model"] if head[0].get("model") else {}))
-        for row in head[: self.k - len(model.centroids)] if not model.passes else ():
-            model.seed(row["point"], 0)
+        head = list(islice(rows, self.buffered_points + self.k))
+        fits = len(head) <= self.buffered_points
+        model = self.starting_model(head)
         while True:
             clusters = [model.absorb(row["point"]) for row in head]
             model.passes += 1
-            if not whole or self.settled(model):
+            if not fits or self.settled(model):
                 break
-        yield from ({"key": key, "id": row["id"], "cluster": cluster} for row, cluster in zip(head, clusters))
-        yield from ({"key": key, "id": row["id"], "cluster": model.absorb(row["point"])} for row in rows)
+        for row, cluster in zip(head, clusters):
+            yield {"key": key, "id": row["id"], "cluster": cluster}
+        for row in rows:
+            yield {"key": key, "id": row["id"], "cluster": model.absorb(row["point"])}
         yield {"key": key, "model": vars(model), "settled": self.settled(model)}
 
     def __call__(self, batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         results = (result for key, group in groupby(rows, itemgetter("key")) for result in self.one_key(key, group))
-        while chunk := list(islice(results, 10_000)):
+        while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
 

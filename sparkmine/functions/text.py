@@ -1,4 +1,4 @@
-"""Tokens of documents, and the fields of training log lines."""
+"""Tokens of documents, file paths, and the fields of training log lines."""
 
 from __future__ import annotations
 
@@ -20,6 +20,11 @@ def tokenize(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(bare), F.lit(r"\S+"), 0)
 
 
+def plain_path(uri: Column | str) -> Column:
+    """A file's path without the percent escapes of its URI."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _captured(line: Column | str, pattern: str, group: int, data_type: str) -> Column:
     """``regexp_extract`` gives '' without a match, and each failed cast of that costs a JVM exception."""
     return F.get(F.regexp_extract_all(line, F.lit(pattern), group), 0).try_cast(data_type)

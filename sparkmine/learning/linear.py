@@ -99,7 +99,11 @@ class _Search:
     expected_gain: float = 0.0
 
     def advance(self, problem: ConvexProblem, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> bool:
-        """Take in the sums at the trial point and choose the next; False once converged."""
+        """Take in the sums at the trial point and choose the next; False once converged.
+
+        A step that gained too little is shortened to the minimum of a parabola through it. Unpenalised
+        weights get a little damping, which keeps the system solvable without moving the optimum.
+        """
         trial = self.weights + self.step
         objective = loss + problem.penalty @ trial**2 / 2
         if objective > self.objective - 1e-4 * self.expected_gain:
@@ -154,6 +158,7 @@ def fit_perceptron(rows: DataFrame, start: np.ndarray, rate: float, steps: int)
     """Full-batch error correction of the classifier ``features . w >= 0`` for a 0/1 ``label``.
 
     Returns the weights after each step and the number of rows it got wrong; nothing without rows.
+    Once a step changes nothing, the remaining ones are known and need no pass.
     """
 
     def corrections(block: Block, weights: np.ndarray) -> Sums:

@@ -30,12 +30,13 @@ def cooccurrence(events: DataFrame, row: str | Sequence[str], column: str) -> Da
 def with_margins(matrix: DataFrame, row: str, column: str) -> DataFrame:
     """Add ``row_total``, ``col_total`` and ``col_rows`` (the rows that have the column) to each cell.
 
-    Totals are aggregated and joined back; a window would put a whole hot key into one task.
+    Totals are aggregated and joined back; a window would put a whole hot key into one task. A
+    ``row_total`` that the matrix already carries is used as it is.
     """
-    rows = matrix.groupBy(row).agg(F.sum("n").alias("row_total"))
     columns = matrix.groupBy(column).agg(F.sum("n").alias("col_total"), F.count("n").alias("col_rows"))
-    joined = lookup_join(lookup_join(matrix, rows, row), columns, column)
-    return joined.select(*matrix.columns, "row_total", "col_total", "col_rows")
+    if "row_total" not in matrix.columns:
+        matrix = lookup_join(matrix, matrix.groupBy(row).agg(F.sum("n").alias("row_total")), row)
+    return lookup_join(matrix, columns, column)
 
 
 def tfidf(matrix: DataFrame, row: str, column: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.operators.joins import lookup_join
-from sparkmine.runtime import materialize, spread_by
+from sparkmine.runtime import materialize, small_frame, spread_by
 
 HOT_KEY_ROWS = 50_000
+_MAX_LISTED_KEYS = 10_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -19,11 +20,15 @@ Transform = Callable[[DataFrame], DataFrame]
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups of at most ``limit`` rows from the larger ones (None if there are none)."""
     oversized = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).select(*keys)
-    if oversized.isEmpty():
+    found = oversized.take(_MAX_LISTED_KEYS + 1)
+    if not found:
         return rows, None
     if not keys:
         return rows.limit(0), rows
-    oversized = materialize(oversized)
+    if len(found) <= _MAX_LISTED_KEYS:
+        oversized = small_frame(rows.sparkSession, found, oversized.schema.toDDL())
+    else:
+        oversized = materialize(oversized)
     return lookup_join(rows, oversized, keys, "left_anti"), lookup_join(rows, oversized, keys, "left_semi")
 
 

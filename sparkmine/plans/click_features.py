@@ -21,10 +21,10 @@ from sparkmine.operators.joins import attach_features
 from sparkmine.operators.ordering import first_rows
 from sparkmine.operators.sequences import (
     build_vocabulary,
-    event_sequences,
     pad_sequences,
     pool_sequences,
     sequence_pieces,
+    sequence_texts,
 )
 from sparkmine.plans.clicks import (
     CLICK_ORDER,
@@ -116,8 +116,8 @@ def user_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 def user_click_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's whole click history as eight aligned token sequences in time order."""
     inputs = ClickInputs.from_tables(spark, folder)
-    sequences = event_sequences(inputs.log_by_user(), CLICK_ORDER, SEQUENCE_FIELDS)
-    return attach_features(inputs.user_ids(), sequences, ["user_id"])
+    pieces = sequence_pieces(inputs.log_by_user(), CLICK_ORDER, SEQUENCE_FIELDS)
+    return attach_features(inputs.user_ids(), sequence_texts(pieces, "user_id", SEQUENCE_FIELDS), ["user_id"])
 
 
 def oof_target_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,9 +132,12 @@ def oof_token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's clicks as sequences of tokens that combine an ad attribute with the user's fold."""
     inputs = ClickInputs.from_tables(spark, folder)
     folds = inputs.roster().select("user_id", "fold")
-    tokens = {f"{field}_fold": target_encoding.fold_token(field, FOLDS) for field in ENCODED_FIELDS}
-    clicks = inputs.log_by_user().transform(lambda rows: rows.join(folds, "user_id").withColumns(tokens))
-    return attach_features(folds, event_sequences(clicks, CLICK_ORDER, list(tokens)), ["user_id"])
+    tokens = {
+        f"{field}_fold": F.transform(field, lambda value: target_encoding.fold_token(value, FOLDS))
+        for field in ENCODED_FIELDS
+    }
+    pieces = sequence_pieces(inputs.log_by_user(), CLICK_ORDER, ENCODED_FIELDS).join(folds, "user_id")
+    return attach_features(folds, sequence_texts(pieces.withColumns(tokens), "user_id", list(tokens)), ["user_id"])
 
 
 def oof_token_vectors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

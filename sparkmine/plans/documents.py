@@ -10,16 +10,12 @@ from sparkmine.functions.text import tokenize
 from sparkmine.operators.cooccurrence import cooccurrence, cosine_distances, tfidf
 from sparkmine.operators.joins import lookup_join
 from sparkmine.operators.ordering import with_position
-from sparkmine.runtime import materialize
+from sparkmine.runtime import materialize, spread_by
 from sparkmine.sources.tables import read_table
 
 COLLECTION = ("lang", "source")
 
 
-def _term_counts(documents: DataFrame, *keys: str) -> DataFrame:
-    return materialize(cooccurrence(documents.select(*keys, F.explode(tokenize("text")).alias("term")), keys, "term"))
-
-
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as lower-case tokens without punctuation."""
     documents = read_table(spark, folder, "documents", spread=True)
@@ -34,14 +30,19 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """The unsmoothed TF-IDF of every term in every document."""
-    return tfidf(_term_counts(read_table(spark, folder, "documents", spread=True), "doc_id"), "doc_id", "term")
+    # Moving the texts is several times cheaper than moving their term counts, which then need no shuffle.
+    documents = spread_by(read_table(spark, folder, "documents"), "doc_id").withColumn("words", tokenize("text"))
+    terms = documents.withColumn("row_total", F.size("words")).withColumn("term", F.explode_outer("words"))
+    counts = materialize(cooccurrence(terms.where("term IS NOT NULL"), ["doc_id", "row_total"], "term"))
+    return tfidf(counts, "doc_id", "term").drop("row_total")
 
 
 def corpus_dendrogram(spark: SparkSession, folder: str) -> DataFrame:
     """The Ward tree of the collections (language and source), by cosine distance of their TF-IDF."""
-    counts = _term_counts(read_table(spark, folder, "documents", spread=True).dropna(subset=COLLECTION), *COLLECTION)
-    leaves = with_position(counts.select(*COLLECTION).distinct(), COLLECTION, "leaf")
-    matrix = materialize(lookup_join(counts, leaves, COLLECTION).drop(*COLLECTION))
+    documents = read_table(spark, folder, "documents", spread=True).dropna(subset=COLLECTION)
+    leaves = with_position(documents.select(*COLLECTION).distinct(), COLLECTION, "leaf")
+    terms = lookup_join(documents, leaves, COLLECTION).select("leaf", F.explode(tokenize("text")).alias("term"))
+    matrix = materialize(cooccurrence(terms, "leaf", "term"))
     distances = cosine_distances(materialize(tfidf(matrix, "leaf", "term")), "leaf", "term", "tfidf")
     names = leaves.selectExpr("leaf AS left_id", "lang AS first_lang", "source AS first_source")
     merges = lookup_join(cluster_distances(distances, [], ["ward"]), names, "left_id")

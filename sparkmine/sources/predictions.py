@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.classes import class_columns
 from sparkmine.functions.numbers import UNSIGNED_DECIMAL
+from sparkmine.functions.text import plain_path
 from sparkmine.operators.joins import union_all
 from sparkmine.runtime import small_frame
 from sparkmine.sources.csv_files import scan_csv, write_csv
@@ -40,8 +41,7 @@ def write_predictions(rows: DataFrame, folder: str, target: str, fold: int, scor
 
 def _entry_name(path: str) -> Column:
     """The name of a file, or of the folder it lies in if it is one of Spark's parts."""
-    name = F.regexp_extract(F.regexp_replace(path, r"/part-[^/]*\z", ""), r"[^/]*\z", 0)
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return plain_path(F.substring_index(F.regexp_replace(path, r"/part-[^/]*\z", ""), "/", -1))
 
 
 def read_predictions(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:

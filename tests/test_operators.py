@@ -149,7 +149,7 @@ def test_a_long_history_is_gathered_in_pieces_and_stays_whole(frame):
     by_user = KeyedRows.of(rows.union(rows.where("at < 10")), "user", limit=10)
     pieces = sequences.sequence_pieces(by_user, ["at"], ["item"])
     assert max(len(row.item) for row in pieces.collect()) == 10
-    texts = sequences.event_sequences(by_user, ["at", "item"], ["item"])
+    texts = sequences.sequence_texts(pieces, "user", ["item"])
     assert_rows(texts, [(1, " ".join(str(at % 7) for at in range(95))), (2, "4 3")])
 
 

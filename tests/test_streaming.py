@@ -72,6 +72,7 @@ def test_centroids_survive_restarts(spark, frame, odd_folder, tmp_path):
 
 def test_each_picture_is_scored_exactly_once(spark, odd_folder, tmp_path):
     (source, output), weights = folders(tmp_path), read_table(spark, odd_folder, "model_weights")
+    settings = spark.conf.getAll
     for batch in range(2):
         for key, pixels in odd_pictures().items():
             (tmp_path / f"in/{key} [{batch}] 5%.png").write_bytes(png(pixels))
@@ -79,5 +80,5 @@ def test_each_picture_is_scored_exactly_once(spark, odd_folder, tmp_path):
         table = picture_score_stream(source, weights, output).catch_up()
         forget_commit(tmp_path, batch)
     at_once = score_pictures(scan_pictures(spark, source), "path", load_stored_network(weights))
-    assert table.count() == 10
+    assert table.count() == 10 and spark.conf.getAll == settings
     assert rows_of(table, "path", "predicted", "class_name") == rows_of(at_once, "path", "predicted", "class_name")
