@@ -90,9 +90,11 @@ class Dense(Layer):
             gradients[f"{self.name}.w"] += slope.T @ rows
             if self.bias:
                 gradients[f"{self.name}.b"] += slope.sum(axis=0)
-            return (slope @ weights).reshape(x.shape)
+            return np.dot(slope, weights).reshape(x.shape)
 
-        y = rows @ weights.T + (tensors[f"{self.name}.b"] if self.bias else 0)
+        y = rows @ weights.T
+        if self.bias:
+            y += tensors[f"{self.name}.b"]
         return y.reshape(*x.shape[:-1], self.outputs), backward
 
 
@@ -110,7 +112,9 @@ class Dropout(Layer):
     rate: float
 
     def __call__(self, tensors: Tensors, x: np.ndarray, rng: Rng) -> tuple[np.ndarray, Backward]:
-        kept = 1 if rng is None else (rng.random(x.shape, np.float32) >= self.rate) * x.dtype.type(1 / (1 - self.rate))
+        if rng is None:
+            return x, lambda slope, _: slope
+        kept = (rng.random(x.shape, np.float32) >= self.rate) * x.dtype.type(1 / (1 - self.rate))
         return x * kept, lambda slope, _: slope * kept
 
 
