@@ -18,7 +18,7 @@ from sparkmine.runtime import materialize
 EDGES_PER_TASK = 500_000
 
 
-def _smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes ``0..count-1``, the smallest node that the edges connect each to."""
     root = np.arange(count)
     while len(a):
@@ -40,7 +40,7 @@ def _label_chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
 
     def label(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         nodes, a, b = _numbered_ends(pa.Table.from_batches(chunk))
-        return pa.record_batch({"node": nodes, "component": nodes[_smallest_connected(len(nodes), a, b)]})
+        return pa.record_batch({"node": nodes, "component": nodes[smallest_connected(len(nodes), a, b)]})
 
     chunk, rows = [], 0
     for batch in batches:
@@ -109,7 +109,7 @@ def _forest_of_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         np.minimum.at(lightest, np.concatenate([a, b]), np.tile(rank, 2))
         picked = (lightest[a] == rank) | (lightest[b] == rank)
         chosen[rank[picked]] = True
-        root = _smallest_connected(len(nodes), a[picked], b[picked])
+        root = smallest_connected(len(nodes), a[picked], b[picked])
         apart = root[a] != root[b]
         a, b, rank = root[a[apart]], root[b[apart]], rank[apart]
     yield from edges.filter(chosen).to_batches()

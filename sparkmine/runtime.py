@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparkmine.sources.filesystem import make_session_folder
+from sparkmine.sources.filesystem import make_session_folder, remove_session_folder
 
 MAX_CONCURRENT_JOBS = 8
 
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
@@ -30,8 +34,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder in shared storage."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in shared storage. What is written there is removed when the application ends."""
+    return f"{make_session_folder(spark, shared_root(spark))}/{label}"
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -39,12 +43,48 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 
     The result survives the loss of any executor. Unlike ``checkpoint()``, a Parquet table
     also gives the planner true sizes and lets later steps read only the columns they use.
-    It is removed when the application ends.
+    It is removed by ``release``, or else when the application ends.
     """
     spark = frame.sparkSession
     path = make_session_folder(spark, shared_root(spark))
     frame.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _TABLE_FOLDERS[table] = path
+    return table
+
+
+def materialize_bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but in buckets: joining or grouping the result by ``key`` does not shuffle it.
+
+    Each task writes a file per bucket that it has rows for, so this suits few, large rows.
+    """
+    spark = frame.sparkSession
+    path, name = make_session_folder(spark, shared_root(spark)), f"sparkmine_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
+    # Only a catalog can tell a scan about buckets. The scan keeps them once the entry is gone.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    _TABLE_FOLDERS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove materialized tables that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if path := _TABLE_FOLDERS.pop(table, None):
+            remove_session_folder(table.sparkSession, path)
+
+
+@contextmanager
+def sql_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -52,15 +92,18 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, and at least one per core."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(parallelism(spark), int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread_by(frame: DataFrame, *columns: str) -> DataFrame:
     """Partition by ``columns`` ahead of a step whose work is far larger than its input.
 
     Adaptive execution sizes partitions by their bytes and would merge these into a few tasks.
     """
-    spark = frame.sparkSession
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = max(parallelism(spark), int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(partitions, *columns)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *columns)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -116,3 +116,10 @@ def make_session_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+def remove_session_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of ``make_session_folder`` early. Any other path is left as it is."""
+    system, location = _resolve(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
