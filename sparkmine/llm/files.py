@@ -1,0 +1,16 @@
+"""Files that tasks open themselves, on any file system that Arrow knows."""
+
+from __future__ import annotations
+
+import os
+from urllib.parse import urlsplit
+
+from pyarrow import fs
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it. A path without a scheme is a mounted one."""
+    scheme = urlsplit(path).scheme
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file://").removeprefix("file:"))
+    return fs.FileSystem.from_uri(path.replace("s3a:", "s3:", 1) if scheme == "s3a" else path)
