@@ -12,6 +12,7 @@ from sparkmine.llm.robust_covariance import RobustCovariance, chi_square_quantil
 from sparkmine.llm.text_statistics import text_statistics
 from sparkmine.operators.joins import lookup_join
 from sparkmine.operators.ordering import dedup_first
+from sparkmine.runtime import release
 
 _PEERS = ("lang", "source")
 # Each feature, and the smallest deviation in it that matters. The arcsine of the root evens out the noise
@@ -20,8 +21,8 @@ FEATURES = {
     "ln(word_chars / n_words)": 0.1,
     "asin(sqrt(n_symbols / word_chars))": 0.05,
     "asin(sqrt(n_capitals / word_chars))": 0.1,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.25,
+    "asin(sqrt(n_repeat_words / n_words))": 0.25,
 }
 
 
@@ -46,10 +47,10 @@ def quality_verdicts(
 
     Returns ``doc_id``, ``text_hash``, ``lang``, ``source``, the counts of ``text_statistics`` and those three.
 
-    A source with fewer than ``min_peers`` such rows in a language is held against the whole language, and
-    so small a language against all rows. If even those are too few, ``distance`` is null and the row is
+    A source with fewer than ``min_peers`` such texts in a language is held against the whole language, and
+    so small a language against all texts. If even those are too few, ``distance`` is null and the row is
     kept. A null language or source is a value like any other. Null and empty texts fail the base rules.
-    Repeated rows count each time, and rows that are all alike are all kept.
+    Copies of a text count once in an estimate, so that mass copying cannot make junk the norm.
     """
     estimator = RobustCovariance(tuple(FEATURES.values()), support)
     counted = store(text_statistics(texts(documents, *(documents[name].cast("string") for name in _PEERS))))
@@ -57,10 +58,12 @@ def quality_verdicts(
     rows = counted.withColumn("base_failed", F.expr(failed))
     rows = rows.withColumn("features", F.expr(f"IF(base_failed, NULL, array({', '.join(FEATURES)}))"))
 
-    points = rows.where("NOT base_failed").select("features", F.explode(_peer_groups()).alias("group"))
+    points = rows.where("NOT base_failed").select("text_hash", "features", F.explode(_peer_groups()).alias("group"))
+    points = store(points.distinct().drop("text_hash"))
     estimates = estimator.fit(points, min_peers)
     choices = counted.select(*_PEERS).distinct().select(*_PEERS, F.posexplode(_peer_groups()).alias("breadth", "group"))
     chosen = store(dedup_first(choices.join(estimates, "group"), _PEERS, ["breadth"]))
+    release(points, estimates)
 
     limit = math.sqrt(chi_square_quantile(confidence, len(FEATURES)))
     judged = lookup_join(rows, chosen, _PEERS).withColumn("distance", F.sqrt(estimator.squared_distance()))
