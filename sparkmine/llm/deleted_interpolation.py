@@ -28,7 +28,7 @@ from sparkmine.functions.arrays import to_numpy
 from sparkmine.llm.batches import from_varints, lists, to_varints
 from sparkmine.llm.blocks import block_requests, join_replies, shard_of, shard_runs, store_blocks
 from sparkmine.llm.documents import store, texts
-from sparkmine.llm.ngrams import Ngrams
+from sparkmine.llm.ngrams import Ngrams, distinct_keys
 from sparkmine.llm.words import Words, spaced_words
 from sparkmine.operators.joins import union_all
 from sparkmine.runtime import parallelism, release
@@ -55,7 +55,7 @@ class _Size(NamedTuple):
 
 def _request_counts(size: int, shards: int, rows: pa.RecordBatch, words: Words) -> dict:
     ngrams = Ngrams(words, size)
-    keys, places = np.unique(ngrams.keys[size], return_inverse=True)
+    keys, places = distinct_keys(ngrams.keys[size])
     counts = [np.bincount(places[ngrams.per_token(to_numpy(rows[name]))], minlength=len(keys)) for name in _COUNTED]
     owners, runs = shard_runs(shard_of(keys, shards))
     packed = to_varints(np.column_stack(counts).ravel(), runs * len(_COUNTED))
@@ -65,7 +65,7 @@ def _request_counts(size: int, shards: int, rows: pa.RecordBatch, words: Words)
 def _sum_shard(requests: pa.Table) -> pa.Table:
     """Reply with the corpus counts. The first reply also tells the shard's distinct training n-grams."""
     keys = requests["keys"].combine_chunks()
-    places = keys.flatten().dictionary_encode().indices.to_numpy()
+    _, places = distinct_keys(keys.flatten().to_numpy())
     counts = from_varints(requests["counts"]).reshape(-1, len(_COUNTED))
     totals = np.column_stack([np.bincount(places, column).astype(np.int64) for column in counts.T])
     types = np.zeros(requests.num_rows, np.int64)
@@ -84,7 +84,7 @@ def _corpus_counts(blocks: DataFrame, size: int, shards: int) -> DataFrame:
 
 
 def _estimates(
-    ngrams: Ngrams, replies: pa.Table, corpus: _Size, without_deleted: bool = False
+    ngrams: Ngrams, replies: pa.RecordBatch, corpus: _Size, without_deleted: bool = False
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """From order 1 up: each token's n-gram count, its relative frequency, and its context's bucket.
 
@@ -95,13 +95,13 @@ def _estimates(
     for size, keys in ngrams.keys.items():
         own = replies["counts"].filter(to_numpy(replies["size"]) == size)
         training, deleted = from_varints(own).reshape(-1, len(_COUNTED)).T
-        counts = (training - deleted if without_deleted else training)[np.unique(keys, return_inverse=True)[1]]
+        counts = (training - deleted if without_deleted else training)[distinct_keys(keys)[1]]
         yield counts, counts / np.maximum(contexts, 1), np.frexp(contexts)[1]
         contexts = ngrams.previous(counts, corpus.texts)
 
 
 def _deleted_events(
-    order: int, retained: _Size, rows: pa.RecordBatch, words: Words, replies: pa.Table
+    order: int, retained: _Size, rows: pa.RecordBatch, words: Words, replies: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     ngrams, columns = Ngrams(words, order), {}
     deleted = ngrams.per_token(to_numpy(rows["deleted"]))
@@ -157,7 +157,7 @@ def _learn_weights(events: DataFrame, order: int) -> np.ndarray:
 
 
 def _score_block(
-    weights: np.ndarray, training: _Size, vocabulary: int, rows: pa.RecordBatch, words: Words, replies: pa.Table
+    weights: np.ndarray, training: _Size, vocabulary: int, rows: pa.RecordBatch, words: Words, replies: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     ngrams, mixed, unigrams = Ngrams(words, len(weights)), 1 / (vocabulary + 1), None
     for by_bucket, (counts, frequencies, buckets) in zip(weights, _estimates(ngrams, replies, training)):

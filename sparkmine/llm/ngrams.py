@@ -16,6 +16,23 @@ def start_context(length: int) -> int:
     return int(hash_keys([b" start" * length])[0]) if length else 0
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique(keys, return_inverse=True)``, about three times as fast for hashes.
+
+    Plain sorting is far quicker than ``argsort``, so each key carries its position in its lowest bits. That
+    misplaces only keys that agree in all other bits, which a second sort of the almost sorted keys mends.
+    """
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = np.sort((keys & ~low_bits) | np.arange(len(keys))) & low_bits
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    is_new, places = np.append(True, ordered[1:] != ordered[:-1]), np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], places
+
+
 class Ngrams:
     """The tokens of a block's texts. ``keys[n]`` holds the n-gram that ends at each token, for n from 1."""
 
