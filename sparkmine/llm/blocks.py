@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm.batches import cut_bytes, joined_bytes, lists, offsets_of
 from sparkmine.llm.words import Splitter, Words, word_blocks
-from sparkmine.runtime import materialize_bucketed
+from sparkmine.runtime import materialize_bucketed, spread_by
 
 _COLUMNS = "codes binary, vocabulary binary, word_sizes binary, vocabulary_bytes bigint"
 
@@ -67,7 +67,7 @@ def store_blocks(rows: DataFrame, split: Splitter, block_bytes: int) -> DataFram
     return materialize_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
 
 
-def _load(blocks: pa.RecordBatch | pa.Table, index: int) -> tuple[pa.RecordBatch, Words]:
+def _load(blocks: pa.RecordBatch, index: int) -> tuple[pa.RecordBatch, Words]:
     vocabulary = cut_bytes(blocks["vocabulary"][index].as_py(), offsets_of(_decompress(blocks["word_sizes"][index])))
     rows = pa.RecordBatch.from_struct_array(blocks["rows"][index].values)
     return rows, Words(vocabulary, _decompress(blocks["codes"][index]), offsets_of(rows["n_words"].to_numpy()))
@@ -99,12 +99,17 @@ def block_requests(blocks: DataFrame, request: Callable[[pa.RecordBatch, Words],
 def join_replies(
     blocks: DataFrame,
     replies: DataFrame,
-    finish: Callable[[pa.RecordBatch, Words, pa.Table], Iterator[pa.RecordBatch]],
+    finish: Callable[[pa.RecordBatch, Words, pa.RecordBatch], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
     """The batches that ``finish(rows, words, replies)`` yields for each block, given its replies by ``shard``."""
 
-    def run(block: pa.Table, own: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(finish(*_load(block, 0), own.sort_by("shard")))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index in range(batch.num_rows):
+                own = pa.RecordBatch.from_struct_array(batch["replies"].slice(index, 1).flatten())
+                yield from finish(*_load(batch, index), own.sort_by("shard"))
 
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(run, schema)
+    gathered = F.collect_list(F.struct(*replies.drop("block").columns)).alias("replies")
+    answered = blocks.join(spread_by(replies, "block").groupBy("block").agg(gathered), "block", "left")
+    return answered.mapInArrow(run, schema)

@@ -19,7 +19,7 @@ from sparkmine.llm.licenses import scan_licenses
 from sparkmine.llm.page_archives import archive_inventory, archive_pages
 from sparkmine.llm.perplexity_filter import perplexity_verdicts
 from sparkmine.llm.quality_rules import quality_verdicts
-from sparkmine.llm.sentence_pieces import decode_pieces, encode_pieces
+from sparkmine.llm.sentence_pieces import encode_pieces
 from sparkmine.llm.simhash import simhash_groups
 from sparkmine.llm.substring_dedup import remove_repeated_passages
 from sparkmine.llm.token_files import TokenFiles, write_token_files
@@ -55,7 +55,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of pieces, and digests of their ids and of the text that they decode to."""
     model = tokenizer_path(PIECE_MODEL, tokenizer_folder)
-    return decode_pieces(encode_pieces(load_table(spark, folder, "documents"), model), model).selectExpr(
+    return encode_pieces(load_table(spark, folder, "documents"), model, decode=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(token_ids AS array<string>)), 256) AS ids_sha256",

@@ -80,39 +80,49 @@ def _segment_shard(segmenter: SentencePieceProcessor, requests: pa.Table) -> pa.
     return pa.table({"block": requests["block"], "shard": requests["shard"], **replies})
 
 
-def _place_ids(shards: int, rows: pa.RecordBatch, words: Words, replies: pa.Table) -> Iterator[pa.RecordBatch]:
+def _with_text(processor: SentencePieceProcessor, rows: pa.RecordBatch) -> pa.RecordBatch:
+    present = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else [] for ids in rows["token_ids"])
+    return rows.append_column("text", pa.array(map(processor.decode, present), pa.string()))
+
+
+def _place_ids(
+    shards: int, decoder: Broadcast | None, rows: pa.RecordBatch, words: Words, replies: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     requested = lists(from_varints(replies["ids"]).astype(np.int32), offsets_of(from_varints(replies["counts"])))
     for part, token_ids in words.substituted(requested.take(np.argsort(_request_order(words, shards)[0]))):
-        yield pa.record_batch({"doc_id": rows["doc_id"][part], "token_ids": token_ids})
+        encoded = pa.record_batch({"doc_id": rows["doc_id"][part], "token_ids": token_ids})
+        yield encoded if decoder is None else _with_text(decoder.value, encoded)
 
 
 def encode_pieces(
-    documents: DataFrame, model_file: str, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    model_file: str,
+    decode: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """``(doc_id, token_ids)`` per row: what the library's ``encode`` gives, without begin or end ids.
 
+    ``decode`` adds the ``text`` of ``decode_pieces``, without handing the ids to a second Python process.
     ``model_file`` is read on the submitting machine. A model whose pieces cross word boundaries is
     refused. Null and empty texts have no ids; repeated rows and null ids are encoded like any other.
-    A task holds one block of ``block_bytes`` of text, or one shard of ``shard_bytes`` of chunks.
+    A task works on one block of ``block_bytes`` of text, or one shard of ``shard_bytes`` of chunks, at a time.
     """
     spark, model = documents.sparkSession, _read_model(model_file)
     processor = SentencePieceProcessor(model_proto=model)
     _require_separate_words(processor)
-    normalizer = spark.sparkContext.broadcast(processor)
+    shared = spark.sparkContext.broadcast(processor)
     segmenter = spark.sparkContext.broadcast(SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALIZER))
 
-    blocks = store_blocks(texts(documents).drop("text_hash"), partial(_marked_chunks, normalizer), block_bytes)
+    blocks = store_blocks(texts(documents).drop("text_hash"), partial(_marked_chunks, shared), block_bytes)
     requested_bytes = blocks.agg(F.sum("vocabulary_bytes")).first()[0] or 0
     shards = max(parallelism(spark), math.ceil(requested_bytes / shard_bytes))
     requests = block_requests(blocks, partial(_request_ids, shards), "shard bigint, chunks binary, sizes binary")
     replies = requests.groupBy("shard").applyInArrow(
         lambda shard: _segment_shard(segmenter.value, shard), "block bigint, shard bigint, ids binary, counts binary"
     )
-    return join_replies(blocks, replies, partial(_place_ids, shards), "doc_id bigint, token_ids array<int>")
-
-
-def _present(ids: pa.ListScalar) -> list[int]:
-    return ids.values.drop_null().to_numpy().tolist() if ids.is_valid else []
+    schema = "doc_id bigint, token_ids array<int>" + (", text string" if decode else "")
+    return join_replies(blocks, replies, partial(_place_ids, shards, shared if decode else None), schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -125,9 +135,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, stop in bounded_runs(batch["token_ids"].offsets.to_numpy(), _IDS_PER_DECODED_BATCH):
-                rows = batch.slice(first, stop - first)
-                decoded = [decoder.value.decode(_present(ids)) for ids in rows["token_ids"]]
-                yield rows.append_column("text", pa.array(decoded, pa.string()))
+                yield _with_text(decoder.value, batch.slice(first, stop - first))
 
     rows = encoded.drop("text")
     return rows.mapInArrow(decode, rows.withColumn("text", F.lit(None).cast("string")).schema)
