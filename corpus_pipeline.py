@@ -17,7 +17,7 @@ from sparkmine.llm.decontamination import benchmark_overlap
 from sparkmine.llm.documents import drop_documents, keep_one_row_each, store
 from sparkmine.llm.quality_rules import quality_verdicts
 from sparkmine.llm.queries import PIECE_MODEL, load_table, tokenizer_path
-from sparkmine.llm.sentence_pieces import decode_pieces, encode_pieces
+from sparkmine.llm.sentence_pieces import encode_pieces
 from sparkmine.llm.simhash import simhash_groups
 from sparkmine.llm.substring_dedup import remove_repeated_passages
 from sparkmine.runtime import release
@@ -63,8 +63,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text is encoded as an empty one.
     """
-    model = tokenizer_path(PIECE_MODEL)
-    return decode_pieces(encode_pieces(docs, model), model).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL), decode=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [
