@@ -15,9 +15,11 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, chain
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +36,10 @@ from sparkmine.runtime import small_frame
 MANIFEST = "manifest.json"
 MAX_TOKENIZER_BYTES = 64 << 20
 _BLOCK_BYTES = 32 << 20
+_CACHE_BYTES = 48 << 20
 _IDS_PER_BATCH = 1 << 20
 _WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
+_MARKS = ".,;:!?)"
 
 
 def _whole_texts(whole: pa.Array) -> pa.ListArray:
@@ -45,31 +49,50 @@ def _whole_texts(whole: pa.Array) -> pa.ListArray:
 def _splitter(tokenizer: Tokenizer) -> Splitter:
     """The finest way to cut texts that is known not to change their ids.
 
-    The byte-level pattern always starts anew at a space that follows a visible character. Cutting there
-    lets the tokenizer encode each distinct chunk of a block once. Other tokenizers get whole texts.
+    The byte-level pattern always starts anew at white space that follows a visible character, and at
+    punctuation that follows a letter. Cutting there lets the tokenizer encode each distinct chunk
+    once. Other tokenizers, and those with special tokens that a cut could affect, get whole texts.
     """
     cutter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     byte_level = isinstance(cutter, pre_tokenizers.ByteLevel) and cutter.use_regex and not cutter.add_prefix_space
-    if byte_level and tokenizer.normalizer is None and not any(" " in each.content or each.rstrip for each in added):
-        return partial(space_led_chunks, blanks=_WHITE_SPACE)
+    affected = any(each.rstrip or each.single_word or set(each.content) & set(_WHITE_SPACE + _MARKS) for each in added)
+    if byte_level and tokenizer.normalizer is None and not affected:
+        return partial(space_led_chunks, blanks=_WHITE_SPACE, marks=_MARKS)
     return _whole_texts
 
 
-def _encoded(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+def _encoder(tokenizer: Tokenizer) -> SimpleNamespace:
+    """A tokenizer and a cache of chunks with their ids. Broadcast, each worker process fills its own copy."""
+    return SimpleNamespace(tokenizer=tokenizer, cache=(pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))))
+
+
+def _chunk_ids(encoder: SimpleNamespace, chunks: pa.Array) -> pa.ListArray:
+    """The token ids of distinct chunks. Only those that are not in the cache go to the tokenizer."""
+
+    def encode(strings: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in encoder.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    known, ids = encoder.cache
+    places = pc.index_in(chunks, known).fill_null(-1).to_numpy(writable=True, zero_copy_only=False)
+    new = chunks.filter(places < 0)
+    places[places < 0] = len(known) + np.arange(len(new))
+    known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, encode_chunks(new, encode)])
+    own = ids.take(places)
+    encoder.cache = (known, ids) if known.nbytes + ids.nbytes <= _CACHE_BYTES else (chunks, own)
+    return own
+
+
+def _encoded(encoder: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """Runs of documents in order: their ids and their token ids."""
     # Spark already gives every core a task of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-    def encode(chunks: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
-    for rows, words in word_blocks(batches, _splitter(tokenizer), _BLOCK_BYTES):
-        for part, token_ids in words.substituted(encode_chunks(words.vocabulary, encode)):
+    for rows, words in word_blocks(batches, _splitter(encoder.tokenizer), _BLOCK_BYTES):
+        for part, token_ids in words.substituted(_chunk_ids(encoder, words.vocabulary)):
             yield rows["doc_id"][part], token_ids
 
 
 def _write_shard(
-    path: str, tokenizer: Broadcast, end_id: int, bits: int, block_ids: int, batches: Iterator[pa.RecordBatch]
+    path: str, encoder: Broadcast, end_id: int, bits: int, block_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's documents, if it has any, under a name of this attempt's own."""
     if (first := next(batches, None)) is None:
@@ -77,7 +100,7 @@ def _write_shard(
     (system, root), name, index = locate(path), f"shard-{uuid.uuid4().hex}", []
 
     def parts() -> Iterator[np.ndarray]:
-        for doc_ids, token_ids in _encoded(tokenizer.value, chain([first], batches)):
+        for doc_ids, token_ids in _encoded(encoder.value, chain([first], batches)):
             offsets = token_ids.offsets.to_numpy().astype(np.int64)
             index.append(pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(offsets) + 1}))
             yield np.insert(token_ids.values.to_numpy(), offsets[1:], end_id)
@@ -110,7 +133,7 @@ def write_token_files(
 
     order = F.asc_nulls_last("doc_id"), F.asc("text_hash")
     ordered = texts(documents).repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash")
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = documents.sparkSession.sparkContext.broadcast(_encoder(tokenizer))
     write = partial(_write_shard, path, shared, end_id, bits, block_ids)
     written = ordered.mapInArrow(write, "name string, ids bigint").select(F.spark_partition_id(), "name", "ids")
     shards = sorted(written.collect())

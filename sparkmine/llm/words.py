@@ -51,17 +51,26 @@ def alphanumeric_words(texts: pa.Array) -> pa.ListArray:
     return _split_folded(texts, _FOLD_PUNCTUATION)
 
 
-def space_led_chunks(texts: pa.Array, blanks: str = " ") -> pa.ListArray:
-    """Cut texts before every space that does not follow one of ``blanks``. The chunks add up to the text."""
+def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
+    table = bytes(chr(code) in characters for code in range(128)) + bytes(128)
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
+def space_led_chunks(texts: pa.Array, blanks: str = " ", marks: str = "") -> pa.ListArray:
+    """Cut texts into chunks that add up to them.
+
+    A cut comes before every space, and line feed if that is among ``blanks``, that does not follow one of
+    ``blanks``. Another comes before each of the ASCII ``marks`` that follows an ASCII letter.
+    """
     data, offsets = joined_bytes(texts)
-    spaces = np.flatnonzero(data == ord(" "))
-    after_blank, preceding = np.zeros(len(spaces), bool), np.zeros(len(spaces), np.int64)
-    encoded = [blank.encode() for blank in blanks]
+    places = np.flatnonzero(_is_one_of(data, " " + "\n" * ("\n" in blanks) + marks))
+    barred = _is_one_of(data[places], marks) & ~_is_one_of(data[places - 1], string.ascii_letters)
+    encoded, preceding = [blank.encode() for blank in blanks], np.zeros(len(places), np.int64)
     for size in range(1, max(map(len, encoded)) + 1):
-        preceding |= data.take(spaces - size, mode="clip").astype(np.int64) << 8 * (size - 1)
-        after_blank |= np.isin(preceding, [int.from_bytes(blank) for blank in encoded if len(blank) == size])
+        preceding |= data.take(places - size, mode="clip").astype(np.int64) << 8 * (size - 1)
+        barred |= np.isin(preceding, [int.from_bytes(blank) for blank in encoded if len(blank) == size])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~after_blank]] = is_cut[offsets] = True
+    is_cut[places[~barred]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return lists(cut_bytes(data, cuts), np.searchsorted(cuts, offsets))
 
@@ -73,8 +82,9 @@ def hash_keys(values: Iterable[bytes]) -> np.ndarray:
 
 def encode_chunks(chunks: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     """The token ids of each chunk, asking a tokenizer's ``encode`` for a bounded number at a time."""
-    calls = (chunks.slice(first, _CHUNKS_PER_CALL) for first in range(0, len(chunks), _CHUNKS_PER_CALL))
-    encoded = [pa.array(encode(call.view(pa.string()).to_pylist()), pa.list_(pa.int32())) for call in calls]
+    strings = chunks.view(pa.string())
+    calls = (strings.slice(first, _CHUNKS_PER_CALL) for first in range(0, len(strings), _CHUNKS_PER_CALL))
+    encoded = [pa.array(encode(call.to_numpy(zero_copy_only=False).tolist()), pa.list_(pa.int32())) for call in calls]
     return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
 
 
