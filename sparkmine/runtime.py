@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,7 +18,8 @@ from sparkmine.sources.filesystem import make_session_folder, remove_session_fol
 
 MAX_CONCURRENT_JOBS = 8
 
-_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# A property of a thread's jobs, which ``concurrently`` hands on: the folder of the enclosing ``temporary_storage``.
+_TEMPORARY_FOLDER = "sparkmine.temporaryFolder"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,9 +33,25 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> str:
+    return make_session_folder(spark, spark.sparkContext.getLocalProperty(_TEMPORARY_FOLDER) or shared_root(spark))
+
+
+@contextmanager
+def temporary_storage(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and materialized tables that are made in a ``with`` block, at its end."""
+    folder, outer = _new_folder(spark), spark.sparkContext.getLocalProperty(_TEMPORARY_FOLDER)
+    spark.sparkContext.setLocalProperty(_TEMPORARY_FOLDER, folder)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_TEMPORARY_FOLDER, outer)
+        remove_session_folder(spark, folder)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in shared storage. What is written there is removed when the application ends."""
-    return f"{make_session_folder(spark, shared_root(spark))}/{label}"
+    return f"{_new_folder(spark)}/{label}"
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -46,10 +62,10 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     It is removed by ``release``, or else when the application ends.
     """
     spark = frame.sparkSession
-    path = make_session_folder(spark, shared_root(spark))
+    path = _new_folder(spark)
     frame.write.mode("append").partitionBy(*partition_by).parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
-    _TABLE_FOLDERS[table] = path
+    table._own_folder = path
     return table
 
 
@@ -59,20 +75,20 @@ def materialize_bucketed(frame: DataFrame, key: str) -> DataFrame:
     Each task writes a file per bucket that it has rows for, so this suits few, large rows.
     """
     spark = frame.sparkSession
-    path, name = make_session_folder(spark, shared_root(spark)), f"sparkmine_{uuid.uuid4().hex}"
+    path, name = _new_folder(spark), f"sparkmine_{uuid.uuid4().hex}"
     buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
     # Only a catalog can tell a scan about buckets. The scan keeps them once the entry is gone.
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
-    _TABLE_FOLDERS[table] = path
+    table._own_folder = path
     return table
 
 
 def release(*tables: DataFrame) -> None:
     """Remove materialized tables that nothing will read again. Other DataFrames are ignored."""
     for table in tables:
-        if path := _TABLE_FOLDERS.pop(table, None):
+        if path := vars(table).pop("_own_folder", None):
             remove_session_folder(table.sparkSession, path)
 
 

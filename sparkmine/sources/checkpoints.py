@@ -78,10 +78,11 @@ class CheckpointFolder:
         number = int(base_name(files[-1]).removesuffix(".parquet")) + 1 if files else 0
         publish_bytes(self.spark, f"{self.path}/{number:08d}.parquet", content.getvalue().to_pybytes())
 
-    def load(self, shapes: Shapes) -> Checkpoint:
-        """The last saved checkpoint; raises if there is none or it does not fit ``shapes``."""
+    def load(self, shapes: Shapes | None = None) -> Checkpoint:
+        """The last saved checkpoint; raises if there is none or it does not fit ``shapes``, if given."""
         files = self._files()
         if not files:
             raise FileNotFoundError(f"no checkpoint in {self.path}")
         table = pq.ParquetFile(pa.BufferReader(read_bytes(self.spark, files[-1]))).read()
+        shapes = shapes or dict(zip(table["tensor"].to_pylist(), table["shape"].to_pylist()))
         return Checkpoint(_checked_tensors(table, shapes), table["epoch"][0].as_py(), table["score"][0].as_py())

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from contextlib import closing
 from itertools import islice
+from urllib.parse import urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _ENTRIES_TO_INSPECT = 1000
@@ -17,6 +20,23 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system on which a task can open a path or URI itself, and the path within it."""
+    scheme, authority = urlsplit(path)[:2]
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file://").removeprefix("file:"))
+    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return system, root.rstrip("/") + path.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
+
+
+def qualified_folder(spark: SparkSession, path: str) -> str:
+    """A folder's path with its scheme and host. Raises if there is no folder at ``path``."""
+    system, location = _resolve(spark, path)
+    if not system.isDirectory(location):
+        raise NotADirectoryError(f"not a folder: {path}")
+    return system.makeQualified(location).toString()
+
+
 def base_name(path: str) -> str:
     """The last component of a path."""
     return path.rstrip("/").rsplit("/", 1)[-1]
@@ -33,10 +53,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a plain file is at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a plain file, or a folder whose Spark write ran to its end."""
-    system, location = _resolve(spark, path)
-    return system.isFile(location) or exists(spark, f"{path}/_SUCCESS")
+    return is_file(spark, path) or exists(spark, f"{path}/_SUCCESS")
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:

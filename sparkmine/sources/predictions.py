@@ -11,9 +11,10 @@ from sparkmine.functions.classes import class_columns
 from sparkmine.functions.numbers import UNSIGNED_DECIMAL
 from sparkmine.functions.text import plain_path
 from sparkmine.operators.joins import union_all
-from sparkmine.runtime import small_frame
+from sparkmine.runtime import scratch_folder, small_frame
 from sparkmine.sources.csv_files import scan_csv, write_csv
-from sparkmine.sources.filesystem import base_name, exists, glob, is_finished
+from sparkmine.sources.filesystem import base_name, exists, glob, is_file, is_finished
+from sparkmine.sources.listings import copy_files
 
 # The targets and their numbers of classes. A name that mentions both is about the later one.
 TARGETS = {"age": 10, "gender": 2}
@@ -58,11 +59,18 @@ def read_predictions(spark: SparkSession, files: Mapping[str, str]) -> DataFrame
 
 
 def scan_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the test prediction files of a folder, passing over stray and half-written ones."""
+    """Read the test prediction files of a folder, passing over stray and half-written ones.
+
+    Spark would not read a plain file whose name starts with _ or a dot, so those are read from copies.
+    """
     if not exists(spark, folder):
         raise FileNotFoundError(f"input is missing: {folder}")
-    named = {path: target_of(base_name(path)) for path in glob(spark, folder, "[^_.]*")}
-    return read_predictions(spark, {path: named[path] for path in named if named[path] and is_finished(spark, path)})
+    named = {path: target_of(base_name(path)) for path in glob(spark, folder, "*")}
+    files = {path: target for path, target in named.items() if target and is_finished(spark, path)}
+    hidden = [path for path in files if base_name(path).startswith(("_", ".")) and is_file(spark, path)]
+    copies = {path: f"{scratch_folder(spark, base_name(path))}/part-0" for path in hidden}
+    copy_files(spark, copies)
+    return read_predictions(spark, {copies.get(path, path): target for path, target in files.items()})
 
 
 def _with_name_parts(rows: DataFrame, pattern: str, parts: Mapping[str, str]) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sparkmine.runtime import temporary_storage
 from sparkmine.sources.tables import SCHEMAS
 from sparkmine.sources.upsert_table import UpsertTable
 
 MAX_BYTES_PER_BATCH = 16 << 30
-BATCHES_PER_SNAPSHOT = 100
+BATCHES_PER_SNAPSHOT = 20
 
 
 def parquet_stream(spark: SparkSession, source: str, table: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
@@ -42,11 +43,13 @@ class TableStream:
         return UpsertTable(self.changes.sparkSession, f"{self.output}/table", schema, self.keys)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        if not self.table.upsert(self.convert(batch) if self.convert else batch, number):
+        if number in self.table.versions():
             # The state of a replayed batch is only committed once all its rows have been computed.
             batch.write.format("noop").mode("overwrite").save()
-        if (number + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self.table.compact()
+        else:
+            with temporary_storage(batch.sparkSession):
+                self.table.upsert(self.convert(batch) if self.convert else batch, number)
+        self.table.compact(BATCHES_PER_SNAPSHOT)
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the stream with a trigger such as ``processingTime="1 minute"``."""
