@@ -60,14 +60,6 @@ class Chain(Layer):
         return x, backward
 
 
-class Residual(Chain):
-    """A chain whose input is added to its output (He et al., 2016)."""
-
-    def __call__(self, tensors: Tensors, x: np.ndarray, rng: Rng) -> tuple[np.ndarray, Backward]:
-        y, backward = Chain.__call__(self, tensors, x, rng)
-        return x + y, lambda slope, gradients: slope + backward(slope, gradients)
-
-
 @dataclass(frozen=True)
 class Dense(Layer):
     """An affine map of the last axis, with weights ``<name>.w`` by output and biases ``<name>.b``."""
@@ -143,7 +135,6 @@ class Convolution(Layer):
     inputs: int
     outputs: int
     kernel: int
-    padding: int = 0
     first: bool = False
 
     def parameters(self) -> dict[str, Parameter]:
@@ -152,10 +143,9 @@ class Convolution(Layer):
         return {f"{self.name}.w": weights, f"{self.name}.b": Parameter((self.outputs,))}
 
     def __call__(self, tensors: Tensors, x: np.ndarray, rng: Rng) -> tuple[np.ndarray, Backward]:
-        weights, margin = tensors[f"{self.name}.w"], (self.padding, self.padding)
-        padded = np.pad(x, ((0, 0), (0, 0), margin, margin)) if self.padding else x
-        height, width = (side - self.kernel + 1 for side in padded.shape[2:])
-        shifted = np.lib.stride_tricks.sliding_window_view(padded, (height, width), axis=(2, 3))
+        weights = tensors[f"{self.name}.w"]
+        height, width = (side - self.kernel + 1 for side in x.shape[2:])
+        shifted = np.lib.stride_tricks.sliding_window_view(x, (height, width), axis=(2, 3))
         patches, flat = shifted.reshape(len(x), -1, height * width), weights.reshape(self.outputs, -1)
 
         def backward(slope: np.ndarray, gradients: Tensors) -> np.ndarray | None:
@@ -164,10 +154,10 @@ class Convolution(Layer):
             gradients[f"{self.name}.b"] += slope.sum(axis=(0, 2))
             if self.first:
                 return None
-            by_patch, by_input = (flat.T @ slope).reshape(shifted.shape), np.zeros_like(padded)
+            by_patch, by_input = (flat.T @ slope).reshape(shifted.shape), np.zeros_like(x)
             for row, column in np.ndindex(self.kernel, self.kernel):
                 by_input[:, :, row : row + height, column : column + width] += by_patch[:, :, row, column]
-            return by_input[:, :, self.padding :, self.padding :][:, :, : x.shape[2], : x.shape[3]]
+            return by_input
 
         y = flat @ patches + tensors[f"{self.name}.b"][:, None]
         return y.reshape(len(x), self.outputs, height, width), backward

@@ -81,12 +81,13 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class ConvexProblem:
-    """Minimise ``loss(expand(features), label, w) + sum(penalty * w**2) / 2``."""
+    """Minimise ``loss(expand(features), label, w) + sum(penalty * w**2) / 2``, from the weights ``start``."""
 
     loss: Callable[[np.ndarray, np.ndarray, np.ndarray], Derivatives]
     penalty: np.ndarray
     expand: Callable[[np.ndarray], np.ndarray] = np.asarray
     tolerance: float = 1e-9
+    start: np.ndarray | float = 0.0
 
 
 @dataclass
@@ -132,7 +133,7 @@ def fit_convex(shards: Shards, problems: Mapping[int, ConvexProblem]) -> dict[in
             sums = [total + part for total, part in zip(sums, parts)]
         return {(block.dataset, order): total for order, total in enumerate(sums)}
 
-    searches = {fit: _Search(np.zeros(len(p.penalty)), np.zeros(len(p.penalty))) for fit, p in problems.items()}
+    searches = {fit: _Search(0 * p.penalty + p.start, 0 * p.penalty) for fit, p in problems.items()}
     active = list(searches)
     for _ in range(MAX_NEWTON_PASSES):
         if not active:

@@ -2,7 +2,8 @@
 
 An iterative fit is a series of such passes. Each is one Spark job that serves all the fits of
 a cross-validation at once. Blocks are a deterministic function of their input, so Spark
-rebuilds those of a lost executor.
+rebuilds those of a lost executor. Neither the shards nor the order of their sums depends on the
+number of cores, so a fit has the same result on every cluster.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import Any
 
 import numpy as np
@@ -21,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.arrays import to_numpy
-from sparkmine.runtime import parallelism
+from sparkmine.runtime import materialize, release
 
 SHARD_BYTES = 64 << 20
-MIN_SHARD_ROWS = 256
+MIN_SHARDS = 4
 MAX_BROADCAST_BYTES = 512 << 20
 FAN_IN = 32
+# Small shards share tasks: one per this many bytes, but not fewer than _MIN_TASKS.
+_TASK_BYTES, _MIN_TASKS = 1 << 20, 8
 
 
 @dataclass(frozen=True)
@@ -65,31 +68,37 @@ def _add_up(parts: Iterable[Sums]) -> Sums:
     return total
 
 
-def _first_shards(counts: Mapping[Hashable, int]) -> dict[Hashable, int]:
-    return dict(zip(counts, accumulate(counts.values(), initial=0)))
-
-
 def shard_number(dataset: str, counts: Mapping[Hashable, int]) -> Column:
     """A row's shard, by its hash column ``key``, when the datasets' shards are numbered one after the other."""
     number = F.when(F.lit(False), 0)
-    for name, first in _first_shards(counts).items():
+    for name, first in zip(counts, accumulate(counts.values(), initial=0)):
         number = number.when(F.col(dataset) == name, F.expr(f"int({first} + pmod(key, {counts[name]}))"))
     return number
 
 
+def _pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a task's rows into one block per shard."""
+    if parts := list(batches):
+        rows = pa.Table.from_batches(parts).sort_by([(name, "ascending") for name in ("held_out", "shard", "key")])
+        starts = np.flatnonzero(np.diff(2 * to_numpy(rows["shard"]) + to_numpy(rows["held_out"]), prepend=-1))
+        for start, stop in pairwise([*starts, rows.num_rows]):
+            own = _columns(rows[start:stop].drop_columns(["held_out", "shard", "dataset", "index"]))
+            yield _as_batch((rows["dataset"][start].as_py(), rows["index"][start].as_py(), own))
+
+
 class Shards:
     """A cached table of blocks. Use it as a context manager, so that the cache is released."""
 
-    def __init__(self, blocks: DataFrame, counts: Mapping[int, int] | None = None):
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self.counts = dict(counts or {})
-        self._partitions = sum(self.counts.values()) or self._blocks.rdd.getNumPartitions()
+    def __init__(self, blocks: DataFrame, partitions: int):
+        self._blocks, self._partitions = blocks, partitions
+        self._tables: list[DataFrame] = []
 
     def __enter__(self) -> Shards:
         return self
 
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
+        release(*self._tables)
 
     @classmethod
     def in_place(cls, rows: DataFrame) -> Shards:
@@ -98,32 +107,50 @@ class Shards:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_as_batch((0, 0, _columns(batch))) for batch in batches if batch.num_rows)
 
-        return cls(rows.mapInArrow(pack, "payload binary"))
+        blocks = rows.mapInArrow(pack, "payload binary").persist(StorageLevel.MEMORY_AND_DISK)
+        return cls(blocks, blocks.rdd.getNumPartitions())
 
     @classmethod
-    def dealt(cls, rows: DataFrame, row_bytes: int, shard_bytes: int = SHARD_BYTES) -> Shards:
+    def dealt(
+        cls,
+        rows: DataFrame,
+        row_bytes: int,
+        held_out: int | None = 1,
+        min_shards: int = MIN_SHARDS,
+        shard_bytes: int = SHARD_BYTES,
+    ) -> Shards:
         """Deal the rows of each ``dataset`` into random shards, by their 64-bit hash column ``key``.
 
-        A dataset gets enough shards to keep each near or below ``shard_bytes``, and more while
-        cores would otherwise idle. ``counts`` gives their number.
+        A dataset's training rows make ``min_shards`` shards, or as many as keep each near ``shard_bytes``.
+        Rows whose ``part`` is ``held_out`` get shards of their own, so they cannot affect the others.
         """
-        sizes = dict(sorted(rows.groupBy("dataset").count().collect()))
-        cores_each = max(parallelism(rows.sparkSession) // max(len(sizes), 1), 1)
-        counts = {}
-        for dataset, size in sizes.items():
-            needed = math.ceil(size * row_bytes / shard_bytes)
-            full_waves = math.ceil(needed / cores_each) * cores_each
-            counts[dataset] = max(needed, min(full_waves, size // MIN_SHARD_ROWS))
-        starts, numbered = _first_shards(counts), rows.withColumn("shard", shard_number("dataset", counts))
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parts := list(batches):
-                columns = _columns(pa.Table.from_batches(parts).sort_by("key"))
-                dataset = int(columns.pop("dataset")[0])
-                yield _as_batch((dataset, int(columns.pop("shard")[0]) - starts[dataset], columns))
-
-        one_shard_each = numbered.repartitionById(max(sum(counts.values()), 1), "shard")
-        return cls(one_shard_each.mapInArrow(pack, "payload binary"), counts)
+        rows = rows.withColumn("held_out", F.col("part").eqNullSafe(held_out))
+        sizes = sorted(rows.groupBy("held_out", "dataset").agg(F.count("*") * row_bytes).collect())
+        placed, partitions = {name: F.when(F.lit(False), 0) for name in ("shard", "index", "task")}, 1
+        for side in (False, True):
+            own = {dataset: size for held, dataset, size in sizes if held == side}
+            counts = {dataset: max(min_shards, math.ceil(size / shard_bytes)) for dataset, size in own.items()}
+            shard, shards = shard_number("dataset", counts), max(sum(counts.values()), 1)
+            tasks = min(shards, max(_MIN_TASKS, math.ceil(sum(own.values()) / min(_TASK_BYTES, shard_bytes))))
+            index = F.coalesce(*(shard_number("dataset", {name: counts[name]}) for name in counts), F.lit(0))
+            values = {"shard": shard, "index": index, "task": (shard.cast("bigint") * tasks / shards).cast("int")}
+            placed = {name: placed[name].when(F.col("held_out") == side, values[name]) for name in placed}
+            partitions = max(partitions, tasks)
+        by_task = rows.withColumns(placed).repartitionById(partitions, "task").drop("task")
+        return cls(by_task.mapInArrow(_pack_shards, "payload binary").persist(StorageLevel.MEMORY_AND_DISK), partitions)
+
+    def update(self, change: Callable[[Block], Mapping[str, np.ndarray]]) -> None:
+        """Add or replace the columns that ``change`` gives for each block, and store the new blocks."""
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for dataset, index, columns in _payloads(batches):
+                yield _as_batch((dataset, index, {**columns, **change(Block(dataset, index, columns))}))
+
+        places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        table = materialize(self._blocks.mapInArrow(apply, "payload binary").withColumns(places))
+        self.__exit__()
+        as_before = table.repartitionById(self._partitions, "task").sortWithinPartitions("place").select("payload")
+        self._blocks, self._tables = as_before.persist(StorageLevel.MEMORY_AND_DISK), [table]
 
     def total(self, kernel: Kernel, parameters: object = None) -> Sums:
         """Run ``kernel(block, parameters)`` on every block and add the results up by key.

@@ -8,9 +8,9 @@ import random
 
 import numpy as np
 
+from sparkmine.learning.convnets import LENET
 from sparkmine.plans.classifiers import NETWORKS
 from sparkmine.plans.click_features import SEQUENCE_FIELDS
-from sparkmine.plans.images import STORED_NETWORK
 from tests.support import png
 
 NOT_FINITE = (None, math.nan, math.inf, -math.inf)
@@ -167,7 +167,7 @@ def _image_files(rng):
 def _weights():
     rng = np.random.default_rng(5)
     shapes = {"joint_head.fc1.w": (20, 256), "joint_head.fc1.b": (20,), "centroids": (10, 64)}
-    for model, network in {**NETWORKS, "convnet": STORED_NETWORK}.items():
+    for model, network in {**NETWORKS, "convnet": LENET}.items():
         shapes |= {f"{model}.{name}": shape for name, shape in network.shapes.items()}
     return [(name, shape, rng.normal(0, math.prod(shape[1:]) ** -0.5, shape).ravel()) for name, shape in shapes.items()]
 
