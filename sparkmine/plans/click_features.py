@@ -25,6 +25,7 @@ from sparkmine.operators.sequences import (
     pool_sequences,
     sequence_pieces,
     sequence_texts,
+    vector_width,
 )
 from sparkmine.plans.clicks import (
     CLICK_ORDER,
@@ -59,9 +60,10 @@ PROFILE = (
 )
 PROFILE_COLUMNS = tuple(feature_name(["user_id"], column, mode) for column, mode in PROFILE)
 
-# The models read a user's first 128 clicks, and downloaded token vectors have 16 values.
+# By default, the models read a user's first 128 clicks.
 SEQUENCE_LENGTH = 128
-VECTOR_WIDTH = 16
+# Results have a column per value of the token vectors. If there are no vectors, they have this many.
+DEFAULT_VECTOR_WIDTH = 16
 
 
 def _profile(log: DataFrame, small_groups: bool = False) -> DataFrame:
@@ -79,7 +81,7 @@ def with_user_folds(clicks: DataFrame, roster: DataFrame) -> DataFrame:
     return clicks.join(roster.select("user_id", "age", "gender", "fold"), "user_id")
 
 
-def feature_table(log: KeyedRows, roster: DataFrame) -> DataFrame:
+def feature_table(log: KeyedRows, roster: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Seventy numbers per user: the activity profile, and the audience mix of what they clicked.
 
     The mix is the share of each age and gender among the other folds' visitors of a creative,
@@ -87,16 +89,31 @@ def feature_table(log: KeyedRows, roster: DataFrame) -> DataFrame:
     """
     visits = log.transform(lambda rows: rows.select("user_id", *ENCODED_FIELDS)).per_key(lambda rows: rows.distinct())
     visits = with_indicators(materialize(with_user_folds(visits, roster)))
-    mix = target_encoding.oof_entity_features(visits, "user_id", ENCODED_FIELDS, INDICATORS, FOLDS)
+    mix = target_encoding.oof_entity_features(visits, "user_id", ENCODED_FIELDS, INDICATORS, folds)
     return attach_features(activity_profile(roster.select("user_id"), log), mix, ["user_id"], MISSING)
 
 
-def leading_clicks(log: KeyedRows, users: DataFrame) -> DataFrame:
-    """The first ``SEQUENCE_LENGTH`` clicks of the given users, with their ``position`` and the users' columns."""
-    first = log.per_key(lambda rows: first_rows(rows.distinct(), ["user_id"], CLICK_ORDER, SEQUENCE_LENGTH))
+def leading_clicks(log: KeyedRows, users: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The first ``length`` clicks of the given users, with their ``position`` and the users' columns."""
+    first = log.per_key(lambda rows: first_rows(rows.distinct(), ["user_id"], CLICK_ORDER, length))
     return first.join(users, "user_id")
 
 
+def token_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The downloaded token vectors, and their width."""
+    vectors = read_table(spark, folder, "token_vectors")
+    return vectors, vector_width(vectors) or DEFAULT_VECTOR_WIDTH
+
+
+def learn_token_vectors(log: KeyedRows, users: DataFrame, model: SkipGram = SkipGram()) -> DataFrame:
+    """Skip-gram vectors for the tokens of each sequence field. Each of the ``users`` is one sentence."""
+    pieces = sequence_pieces(log, CLICK_ORDER, SEQUENCE_FIELDS).join(users, "user_id", "left_semi")
+    fields = ", ".join(f"'{field}', cast({field} AS array<bigint>)" for field in SEQUENCE_FIELDS)
+    by_field = f"stack({len(SEQUENCE_FIELDS)}, {fields}) AS (field, tokens)"
+    vectors = model.fit(pieces.selectExpr("user_id AS key", "piece", by_field))
+    return vectors.withColumn("token", F.col("token").cast("string"))
+
+
 def _as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.expr(f"array_join(cast({name} AS array<string>), ' ')") for name in columns})
 
@@ -156,42 +173,38 @@ def token_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def padded_model_inputs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each user's padded ids, mask and vector matrix; return the ids and the mask as text."""
-    inputs, vectors = ClickInputs.from_tables(spark, folder), read_table(spark, folder, "token_vectors")
+    inputs, (vectors, width) = ClickInputs.from_tables(spark, folder), token_vectors(spark, folder)
     users = inputs.user_ids()
     clicks = leading_clicks(inputs.log_by_user(), users)
-    padded = pad_sequences(users, clicks, "user_id", SEQUENCE_FIELDS, vectors, VECTOR_WIDTH, SEQUENCE_LENGTH)
+    padded = pad_sequences(users, clicks, "user_id", SEQUENCE_FIELDS, vectors, width, SEQUENCE_LENGTH)
     stored = stage_table(padded, output or scratch_folder(spark, "padded-inputs"))
     return _as_text(stored.drop("matrix"), ["mask", *(f"ids_{field}" for field in SEQUENCE_FIELDS)])
 
 
-def pooled_clicks(spark: SparkSession, folder: str) -> DataFrame:
+def pooled_clicks(inputs: ClickInputs, vectors: DataFrame, width: int) -> DataFrame:
     """Per user and sequence field, the ``mean`` and ``max`` arrays of the leading clicks' token vectors."""
-    inputs, vectors = ClickInputs.from_tables(spark, folder), read_table(spark, folder, "token_vectors")
     clicks = leading_clicks(inputs.log_by_user(), inputs.user_ids())
-    return pool_sequences(clicks, "user_id", SEQUENCE_FIELDS, vectors, VECTOR_WIDTH)
+    return pool_sequences(clicks, "user_id", SEQUENCE_FIELDS, vectors, width)
 
 
 def pooled_sequence_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """``pooled_clicks`` with one column per value."""
-    means, maxima = (unpack(name, [f"{name}_{index}" for index in range(VECTOR_WIDTH)]) for name in ("mean", "max"))
-    return pooled_clicks(spark, folder).select("user_id", "field", "length", *means, *maxima)
+    vectors, width = token_vectors(spark, folder)
+    means, maxima = (unpack(name, [f"{name}_{index}" for index in range(width)]) for name in ("mean", "max"))
+    pooled = pooled_clicks(ClickInputs.from_tables(spark, folder), vectors, width)
+    return pooled.select("user_id", "field", "length", *means, *maxima)
 
 
 def embedding_text_exchange(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the token vectors in the common text format and return them as read back."""
-    output = output or scratch_folder(spark, "token-vectors")
-    write_embedding_text(read_table(spark, folder, "token_vectors"), output)
-    values = unpack("vector", [f"v{index}" for index in range(VECTOR_WIDTH)])
+    output, (vectors, width) = output or scratch_folder(spark, "token-vectors"), token_vectors(spark, folder)
+    write_embedding_text(vectors, output)
+    values = unpack("vector", [f"v{index}" for index in range(width)])
     return read_embedding_text(spark, output).select("field", "token", "header_count", "header_dim", *values)
 
 
 def sequence_embeddings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn and store skip-gram vectors for the tokens of each sequence field; a user is a sentence."""
     inputs = ClickInputs.from_tables(spark, folder)
-    pieces = sequence_pieces(inputs.log_by_user(), CLICK_ORDER, SEQUENCE_FIELDS)
-    fields = ", ".join(f"'{field}', cast({field} AS array<bigint>)" for field in SEQUENCE_FIELDS)
-    sentences = pieces.join(inputs.user_ids(), "user_id").selectExpr(
-        "xxhash64(user_id, piece) AS key", f"stack({len(SEQUENCE_FIELDS)}, {fields}) AS (field, tokens)"
-    )
-    vectors = SkipGram().fit(sentences).withColumn("token", F.col("token").cast("string"))
+    vectors = learn_token_vectors(inputs.log_by_user(), inputs.user_ids())
     return stage_table(vectors, output or scratch_folder(spark, "embeddings"), ["field"])

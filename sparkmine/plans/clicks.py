@@ -81,20 +81,20 @@ class ClickInputs(NamedTuple):
         unknown = seen.join(self.labels, "user_id", "left").where("age IS NULL")
         return unknown.selectExpr("user_id", *(f"{MISSING} AS {target}" for target in TARGETS))
 
-    def roster(self) -> DataFrame:
+    def roster(self, folds: int = FOLDS) -> DataFrame:
         """``users`` with ``labelled``, the ``joint_label`` of age and gender, and a ``fold`` by id rank."""
-        labelled = round_robin_folds(self.labelled_users(), ["user_id"], FOLDS)
-        return labelled.unionByName(self.unlabelled_users().withColumn("fold", F.lit(FOLDS))).select(
+        labelled = round_robin_folds(self.labelled_users(), ["user_id"], folds)
+        return labelled.unionByName(self.unlabelled_users().withColumn("fold", F.lit(folds))).select(
             "user_id",
-            F.expr(f"fold < {FOLDS} AS labelled"),
+            F.expr(f"fold < {folds} AS labelled"),
             *TARGETS,
             joint_label("age", "gender", TARGETS["gender"]).alias("joint_label"),
             "fold",
         )
 
-    def stored_clicks_and_roster(self) -> list[DataFrame]:
+    def stored_clicks_and_roster(self, folds: int = FOLDS) -> list[DataFrame]:
         """``clean_clicks`` and ``roster``, computed once for jobs that read them many times."""
-        steps = [lambda: materialize(self.clean_clicks()), lambda: materialize(self.roster())]
+        steps = [lambda: materialize(self.clean_clicks()), lambda: materialize(self.roster(folds))]
         return concurrently(self.log.sparkSession, steps)
 
 
@@ -122,12 +122,12 @@ class Preprocessed(NamedTuple):
     unlabelled_users: DataFrame
 
 
-def preprocess(inputs: ClickInputs, output: str) -> Preprocessed:
+def preprocess(inputs: ClickInputs, output: str, folds: int = FOLDS) -> Preprocessed:
     """Store the clean, labelled clicks in time order, and the two user tables. A rerun replaces them."""
     labelled = lookup_join(inputs.clean_clicks(), inputs.labelled_users(), "user_id").fillna(MISSING, list(TARGETS))
     # Sorting by the whole key lets a busy day spread over several files.
     clicks = with_indicators(labelled.orderBy("time", "user_id", "creative_id", "click_times"))
-    roster = inputs.roster()
+    roster = inputs.roster(folds)
     writes = [
         lambda: stage_table(clicks, f"{output}/clicks"),
         lambda: stage_table(roster.where("labelled"), f"{output}/labelled_users"),
