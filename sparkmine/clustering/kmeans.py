@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from sparkmine.functions.arrays import matrix_udf
 from sparkmine.functions.numbers import TIE_TOLERANCE, is_finite_vector
 from sparkmine.learning.shards import Block, Shards, Sums
+from sparkmine.operators.joins import lookup_join, union_all
+from sparkmine.runtime import materialize
+
+
+def starting_centroids(k: int, start: Sequence[Sequence[float]]) -> np.ndarray:
+    """A caller's centroids as a matrix. Any number of them but ``k`` raises."""
+    centroids = np.array(start, np.float64)
+    if centroids.ndim != 2 or len(centroids) != k:
+        raise ValueError(f"k-means with k={k} needs {k} starting centroids, not {len(centroids)}")
+    return centroids
 
 
 def _closest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -65,9 +75,7 @@ def fit_kmeans(
     Moves are city-block distances, and a centroid without points stays. An iteration is one
     pass without a shuffle: each task returns ``k`` sums.
     """
-    centroids = np.array(start, np.float64)
-    if centroids.ndim != 2 or len(centroids) != k:
-        raise ValueError(f"k-means with k={k} needs {k} starting centroids, not {len(centroids)}")
+    centroids = starting_centroids(k, start)
     model = KMeansModel(centroids, centroids, 0)
     with Shards.in_place(rows.select("features")) as shards:
         while model.iterations < max_iterations and (totals := shards.total(_cluster_sums, model.centroids)):
@@ -77,3 +85,39 @@ def fit_kmeans(
             if np.abs(model.centroids - model.previous).sum(axis=1).max() < epsilon:
                 break
     return model
+
+
+def _with_own_cluster(rows: DataFrame, centroids: str) -> DataFrame:
+    """Add the ``cluster`` of ``features`` among the array of ``centroids`` in the same row."""
+    squares = "aggregate(zip_with(centre, features, (a, b) -> (a - b) * (a - b)), 0D, (total, each) -> total + each)"
+    measured = rows.withColumn("_gaps", F.expr(f"transform({centroids}, centre -> sqrt({squares}))"))
+    closest = f"array_position(transform(_gaps, gap -> gap <= array_min(_gaps) + {TIE_TOLERANCE}), true)"
+    return measured.withColumn("cluster", F.expr(f"int({closest} - 1)")).drop("_gaps")
+
+
+def kmeans_per_key(
+    rows: DataFrame, key: str, k: int, start: Sequence[Sequence[float]], epsilon: float, max_iterations: int = 100
+) -> DataFrame:
+    """Run ``fit_kmeans`` on the ``features`` of every key, all from ``start`` and in the same aggregations.
+
+    Adds to each row its last ``cluster``, and its key's final ``centroids`` and number of ``iterations``.
+    The centroids stay in a table, and keys drop out of the work as they settle.
+    """
+    first = starting_centroids(k, start)
+    mean = F.array(*(F.avg(F.col("features")[axis]) for axis in range(first.shape[1]))).alias("mean")
+    by_cluster = F.expr("map_from_entries(collect_list(struct(cluster, mean))) AS means")
+    new_or_old = F.expr("transform(previous, (centre, number) -> coalesce(means[number], centre))")
+    move = "aggregate(zip_with(old, new, (a, b) -> abs(a - b)), 0D, (total, each) -> total + each)"
+    still = f"array_max(zip_with(previous, centroids, (old, new) -> {move})) < {epsilon - TIE_TOLERANCE}D"
+    moving, settled = rows.select(key).distinct().withColumn("centroids", F.lit(first.tolist())), []
+    for iteration in range(1, max_iterations + 1):
+        assigned = _with_own_cluster(lookup_join(rows.select(key, "features"), moving, key, "inner"), "centroids")
+        means = assigned.groupBy(key, F.col("centroids").alias("previous"), "cluster").agg(mean)
+        moved = means.groupBy(key, "previous").agg(by_cluster).withColumn("centroids", new_or_old).drop("means")
+        ends = {"iterations": F.lit(iteration), "settled": F.expr(still) | F.lit(iteration == max_iterations)}
+        models = materialize(moved.withColumns(ends))
+        settled.append(models.where("settled").drop("settled"))
+        moving = models.where("NOT settled").select(key, "centroids")
+        if moving.isEmpty():
+            break
+    return _with_own_cluster(lookup_join(rows, union_all(settled), key), "previous").drop("previous")

@@ -1,104 +1,146 @@
 """Online k-means (MacQueen, 1967), with one model per key.
 
-Each point moves a centroid before the next is looked at, so a key is a serial scan and the
-keys run in parallel. The scan needs only the key's centroids in memory.
+Each point moves a centroid before the next is looked at, so a key is a serial scan. A task advances all
+its keys together, one point of each per step. A key with very many points streams through in bounded memory.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from sparkmine.clustering.kmeans import starting_centroids
+from sparkmine.functions.arrays import to_arrow, to_numpy
 from sparkmine.functions.numbers import TIE_TOLERANCE
+from sparkmine.operators.hot_keys import split_by_size
 from sparkmine.operators.joins import lookup_join, union_all
+from sparkmine.operators.ordering import first_rows
 from sparkmine.runtime import materialize, spread_by
 
 BUFFERED_POINTS = 50_000
 
-_ROWS_PER_BATCH = 10_000
 _MODEL = "struct<centroids: array<array<double>>, counts: array<bigint>, moves: array<double>, passes: int>"
 
 
-@dataclass
-class OnlineCentroids:
-    """The centroids of one key, how many points each has absorbed, and how far each last moved."""
+@dataclass(frozen=True)
+class _Models:
+    """For each of several keys: its centroids, the points that each has absorbed, and how far each last moved."""
 
-    centroids: list[list[float]] = field(default_factory=list)
-    counts: list[int] = field(default_factory=list)
-    moves: list[float] = field(default_factory=list)
-    passes: int = 0
+    centroids: np.ndarray
+    counts: np.ndarray
+    moves: np.ndarray
+    passes: np.ndarray
 
-    def seed(self, point: Sequence[float], count: int) -> None:
-        """Start a further centroid at ``point``."""
-        self.centroids.append(list(point))
-        self.counts.append(count)
-        self.moves.append(0.0)
+    @classmethod
+    def of(cls, column: pa.StructArray) -> _Models:
+        centroids, *others = column.flatten()
+        counts, moves, passes = (to_numpy(values).copy() for values in others)
+        return cls(to_numpy(centroids.flatten()).reshape(*counts.shape, -1).copy(), counts, moves, passes)
 
-    def absorb(self, point: Sequence[float]) -> int:
-        """Move the nearest centroid (the lowest on a tie) towards ``point`` and return its number."""
-        distances = [math.dist(point, centroid) for centroid in self.centroids]
-        reach = min(distances) + TIE_TOLERANCE
-        winner = next(index for index, distance in enumerate(distances) if distance <= reach)
-        self.counts[winner] += 1
-        shift = [(value - old) / self.counts[winner] for value, old in zip(point, self.centroids[winner])]
-        self.centroids[winner] = [old + step for old, step in zip(self.centroids[winner], shift)]
-        self.moves[winner] = sum(map(abs, shift))
-        return winner
+    def column(self) -> pa.StructArray:
+        keys, k, axes = self.centroids.shape
+        positions = to_arrow(self.centroids.reshape(-1, axes))
+        centroids = pa.ListArray.from_arrays(np.arange(keys + 1, dtype=np.int32) * k, positions)
+        others = map(to_arrow, (self.counts, self.moves, self.passes))
+        return pa.StructArray.from_arrays([centroids, *others], list(vars(self)))
 
 
 @dataclass(frozen=True)
 class _Scan:
-    """Passes over rows that arrive sorted by key and id. A key's saved model comes before its points."""
+    """Passes over each key's points. With ``fill_empty``, a centroid without points takes the next one."""
 
-    k: int
     epsilon: float
     max_passes: int
-    buffered_points: int
-
-    def settled(self, model: OnlineCentroids) -> bool:
-        """Whether the key needs no further pass."""
-        return model.passes >= self.max_passes or max(model.moves) < self.epsilon - TIE_TOLERANCE
-
-    def starting_model(self, head: list[dict]) -> OnlineCentroids:
-        """Take the saved model off the front of a key's rows, or else seed one from its first points."""
-        if head[0].get("model"):
-            return OnlineCentroids(**head.pop(0)["model"])
-        model = OnlineCentroids()
-        for row in head[: self.k]:
-            model.seed(row["point"], 0)
-        return model
-
-    def one_key(self, key: object, rows: Iterator[dict]) -> Iterator[dict]:
-        """Run all passes over a key that fits in the buffer, and a single one over any other."""
-        head = list(islice(rows, self.buffered_points + self.k))
-        fits = len(head) <= self.buffered_points
-        model = self.starting_model(head)
-        while True:
-            clusters = [model.absorb(row["point"]) for row in head]
-            model.passes += 1
-            if not fits or self.settled(model):
-                break
-        for row, cluster in zip(head, clusters):
-            yield {"key": key, "id": row["id"], "cluster": cluster}
-        for row in rows:
-            yield {"key": key, "id": row["id"], "cluster": model.absorb(row["point"])}
-        yield {"key": key, "model": vars(model), "settled": self.settled(model)}
-
-    def __call__(self, batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        results = (result for key, group in groupby(rows, itemgetter("key")) for result in self.one_key(key, group))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
+    fill_empty: bool = False
+
+    def absorb(self, models: _Models, keys: np.ndarray, points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Let the points of ``keys`` move their nearest centroids in turn. Returns those, and -1 for other points."""
+        starts, clusters = np.cumsum(lengths) - lengths, np.full(len(points), -1, np.int32)
+        for step in range(lengths[keys].max(initial=0)):
+            keys = keys[lengths[keys] > step]
+            rows = starts[keys] + step
+            gaps = points[rows, None] - models.centroids[keys]
+            distances = np.sqrt(np.vecdot(gaps, gaps))
+            if self.fill_empty:
+                distances[models.counts[keys] == 0] = -1
+            clusters[rows] = winners = (distances <= distances.min(axis=1)[:, None] + TIE_TOLERANCE).argmax(axis=1)
+            models.counts[keys, winners] += 1
+            shifts = gaps[np.arange(len(keys)), winners] / models.counts[keys, winners, None]
+            models.centroids[keys, winners] += shifts
+            models.moves[keys, winners] = np.abs(shifts).sum(axis=1)
+        return clusters
+
+    def settled(self, models: _Models) -> np.ndarray:
+        """Which keys need no further pass."""
+        return (models.passes >= self.max_passes) | (models.moves.max(axis=1) < self.epsilon - TIE_TOLERANCE)
+
+    def whole_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Run all passes over keys that have a row each, with their ``ids``, ``points`` and ``model``."""
+        for batch in batches:
+            models, lengths = _Models.of(batch["model"]), to_numpy(batch["ids"].value_lengths())
+            points, keys = to_numpy(batch["points"].flatten()), np.arange(batch.num_rows)
+            clusters = np.zeros(len(points), np.int32)
+            while len(keys):
+                moved = self.absorb(models, keys, points, lengths)
+                np.copyto(clusters, moved, where=moved >= 0)
+                models.passes[keys] += 1
+                keys = np.flatnonzero(~self.settled(models))
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), clusters)
+            results = {"clusters": lists, "model": models.column(), "settled": self.settled(models)}
+            yield pa.record_batch({"key": batch["key"], "ids": batch["ids"], **results})
+
+    def long_key(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Run one pass over a key whose first row has its ``model``, and whose others an ``id`` and a ``point``."""
+        head = next(batches)
+        key, models = head["key"][:1], _Models.of(head["model"][:1])
+
+        def result(ids: pa.Array, clusters: np.ndarray, settled: np.ndarray | pa.Array) -> pa.RecordBatch:
+            ids, clusters = (pa.ListArray.from_arrays([0, len(values)], values) for values in (ids, clusters))
+            results = {"clusters": clusters, "model": models.column(), "settled": settled}
+            return pa.record_batch({"key": key, "ids": ids, **results})
+
+        for batch in filter(len, chain([head[1:]], batches)):
+            clusters = self.absorb(models, np.arange(1), to_numpy(batch["point"]), np.array([batch.num_rows]))
+            yield result(batch["id"], clusters, pa.nulls(1, pa.bool_()))
+        models.passes[0] += 1
+        yield result(head["id"][:0], np.empty(0, np.int32), self.settled(models))
+
+    def run(self, points: DataFrame, models: DataFrame, buffered_points: int) -> tuple[DataFrame, DataFrame]:
+        """Each point's ``key``, ``id`` and last ``cluster``, and each key's final ``model``."""
+
+        def long_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self.long_key(batches)
+
+        types = dict(points.dtypes)
+        schema = f"key {types['key']}, ids array<{types['id']}>, clusters array<int>, model {_MODEL}, settled boolean"
+        short, long = split_by_size(points, ["key"], buffered_points)
+        gathered = short.groupBy("key").agg(F.expr("sort_array(collect_list(struct(id, point))) AS own"))
+        gathered = lookup_join(gathered.selectExpr("key", "own.id AS ids", "own.point AS points"), models, "key")
+        finished = [materialize(gathered.mapInArrow(self.whole_keys, schema))]
+        while long is not None:
+            pending = spread_by(union_all([long, lookup_join(long.select("key").distinct(), models, "key")]), "key")
+            in_order = pending.sortWithinPartitions("key", "id").groupBy("key")
+            scanned = materialize(in_order.applyInArrow(long_key, schema))
+            finished.append(lookup_join(scanned, scanned.where("settled").select("key"), "key", "left_semi"))
+            models = scanned.where("NOT settled").select("key", "model")
+            long = None if models.isEmpty() else lookup_join(long, models, "key", "left_semi")
+        results = union_all(finished)
+        assigned = results.select("key", F.inline(F.arrays_zip("ids", "clusters")).alias("id", "cluster"))
+        return assigned, results.where("settled").select("key", "model")
+
+
+def _points(rows: DataFrame, key: str, id_column: str) -> DataFrame:
+    return rows.select(F.col(key).alias("key"), F.col(id_column).alias("id"), F.col("features").alias("point"))
+
+
+def _model(k: int, centroids: Column, counts: Column) -> Column:
+    return F.struct(centroids, counts, F.array_repeat(F.lit(0.0), k), F.lit(0)).cast(_MODEL).alias("model")
 
 
 def sequential_kmeans(
@@ -108,29 +150,53 @@ def sequential_kmeans(
     k: int,
     epsilon: float,
     max_passes: int = 100,
+    start: Sequence[Sequence[float]] | None = None,
     buffered_points: int = BUFFERED_POINTS,
 ) -> DataFrame:
     """Pass over each key's ``features`` in id order until every centroid's last move is below ``epsilon``.
 
-    Centroids start at a key's first ``k`` points, and counts carry over between passes. Each
-    point gets the ``cluster`` it moved in the last pass, that ``centroid`` and the ``passes``.
-    A key with more than ``buffered_points`` is never held in memory: it streams from Spark's
-    external sort once per pass, and its model is stored in between.
+    Centroids begin at ``start``, or else at a key's first ``k`` points, and counts carry over between passes.
+    Each point gets the ``cluster`` it moved in the last pass, that ``centroid``, and its key's ``centroids``
+    and ``passes``. A key with more than ``buffered_points`` streams from Spark's external sort once per pass.
     """
-    points = rows.select(F.col(key).alias("key"), F.col(id_column).alias("id"), F.col("features").alias("point"))
-    identity = points.select("key", "id").schema.toNullable().toDDL()
-    schema = StructType.fromDDL(f"{identity}, cluster int, model {_MODEL}, settled boolean")
-    scan = partial(_Scan(k, epsilon, max_passes, buffered_points), schema=to_arrow_schema(schema))
-
-    pending, finished = points, []
-    while True:
-        scanned = materialize(spread_by(pending, "key").sortWithinPartitions("key", "id").mapInArrow(scan, schema))
-        assigned = scanned.where("cluster IS NOT NULL").select("key", "id", "cluster")
-        finished.append(lookup_join(assigned, scanned.where("settled").select("key", "model"), "key", "inner"))
-        unsettled = scanned.where("NOT settled").select("key", "model")
-        if unsettled.isEmpty():
-            break
-        pending = union_all([lookup_join(points, unsettled, "key", "left_semi"), unsettled])
-    return union_all(finished).selectExpr(
-        f"id AS `{id_column}`", f"key AS `{key}`", "cluster", "model.centroids[cluster] AS centroid", "model.passes"
+    points = _points(rows, key, id_column)
+    if start is None:
+        first = F.expr("sort_array(collect_list(struct(id, point))).point AS own")
+        keys = first_rows(points, ["key"], ["id"], k).groupBy("key").agg(first)
+        # A key with fewer than k points has its other centroids out of reach.
+        centroids = F.expr(f"concat(own, array_repeat(array_repeat(double('inf'), size(own[0])), {k} - size(own)))")
+    else:
+        keys, centroids = points.select("key").distinct(), F.lit(starting_centroids(k, start).tolist())
+    models = keys.select("key", _model(k, centroids, F.array_repeat(F.lit(0), k)))
+    assigned, models = _Scan(epsilon, max_passes).run(points, models, buffered_points)
+    return lookup_join(assigned, models, "key").selectExpr(
+        f"id AS `{id_column}`",
+        f"key AS `{key}`",
+        "cluster",
+        "model.centroids[cluster] AS centroid",
+        "filter(model.centroids, each -> each[0] != double('inf')) AS centroids",
+        "model.passes",
     )
+
+
+def absorb_points(
+    rows: DataFrame, known: DataFrame, key: str, id_column: str, k: int, buffered_points: int = BUFFERED_POINTS
+) -> DataFrame:
+    """Apply new ``features`` once, in id order, to the ``known`` centroids, and return those that changed.
+
+    Both tables have the key, a ``centroid`` number, its ``position`` and its count ``n``. While a key has fewer
+    than ``k`` centroids, each of its points becomes the next one.
+    """
+    points, known = _points(rows, key, id_column), known.withColumnRenamed(key, "key")
+    stored = known.groupBy("key").agg(F.expr("sort_array(collect_list(struct(centroid, position, n))) AS own"))
+    keys = lookup_join(points.groupBy("key").agg(F.expr("max(size(point)) AS axes")), stored, "key")
+
+    def padded(field: str, empty: str) -> Column:
+        return F.expr(f"transform(sequence(0, {k - 1}), i -> coalesce(get(own, i).{field}, {empty}))")
+
+    models = keys.select("key", _model(k, padded("position", "array_repeat(0D, axes)"), padded("n", "0L")))
+    _, models = _Scan(0.0, max_passes=1, fill_empty=True).run(points, models, buffered_points)
+    centroids = models.select("key", "model.counts", F.posexplode("model.centroids").alias("centroid", "position"))
+    centroids = centroids.selectExpr("key", "centroid", "position", "counts[centroid] AS n").where("n > 0")
+    changed = lookup_join(centroids, known.drop("position"), ["key", "centroid", "n"], "left_anti")
+    return changed.withColumnRenamed("key", key)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.clustering.dbscan import dbscan
-from sparkmine.clustering.kmeans import assign_to_centroids, fit_kmeans
+from sparkmine.clustering.kmeans import assign_to_centroids, fit_kmeans, kmeans_per_key
 from sparkmine.clustering.online_kmeans import sequential_kmeans
 from sparkmine.functions import distances
 from sparkmine.functions.arrays import assemble, unpack
 from sparkmine.functions.numbers import all_finite
 from sparkmine.operators.joins import lookup_join, union_all
 from sparkmine.operators.pairs import pair_distances, radius_join
-from sparkmine.runtime import materialize
+from sparkmine.runtime import concurrently, materialize, scratch_folder
 from sparkmine.sources.checkpoints import load_tensors
 from sparkmine.sources.numeric_text import scan_positional, scan_vectors
 from sparkmine.sources.tables import read_table, stage_table
@@ -93,6 +93,44 @@ def site_sequential_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return clustered.select("specimen_id", "site_id", "cluster", *unpack("centroid", _CENTROID), "passes")
 
 
+def site_kmeans_comparison(
+    spark: SparkSession, folder: str, output: str | None = None, epsilon: float = 1.0
+) -> DataFrame:
+    """Each specimen's cluster within its site by batch and by online k-means, both from the class means.
+
+    The table ``output`` gets the final centroids of every site and method.
+    """
+    points = measured(spark, folder)
+    classes = points.where("subset = 'train' AND label BETWEEN 0 AND 2").groupBy("label").avg(*MEASUREMENTS)
+    start = [row[1:] for row in sorted(classes.collect())]
+    points = points.where(F.lit(bool(start))).select("specimen_id", "site_id", "features")
+    start = start or [[0.0] * len(MEASUREMENTS)]
+    methods = {
+        "batch": lambda: materialize(kmeans_per_key(points, "site_id", len(start), start, epsilon)),
+        "online": lambda: sequential_kmeans(points, "site_id", "specimen_id", len(start), epsilon, start=start),
+    }
+    batch, online = results = concurrently(spark, methods.values())
+    both = union_all(rows.withColumn("method", F.lit(method)) for method, rows in zip(methods, results))
+    sites = both.select("site_id", "method", "centroids").distinct()
+    centroids = sites.select("site_id", "method", F.posexplode("centroids").alias("cluster", "centroid"))
+    stage_table(centroids, output or scratch_folder(spark, "site-centroids"))
+
+    def distance(centroid: str) -> str:
+        return f"sqrt({' + '.join(f'pow(features[{i}] - {centroid}[{i}], 2)' for i in range(len(MEASUREMENTS)))})"
+
+    online = online.selectExpr("specimen_id", "cluster AS online_cluster", "centroid", "passes")
+    return batch.join(online, "specimen_id").selectExpr(
+        "specimen_id",
+        "site_id",
+        "cluster AS batch_cluster",
+        f"{distance('centroids[cluster]')} AS batch_distance",
+        "iterations AS rounds",
+        "online_cluster",
+        f"{distance('centroid')} AS online_distance",
+        "passes",
+    )
+
+
 def cluster_point_file(spark: SparkSession, path: str, eps: float = RADIUS, min_points: int = 2) -> DataFrame:
     """The DBSCAN ``cluster`` and ``cluster_size`` of every ``id,x,y`` line in a header-less text file."""
     points = scan_positional(spark, path, "specimen_id bigint, x double, y double").where(all_finite(*POSITION))

@@ -1,52 +1,34 @@
-"""One online k-means model per key, kept current from a stream of points."""
+"""One online k-means model per site, kept current from a stream of points."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sparkmine.clustering.online_kmeans import OnlineCentroids
-from sparkmine.functions.arrays import unpack
+from sparkmine.clustering.online_kmeans import BUFFERED_POINTS, absorb_points
+from sparkmine.functions.arrays import assemble, unpack
 from sparkmine.plans.specimens import POSITION, with_finite
-from sparkmine.streaming.sink import TableStream, parquet_stream
+from sparkmine.sources.tables import SCHEMAS
+from sparkmine.streaming.sink import TableStream
 
-# A key's points of one batch are sorted in memory, so this bounds what a hot key can put in a task.
-MAX_BYTES_PER_BATCH = 256 << 20
+_KEYS = ("site_id", "centroid")
+_SCHEMA = "site_id bigint, centroid int, x double, y double, n bigint"
 
 
-def online_centroids(points: DataFrame, key: str, order_by: str, k: int) -> DataFrame:
-    """A stream of each key's changed centroids: their number ``centroid``, ``position`` and count ``n``.
+def site_centroid_stream(
+    spark: SparkSession, source: str, output: str, k: int = 3, buffered_points: int = BUFFERED_POINTS
+) -> TableStream:
+    """Upsert the centroids of each site's positions as files of specimens arrive.
 
-    A key's first ``k`` points become its centroids. Points apply in ``order_by`` order within a
-    batch, and late ones when they arrive. The state is ``k`` positions and counts per key.
+    A batch takes all files that have arrived, however large, since the files of one delivery have no order
+    among themselves. Its points apply in id order, and late ones when they arrive. The stored table
+    is the only state, so it always agrees with the batches that were applied.
     """
 
-    def update(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        model = OnlineCentroids()
-        for position, count in zip(*state.get) if state.exists else ():
-            model.seed(position, count)
-        before = dict(enumerate(model.counts))
-        for point in pd.concat(chunks).sort_values(order_by)["features"]:
-            if len(model.centroids) < k:
-                model.seed(point.tolist(), 1)
-            else:
-                model.absorb(point.tolist())
-        state.update((model.centroids, model.counts))
-        changed = [(group[0], at, model.centroids[at], n) for at, n in enumerate(model.counts) if n != before.get(at)]
-        yield pd.DataFrame(changed, columns=[key, "centroid", "position", "n"])
-
-    schema = f"{points.select(key).schema.toDDL()}, centroid int, position array<double>, n bigint"
-    state_schema = "centroids array<array<double>>, counts array<bigint>"
-    grouped = points.select(key, order_by, "features").groupBy(key)
-    return grouped.applyInPandasWithState(update, schema, state_schema, "update", GroupStateTimeout.NoTimeout)
-
-
-def site_centroid_stream(spark: SparkSession, source: str, output: str, k: int = 3) -> TableStream:
-    """Upsert the centroids of each site's positions as files of specimens arrive."""
-    points = with_finite(parquet_stream(spark, source, "specimens", MAX_BYTES_PER_BATCH), POSITION)
-    centroids = online_centroids(points, "site_id", "specimen_id", k)
-    changes = centroids.select("site_id", "centroid", *unpack("position", POSITION), "n")
-    return TableStream(changes, output, ["site_id", "centroid"])
+    def changed_centroids(points: DataFrame) -> DataFrame:
+        known = stream.table.read().select(*_KEYS, assemble(POSITION).alias("position"), "n")
+        changed = absorb_points(points, known, "site_id", "specimen_id", k, buffered_points)
+        return changed.select(*_KEYS, *unpack("position", POSITION), "n")
+
+    arrivals = with_finite(spark.readStream.schema(SCHEMAS["specimens"]).parquet(source), POSITION)
+    stream = TableStream(arrivals, output, _KEYS, _SCHEMA, changed_centroids)
+    return stream

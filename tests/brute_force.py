@@ -104,9 +104,9 @@ def lloyd(points, start, epsilon, limit):
     return labels, centroids, iterations
 
 
-def online_passes(points, k, epsilon, limit):
+def online_passes(points, start, epsilon, limit):
     """The cluster of each point in the last pass, the final centroids, and the number of passes."""
-    centroids, counts, moves = np.array(points[:k], float), np.zeros(k), np.zeros(k)
+    centroids, counts, moves = np.array(start, float), np.zeros(len(start)), np.zeros(len(start))
     for passes in range(1, limit + 1):
         labels = []
         for point in points:

@@ -48,7 +48,8 @@ def _online_rows(rows, epsilon, limit):
     for row in rows:
         sites[row[1]].append(row)
     for members in sites.values():
-        labels, centroids, passes = brute_force.online_passes(np.array(members)[:, 2:], 3, epsilon, limit)
+        points = np.array(members)[:, 2:]
+        labels, centroids, passes = brute_force.online_passes(points, points[:3], epsilon, limit)
         yield from ((*row[:2], label, *centroids[label], passes) for row, label in zip(members, labels))
 
 
@@ -56,7 +57,33 @@ def test_sequential_kmeans_per_site(spark, odd_folder):
     assert_rows(specimens.site_sequential_kmeans(spark, odd_folder), _online_rows(sql_rows(odd_folder, POINTS), 1, 100))
 
 
-def test_a_key_beyond_the_buffer_streams_once_per_pass(frame):
+def test_online_kmeans_from_given_centroids_by_hand(frame):
+    points = frame("id int, site int, features array<double>", [(1, 0, [2.0]), (2, 0, [9.0]), (3, 0, [4.0])])
+    result = sequential_kmeans(points, "site", "id", 3, epsilon=0.5, start=[[0], [10], [99]])
+    # The first centroid goes to 2 and 3, and in the second pass to 8 / 3 and back to 3, a last move of 1 / 3.
+    assert_rows(result.select("id", "cluster", "passes"), [(1, 0, 2), (2, 1, 2), (3, 0, 2)])
+    assert np.ravel(result.first().centroids) == pytest.approx([3, 9, 99])
+    with pytest.raises(ValueError, match="needs 3 starting centroids"):
+        sequential_kmeans(points, "site", "id", 3, epsilon=0.5, start=[[0]])
+
+
+def test_both_methods_per_site_from_the_class_means(spark, odd_folder, tmp_path):
+    usable = "FROM specimens WHERE isfinite(m0 + m1 + m2 + m3)"
+    means = f"SELECT avg(m0), avg(m1), avg(m2), avg(m3) {usable} AND subset = 'train' AND label IN (0, 1, 2)"
+    start, expected = sql_rows(odd_folder, f"{means} GROUP BY label ORDER BY label"), []
+    members = "list(specimen_id ORDER BY specimen_id), list([m0, m1, m2, m3] ORDER BY specimen_id)"
+    sites = sql_rows(odd_folder, f"SELECT site_id, {members} {usable} GROUP BY 1")
+    for site, ids, points in sites:
+        fits = [method(np.array(points), start, 0.3, 100) for method in (brute_force.lloyd, brute_force.online_passes)]
+        for at, key in enumerate(ids):
+            own = [(labels[at], math.dist(points[at], centroids[labels[at]]), n) for labels, centroids, n in fits]
+            expected.append((key, site, *own[0], *own[1]))
+    assert_rows(specimens.site_kmeans_comparison(spark, odd_folder, str(tmp_path), epsilon=0.3), expected)
+    assert spark.read.parquet(str(tmp_path)).count() == 2 * 3 * len(sites)
+
+
+def test_a_key_beyond_the_buffer_streams_once_per_pass(frame, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     rng = random.Random(1)
     rows = [(at, min(at % 9, 2), rng.uniform(0, 99), rng.uniform(0, 99)) for at in range(60)]
     points = frame("id int, site int, features array<double>", [(at, site, [x, y]) for at, site, x, y in rows])

@@ -7,6 +7,8 @@ import numpy as np
 
 from sparkmine.plans.click_features_sql import CLICKER_PROFILES
 from sparkmine.plans.images import load_stored_network, score_pictures
+from sparkmine.runtime import shared_root
+from sparkmine.sources.filesystem import glob
 from sparkmine.sources.images import scan_pictures
 from sparkmine.sources.tables import SCHEMAS, read_table
 from sparkmine.streaming.kmeans import site_centroid_stream
@@ -49,13 +51,13 @@ def test_epoch_losses_ignore_repeats_and_arrival_order(spark, frame, tmp_path):
     assert_rows(table, [(1, 0, 2, 3, 4.0, 1.0, 7.0)])
 
 
-def test_centroids_survive_restarts(spark, frame, odd_folder, tmp_path):
+def test_centroids_survive_restarts_whatever_the_order_of_a_deliverys_files(spark, frame, odd_folder, tmp_path):
     (source, output), rows = folders(tmp_path), sql_rows(odd_folder, "SELECT * FROM specimens ORDER BY 1")
     for delivery in (rows[:4], rows[4:90], rows[90:]):
         frame(
             SCHEMAS["specimens"], random.Random(1).sample(delivery, len(delivery))
         ).write.mode("append").parquet(source)
-        table = site_centroid_stream(spark, source, output).catch_up()
+        table = site_centroid_stream(spark, source, output, buffered_points=10).catch_up()
 
     members = defaultdict(list)
     for site, *point in sql_rows(
@@ -70,15 +72,16 @@ def test_centroids_survive_restarts(spark, frame, odd_folder, tmp_path):
     )
 
 
-def test_each_picture_is_scored_exactly_once(spark, odd_folder, tmp_path):
+def test_each_picture_is_scored_exactly_once_and_leaves_no_scratch_files(spark, odd_folder, tmp_path):
     (source, output), weights = folders(tmp_path), read_table(spark, odd_folder, "model_weights")
-    settings = spark.conf.getAll
+    settings, scratch = spark.conf.getAll, glob(spark, shared_root(spark), "*")
     for batch in range(2):
         for key, pixels in odd_pictures().items():
             (tmp_path / f"in/{key} [{batch}] 5%.png").write_bytes(png(pixels))
         (tmp_path / f"in/broken{batch}.jpg").write_bytes(b"not a picture")
         table = picture_score_stream(source, weights, output).catch_up()
         forget_commit(tmp_path, batch)
+    assert glob(spark, shared_root(spark), "*") == scratch
     at_once = score_pictures(scan_pictures(spark, source), "path", load_stored_network(weights))
     assert table.count() == 10 and spark.conf.getAll == settings
     assert rows_of(table, "path", "predicted", "class_name") == rows_of(at_once, "path", "predicted", "class_name")
