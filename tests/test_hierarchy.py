@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 
 from sparkmine.clustering.hierarchy import cluster_distances, cluster_vectors
 from sparkmine.clustering.linkage import LINKAGES
+from sparkmine.clustering.series import merge_neighbours, series_periods
 from sparkmine.clustering.single_linkage import single_linkage_merges
 from sparkmine.plans import audiences, dendrograms, documents
 from sparkmine.plans.clicks_sql import CLEAN_CLICKS
@@ -126,14 +127,33 @@ def test_one_tree_over_all_embeddings(spark, odd_folder):
 def test_only_neighbouring_periods_merge(spark, odd_folder):
     daily = f"""SELECT advertiser_id, time, [count(*), count(DISTINCT user_id)] FROM ({CLEAN_CLICKS})
                 WHERE advertiser_id != -1 AND time != -1 GROUP BY 1, 2"""
-    expected = []
+    expected, days = [], []
     for advertiser, series in grouped(odd_folder, daily).items():
         following = dict(zip(sorted(series), sorted(series)[1:]))
         merges = brute_force.merge_tree(series, "ward", touch=lambda a, b, after=following: after.get(a) == b, pick=max)
         heights = np.cumsum([merge[-1] for merge in merges])
         for step, (*_, left, right, _) in enumerate(merges):
             expected.append((advertiser, step + 1, left[0], right[0], right[-1], len(left + right), heights[step]))
+        periods = brute_force.clusters_after(series, merges[: max(len(series) - 4, 0)])
+        starts = sorted({own[0] for own in periods.values()})
+        for day, own in periods.items():
+            days.append((advertiser, day, *series[day], starts.index(own[0]) + 1, own[0], own[-1], len(own)))
     assert_rows(audiences.advertiser_period_segmentation(spark, odd_folder), expected)
+    assert_rows(audiences.advertiser_day_periods(spark, odd_folder), days)
+
+
+@pytest.mark.parametrize("linkage", LINKAGES)
+def test_neighbours_merge_as_with_the_full_distance_matrix(linkage):
+    vectors = np.random.default_rng(3).integers(0, 4, (30, 2)).astype(float)
+    merges = brute_force.merge_tree(dict(enumerate(vectors)), linkage, touch=lambda a, b: b == a + 1, pick=max)
+    expected = [(left[0], right[0], distance, len(left + right)) for *_, left, right, distance in merges]
+    assert np.array(list(merge_neighbours(vectors, linkage))) == pytest.approx(np.array(expected))
+
+
+def test_a_series_of_five_thousand_steps_is_divided_where_its_level_changes(spark):
+    series = spark.range(5000).selectExpr("id AS step", "array(id div 2000 * 50 + sin(id)) AS features")
+    periods = series_periods(series, [], "step", periods=3).select("period", "first", "last", "size").distinct()
+    assert_rows(periods, [(1, 0, 1999, 2000), (2, 2000, 3999, 2000), (3, 4000, 4999, 1000)])
 
 
 def test_the_tree_of_document_collections(spark, odd_folder):
