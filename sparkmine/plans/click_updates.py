@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,42 +11,64 @@ from sparkmine.operators.encoders import clean_sentinels
 from sparkmine.operators.joins import attach_features, lookup_join
 from sparkmine.plans.click_features import PROFILE, PROFILE_COLUMNS, activity_profile
 from sparkmine.plans.clicks import CLICK_KEY, CLICK_ORDER, CLICK_SCHEMA, ClickInputs
-from sparkmine.runtime import materialize
+from sparkmine.runtime import materialize, release, small_frame
+from sparkmine.sources.filesystem import literal_path
+from sparkmine.sources.tables import write_output
 from sparkmine.sources.upsert_table import UpsertTable
 
 DAYS_PER_DELIVERY = 7
+# An update reads the last snapshot and the versions after it, so this bounds what it has to combine.
+VERSIONS_PER_SNAPSHOT = 8
 PROFILE_SCHEMA = ", ".join(
     f"{name} {'double' if mode in ('mean', 'std') else 'bigint'}" for name, (_, mode) in zip(PROFILE_COLUMNS, PROFILE)
 )
 
+_RECEIPT = "arrival_day int, rows bigint"
+
 
 def click_store(spark: SparkSession, path: str) -> UpsertTable:
-    """The table of distinct clicks. Its versions are the numbers of the deliveries applied to it."""
+    """The table of distinct clicks. Each version is the last arrival day that it includes."""
     schema = f"{CLICK_SCHEMA}, first_arrival_day int, last_arrival_day int, copies bigint"
     return UpsertTable(spark, path, schema, CLICK_KEY)
 
 
-def merge_delivery(store: UpsertTable, rows: DataFrame, delivery: int) -> bool:
-    """Insert a delivery's new clicks and update its known ones. Returns False if it was merged before."""
+def merged_days(store: UpsertTable) -> dict[int, int]:
+    """The number of rows that the click table has taken in from each arrival day."""
+    receipts = [literal_path(f"{store.path}/receipts/version={version}") for version in store.versions()]
+    return dict(store.spark.read.schema(_RECEIPT).parquet(*receipts).collect()) if receipts else {}
+
+
+def _merge_days(store: UpsertTable, rows: DataFrame, sizes: dict[int, int]) -> None:
+    """Insert new clicks and update known ones. The receipt counts only once its version is applied."""
     arrived = clean_sentinels(rows, CLICK_ORDER).selectExpr(
         *CLICK_KEY, "arrival_day AS first_arrival_day", "arrival_day AS last_arrival_day", "1L AS copies"
     )
     known = store.read(matching=arrived.select(*CLICK_KEY).distinct())
     combined = [F.min("first_arrival_day"), F.max("last_arrival_day"), F.sum("copies")]
-    return store.upsert(arrived.unionByName(known).groupBy(*CLICK_KEY).agg(*combined).toDF(*arrived.columns), delivery)
+    receipt = small_frame(store.spark, sizes.items(), _RECEIPT).coalesce(1)
+    write_output(receipt, f"{store.path}/receipts/version={max(sizes)}")
+    store.upsert(arrived.unionByName(known).groupBy(*CLICK_KEY).agg(*combined).toDF(*arrived.columns), max(sizes))
+    store.compact(VERSIONS_PER_SNAPSHOT)
 
 
 def merge_deliveries(log: DataFrame, path: str) -> DataFrame:
     """Merge the weekly deliveries in ``log`` into the click table at ``path``, oldest first.
 
-    Deliveries that are already in the table are passed over, so after a stop the same call goes
-    on with the first unfinished one. ``log`` must hold whole deliveries.
+    Arrival days that are already in the table are passed over, so after a stop the same call goes on where
+    it ended, and a week may be offered in parts. A day that is offered again with another number of rows,
+    or only after a later one, is refused before anything is merged.
     """
     store = click_store(log.sparkSession, path)
+    merged, offered = merged_days(store), dict(sorted(log.groupBy("arrival_day").count().collect()))
+    new = [day for day in offered if offered[day] != merged.get(day)]
+    if merged and (changed := [day for day in new if day <= max(merged)]):
+        raise ValueError(f"the rows that arrived on day(s) {changed} differ from those merged into {path}")
+
     weekly = log.withColumn("delivery", F.expr(f"floor((arrival_day - 1) / {DAYS_PER_DELIVERY})"))
-    pending = materialize(weekly.where(~F.col("delivery").isin(store.versions())), partition_by=["delivery"])
-    for (delivery,) in sorted(pending.select("delivery").distinct().collect()):
-        merge_delivery(store, pending.where(F.col("delivery") == delivery), delivery)
+    pending = materialize(weekly.where(F.col("arrival_day").isin(new)), partition_by=["delivery"])
+    for delivery, days in groupby(new, lambda day: (day - 1) // DAYS_PER_DELIVERY):
+        _merge_days(store, pending.where(F.col("delivery") == delivery), {day: offered[day] for day in days})
+    release(pending)
     return store.read()
 
 
@@ -74,6 +98,8 @@ def refresh_user_features(store: UpsertTable, inputs: ClickInputs, through_day:
     their_log = lookup_join(inputs.log, users.select("user_id"), "user_id", "left_semi")
     profiled = activity_profile(users, inputs._replace(log=their_log).log_by_user())
     store.upsert(profiled.where("NOT stored_size <=> user_id__size"), through_day)
+    store.compact(VERSIONS_PER_SNAPSHOT)
+    release(users)
 
 
 def changes_since(store: UpsertTable, version: int) -> DataFrame:

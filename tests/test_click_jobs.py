@@ -2,16 +2,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkmine.cli import main
 from sparkmine.plans import audiences, click_features, click_updates, demographics
 from sparkmine.plans.click_features_sql import USER_ACTIVITY_PROFILE, USER_CLICK_SEQUENCES
 from sparkmine.plans.clicks import CLICK_KEY, INDICATORS, ClickInputs
 from sparkmine.plans.clicks_sql import CLEAN_CLICKS, USER_ROSTER
-from sparkmine.plans.encoder_finetuning import demographic_encoder_finetuning
 from sparkmine.sources.csv_files import write_csv
 from sparkmine.sources.embedding_text import write_embedding_text
-from sparkmine.sources.tables import read_table
+from sparkmine.sources.tables import SCHEMAS, read_table
 from tests.support import assert_matches_sql, assert_rows, file_stamps, rows_of, run_sql, sql_rows
 
 
@@ -46,11 +46,27 @@ def test_preprocessing_twice_leaves_one_copy_of_each_table(spark, odd_folder, ra
 def test_deliveries_count_once_however_often_they_are_offered(spark, odd_folder, tmp_path):
     log, store = read_table(spark, odd_folder, "click_log"), click_updates.click_store(spark, str(tmp_path))
     click_updates.merge_deliveries(log.where("arrival_day <= 14"), str(tmp_path))
-    assert store.versions() == [-2, -1, 0, 1]
-    assert not click_updates.merge_delivery(store, log.where("arrival_day BETWEEN 8 AND 14"), 1)
+    written = file_stamps(tmp_path)
+    assert [(day - 1) // 7 for day in store.versions()] == [-2, -1, 0, 1]
+    click_updates.merge_deliveries(log.where("arrival_day BETWEEN 8 AND 14"), str(tmp_path))
+    assert file_stamps(tmp_path) == written
     at_once = """SELECT user_id, coalesce(time, -1), coalesce(creative_id, -1), coalesce(click_times, -1),
                         min(arrival_day), max(arrival_day), count(*) FROM click_log GROUP BY ALL"""
     assert_rows(click_updates.merge_deliveries(log, str(tmp_path)), sql_rows(odd_folder, at_once))
+    assert list(tmp_path.glob("snapshots/version=*"))
+
+
+def test_a_week_may_come_in_parts_but_a_changed_day_is_refused(frame, tmp_path):
+    def merge(*days):
+        log = frame(SCHEMAS["click_log"], [(1, 1, 5, 1, "train", day) for day in days])
+        return rows_of(click_updates.merge_deliveries(log, str(tmp_path)), "last_arrival_day", "copies")
+
+    assert merge(1, 3, 3) == [(3, 3)]
+    assert merge(1, 3, 3, 5) == [(5, 4)]
+    assert merge(6) == [(6, 5)]
+    for days in [(3, 3, 3, 7), (2,)]:
+        with pytest.raises(ValueError, match=rf"day\(s\) \[{days[0]}\] differ"):
+            merge(*days)
 
 
 def test_a_refresh_writes_only_the_users_who_changed(spark, odd_folder, tmp_path):
@@ -121,9 +137,8 @@ def test_the_stages_of_a_stopped_run_are_not_redone(spark, odd_folder, raw_files
     assert len(list(Path(output).glob("predictions/submission_test_*.csv"))) == 10
 
 
-@pytest.mark.parametrize("train", [demographics.demographic_fold_training, demographic_encoder_finetuning])
-def test_one_fold_beats_the_commonest_class_with_its_best_checkpoints(spark, sample_folder, tmp_path, train):
-    scores = train(spark, sample_folder, str(tmp_path), folds=[2]).toPandas()
+def test_one_fold_beats_the_commonest_class_with_its_best_checkpoints(spark, sample_folder, tmp_path):
+    scores = demographics.demographic_fold_training(spark, sample_folder, str(tmp_path), folds=[2]).toPandas()
     roster = run_sql(sample_folder, USER_ROSTER).to_pandas()
     assert set(scores.model_fold) == {2} and sorted(scores.user_id) == sorted(roster.query("fold in (2, 5)").user_id)
     held_out, history = scores.query("subset == 'dev'").merge(roster), spark.read.parquet(
@@ -135,3 +150,38 @@ def test_one_fold_beats_the_commonest_class_with_its_best_checkpoints(spark, sam
         assert accuracy > held_out[target].value_counts(normalize=True).max() + 0.1
         assert accuracy == pytest.approx(history[history.target == target].accuracy.max())
         assert (tmp_path / f"predictions/submission_test_{target}_2_{accuracy:.5f}.csv/_SUCCESS").exists()
+
+
+def test_learned_vectors_feed_the_fold_models_with_all_their_values(spark, odd_folder, tmp_path):
+    settings = demographics.Training(fold_count=2, sequence_length=3, epochs=2)
+    users = demographics.demographics_from_learned_embeddings(spark, odd_folder, str(tmp_path), settings).toPandas()
+    clicks = f"SELECT user_id, count(*) AS n FROM ({CLEAN_CLICKS}) GROUP BY 1"
+    expected = f"""SELECT user_id, if(labelled, 'dev', 'test'), least(coalesce(n, 0), 3)
+                   FROM ({USER_ROSTER}) LEFT JOIN ({clicks}) USING (user_id) ORDER BY 1"""
+    assert sorted(zip(users.user_id, users.subset, users.length)) == sql_rows(odd_folder, expected)
+    assert set(zip(users.subset, users.fold)) == {("dev", 0), ("dev", 1), ("test", 2)}
+    for target in ("age", "gender"):
+        shares = users.filter(regex=rf"^{target}_\d").to_numpy()
+        assert shares.sum(axis=1) == pytest.approx(1) and all(shares.argmax(axis=1) + 1 == users[f"predicted_{target}"])
+
+    tensors = spark.read.parquet(f"{tmp_path}/checkpoints/model_fold=1/age")
+    assert tensors.where("tensor = 'fc1.w'").select(F.col("shape")[1]).first()[0] == 70 + 2 * 8 * 128 + 2 * 5 * 12
+    submitted = spark.read.csv(f"{tmp_path}/submission.csv", header=True).count()
+    assert submitted == (users.subset == "test").sum() and len(list(tmp_path.glob("predictions/*.csv"))) == 4
+
+
+@pytest.mark.parametrize("tables", ["odd_folder", "sample_folder"])
+def test_nearly_all_neighbours_of_a_token_are_its_true_ones(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    found = audiences.token_nearest_neighbours(spark, folder).orderBy("token", "rank").toPandas()
+    usable = "SELECT * FROM token_vectors WHERE list_max(vector) > 0 OR list_min(vector) < 0 ORDER BY token"
+    for field, tokens in run_sql(folder, usable).to_pandas().groupby("field"):
+        own, count = found[found.field == field], min(10, len(tokens) - 1)
+        vectors = np.stack(tokens.vector).astype(float)
+        distances = 1 - np.inner(*[vectors / np.linalg.norm(vectors, axis=1, keepdims=True)] * 2)
+        np.fill_diagonal(distances, np.inf)
+        rows, columns = (tokens.token.searchsorted(own[name]) for name in ("token", "neighbour"))
+        assert own["rank"].tolist() == list(range(1, count + 1)) * len(tokens)
+        assert own.equals(own.sort_values(["token", "distance", "neighbour"]))
+        assert own.distance.to_numpy() == pytest.approx(distances[rows, columns], abs=1e-9)
+        assert (own.distance <= np.sort(distances)[rows, count - 1] + 1e-9).sum() >= 0.93 * len(own)
