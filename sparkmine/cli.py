@@ -5,12 +5,13 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmine.learning.convnets import ARCHITECTURES
 from sparkmine.plans import (
     churn,
+    churn_risk,
     click_updates,
     clicks,
     demographics,
@@ -44,14 +45,27 @@ def _preprocess(spark: SparkSession, options: Options) -> DataFrame:
     return clicks.preprocess(clicks.ClickInputs.from_csv(spark, options.source), options.output).clicks
 
 
+def _training(options: Options) -> demographics.Training:
+    return demographics.Training(*(getattr(options, setting.name) for setting in fields(demographics.Training)))
+
+
 def _demographics(spark: SparkSession, options: Options) -> DataFrame | None:
     """Go from raw click files to the age and gender submission; a restart skips finished stages."""
-    return demographics.predict_demographics(spark, options.source, options.output, options.stop_after)
+    return demographics.predict_demographics(
+        spark, options.source, options.output, options.stop_after, _training(options), options.learn_vectors
+    )
 
 
 def _train_folds(spark: SparkSession, options: Options) -> DataFrame:
     """Train the age and gender models of chosen folds from a folder of tables."""
-    return demographics.demographic_fold_training(spark, options.source, options.output, options.folds)
+    return demographics.demographic_fold_training(
+        spark, options.source, options.output, options.folds, _training(options)
+    )
+
+
+def _learn_and_predict(spark: SparkSession, options: Options) -> DataFrame:
+    """Learn token vectors from a folder of tables, train all folds on them, and write the submission."""
+    return demographics.demographics_from_learned_embeddings(spark, options.source, options.output, _training(options))
 
 
 def _ensemble(spark: SparkSession, options: Options) -> DataFrame:
@@ -80,6 +94,14 @@ def _churn(spark: SparkSession, options: Options) -> DataFrame:
     )
 
 
+def _churn_risk(spark: SparkSession, options: Options) -> DataFrame:
+    """Rank all users by their risk of leaving, with a new model or a saved one."""
+    if options.saved is None:
+        return churn_risk.churn_risk_scoring(spark, options.source, options.output, options.model)
+    ranked = churn_risk.score_risk(read_table(spark, options.source, "churn_features"), options.saved)
+    return stage_table(ranked, f"{options.output}/scores")
+
+
 def _dbscan(spark: SparkSession, options: Options) -> DataFrame:
     """Label the id,x,y lines of a text file with their density clusters."""
     labelled = specimens.cluster_point_file(spark, options.source, options.eps, options.min_points)
@@ -94,13 +116,18 @@ def _loss_points(spark: SparkSession, options: Options) -> DataFrame:
 def _train_images(spark: SparkSession, options: Options) -> DataFrame:
     """Train an image classifier on train/ and test/ batch files, and classify the test images."""
     classifier = image_training.ImageClassifier(
-        spark, options.source, options.output, options.architecture, options.optimizer, options.epochs
+        spark, options.source, options.output, options.epochs, options.learning_rate, options.batch_size
     )
     if not options.test_only:
         classifier.train(options.resume)
     return stage_table(classifier.test(), f"{options.output}/test_predictions")
 
 
+def _list_pictures(spark: SparkSession, options: Options) -> DataFrame:
+    """Say of every file in a folder whether it is a picture that can be scored."""
+    return stage_table(images.picture_inventory(spark, options.source), options.output)
+
+
 def _score_pictures(spark: SparkSession, options: Options) -> DataFrame:
     """Classify the pictures of a folder with the stored network."""
     weights = images.load_stored_network(read_table(spark, options.tables, "model_weights"))
@@ -135,14 +162,24 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(job=job)
         return own.add_argument
 
-    for job in (_preprocess, _ensemble, _merge_clicks, _loss_points):
+    for job in (_preprocess, _ensemble, _merge_clicks, _loss_points, _list_pictures):
         command(job)
     command(_query)("--name", required=True, choices=sorted(QUERIES))
-    command(_demographics)("--stop-after", choices=demographics.STAGES, default=demographics.STAGES[-1])
-    command(_train_folds)("--folds", type=int, nargs="+", default=range(clicks.FOLDS))
     command(_refresh_users)("--through-day", type=int, required=True)
     command(_score_pictures)("--tables", required=True, help="the folder with the model_weights table")
 
+    training = {job: command(job) for job in (_demographics, _train_folds, _learn_and_predict)}
+    for option in training.values():
+        for setting in fields(demographics.Training):
+            option(f"--{setting.name.replace('_', '-')}", type=type(setting.default), default=setting.default)
+    training[_demographics]("--stop-after", choices=demographics.STAGES, default=demographics.STAGES[-1])
+    training[_demographics]("--learn-vectors", action="store_true", help="learn the token vectors from the clicks")
+    training[_train_folds]("--folds", type=int, nargs="+", default=(), help="the folds to train; by default all")
+
+    option = command(_churn_risk)
+    option("--model", choices=churn_risk.RISK_MODELS, default=churn_risk.RISK_MODELS[0])
+    option("--saved", help="the model folder of an earlier run; no labels are needed then")
+
     option = command(_churn)
     option("--models", nargs="+", choices=churn.MODELS, default=list(churn.MODELS))
     option("--feature-sets", nargs="+", choices=churn.FEATURE_SETS, default=list(churn.FEATURE_SETS))
@@ -154,9 +191,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--min-points", type=int, default=2)
 
     option = command(_train_images)
-    option("--architecture", choices=ARCHITECTURES, default=image_training.ImageClassifier.architecture)
-    option("--optimizer", choices=image_training.LEARNING_RATES, default=image_training.ImageClassifier.optimizer)
     option("--epochs", type=int, default=image_training.ImageClassifier.epochs)
+    option("--learning-rate", type=float, default=image_training.ImageClassifier.learning_rate)
+    option("--batch-size", type=int, default=image_training.ImageClassifier.batch_size)
     option("--resume", action="store_true", help="go on from the saved checkpoint")
     option("--test-only", action="store_true", help="only classify the test images with the saved checkpoint")
 

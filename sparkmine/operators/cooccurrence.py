@@ -48,11 +48,11 @@ def tfidf(matrix: DataFrame, row: str, column: str) -> DataFrame:
     )
 
 
-def dense_rows(matrix: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    """Each row of a matrix with few columns as the vector ``features``, in ascending column order."""
-    found = matrix.select(column).distinct().limit(MAX_DENSE_WIDTH + 1).collect()
-    if len(found) > MAX_DENSE_WIDTH:
-        raise ValueError(f"{column} has more than {MAX_DENSE_WIDTH} values, too many for dense vectors")
+def dense_rows(matrix: DataFrame, row: str, column: str, value: str, max_width: int = MAX_DENSE_WIDTH) -> DataFrame:
+    """Each row of a matrix of up to ``max_width`` columns as the vector ``features``, in ascending column order."""
+    found = matrix.select(column).distinct().limit(max_width + 1).collect()
+    if len(found) > max_width:
+        raise ValueError(f"{column} has more than {max_width} values, too many for dense vectors")
     cells = matrix.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("cells"))
     names = F.lit(sorted(name for (name,) in found)).cast(ArrayType(matrix.schema[column].dataType))
     vector = F.transform(names, lambda name: F.coalesce(F.col("cells")[name], F.lit(0.0)))

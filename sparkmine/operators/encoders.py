@@ -42,6 +42,15 @@ def label_encode(
     return lookup_join(rows, codes, [*keys, column])
 
 
+def scaling_moments(columns: Sequence[str]) -> Column:
+    """An aggregate: the mean and the population deviation of each column in turn, with 1 for a constant's."""
+    moments = []
+    for name in columns:
+        constant = f"min(`{name}`) = max(`{name}`)"
+        moments += [f"if({constant}, min(`{name}`), avg(`{name}`))", f"if({constant}, 1D, stddev_pop(`{name}`))"]
+    return F.expr(f"array({', '.join(moments)})")
+
+
 def standardize(
     rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), fit_on: Column | None = None
 ) -> DataFrame:
@@ -50,12 +59,8 @@ def standardize(
     Both statistics come from the rows where ``fit_on`` holds, by default all. A column that is
     constant there is only centred, and a group without such rows becomes null.
     """
-    moments = []
-    for name in columns:
-        constant = f"min(`{name}`) = max(`{name}`)"
-        moments += [f"if({constant}, min(`{name}`), avg(`{name}`))", f"if({constant}, 1D, stddev_pop(`{name}`))"]
     fitted = rows if fit_on is None else rows.where(fit_on)
-    statistics = fitted.groupBy(*keys).agg(F.expr(f"array({', '.join(moments)}) AS _moments"))
+    statistics = fitted.groupBy(*keys).agg(scaling_moments(columns).alias("_moments"))
     if keys:
         joined = lookup_join(rows, statistics, keys)
     else:

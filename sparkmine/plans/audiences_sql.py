@@ -48,3 +48,18 @@ grown(gender, baskets, user_id, items) AS (
 SELECT gender, array_to_string(items, ' ') AS itemset, len(items)::INT AS size, count(*) AS support, baskets
 FROM grown GROUP BY gender, items, baskets
 """
+
+CREATIVE_ASSOCIATION_RULES = f"""
+WITH itemsets AS MATERIALIZED ({FREQUENT_ITEMSETS}),
+sides AS (
+    SELECT string_split(itemset, ' ') AS items, unnest(string_split(itemset, ' ')) AS consequent, support
+    FROM itemsets WHERE size > 1)
+SELECT before.itemset AS antecedent, consequent::BIGINT AS consequent, sides.support,
+       before.support AS antecedent_support, after.support AS consequent_support,
+       sides.support / before.support AS confidence,
+       confidence / after.support
+           * (SELECT count(DISTINCT (user_id, time)) FROM click_log WHERE time + creative_id IS NOT NULL) AS lift
+FROM sides JOIN itemsets before ON before.itemset = array_to_string([i FOR i IN items IF i != consequent], ' ')
+JOIN itemsets after ON after.itemset = consequent
+WHERE 10 * sides.support >= before.support
+"""

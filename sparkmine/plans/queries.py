@@ -3,14 +3,13 @@
 from sparkmine.plans import (
     audiences,
     churn,
+    churn_risk,
     classifiers,
     click_features,
     clicks,
     demographics,
     dendrograms,
     documents,
-    encoder_finetuning,
-    image_training,
     images,
     predictions,
     specimens,
@@ -38,7 +37,7 @@ QUERIES = {
         click_features.sequence_embeddings,
         demographics.demographic_scoring,
         demographics.demographic_fold_training,
-        encoder_finetuning.demographic_encoder_finetuning,
+        demographics.demographics_from_learned_embeddings,
         predictions.prediction_summary,
         predictions.heldout_accuracy_log_loss,
         predictions.heldout_auc_f1,
@@ -47,9 +46,13 @@ QUERIES = {
         audiences.industry_audience_overlap,
         audiences.user_interest_segments,
         audiences.advertiser_period_segmentation,
+        audiences.advertiser_day_periods,
+        audiences.token_nearest_neighbours,
         audiences.frequent_itemsets,
+        audiences.creative_association_rules,
         audiences.frequent_interests_by_gender,
         churn.churn_categorical_inputs,
+        churn_risk.churn_risk_scoring,
         training_logs.loss_curve_comparison,
         training_logs.running_batch_metrics,
         training_logs.best_checkpoints,
@@ -63,6 +66,7 @@ QUERIES = {
         specimens.nearest_centroid,
         specimens.kmeans_clusters,
         specimens.site_sequential_kmeans,
+        specimens.site_kmeans_comparison,
         specimens.dbscan_cluster_summary,
         dendrograms.site_dendrograms,
         dendrograms.site_merge_heights,
@@ -79,6 +83,5 @@ QUERIES = {
         images.image_augmentation,
         images.image_checkpoint_evaluation,
         images.image_grid_regions,
-        image_training.image_architecture_comparison,
     )
 }

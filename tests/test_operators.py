@@ -8,6 +8,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -164,6 +165,17 @@ def test_padding_and_unknown_tokens_are_zeros_in_the_matrix(frame):
     ]
 
 
+def test_pooling_uses_every_value_and_refuses_mixed_widths(frame):
+    events, schema = frame("user int, a int", [(1, 5), (1, 6)]), "field string, token string, vector array<float>"
+    wide = frame(schema, [("a", "5", [0] * 127 + [8])])
+    pooled = sequences.pool_sequences(events, "user", ["a"], wide, sequences.vector_width(wide))
+    assert rows_of(pooled, "mean", "max") == [([0] * 127 + [4], [0] * 127 + [8])]
+    with pytest.raises(PySparkException, match="expected vectors of 16 values"):
+        sequences.pool_sequences(events, "user", ["a"], wide, 16).collect()
+    with pytest.raises(ValueError, match="from 1 to 128 values"):
+        sequences.vector_width(wide.union(frame(schema, [("a", "6", [1])])))
+
+
 def test_out_of_fold_features_never_see_their_own_fold(frame):
     def features(first_label):
         visits = [
@@ -236,6 +248,15 @@ def test_itemsets_include_those_exactly_at_the_minimum(frame, limits):
     assert rows_of(found) == sorted((list(items), count) for items, count in counts.items() if count >= 7)
 
 
+def test_many_long_baskets_pair_up_without_listing_their_subsets(frame):
+    # Item (a, b) lies in the baskets a and b, so no two of them share two baskets.
+    rows = [(basket, 1000 + 100 * a + b) for a, b in combinations(range(90), 2) for basket in (a, b)]
+    rows += [(basket, item) for basket in (3, 70) for item in (1, 99_999)]
+    found = mine_itemsets(frame("basket int, item int", rows), ["basket"], "item", 2, max_items=0)
+    shared = [(list(items), 2) for size in (2, 3) for items in combinations((1, 1370, 99_999), size)]
+    assert rows_of(found.where("size(items) > 1")) == sorted(shared)
+
+
 def test_components_of_a_long_chain_and_a_hub(frame):
     rng = random.Random(8)
     edges = [(at, at + 1) for at in range(300)] + [(1000, 1000 + at) for at in range(150)] + [(-1, -2), (-2, -1)]
