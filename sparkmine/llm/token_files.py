@@ -29,9 +29,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from sparkmine.llm.batches import bounded_runs, lists, offsets_of
 from sparkmine.llm.bit_packing import BLOCK_IDS, PackedIds, bits_for, write_packed
 from sparkmine.llm.documents import texts
-from sparkmine.llm.files import locate
 from sparkmine.llm.words import Splitter, encode_chunks, space_led_chunks, word_blocks
 from sparkmine.runtime import small_frame
+from sparkmine.sources.filesystem import arrow_location
 
 MANIFEST = "manifest.json"
 MAX_TOKENIZER_BYTES = 64 << 20
@@ -97,7 +97,7 @@ def _write_shard(
     """Write a task's documents, if it has any, under a name of this attempt's own."""
     if (first := next(batches, None)) is None:
         return
-    (system, root), name, index = locate(path), f"shard-{uuid.uuid4().hex}", []
+    (system, root), name, index = arrow_location(path), f"shard-{uuid.uuid4().hex}", []
 
     def parts() -> Iterator[np.ndarray]:
         for doc_ids, token_ids in _encoded(encoder.value, chain([first], batches)):
@@ -126,7 +126,7 @@ def write_token_files(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     bits = bits_for(max(end_id, *tokenizer.get_vocab().values()) + 1)
-    system, root = locate(path)
+    system, root = arrow_location(path)
     if system.get_file_info(f"{root}/{MANIFEST}").is_file:
         raise FileExistsError(f"{path} already holds token files")
     system.create_dir(root)
@@ -144,7 +144,7 @@ def write_token_files(
 
 
 def _read_shards(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = locate(path)
+    system, root = arrow_location(path)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         with pq.ParquetFile(f"{root}/{shard['name']}.parquet", filesystem=system) as file:
             index = file.read(use_threads=False)
@@ -162,7 +162,7 @@ class TokenFiles:
     """The token stream in a folder that ``write_token_files`` has finished."""
 
     def __init__(self, path: str):
-        system, root = locate(path)
+        system, root = arrow_location(path)
         with system.open_input_stream(f"{root}/{MANIFEST}") as stream:
             manifest = json.loads(stream.read())
         self.path, self.bits, self.end_id = path, manifest["bits"], manifest["end_id"]
@@ -175,7 +175,7 @@ class TokenFiles:
         """The ids from ``start`` up to ``stop``, for a loader that draws training windows without Spark."""
         if not 0 <= start <= stop <= len(self):
             raise IndexError(f"{start}:{stop} is not within {len(self)} ids")
-        (system, root), parts = locate(self.path), [np.empty(0, np.uint32)]
+        (system, root), parts = arrow_location(self.path), [np.empty(0, np.uint32)]
         while start < stop:
             shard = bisect_right(self._starts, start) - 1
             base, end = self._starts[shard], min(stop, self._starts[shard + 1])

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from sparkmine.llm.files import locate
 from sparkmine.llm.warc_records import format_record, read_records, split_http
+from sparkmine.sources.filesystem import arrow_location
 
 HEADER_COLUMNS = (
     "record_type string, record_id string, date string, target_uri string, content_type string, "
@@ -116,7 +116,7 @@ class WarcReader(source.DataSourceReader):
         return all(_holds(condition, values[column]) for column, condition in self.conditions if column in values)
 
     def _files(self) -> list[fs.FileInfo]:
-        system, root = locate(self.path)
+        system, root = arrow_location(self.path)
         if (found := system.get_file_info(root)).is_file:
             return [found]
         below = system.get_file_info(fs.FileSelector(root, recursive=True))
@@ -150,7 +150,7 @@ class WarcReader(source.DataSourceReader):
 
     def read(self, partition: source.InputPartition) -> Iterator[pa.RecordBatch]:
         """The wanted records of a partition's files, in batches of bounded size."""
-        system, schema = locate(self.path)[0], to_arrow_schema(self.schema)
+        system, schema = arrow_location(self.path)[0], to_arrow_schema(self.schema)
         rows, size = [], 0
         for path in partition.value:
             for row in self._rows(system, path):
@@ -194,7 +194,7 @@ class WarcWriter(source.DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
         """Write a task's rows to as many drafts as their size takes."""
-        system, root = locate(self.path)
+        system, root = arrow_location(self.path)
         system.create_dir(root)
         records = (self._record(row) for batch in iterator for row in batch.to_pylist())
         drafts = []
@@ -208,7 +208,7 @@ class WarcWriter(source.DataSourceArrowWriter):
 
     def commit(self, messages: list[_Drafts | None]) -> None:
         """Publish the drafts."""
-        system, _ = locate(self.path)
+        system, _ = arrow_location(self.path)
         for message in messages:
             for draft in message.paths:
                 system.move(draft, draft.removesuffix(".open"))
