@@ -13,7 +13,7 @@ from sparkmine.operators.aggregates import MODES, aggregate_features
 from sparkmine.operators.encoders import clean_sentinels
 from sparkmine.operators.folds import round_robin_folds, stratified_folds
 from sparkmine.operators.hot_keys import KeyedRows
-from sparkmine.operators.joins import lookup_join, union_all
+from sparkmine.operators.joins import lookup_join, union_all, union_distinct
 from sparkmine.operators.ordering import dedup_first
 from sparkmine.runtime import concurrently, materialize
 from sparkmine.sources.csv_files import scan_csv
@@ -64,7 +64,7 @@ class ClickInputs(NamedTuple):
 
     def user_ids(self) -> DataFrame:
         """The ids of ``users``."""
-        return self.users().select("user_id")
+        return union_distinct(rows.select("user_id") for rows in (self.labels, self.log.where("subset = 'test'")))
 
     def users(self) -> DataFrame:
         """The users who are labelled or appear in the test log, with 0-based labels or -1."""

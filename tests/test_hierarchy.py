@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from sparkmine.clustering import single_linkage
 from sparkmine.clustering.hierarchy import cluster_distances, cluster_vectors
 from sparkmine.clustering.linkage import LINKAGES
 from sparkmine.clustering.series import merge_neighbours, series_periods
-from sparkmine.clustering.single_linkage import single_linkage_merges
+from sparkmine.clustering.single_linkage import single_linkage_merges, unshielded_boxes
 from sparkmine.plans import audiences, dendrograms, documents
 from sparkmine.plans.clicks_sql import CLEAN_CLICKS
 from tests import brute_force
@@ -182,11 +183,20 @@ def test_single_linkage_of_the_map(spark, odd_folder):
     assert_rows(dendrograms.single_linkage_tree(spark, odd_folder), brute_force.single_linkage(points))
 
 
-@pytest.mark.parametrize("layout", ["clumps", "line"])
-def test_single_linkage_across_many_blocks(frame, layout):
+def test_boxes_along_a_line_meet_only_their_neighbours():
+    lows = np.arange(1000.0)[:, None] * [1, 0.7]
+    assert unshielded_boxes(lows, lows + [0.99, 0.69], lows).sum(axis=1).max() <= 7
+
+
+@pytest.mark.parametrize("layout", ["clumps", "line", "curves"])
+def test_single_linkage_across_many_blocks(frame, monkeypatch, layout):
     rng = random.Random(2)
     if layout == "line":
         places = [(3.0, rng.randint(0, 400) / 4) for _ in range(200)]
+    elif layout == "curves":
+        monkeypatch.setattr(single_linkage, "_MAX_REGIONS", 15)
+        places = [(along, along + 40 * rng.randint(0, 1)) for along in rng.sample(range(2000), 500)]
+        places += [(3000 + 500 * math.cos(step / 20), 500 * math.sin(step / 20)) for step in range(125)]
     else:
         centres = [(rng.uniform(0, 300), rng.uniform(0, 300)) for _ in range(25)]
         places = [(rng.gauss(x, 2), rng.gauss(y, 2)) for x, y in rng.choices(centres, k=400)] + [(1e5, -1e5)]
