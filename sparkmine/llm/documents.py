@@ -54,7 +54,8 @@ def keep_one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         F.xxhash64(others.cast("string")).alias("tie"),
         F.struct("*").alias("row"),
     )
-    return dedup_first(rows.join(keys, "key", "left_semi"), ["key"], ["tie"]).select("row.*")
+    # In this order each task drops its own repeats before the one shuffle, which the join then reuses.
+    return dedup_first(rows, ["key"], ["tie"]).join(keys, "key").select("row.*")
 
 
 def store(frame: DataFrame) -> DataFrame:

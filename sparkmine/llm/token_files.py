@@ -131,8 +131,9 @@ def write_token_files(
         raise FileExistsError(f"{path} already holds token files")
     system.create_dir(root)
 
-    order = F.asc_nulls_last("doc_id"), F.asc("text_hash")
-    ordered = texts(documents).repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash")
+    # The last key changes no id of the stream, but lets many repeats of one row spread over several shards.
+    rows, order = texts(documents, F.spark_partition_id().alias("origin")), (F.asc_nulls_last("doc_id"), "text_hash")
+    ordered = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order).select("doc_id", "text")
     shared = documents.sparkSession.sparkContext.broadcast(_encoder(tokenizer))
     write = partial(_write_shard, path, shared, end_id, bits, block_ids)
     written = ordered.mapInArrow(write, "name string, ids bigint").select(F.spark_partition_id(), "name", "ids")
