@@ -29,7 +29,7 @@ MIN_SHARDS = 4
 MAX_BROADCAST_BYTES = 512 << 20
 FAN_IN = 32
 # Small shards share tasks: one per this many bytes, but not fewer than _MIN_TASKS.
-_TASK_BYTES, _MIN_TASKS = 1 << 20, 8
+_TASK_BYTES, _MIN_TASKS = 1 << 20, 4
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,16 @@ def standardize(
     return joined.withColumns(scaled).select(*rows.columns)
 
 
+def standardize_vectors(rows: DataFrame, column: str, deviation: float = 1.0) -> DataFrame:
+    """Give every position of equally long arrays mean 0 and the sample ``deviation``; a constant one becomes 0."""
+    if rows.where(F.size(column) > 0).isEmpty():
+        return rows
+    (moments,) = rows.select(Summarizer.metrics("mean", "std").summary(array_to_vector(F.col(column)))).first()
+    factors = [deviation / spread if spread else 0.0 for spread in moments.std]
+    means, factors = (f"array({'D, '.join(map(str, values))}D)" for values in (moments.mean, factors))
+    return rows.withColumn(column, F.expr(f"transform(`{column}`, (x, i) -> (x - {means}[i]) * {factors}[i])"))
+
+
 def assemble_features(rows: DataFrame, keep: Sequence[str], value_type: str = "double") -> DataFrame:
     """The ``keep`` columns, plus all others in their order as the vector ``features``."""
     return rows.select(*keep, assemble([c for c in rows.columns if c not in keep], value_type).alias("features"))
