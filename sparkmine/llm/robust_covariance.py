@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.documents import store
-from sparkmine.operators.joins import union_all
+from sparkmine.operators.joins import lookup_join, union_all
 from sparkmine.operators.ordering import dedup_first
 from sparkmine.runtime import release
 
@@ -115,7 +115,7 @@ class RobustCovariance:
     def _concentrate(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """Estimate anew from the nearest points. The ring in which the support runs out counts in part."""
         ring = F.floor(F.log(self.squared_distance() + 1e-9) * _RINGS_PER_E).alias("ring")
-        measured = points.join(estimates.withColumnRenamed("log_det", "before"), "group")
+        measured = lookup_join(points, estimates.withColumnRenamed("log_det", "before"), "group", "inner")
         rings = measured.groupBy(*_FIT, "before", ring).agg(*self._sums())
         fit = Window.partitionBy(*_FIT)
         nearer = F.sum("n").over(fit.orderBy("ring")) - F.col("n")
