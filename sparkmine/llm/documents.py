@@ -9,6 +9,8 @@ from sparkmine.operators.ordering import dedup_first
 from sparkmine.runtime import materialize, sql_setting
 
 IDENTITY = ("doc_id", "text_hash")
+# A key has at most 41 bytes, so this bounds a broadcast of them at some 50 MB.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def whole_text(column: Column) -> Column:
@@ -37,8 +39,13 @@ def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def drop_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``documents`` but for those that rows of an operator's result name."""
+    """The rows of ``documents`` but for those that rows of an operator's result name.
+
+    Up to ``MAX_BROADCAST_KEYS`` are sent to the texts. Beyond that, both sides are shuffled.
+    """
     keys = store(unwanted.select(document_key().alias("key")).distinct())
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
     return documents.join(keys, F.concat_ws(":", *_identity(documents)) == keys["key"], "left_anti")
 
 
