@@ -1,7 +1,8 @@
-"""Array expressions that stay linear in the length of a document."""
+"""Array and text expressions that stay linear in the length of a document."""
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -35,3 +36,9 @@ def merge_touching(spans: Column) -> Column:
 def total_length(spans: Column) -> Column:
     """The number of positions in an array of spans that do not overlap."""
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, each: total + each["end"] - each["start"])
+
+
+def ascii_lower(text: Column) -> Column:
+    """A text with A to Z in lower case and all else as it is. ``lower`` is far quicker, but right only for ASCII."""
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)

@@ -5,9 +5,12 @@ The folder holds ``documents``, ``pages``, ``labels`` and ``benchmark``, each as
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +19,10 @@ from pyspark.sql import functions as F
 from sparkmine.llm.decontamination import benchmark_overlap
 from sparkmine.llm.deleted_interpolation import interpolated_scores
 from sparkmine.llm.licenses import scan_licenses
+from sparkmine.llm.line_dedup import remove_common_lines
 from sparkmine.llm.page_archives import archive_inventory, archive_pages
 from sparkmine.llm.perplexity_filter import perplexity_verdicts
+from sparkmine.llm.prefix_trie import prefix_trie
 from sparkmine.llm.quality_rules import quality_verdicts
 from sparkmine.llm.sentence_pieces import encode_pieces
 from sparkmine.llm.simhash import simhash_groups
@@ -28,6 +33,8 @@ from sparkmine.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+# The ids of equal conversations are spelled out in pieces of at most 2**12.
+_ID_BITS_PER_PIECE = 12
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +122,39 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     overlap = benchmark_overlap(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
     items = "bigint(size(items)) AS n_items", "sha2(concat_ws(',', items), 256) AS items_sha256"
     return overlap.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document has and loses as common ones, and a digest of the text that remains."""
+    return remove_common_lines(load_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
+        "document.doc_id",
+        "n_lines",
+        "bigint(size(dropped_lines)) AS n_dropped",
+        "sha2(coalesce(document.text, ''), 256) AS kept_sha256",
+    )
+
+
+def _joined_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The SHA-256 of each node's comma-joined pieces, which come in order and are never held together."""
+
+    def digest(pieces: Iterator[tuple[bytes, bytes]]) -> str:
+        state = hashlib.sha256(next(pieces)[1])
+        for _, piece in pieces:
+            state.update(b"," + piece)
+        return state.hexdigest()
+
+    rows = (row for batch in batches for row in zip(batch["node"].to_pylist(), batch["ids"].to_pylist()))
+    for part in batched(((node, digest(pieces)) for node, pieces in groupby(rows, itemgetter(0))), 10_000):
+        yield pa.record_batch(list(zip(*part)), ["node", "ends_sha256"])
+
+
+def trie_report(turns: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """The sums of each node of the conversations' trie, and a digest of the ascending ids of those that end there."""
+    trie = prefix_trie(turns, members)
+    ids = F.expr("binary(concat_ws(',', CAST(sort_array(collect_list(conv_id)) AS array<string>))) AS ids")
+    pieces = trie.ends.groupBy("node", F.shiftright("conv_id", _ID_BITS_PER_PIECE).alias("piece")).agg(ids)
+    in_order = pieces.repartition("node").sortWithinPartitions("node", "piece")
+    digests = in_order.mapInArrow(_joined_digests, "node binary, ends_sha256 string")
+    sums = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
+    ends = "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256"
+    return trie.nodes.join(digests.hint("merge"), "node", "left").selectExpr(*sums, ends)

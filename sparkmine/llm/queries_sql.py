@@ -1,4 +1,4 @@
-"""What the archive and decontamination queries return, stated in DuckDB SQL."""
+"""What the archive, decontamination and line queries return, stated in DuckDB SQL."""
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
@@ -42,3 +42,23 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
     sha256(coalesce(item_ids, '')) AS items_sha256, found.n_hit IS NOT NULL AS contaminated
 FROM corpus LEFT JOIN found USING (row_no)
 """
+
+DOCUMENTS_WITHOUT_COMMON_LINES = r"""
+WITH corpus AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM (SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM corpus)
+), common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40 GROUP BY key
+    HAVING count(DISTINCT [doc_id]) >= 5
+), judged AS (
+    SELECT *, keeper IS NOT NULL AND keeper IS DISTINCT FROM doc_id AS dropped FROM keyed LEFT JOIN common USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY row_no, doc_id
+"""

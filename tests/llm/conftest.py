@@ -6,7 +6,8 @@ from tests.llm.corpus import COLUMNS
 # Names that the operators use for columns of their own.
 CLASHING = (
     "text_hash document_key document key row tie words lines n_words features group kept distance fingerprint "
-    "component block rows training deleted token_ids window candidates removed_spans payload original level"
+    "component block rows training deleted token_ids window candidates removed_spans payload original level "
+    "line position dropped_lines hash_0 n form root near step turn_digest depth node"
 ).split()
 
 
