@@ -54,6 +54,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_new_folder(spark)}/{label}"
 
 
+def _write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    frame.write.mode("append").partitionBy(*partition_by).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table._own_folder = path
+    return table
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into shared storage and return a scan of it.
 
@@ -61,12 +68,14 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     also gives the planner true sizes and lets later steps read only the columns they use.
     It is removed by ``release``, or else when the application ends.
     """
-    spark = frame.sparkSession
+    return _write_table(frame, _new_folder(frame.sparkSession), partition_by)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove the tables that it made on the way."""
     path = _new_folder(spark)
-    frame.write.mode("append").partitionBy(*partition_by).parquet(path)
-    table = spark.read.schema(frame.schema).parquet(path)
-    table._own_folder = path
-    return table
+    with temporary_storage(spark):
+        return _write_table(compute(), path)
 
 
 def materialize_bucketed(frame: DataFrame, key: str) -> DataFrame:

@@ -29,12 +29,18 @@ def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, so that a task does not take it for one on its own disk."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def qualified_folder(spark: SparkSession, path: str) -> str:
-    """A folder's path with its scheme and host. Raises if there is no folder at ``path``."""
+    """``qualified``, but raises if there is no folder at ``path``."""
     system, location = _resolve(spark, path)
     if not system.isDirectory(location):
         raise NotADirectoryError(f"not a folder: {path}")
-    return system.makeQualified(location).toString()
+    return qualified(spark, path)
 
 
 def base_name(path: str) -> str:
