@@ -33,7 +33,8 @@ def archive_pages(
     Among equal payloads of at least ``min_revisit_bytes``, the smallest id is a ``response`` and the others are
     ``revisit`` records that refer to it. Rows that tie for that id are all responses, and null ids come last.
     A null page is empty, a null URL is ``about:blank``, and other columns are ignored. Identical rows share
-    their record id. ``captured_at`` is the present time unless given.
+    their record id. A page of any length is one whole record, and an empty table gives a folder without archives.
+    ``captured_at`` is the present time unless given.
     """
     rows = pages.select(
         pages["page_id"].cast("bigint"),

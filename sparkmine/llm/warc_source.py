@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from sparkmine.llm.warc_records import format_record, read_records, split_http
-from sparkmine.sources.filesystem import arrow_location
+from sparkmine.sources.filesystem import arrow_location, qualified
 
 HEADER_COLUMNS = (
     "record_type string, record_id string, date string, target_uri string, content_type string, "
@@ -90,15 +90,17 @@ def _block_columns(headers: Mapping[str, str], block: bytes) -> dict:
 class WarcReader(source.DataSourceReader):
     """Reads the ``.warc`` and ``.warc.gz`` files at or below a path.
 
-    Conditions on headers are tested before a record's block is touched, and those on ``file`` before a
-    file is opened. Blocks are not read at all unless the schema has one of their columns.
-    Options: ``maxPartitionBytes``, and ``ignoreCorruptFiles`` to keep what precedes any damage.
+    With the option ``pushConditions``, conditions on headers are tested before a record's block is touched, and
+    those on ``file`` before a file is opened. Spark goes on applying them to every later use of the same DataFrame,
+    so leave that option to ``read_warc``. Blocks are not read at all unless the schema has one of their columns.
+    Other options: ``maxPartitionBytes``, and ``ignoreCorruptFiles`` to keep what precedes any damage.
     """
 
     def __init__(self, schema: StructType, options: Mapping[str, str]):
         self.schema, self.path = schema, options["path"]
         self.partition_bytes = int(options.get("maxPartitionBytes", DEFAULT_FILE_BYTES))
         self.ignore_corrupt = options.get("ignoreCorruptFiles", "false").lower() == "true"
+        self.takes_conditions = options.get("pushConditions", "false").lower() == "true"
         fields = [field for field in schema if field.name not in {*_BLOCK_COLUMNS, "headers", "file"}]
         if unfit := [field.name for field in fields if not isinstance(field.dataType, (StringType, IntegralType))]:
             raise ValueError(f"header columns must be strings or integers: {unfit}")
@@ -108,7 +110,7 @@ class WarcReader(source.DataSourceReader):
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
         """Take over the conditions on headers and on the file, and leave the others to Spark."""
-        known = {*self.header_of, "file"}
+        known = {*self.header_of, "file"} if self.takes_conditions else set()
         self.conditions = [(_column_of(each), each) for each in filters if _column_of(each) in known]
         return [each for each in filters if _column_of(each) not in known]
 
@@ -248,7 +250,7 @@ def read_warc(
     several ways. The result therefore lets no later condition through, and is safe to use repeatedly.
     """
     register_warc(spark)
-    records = spark.read.load(path, "warc", columns, **options)
+    records = spark.read.load(qualified(spark, path), "warc", columns, pushConditions=True, **options)
     # The optimizer moves no condition past one that is not deterministic.
     return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)
 
@@ -256,4 +258,4 @@ def read_warc(
 def write_warc(records: DataFrame, path: str, **options: object) -> None:
     """Add one record per row to the archives in the folder ``path``."""
     register_warc(records.sparkSession)
-    records.write.save(path, "warc", "append", **options)
+    records.write.save(qualified(records.sparkSession, path), "warc", "append", **options)
