@@ -50,3 +50,7 @@ LICENSE_TEMPLATES = (
     ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
     ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
 )
+
+# Licenses whose text is that of another with a further clause, which follows within so many words.
+EXTENDED_LICENSES = {"BSD-3-Clause": "BSD-2-Clause"}
+EXTENSION_WORDS = 120

@@ -1,23 +1,24 @@
 """Find license wordings anywhere in documents, with built-in functions alone.
 
 A notice is tiny beside its document, so whole-text signatures would never collide. Each text is cut into
-overlapping windows of a few shingles, and each template into passages of half a window. MinHash bands of
-the windows retrieve the templates with similar passages, and only those are compared with the text.
+overlapping windows of a few shingles, and each template into passages of half a window. MinHash bands of the
+windows retrieve the templates with similar passages. A window that collides brings its position and its words
+along, and these are compared with the template's shingles word for word. No text is ever shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.documents import IDENTITY, store, texts, with_findings
 from sparkmine.llm.expressions import bind
-from sparkmine.llm.license_templates import LICENSE_TEMPLATES
+from sparkmine.llm.license_templates import EXTENDED_LICENSES, EXTENSION_WORDS, LICENSE_TEMPLATES
 
 SHINGLE_WORDS = 3
 # Templates with more band keys than this are joined by a shuffle.
@@ -25,36 +26,47 @@ MAX_BROADCAST_KEYS = 2_000_000
 _HASH_MASK = (1 << 32) - 1
 
 
-def _shingles(text: Column, combine: Callable[..., Column]) -> Column:
-    """``combine`` applied to the words of each shingle. Words are lower-cased runs of letters and digits."""
+def _words(text: Column | str) -> Column:
+    """The lower-cased runs of letters and digits."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
-    def combined(words: Column) -> Column:
-        last_words = F.slice(words, SHINGLE_WORDS, F.size(words))
-        return F.transform(last_words, lambda _, at: combine(*(words[at + ahead] for ahead in range(SHINGLE_WORDS))))
 
-    return bind(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), combined)
+def _shingle(words: Column, start: Column) -> list[Column]:
+    return [words[start + ahead] for ahead in range(SHINGLE_WORDS)]
 
 
-def _spelled_shingles(text: Column) -> Column:
-    return _shingles(text, lambda *words: F.concat_ws(" ", *words))
+def _last_words(words: Column) -> Column:
+    """One element per shingle."""
+    return F.slice(words, SHINGLE_WORDS, F.size(words))
 
 
-def _windows(text: Column, size: int, stride: int) -> Column:
-    """Arrays of up to ``size`` consecutive 32-bit shingle hashes, one starting every ``stride`` shingles."""
+def _spelled_shingles(words: Column) -> Column:
+    return F.transform(_last_words(words), lambda _, start: F.concat_ws(" ", *_shingle(words, start)))
 
-    def cut(hashes: Column) -> Column:
-        starts = F.when(F.size(hashes) > 0, F.sequence(F.lit(1), F.size(hashes), F.lit(stride)))
-        return F.transform(starts, lambda start: F.slice(hashes, start, size))
 
-    return bind(_shingles(text, lambda *words: F.xxhash64(*words).bitwiseAND(_HASH_MASK)), cut)
+def _windows(text: str, size: int, stride: int) -> Column:
+    """A row every ``stride`` shingles: its ``start``, and the ``words`` and hashes (``window``) of ``size`` shingles."""
+
+    def cut(words: Column, hashes: Column) -> Column:
+        def window(start: Column) -> Column:
+            own = F.slice(words, start + 1, size + SHINGLE_WORDS - 1), F.slice(hashes, start + 1, size)
+            return F.struct(start.alias("start"), own[0].alias("words"), own[1].alias("window"))
+
+        return F.transform(F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1, F.lit(stride))), window)
+
+    def hashed(words: Column) -> Column:
+        hashes = F.transform(_last_words(words), lambda _, at: F.xxhash64(*_shingle(words, at)).bitwiseAND(_HASH_MASK))
+        return bind(hashes, lambda own: cut(words, own))
+
+    return F.inline(bind(_words(text), hashed))
 
 
 @dataclass(frozen=True)
 class Banding:
     """MinHash settings, from which follows the number of bands that keeps misses below ``miss_probability``.
 
-    The bound assumes the worst: a window and a passage that share a single shingle, as a three-word
-    notice does. Longer wordings share more and lie in several windows, so they are missed far more rarely.
+    The bound assumes the worst: a window and a passage that share a single shingle, as with a three-word
+    notice. Longer wordings share more, and every shingle lies in two windows, so they are missed far more rarely.
     """
 
     window_shingles: int = 8
@@ -68,7 +80,7 @@ class Banding:
 
     @property
     def bands(self) -> int:
-        """Half of a match's passages suffice to retrieve it, so each may be missed at half the allowed rate."""
+        """Both ends of a match may be such lone shingles, so each may be missed at half the allowed rate."""
         jaccard = 1 / (self.window_shingles + self.passage_shingles - 1)
         return math.ceil(math.log(self.miss_probability / 2) / math.log1p(-(jaccard**self.rows_per_band)))
 
@@ -89,31 +101,52 @@ class Banding:
         return banded.selectExpr(*kept, f"xxhash64({factors[0]}, {', '.join(minima)}) AS band_key")
 
 
-def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    names, wordings = (F.lit([template[part] for template in templates]).cast("array<string>") for part in (0, 1))
-    table = spark.range(1, numPartitions=1).select(F.posexplode(wordings).alias("template", "wording"))
-    shingles = F.array_distinct(_spelled_shingles(F.col("wording")))
-    return table.withColumns({"license": names[F.col("template")], "shingles": shingles})
+def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], extended: Mapping) -> DataFrame:
+    """Each ``template``'s ``wording``, ``license``, the license that this ``extends``, and its distinct ``shingles``."""
+    columns = {
+        "license": [name for name, _ in templates],
+        "wording": [wording for _, wording in templates],
+        "extends": [extended.get(name) for name, _ in templates],
+    }
+    values = {name: F.lit(own).cast("array<string>")[F.col("template")] for name, own in columns.items()}
+    table = spark.range(len(templates), numPartitions=1).selectExpr("int(id) AS template").withColumns(values)
+    spelled = table.withColumn("shingles", bind(_words("wording"), _spelled_shingles))
+    return spelled.withColumns({"length": F.size("shingles"), "shingles": F.array_distinct("shingles")})
+
 
+def _shared_shingles(corpus: DataFrame, table: DataFrame, banding: Banding, hint: str) -> DataFrame:
+    """The ``position`` of each ``shingle`` that a window shares with a ``template`` that its bands retrieve."""
+    passages = table.select("template", _windows("wording", banding.passage_shingles, banding.passage_shingles))
+    windows = corpus.select(*IDENTITY, _windows("text", banding.window_shingles, banding.passage_shingles))
+    collisions = banding.keys(windows).join(banding.keys(passages.select("template", "window")).hint(hint), "band_key")
+    retrieved = collisions.drop("band_key").distinct()
+    spelled = retrieved.select("*", F.posexplode(_spelled_shingles(F.col("words"))).alias("place", "shingle"))
+    wanted = table.select("template", F.explode("shingles").alias("shingle")).hint(hint)
+    shared = spelled.join(wanted, ["template", "shingle"])
+    return shared.selectExpr(*IDENTITY, "template", "shingle", "start + place AS position").distinct()
 
-def _retrieve(corpus: DataFrame, passage_keys: DataFrame, banding: Banding) -> DataFrame:
-    """``doc_id``, ``text_hash`` and each ``template`` of which enough passages collide with the text's windows."""
-    windows = F.explode(_windows(F.col("text"), banding.window_shingles, banding.passage_shingles)).alias("window")
-    collisions = banding.keys(corpus.select(*IDENTITY, windows)).join(passage_keys, "band_key")
-    passages = collisions.drop("band_key").distinct().groupBy(*IDENTITY, "template", "needed").count()
-    return passages.where("count >= needed").select(*IDENTITY, "template")
 
+def _matches(shared: DataFrame, min_containment: float) -> DataFrame:
+    """The template-sized stretches from a ``position`` that hold enough of a template's shingles.
 
-def _verified(text: Column, candidates: Column, min_containment: float) -> Column:
-    """The candidates that the text contains, as structs that sort from the worst match to the best."""
+    A stretch is a little longer than its template, so that inserted words do not push the end out of it.
+    """
+    own = Window.partitionBy(*IDENTITY, "template").orderBy("scaled").rangeBetween(0, 1)
+    # In these units, every template's stretch ends between its last shingle and the next.
+    scaled = shared.withColumn("scaled", F.col("position") / (F.floor(F.col("length") / min_containment + 1e-9) - 0.5))
+    found = {"containment": F.size(F.collect_set("shingle").over(own)) / F.col("size"), "end": F.max("position").over(own)}
+    return scaled.withColumns(found).where(F.col("containment") >= min_containment)
 
-    def match(own: Column, candidate: Column) -> Column:
-        size = F.size(candidate["shingles"])
-        containment = (F.size(F.array_intersect(own, candidate["shingles"])) / size).alias("containment")
-        return F.struct(containment, size, -candidate["template"], candidate["license"].alias("license"))
 
-    matches = bind(_spelled_shingles(text), lambda own: F.transform(candidates, lambda each: match(own, each)))
-    return F.filter(matches, lambda each: each["containment"] >= min_containment)
+def _most_specific(matches: DataFrame) -> DataFrame:
+    """Drop the matches that overlap a better one, or that the further clause of another license follows."""
+    following = Window.partitionBy(*IDENTITY).orderBy("position").rangeBetween(0, EXTENSION_WORDS)
+    extended = F.array_contains(F.collect_set("extends").over(following), F.col("license"))
+    match = F.expr("struct(containment, size, -template AS earlier, -position AS first, license) AS match")
+    standing = matches.withColumn("extended", extended).where("NOT extended")
+    covered = standing.select(*IDENTITY, match, F.expr("explode(sequence(position, end)) AS place"))
+    contested = covered.withColumn("wins", F.col("match") == F.max("match").over(Window.partitionBy(*IDENTITY, "place")))
+    return contested.groupBy(*IDENTITY, "match").agg(F.bool_and("wins").alias("wins")).where("wins")
 
 
 def scan_licenses(
@@ -121,36 +154,30 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = LICENSE_TEMPLATES,
     min_containment: float = 0.8,
     banding: Banding = Banding(),
+    extended: Mapping[str, str] = EXTENDED_LICENSES,
 ) -> DataFrame:
-    """Find in every row the ``(license, wording)`` templates of whose shingles it has ``min_containment``.
+    """Find in every row the ``(license, wording)`` templates of whose shingles one stretch has ``min_containment``.
 
-    Case, punctuation and line breaks do not matter. A wording needs at least three words.
+    Case, punctuation and line breaks do not matter. A wording needs at least three words and should be a sentence
+    or two, since verifying a match is quadratic in its length. Of matches that overlap only the better counts: that
+    with the higher containment, then the longer wording, then the earlier template. ``extended`` maps a license to
+    the one whose text it continues, which then gives way to it.
 
-    Returns ``doc_id``, ``text_hash``, the sorted ``licenses`` found, and the ``license`` and ``containment``
-    of the best match. Ties go to the longer wording, then to the earlier template. A row without a match,
-    such as a null or empty text, has no ``licenses`` and nulls in the other two.
+    Returns ``doc_id``, ``text_hash``, the sorted ``licenses`` found, and the ``license`` and ``containment`` of
+    the best match. A row without a match, such as a null or empty text, has no ``licenses`` and nulls in the other
+    two. Texts of any length are scanned whole, repeated rows each get a row, and other columns have no effect.
     """
-    table = _template_table(documents.sparkSession, templates)
-    shortest, shingles = table.agg(F.min(F.size("shingles")), F.sum(F.size("shingles"))).first()
+    table = _template_table(documents.sparkSession, templates, extended)
+    shortest, shingles = table.agg(F.min("length"), F.sum("length")).first()
     if not shortest:
         raise ValueError(f"there must be templates, and each needs at least {SHINGLE_WORDS} words")
     passage_count = shingles / banding.passage_shingles + len(templates)
     hint = "broadcast" if passage_count * banding.bands <= MAX_BROADCAST_KEYS else "merge"
 
-    # A match has shingles of at least this many passages, and half of them must collide.
-    touched = F.ceil(F.size("shingles") * min_containment / banding.passage_shingles - 1e-9)
-    passages = F.posexplode(_windows(F.col("wording"), banding.passage_shingles, banding.passage_shingles))
-    passages = table.select("template", (touched / 2).alias("needed"), passages.alias("passage", "window"))
     corpus = texts(documents)
-    retrieved = _retrieve(corpus, banding.keys(passages).hint(hint), banding).join(table.hint(hint), "template")
-    candidates = F.collect_list(F.struct("template", "license", "shingles")).alias("candidates")
-    rows = with_findings(corpus, store(retrieved.groupBy(*IDENTITY).agg(candidates)))
-
-    matches = F.when(F.col("candidates").isNotNull(), _verified(F.col("text"), F.col("candidates"), min_containment))
-    best = F.array_max("matches")
-    return rows.withColumn("matches", matches).select(
-        *IDENTITY,
-        F.coalesce(F.sort_array(F.array_distinct("matches.license")), F.array()).alias("licenses"),
-        best["license"].alias("license"),
-        best["containment"].alias("containment"),
-    )
+    sizes = table.select("template", "license", "extends", "length", F.size("shingles").alias("size")).hint(hint)
+    shared = _shared_shingles(corpus, table, banding, hint).join(sizes, "template").repartition(*IDENTITY)
+    summary = F.sort_array(F.collect_set("match.license")).alias("licenses"), F.max("match").alias("best")
+    found = store(_most_specific(_matches(shared, min_containment)).groupBy(*IDENTITY).agg(*summary))
+    licenses = F.coalesce("licenses", F.array()).alias("licenses")
+    return with_findings(corpus.drop("text"), found).select(*IDENTITY, licenses, "best.license", "best.containment")
