@@ -1,19 +1,67 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import groupby, pairwise
 
 import numpy as np
 
-from sparkmine.llm.substring_dedup import GEAR, MAX_CHUNK_BYTES, content_chunks, gear_hashes, remove_repeated_passages
+from sparkmine.llm.queries import load_table, substring_dedup
+from sparkmine.llm.substring_dedup import (
+    GEAR,
+    MAX_CHUNK_BYTES,
+    MIN_PASSAGE_BYTES,
+    WINDOW_BYTES,
+    content_chunks,
+    gear_hashes,
+    remove_repeated_passages,
+)
 from tests.llm.corpus import COLUMNS, documents_of, odd_documents, prose
 from tests.support import rows_of
 
 
+def rolling_hashes(data):
+    value, gear = 0, GEAR.tolist()
+    return [value := ((value << 1) + gear[byte]) % 2**32 for byte in data]
+
+
+def plain_cuts(data):
+    """The places that hash low at the start of a word, and the lowest place of every stretch of a chunk's size."""
+    scores = [0] * (len(data) + 1)
+    for place, value in enumerate(rolling_hashes(data)[:-1], start=1):
+        barred = place < WINDOW_BYTES or data[place] >> 6 == 0b10
+        scores[place] = 2**32 - 1 if barred else value // 2 + 2**31 * (data[place - 1] > ord(" "))
+    cuts = {place for place, score in enumerate(scores) if score < 2**28}
+    for start in range(len(scores) - MAX_CHUNK_BYTES + 1):
+        stretch = scores[start : start + MAX_CHUNK_BYTES]
+        if (lowest := min(stretch)) >= 2**28:
+            cuts.update(place for place, score in enumerate(stretch, start) if score == lowest)
+    return sorted(cuts)
+
+
+def plain_dedup(documents):
+    """Each document's id, remaining text and removed spans, going through them in the order of their ids."""
+    seen = Counter()
+    for doc_id, text in documents:
+        data, chunks = text.encode(), []
+        for start, end in pairwise(plain_cuts(data)):
+            key = data[max(start - WINDOW_BYTES, 0) : end]
+            chunks.append((seen[key] > 0, start, end))
+            seen[key] += 1
+        runs = [list(run) for repeated, run in groupby(chunks, lambda chunk: chunk[0]) if repeated]
+        spans = [(run[0][1], run[-1][2]) for run in runs if run[-1][2] - run[0][1] >= MIN_PASSAGE_BYTES]
+        for start, end in reversed(spans):
+            data = data[:start] + data[end:]
+        yield doc_id, data.decode(), spans
+
+
 def test_the_vectorised_hash_is_the_rolling_one():
-    data, value, rolled = prose(100, 0).encode(), 0, []
-    for byte in data:
-        value = ((value << 1) + int(GEAR[byte])) % 2**32
-        rolled.append(value)
-    assert gear_hashes(np.frombuffer(data, np.uint8)).tolist() == rolled
-    assert gear_hashes(np.frombuffer(data[:3], np.uint8)).tolist() == rolled[:3]
+    data = prose(100, 0).encode()
+    assert gear_hashes(np.frombuffer(data, np.uint8)).tolist() == rolling_hashes(data)
+    assert gear_hashes(np.frombuffer(data[:3], np.uint8)).tolist() == rolling_hashes(data[:3])
+
+
+def test_cuts_and_remaining_texts_are_those_of_a_plain_version(spark, sample_folder):
+    expected = list(plain_dedup(rows_of(load_table(spark, sample_folder, "documents"), "doc_id", "text")))
+    assert rows_of(substring_dedup(spark, sample_folder), "doc_id", "text", "removed_spans") == expected
+    assert sum(bool(text and spans) for _, text, spans in expected) > 10
 
 
 def test_chunks_tile_a_text_and_an_insertion_changes_only_those_near_it(frame):
