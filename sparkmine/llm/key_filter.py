@@ -33,3 +33,7 @@ class KeyFilter:
         for field in _FIELDS:
             bits = bits & (cells >> ((keys >> field) & 63))
         return np.flatnonzero(bits)
+
+    def release(self) -> None:
+        """Free the broadcast, once no job will use the filter again."""
+        self._cells.destroy()

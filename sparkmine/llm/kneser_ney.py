@@ -1,13 +1,13 @@
-"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), trained and applied by joins.
+"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), applied by sharded count joins.
 
 The highest order counts occurrences, and each lower order the distinct tokens that precede an n-gram.
-Every order discounts counts of one, two and more differently, and gives what it took to the order below:
+Every order discounts counts of one, two and more differently, and gives what that frees to the order below:
 
-    P_n = (count - discount) / total + backoff * P_(n-1)        P_0 = 1 / (distinct tokens + 1)
+    P_n = (count - discount + freed * P_(n-1)) / total        P_0 = 1 / (distinct tokens + 1)
 
-The logarithm of this telescopes. A token scores ``log P_0``, plus ``log backoff`` for each of its contexts
-that training saw, plus ``log (P_n / (backoff * P_(n-1)))`` for each of its n-grams that training saw. The
-model is thus one weight per n-gram, and a text's log probability is the sum of the weights of its n-grams.
+The model is a table of counts alone. A block of texts asks each shard of that table for its distinct n-grams and
+works out the probabilities from the replies. Since it gets counts and not finished weights, it can take a training
+text's own share out of them, and score that text as if the model had never seen it.
 """
 
 from __future__ import annotations
@@ -18,26 +18,28 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.batches import lists
+from sparkmine.functions.arrays import to_numpy
+from sparkmine.llm.batches import from_varints, lists, to_varints
+from sparkmine.llm.blocks import block_requests, join_replies, shard_of, shard_runs, store_blocks
 from sparkmine.llm.documents import store, texts
 from sparkmine.llm.key_filter import KeyFilter
-from sparkmine.llm.ngrams import Ngrams, start_context
-from sparkmine.llm.words import spaced_words, word_blocks
-from sparkmine.operators.joins import union_all
-from sparkmine.runtime import release
-
-# At 16 bytes each, this bounds what is broadcast of a model.
-MAX_BROADCAST_NGRAMS = 1_000_000
+from sparkmine.llm.ngrams import Ngrams, distinct_keys, start_context
+from sparkmine.llm.words import KEY_MULTIPLIER, Words, spaced_words, word_blocks
+from sparkmine.operators.joins import lookup_join, union_all
+from sparkmine.runtime import parallelism, release, spread_by
+
+BLOCK_BYTES = 4 << 20
+SHARD_NGRAMS = 1 << 19
+# A shard is copied to one more task for each so many tokens that ask it.
+TOKENS_PER_TASK = 1 << 23
 # The discounts of an order that has too few n-grams to estimate its own.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# Weights are multiples of 2**-24, so their sums are exact and do not depend on the partitioning.
-_WEIGHT_SCALE = float(1 << 24)
+# An n-gram's own count; then the summed counts of those that continue it, and how many have 1, 2 and more.
+_COUNTS = ("count", "total", "once", "twice", "more")
 
 
 def discounts(ngrams_by_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -54,131 +56,189 @@ def _key_columns(order: int) -> list[str]:
     return [f"{kind}_{size}" for size in range(1, order + 1) for kind in ("ngram", "context")]
 
 
-def _adjusted_counts(documents: DataFrame, order: int) -> dict[int, DataFrame]:
-    """By order: each n-gram's ``count`` and ``occurrences``, with its own keys and those of its suffixes."""
+def _block_counts(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, words in word_blocks(batches, spaced_words):
+        ngrams = Ngrams(words, order)
+        _, firsts, counts = np.unique(ngrams.keys[order], return_index=True, return_counts=True)
+        keys = [keys[firsts] for size in ngrams.keys for keys in (ngrams.keys[size], ngrams.contexts(size))]
+        yield pa.record_batch([*keys, counts], [*_key_columns(order), "count"])
 
-    def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in word_blocks(batches, spaced_words):
-            ngrams = Ngrams(words, order)
-            keys = [keys for size in ngrams.keys for keys in (ngrams.keys[size], ngrams.contexts(size))]
-            yield pa.record_batch(keys, _key_columns(order))
 
-    schema = ", ".join(f"{name} bigint" for name in _key_columns(order))
-    longer, counts = texts(documents).mapInArrow(events, schema).withColumn("occurrences", F.lit(1)), {}
+def _adjusted_counts(training: DataFrame, order: int) -> dict[int, DataFrame]:
+    """By size: each n-gram's ``count``, with its own keys and those of its suffixes."""
+    schema = ", ".join(f"{name} bigint" for name in [*_key_columns(order), "count"])
+    longer, counts = training.mapInArrow(partial(_block_counts, order), schema), {}
     for size in range(order, 0, -1):
-        sums = F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")
-        longer = counts[size] = store(longer.groupBy(*_key_columns(size)).agg(*sums))
+        count = F.sum("count") if size == order else F.count("*")
+        longer = counts[size] = store(longer.groupBy(*_key_columns(size)).agg(count.alias("count")))
     return counts
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
-    taken = discounts(dict(counts.where("count <= 4").groupBy("count").agg(F.count("*")).collect()))
-    return counts.withColumn("discount", F.lit(list(taken))[F.least("count", F.lit(len(taken))) - 1])
+def _pack_shard(rows: pa.Table) -> pa.Table:
+    rows, whole = rows.sort_by("ngram"), np.array([0, rows.num_rows])
+    counts = np.column_stack([to_numpy(rows[name]) for name in _COUNTS])
+    packed = {"keys": lists(to_numpy(rows["ngram"]), whole), "counts": to_varints(counts.ravel(), whole * len(_COUNTS))}
+    return pa.table({"shard": rows["shard"][:1], **packed})
 
 
-def _rounded(weight: Column) -> Column:
-    return F.rint(weight * _WEIGHT_SCALE) / _WEIGHT_SCALE
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reply to requests as they stream past. Those for a shard follow its packed row, which has no ``block``."""
+    known, counts = np.zeros(1, np.int64), np.zeros((1, len(_COUNTS)), np.int64)
+    for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
+        keys = to_numpy(row["keys"].flatten())
+        if row["block"].null_count:
+            known, counts = keys.copy(), from_varints(row["counts"]).reshape(-1, len(_COUNTS))
+            continue
+        places = np.minimum(known.searchsorted(keys), len(known) - 1)
+        found = (counts[places] * (known[places] == keys)[:, None]).ravel()
+        yield row.select(["block", "shard"]).append_column("counts", to_varints(found, np.array([0, len(found)])))
 
 
-def _partial_scores(
-    order: int, local: Broadcast, rare: KeyFilter, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Per text, the summed weights of its frequent n-grams, and the keys of those that may be rare ones."""
-    frequent, weights = local.value
-    for rows, words in word_blocks(batches, spaced_words):
-        ngrams = Ngrams(words, order)
-        keys = np.column_stack(list(ngrams.keys.values())).ravel()
-        places = frequent.get_indexer(keys)
-        others = np.flatnonzero(places < 0)
-        others = others[rare.passing(keys[others])]
-        columns = {
-            "n_tokens": ngrams.lengths,
-            "frequent_sum": ngrams.per_text(weights[places].reshape(-1, order).sum(axis=1)),
-            "rare_ngrams": lists(keys[others], np.searchsorted(others, np.append(ngrams.starts * order, len(keys)))),
-        }
-        yield pa.record_batch([*rows.columns, *columns.values()], [*rows.schema.names, *columns])
+def _group_sums(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each position, the sum of ``values`` over all positions with its key."""
+    groups = np.unique(keys, return_inverse=True)[1]
+    return np.bincount(groups, values)[groups]
+
+
+@dataclass(frozen=True)
+class _BlockScorer:
+    """What a block asks of the model, and how it turns the replies into probabilities."""
+
+    discounts: np.ndarray
+    known: KeyFilter
+    shards: int
+
+    def _distinct(self, ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The sorted keys to ask for, and the places among them of the start contexts and of each size's n-grams.
+
+        An n-gram that the filter rules out has place -1.
+        """
+        starts = np.array([start_context(size - 1) for size in ngrams.keys])
+        passing = [self.known.passing(keys) for keys in ngrams.keys.values()]
+        asked = [starts, *(keys[own] for keys, own in zip(ngrams.keys.values(), passing))]
+        keys, places = distinct_keys(np.concatenate(asked))
+        of_starts, *of_passing = np.split(places, np.cumsum([len(part) for part in asked[:-1]]))
+        of_ngrams = np.full((len(passing), len(ngrams.keys[1])), -1, np.int32)
+        for by_token, tokens, own in zip(of_ngrams, passing, of_passing):
+            by_token[tokens] = own
+        return keys, of_starts, list(of_ngrams)
+
+    def request(self, _: pa.RecordBatch, words: Words) -> dict:
+        """One row per shard."""
+        keys, *_ = self._distinct(Ngrams(words, len(self.discounts)))
+        shards, runs = shard_runs(shard_of(keys, self.shards))
+        return {"shard": shards, "keys": lists(keys, runs)}
+
+    def score(self, rows: pa.RecordBatch, words: Words, replies: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The block's rows with their ``log10_probability``.
+
+        The orders are taken from the highest down, since a training text's own share of a lower count is the
+        number of longer n-grams that occur in no other text. ``passed`` is the weight that is left for lower orders.
+        """
+        ngrams = Ngrams(words, len(self.discounts))
+        _, starts, places = self._distinct(ngrams)
+        table = np.vstack([from_varints(replies["counts"]).reshape(-1, len(_COUNTS)), np.zeros(len(_COUNTS), np.int64)])
+        own = np.flatnonzero(ngrams.per_token(to_numpy(rows["trained"])))
+        text = ngrams.per_token(np.arange(rows.num_rows))[own]
+        probability, passed, removed = 0.0, 1.0, np.ones(len(own))
+        for size in reversed(ngrams.keys):
+            taken = self.discounts[size - 1]
+            before = ngrams.previous(places[size - 2], starts[size - 1]) if size > 1 else 0 * places[0] + starts[0]
+            count, total, freed = table[places[size - 1], 0], table[before, 1], (table[:, 2:] @ taken[1:])[before]
+
+            ngram, context = (keys[own] * KEY_MULTIPLIER + text for keys in (ngrams.keys[size], ngrams.contexts(size)))
+            left, is_first = count[own] - _group_sums(ngram, removed).astype(np.int64), np.zeros(len(own))
+            is_first[np.unique(ngram, return_index=True)[1]] = 1
+            total[own] -= _group_sums(context, removed).astype(np.int64)
+            freed[own] -= _group_sums(context, is_first * (taken[count[own].clip(max=3)] - taken[left.clip(max=3)]))
+            count[own], removed = left, is_first * (left == 0)
+
+            probability = probability + passed * (count - taken[count.clip(max=3)]) / total.clip(min=1)
+            passed = passed * np.where(total > 0, freed / total.clip(min=1), 1.0)
+        vocabulary = table[starts[0], 2:].sum() - np.bincount(text, removed, rows.num_rows)
+        scores = ngrams.per_text(np.log10(probability + passed / ngrams.per_token(vocabulary + 1)))
+        yield rows.append_column("log10_probability", pa.array(scores))
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model: a table ``(ngram, size, occurrences, weight)``, and what every token and text adds."""
+    """A trained model: ``counts`` by ``ngram``, the ``discounts`` by size and count, and its texts' hashes."""
 
-    order: int
-    weights: DataFrame
-    per_token: float
-    per_text: float
+    counts: DataFrame
+    discounts: np.ndarray
+    training_texts: DataFrame
 
     @classmethod
     def train(cls, documents: DataFrame, order: int = 3) -> KneserNey:
-        """Count every n-gram of ``documents``, without pruning.
+        """Count every n-gram of the distinct texts of ``documents``, without pruning.
 
         Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
-        text. Repeated rows count each time. Without rows, every token is unknown and has probability 1.
+        text. Without rows, every token is unknown and has probability 1.
         """
-        counts = _adjusted_counts(documents, order)
-        uniform = 1 / (counts[1].count() + 1)
-        ngrams, contexts = {}, {}
-        for size in range(1, order + 1):
-            rows, context = _discounted(counts[size]), f"context_{size}"
-            sums = F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("backoff")
-            contexts[size] = store(rows.groupBy(context).agg(*sums))
-            if size == 1:
-                rows = rows.withColumn("lower", F.lit(uniform))
-            else:
-                suffix = f"ngram_{size - 1}"
-                rows = rows.join(ngrams[size - 1].selectExpr(f"ngram AS {suffix}", "probability AS lower"), suffix)
-            rows = rows.join(contexts[size], context).withColumn("inherited", F.col("backoff") * F.col("lower"))
-            rows = rows.withColumn("probability", F.expr("(count - discount) / total + inherited"))
-            own = f"ngram_{size} AS ngram", f"{size} AS size", "occurrences"
-            ngrams[size] = store(rows.selectExpr(*own, "probability", "log10(probability / inherited) AS gain"))
-            release(counts[size])
-
-        backoffs = {size: table.toDF("ngram", "total", "backoff") for size, table in contexts.items()}
-        longest = ngrams[order].withColumn("backoff", F.lit(1.0))
-        shorter = (ngrams[size].join(backoffs[size + 1], "ngram", "left") for size in range(1, order))
-        weight = _rounded(F.col("gain") + F.log10(F.coalesce("backoff", F.lit(1.0)))).alias("weight")
-        weights = store(union_all([longest, *shorter]).select("ngram", "size", "occurrences", weight))
-
-        openings = union_all(backoffs.values()).where(F.col("ngram").isin(*map(start_context, range(order))))
-        opening = dict(openings.select("ngram", _rounded(F.log10("backoff"))).collect())
-        release(*ngrams.values(), *contexts.values())
-        return cls(order, weights, math.log10(uniform) + opening.pop(start_context(0), 0.0), sum(opening.values()))
-
-    def _is_frequent(self, limit: int) -> Column:
-        """A condition that holds for at most ``limit`` n-grams: the most frequent ones, shorter ones first."""
-        rank = F.col("occurrences") * self.order - F.col("size")
-        # The ranks are few, since k distinct counts need about k * k / 2 tokens.
-        ranks = self.weights.groupBy(rank.alias("rank")).count()
-        within = ranks.withColumn("reached", F.sum("count").over(Window.orderBy(F.desc("rank"))))
-        lowest = within.where(F.col("reached") <= limit).agg(F.min("rank")).first()[0]
-        return F.lit(False) if lowest is None else rank >= lowest
+        training = store(texts(documents).drop("doc_id").distinct())
+        by_size = _adjusted_counts(spread_by(training, "text_hash"), order)
+        ngrams = union_all(
+            table.selectExpr(f"{size} AS size", f"ngram_{size} AS ngram", f"context_{size} AS context", "count")
+            for size, table in by_size.items()
+        )
+        rare = ngrams.where("count <= 4").groupBy("size", "count").agg(F.count("*")).collect()
+        taken = [(0, *discounts({count: n for own, count, n in rare if own == size})) for size in sorted(by_size)]
+
+        as_context = "context, 0L, count, bigint(count = 1), bigint(count = 2), bigint(count > 2)"
+        roles = ngrams.selectExpr(f"stack(2, ngram, count, 0L, 0L, 0L, 0L, {as_context})").toDF("ngram", *_COUNTS)
+        counts = store(roles.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+        model = cls(counts, np.array(taken), store(training.select("text_hash")))
+        release(training, *by_size.values())
+        return model
+
+    def release(self) -> None:
+        """Remove the model's tables."""
+        release(self.counts, self.training_texts)
+
+    def _replies(self, blocks: DataFrame, scorer: _BlockScorer, tokens_per_task: int) -> DataFrame:
+        """Join the blocks' requests to the shards. A task holds one shard, and streams its share of the requests."""
+        tokens = blocks.selectExpr("inline(rows)").selectExpr("coalesce(sum(n_words + 1), 0)").first()[0]
+        tasks = max(tokens / tokens_per_task, parallelism(blocks.sparkSession))
+        copies = math.ceil(tasks / scorer.shards)
+
+        shard = F.expr(f"shiftright((shiftright(ngram, 32) + {1 << 31}) * {scorer.shards}, 32)")
+        by_shard = spread_by(self.counts.withColumn("shard", shard), "shard").groupBy("shard")
+        packed = by_shard.applyInArrow(_pack_shard, "shard bigint, keys array<bigint>, counts binary")
+        requests = block_requests(blocks, scorer.request, "shard bigint, keys array<bigint>")
+        both = union_all(
+            [
+                packed.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")),
+                requests.withColumn("copy", F.expr(f"pmod(hash(block), {copies})")),
+            ]
+        )
+        dealt = both.repartitionById(scorer.shards * copies, F.expr(f"int(shard * {copies} + copy)"))
+        schema = "block bigint, shard bigint, counts binary"
+        return store(dealt.sortWithinPartitions("shard", "block").mapInArrow(_answer, schema))
 
     def score(
-        self, documents: DataFrame, *carried: Column, max_broadcast_ngrams: int = MAX_BROADCAST_NGRAMS
+        self,
+        documents: DataFrame,
+        *carried: Column,
+        block_bytes: int = BLOCK_BYTES,
+        shard_ngrams: int = SHARD_NGRAMS,
+        tokens_per_task: int = TOKENS_PER_TASK,
     ) -> DataFrame:
         """``doc_id``, ``text_hash``, the ``carried`` columns, ``n_tokens``, ``log10_probability`` and ``perplexity``.
 
-        The weights stay sharded in their table and are joined with the documents' n-grams. The most frequent
-        n-grams would make hot keys in that join, so up to ``max_broadcast_ngrams`` of them are summed
-        beforehand; this changes no result. A null or empty text is its end token alone.
+        A training text, and every copy of it, is scored from the counts of the other training texts; only the
+        discounts stay those of all. A null or empty text is its end token alone. The sizes change no result.
         """
-        is_frequent = self._is_frequent(max_broadcast_ngrams)
-        frequent = self.weights.where(is_frequent).select("ngram", "weight").toArrow()
-        rare = self.weights.where(~is_frequent)
-        # The last weight is that of every n-gram that the index does not find.
-        lookup = pd.Index(frequent["ngram"].to_numpy()), np.append(frequent["weight"], 0.0)
-        local = documents.sparkSession.sparkContext.broadcast(lookup)
-        scan = partial(_partial_scores, self.order, local, KeyFilter(rare, "ngram"))
-
         rows = texts(documents, *carried)
+        marked = lookup_join(rows, self.training_texts.withColumn("trained", F.lit(True)), "text_hash")
+        blocks = store_blocks(marked.fillna(False, ["trained"]), spaced_words, block_bytes)
+        shards = max(math.ceil(self.counts.count() / shard_ngrams), 1)
+        scorer = _BlockScorer(self.discounts, KeyFilter(self.counts, "ngram"), shards)
+        replies = self._replies(blocks, scorer, tokens_per_task)
+
         kept = rows.drop("text").schema
-        schema = f"{kept.toNullable().toDDL()}, n_tokens bigint, frequent_sum double, rare_ngrams array<bigint>"
-        rows = store(rows.mapInArrow(scan, schema).withColumn("row", F.monotonically_increasing_id()))
-        found = rows.select("row", F.explode("rare_ngrams").alias("ngram")).join(rare, "ngram")
-        summed = rows.join(found.groupBy("row").agg(F.sum("weight").alias("rare_sum")), "row", "left")
-        constant = F.col("n_tokens") * self.per_token + self.per_text
-        total = F.col("frequent_sum") + F.coalesce("rare_sum", F.lit(0.0)) + constant
-        perplexity = F.pow(10.0, -total / F.col("n_tokens")).alias("perplexity")
-        scores = store(summed.select(*kept.names, "n_tokens", total.alias("log10_probability"), perplexity))
-        release(rows)
+        schema = f"{kept.toNullable().toDDL()}, trained boolean, n_words bigint, log10_probability double"
+        measures = "n_words + 1 AS n_tokens", "log10_probability", "pow(10, -log10_probability / n_tokens) perplexity"
+        scores = store(join_replies(blocks, replies, scorer.score, schema).selectExpr(*kept.names, *measures))
+        release(blocks, replies)
+        scorer.known.release()
         return scores

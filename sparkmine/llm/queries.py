@@ -72,8 +72,9 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizer_folder:
 
 def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity and verdict, trusting the documents labelled as good and not as toxic."""
-    trusted = load_table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    return perplexity_verdicts(load_table(spark, folder, "documents"), trusted).drop("text_hash")
+    labels = load_table(spark, folder, "labels")
+    trusted, junk = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1"), labels.where("quality = 0")
+    return perplexity_verdicts(load_table(spark, folder, "documents"), trusted, junk).drop("text_hash")
 
 
 def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,18 +4,23 @@ from collections import Counter
 import pytest
 
 from sparkmine.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, discounts
-from sparkmine.llm.perplexity_filter import perplexity_verdicts, with_language_thresholds
-from sparkmine.llm.queries import load_table
+from sparkmine.llm.perplexity_filter import Quantiles, best_quantiles, perplexity_verdicts, with_language_thresholds
+from sparkmine.llm.queries import load_table, perplexity_quality
 from tests.llm.corpus import COLUMNS, events, odd_documents
 from tests.support import assert_rows, rows_of
 
+SCORES = "doc_id", "n_tokens", "log10_probability"
 
-def textbook_model(texts, order):
-    """The recursive definition of the model's probabilities, and its vocabulary."""
+
+def adjusted_counts(texts, order):
     counts = {order: Counter(ngram for text in texts for ngram in events(text, order))}
     for size in range(order - 1, 0, -1):
         counts[size] = Counter(ngram[1:] for ngram in counts[size + 1])
-    taken = {size: (0, *discounts(Counter(own.values()))) for size, own in counts.items()}
+    return counts
+
+
+def textbook_model(counts, taken):
+    """The recursive definition of the model's probabilities."""
     totals, freed = Counter(), Counter()
     for size, own in counts.items():
         for ngram, count in own.items():
@@ -30,44 +35,76 @@ def textbook_model(texts, order):
             return lower
         return (count - taken[len(ngram)][min(count, 3)] + freed[context] * lower) / totals[context]
 
-    return probability, [word for (word,) in counts[1]]
+    return probability
 
 
-def test_discounts_follow_the_counts_of_counts():
-    assert discounts({1: 100, 2: 50, 3: 20, 4: 10}) == pytest.approx((0.5, 1.4, 2.0))
-    assert discounts({1: 5}) == discounts({1: 10, 2: 1, 3: 50, 4: 1}) == FALLBACK_DISCOUNTS
+def textbook_scores(rows, training, order):
+    """Each row's score under a model of the training texts other than its own."""
+    counts = adjusted_counts(training, order)
+    taken = {size: (0, *discounts(Counter(own.values()))) for size, own in counts.items()}
+    whole = textbook_model(counts, taken)
+    assert sum(whole((*["a"] * (order - 1), *word)) for word in [*counts[1], ["unknown"]]) == pytest.approx(1)
+    for doc_id, text, *_ in rows:
+        model = textbook_model(adjusted_counts(training - {text}, order), taken) if text in training else whole
+        yield doc_id, len(events(text, order)), sum(map(math.log10, map(model, events(text, order))))
 
 
-def test_joined_weights_give_the_textbook_probabilities_however_much_is_broadcast(cluttered):
+def test_joined_counts_give_the_textbook_probabilities_however_they_are_sharded(cluttered):
     rows = odd_documents()
-    probability, vocabulary = textbook_model([text for _, text, *_ in rows[1::2]], 3)
-    assert sum(probability(("a", "a", word)) for word in [*vocabulary, "unknown"]) == pytest.approx(1)
-    own_events = [(doc_id, events(text, 3)) for doc_id, text, *_ in rows]
-    expected = [(doc_id, len(own), sum(map(math.log10, map(probability, own)))) for doc_id, own in own_events]
+    model = KneserNey.train(cluttered(rows[1::2]))
+    scores = model.score(cluttered(rows)).select(*SCORES)
+    assert_rows(scores, textbook_scores(rows, {text for _, text, *_ in rows[1::2]}, 3))
+    finely = model.score(cluttered(rows), block_bytes=3000, shard_ngrams=900, tokens_per_task=3000)
+    assert rows_of(finely, *SCORES) == rows_of(scores)
+
+
+def test_every_odd_row_gets_a_verdict_from_the_other_trusted_texts(frame, cluttered):
+    rows, trusted = odd_documents(), [7, 7, 8, 13, 20, 40, 41, 999, None]
+    verdicts = perplexity_verdicts(cluttered(rows), frame("doc_id bigint", zip(trusted)), order=2)
+    training = {text for doc_id, text, *_ in rows if doc_id is not None and doc_id in trusted}
+    assert_rows(verdicts.select(*SCORES), textbook_scores(rows, training, 2))
+    assert verdicts.where("kept IS DISTINCT FROM (perplexity BETWEEN min_perplexity AND max_perplexity)").isEmpty()
 
-    model, columns = KneserNey.train(cluttered(rows[1::2])), ("doc_id", "n_tokens", "log10_probability")
-    joined, mixed = (model.score(cluttered(rows), max_broadcast_ngrams=limit).select(*columns) for limit in (0, 2000))
-    assert_rows(joined, expected, 1e-6)
-    assert rows_of(mixed) == rows_of(joined)
 
+def test_discounts_follow_the_counts_of_counts():
+    assert discounts({1: 100, 2: 50, 3: 20, 4: 10}) == pytest.approx((0.5, 1.4, 2.0))
+    assert discounts({1: 5}) == discounts({1: 10, 2: 1, 3: 50, 4: 1}) == FALLBACK_DISCOUNTS
 
-def test_each_language_has_its_own_threshold_and_ties_stay(frame):
+
+def test_each_language_has_its_own_thresholds_and_ties_stay(frame):
     perplexities = {"en": [1, 2, 3, 4], "de": [100, 200, 300, 400], None: [5, 5, 5, 5], "fr": [9999]}
     rows = [(lang, float(value)) for lang, values in perplexities.items() for value in values]
-    judged = with_language_thresholds(frame("lang string, perplexity double", rows), 0.75)
+    judged = with_language_thresholds(frame("lang string, perplexity double", rows), Quantiles(0.25, 0.75))
     assert judged.count() == len(rows)
-    assert rows_of(judged.where("NOT kept"), "lang", "perplexity") == [("de", 400), ("en", 4)]
+    assert rows_of(judged.where("NOT kept"), "lang", "perplexity") == [("de", 100), ("de", 400), ("en", 1), ("en", 4)]
+
+
+def test_labels_choose_the_widest_quantiles_that_leave_the_junk_out(spark):
+    scores = spark.range(1, 9).selectExpr("id AS doc_id", "'en' AS lang", "double(id) AS perplexity")
+    good, bad = scores.where("doc_id IN (3, 5)"), scores.where("doc_id IN (1, 7, 8)")
+    assert best_quantiles(scores, good, bad) == (0.125, 0.87)
+    assert best_quantiles(scores, good, bad.limit(0)) is None
 
 
 def test_documents_outside_training_are_mostly_judged_like_their_labels(spark, sample_folder):
-    labels = load_table(spark, sample_folder, "labels")
-    trusted, documents = labels.where("quality = 1 AND doc_id % 2 = 0"), load_table(spark, sample_folder, "documents")
-    verdicts = perplexity_verdicts(documents, trusted, max_training_documents=150)
-    unseen = verdicts.join(labels.subtract(trusted), "doc_id").toPandas()
-    kept = unseen.groupby("quality").kept.mean()
+    labels, documents = (load_table(spark, sample_folder, name) for name in ("labels", "documents"))
+    known = labels.where("doc_id % 2 = 0")
+    trusted, junk = known.where("quality = 1"), known.where("quality = 0")
+    verdicts = perplexity_verdicts(documents, trusted, junk, max_training_documents=150)
+    kept = verdicts.join(labels.subtract(known), "doc_id").toPandas().groupby("quality").kept.mean()
     assert kept[1] > 0.95 and kept[0] < 0.6
 
 
-def test_an_empty_table_has_no_verdicts(frame):
-    verdicts = perplexity_verdicts(frame(COLUMNS, []), frame("doc_id bigint", [(None,), (1,), (1,)]), order=2)
+def test_trusted_documents_are_no_less_surprising_than_unlabelled_ones(spark, sample_folder):
+    labels = load_table(spark, sample_folder, "labels")
+    scores = perplexity_quality(spark, sample_folder).join(labels, "doc_id", "left").where("lang = 'en'").toPandas()
+    trusted, unlabelled = scores.perplexity[scores.quality == 1], scores.perplexity[scores.quality.isna()]
+    assert trusted.median() == pytest.approx(unlabelled.median(), rel=0.25)
+
+
+def test_an_empty_table_has_no_verdicts_and_without_trusted_texts_all_stay(frame):
+    ids = frame("doc_id bigint", [(None,), (1,), (1,)])
+    verdicts = perplexity_verdicts(frame(COLUMNS, []), ids, ids, order=2)
     assert verdicts.isEmpty() and "kept" in verdicts.columns
+    alone = perplexity_verdicts(frame(COLUMNS, [(2, "some words", "en", "web")]), ids, order=2)
+    assert rows_of(alone, "perplexity", "kept") == [(1, True)]
