@@ -27,9 +27,12 @@ _RECEIPT = "arrival_day int, rows bigint"
 
 
 def click_store(spark: SparkSession, path: str) -> UpsertTable:
-    """The table of distinct clicks. Each version is the last arrival day that it includes."""
+    """The table of distinct clicks. Each version is the last arrival day that it includes.
+
+    Files are ranges of days, so a delivery meets only the clicks of the days that it has rows for.
+    """
     schema = f"{CLICK_SCHEMA}, first_arrival_day int, last_arrival_day int, copies bigint"
-    return UpsertTable(spark, path, schema, CLICK_KEY)
+    return UpsertTable(spark, path, schema, [*CLICK_ORDER, "user_id"])
 
 
 def merged_days(store: UpsertTable) -> dict[int, int]:

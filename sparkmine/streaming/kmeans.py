@@ -8,6 +8,7 @@ from sparkmine.clustering.online_kmeans import BUFFERED_POINTS, absorb_points
 from sparkmine.functions.arrays import assemble, unpack
 from sparkmine.plans.specimens import POSITION, with_finite
 from sparkmine.sources.tables import SCHEMAS
+from sparkmine.sources.upsert_table import ROWS_PER_FILE
 from sparkmine.streaming.sink import TableStream
 
 _KEYS = ("site_id", "centroid")
@@ -15,20 +16,27 @@ _SCHEMA = "site_id bigint, centroid int, x double, y double, n bigint"
 
 
 def site_centroid_stream(
-    spark: SparkSession, source: str, output: str, k: int = 3, buffered_points: int = BUFFERED_POINTS
+    spark: SparkSession,
+    source: str,
+    output: str,
+    k: int = 3,
+    buffered_points: int = BUFFERED_POINTS,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> TableStream:
     """Upsert the centroids of each site's positions as files of specimens arrive.
 
     A batch takes all files that have arrived, however large, since the files of one delivery have no order
     among themselves. Its points apply in id order, and late ones when they arrive. The stored table
-    is the only state, so it always agrees with the batches that were applied.
+    is the only state, so it always agrees with the batches that were applied. A batch reads only those of its
+    files that hold the batch's sites.
     """
 
     def changed_centroids(points: DataFrame) -> DataFrame:
-        known = stream.table.read().select(*_KEYS, assemble(POSITION).alias("position"), "n")
+        stored = stream.table.read(matching=points.select("site_id").distinct())
+        known = stored.select(*_KEYS, assemble(POSITION).alias("position"), "n")
         changed = absorb_points(points, known, "site_id", "specimen_id", k, buffered_points)
         return changed.select(*_KEYS, *unpack("position", POSITION), "n")
 
     arrivals = with_finite(spark.readStream.schema(SCHEMAS["specimens"]).parquet(source), POSITION)
-    stream = TableStream(arrivals, output, _KEYS, _SCHEMA, changed_centroids)
+    stream = TableStream(arrivals, output, _KEYS, _SCHEMA, changed_centroids, rows_per_file)
     return stream

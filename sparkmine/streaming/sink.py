@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from sparkmine.runtime import temporary_storage
 from sparkmine.sources.tables import SCHEMAS
-from sparkmine.sources.upsert_table import UpsertTable
+from sparkmine.sources.upsert_table import ROWS_PER_FILE, UpsertTable
 
 MAX_BYTES_PER_BATCH = 16 << 30
 BATCHES_PER_SNAPSHOT = 20
@@ -35,12 +35,13 @@ class TableStream:
     keys: Sequence[str]
     schema: str | StructType | None = None
     convert: Callable[[DataFrame], DataFrame] | None = None
+    rows_per_file: int = ROWS_PER_FILE
 
     @property
     def table(self) -> UpsertTable:
         """The stored table."""
         schema = self.schema or self.changes.schema
-        return UpsertTable(self.changes.sparkSession, f"{self.output}/table", schema, self.keys)
+        return UpsertTable(self.changes.sparkSession, f"{self.output}/table", schema, self.keys, self.rows_per_file)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         if number in self.table.versions():
@@ -60,3 +61,15 @@ class TableStream:
         """Process all files that have arrived, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
         return self.table.read()
+
+
+class PolledTableStream(TableStream):
+    """A ``TableStream`` over a Python source, for which Spark's ``availableNow`` trigger runs only one batch."""
+
+    def catch_up(self) -> DataFrame:
+        query = self.start(processingTime="0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return self.table.read()
