@@ -63,6 +63,7 @@ def test_picture_scoring(run, odd_folder, capsys, job, options):
 def test_a_folder_is_listed_with_the_names_that_spark_hides(spark, run):
     picture = png(odd_pictures()[20])
     readable = dict.fromkeys(["a.png", "_DSC0001.png", ".b [1] 5%+é.jpg", "_raw/deep/c.png"], picture)
+    readable |= dict.fromkeys(["shot 10:22:07.png", "at 9:30/e.png"], picture)
     others = {"_cut.png": picture[:-9], ".empty.jpeg": b"", "_notes.txt": b"text", "d.PNG": picture}
     listed = rows_of(spark.read.parquet(run("list-pictures", readable | others)))
     expected = [(name, len(picture), "ok", 32, 32) for name in readable]
@@ -77,7 +78,7 @@ def test_only_a_folder_can_be_listed(run):
 
 
 def test_testing_an_image_classifier_needs_training_first(spark, run):
-    files = {f"{subset}/batch.bin": bytes(3073) * 2 for subset in ("train", "test")}
+    files = dict.fromkeys(["train/batch.bin", "train/at 9:30.bin", "test/_b.bin", "test/.c.bin"], bytes(3073))
     with pytest.raises(FileNotFoundError, match="no checkpoint"):
         run("train-images", files, "--test-only")
     run("train-images", files, "--epochs", "1", "--learning-rate", "0.01")

@@ -8,6 +8,7 @@ import numpy as np
 from sparkmine.plans.click_features_sql import CLICKER_PROFILES
 from sparkmine.plans.images import load_stored_network, score_pictures
 from sparkmine.runtime import shared_root
+from sparkmine.sources import upsert_table
 from sparkmine.sources.filesystem import glob
 from sparkmine.sources.images import scan_pictures
 from sparkmine.sources.tables import SCHEMAS, read_table
@@ -72,16 +73,36 @@ def test_centroids_survive_restarts_whatever_the_order_of_a_deliverys_files(spar
     )
 
 
+def test_a_batch_of_one_site_in_a_hundred_reads_a_like_share_of_the_state(spark, tmp_path, monkeypatch):
+    (source, output), scanned, choose = folders(tmp_path), [], upsert_table.files_holding
+
+    def deliver(sites, first_id, x):
+        nulls = [f"double(NULL) AS m{index}" for index in range(4)]
+        columns = f"id + {first_id} AS specimen_id", "id AS site_id", f"{x}D AS x", "double(id) AS y", *nulls
+        spark.range(*sites).selectExpr(*columns).write.mode("append").parquet(source)
+        return site_centroid_stream(spark, source, output, k=1, rows_per_file=50).catch_up()
+
+    deliver((0, 5000), 0, x=1)
+    monkeypatch.setattr(upsert_table, "files_holding", lambda *given: scanned.extend(choose(*given)) or scanned)
+    table = deliver((2000, 2050), 5000, x=3)
+    assert 50 <= sum(file.rows for file in scanned) <= 150
+    assert_rows(table, [(site, 0, 1 + again, site, 1 + again) for site in range(5000) for again in [site // 50 == 40]])
+
+
 def test_each_picture_is_scored_exactly_once_and_leaves_no_scratch_files(spark, odd_folder, tmp_path):
     (source, output), weights = folders(tmp_path), read_table(spark, odd_folder, "model_weights")
     settings, scratch = spark.conf.getAll, glob(spark, shared_root(spark), "*")
+    names = ["{0} [{1}] 5%.png", "_DSC{0}{1}.png", ".{0}{1}.jpg", "shot 10:{0}:0{1}.png", "_raw/{0}{1}.png"]
+    (tmp_path / "in/_raw").mkdir()
     for batch in range(2):
-        for key, pixels in odd_pictures().items():
-            (tmp_path / f"in/{key} [{batch}] 5%.png").write_bytes(png(pixels))
+        for name, (key, pixels) in zip(names, odd_pictures().items(), strict=True):
+            (tmp_path / "in" / name.format(key, batch)).write_bytes(png(pixels))
         (tmp_path / f"in/broken{batch}.jpg").write_bytes(b"not a picture")
-        table = picture_score_stream(source, weights, output).catch_up()
-        forget_commit(tmp_path, batch)
+        (tmp_path / "in/slow upload.png").write_bytes(png(pixels)[: None if batch else 40])
+        stream = picture_score_stream(source, weights, output, files_per_batch=4)
+        table = stream.catch_up()
+        forget_commit(tmp_path, stream.table.versions()[-1])
     assert glob(spark, shared_root(spark), "*") == scratch
     at_once = score_pictures(scan_pictures(spark, source), "path", load_stored_network(weights))
-    assert table.count() == 10 and spark.conf.getAll == settings
+    assert spark.read.parquet(f"{output}/table/changes").count() == 11 and spark.conf.getAll == settings
     assert rows_of(table, "path", "predicted", "class_name") == rows_of(at_once, "path", "predicted", "class_name")
