@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ BLOCK_BYTES = 4 << 20
 SHARD_NGRAMS = 1 << 19
 # A shard is copied to one more task for each so many tokens that ask it.
 TOKENS_PER_TASK = 1 << 23
+# Blocks take turns in up to this many waves, so that only one wave's requests and replies are on disk at a time.
+WAVES = 4
 # The discounts of an order that has too few n-grams to estimate its own.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # An n-gram's own count; then the summed counts of those that continue it, and how many have 1, 2 and more.
@@ -160,6 +163,25 @@ class _BlockScorer:
         yield rows.append_column("log10_probability", pa.array(scores))
 
 
+def _waves(blocks: DataFrame) -> list[DataFrame]:
+    """Runs of consecutive blocks, which lie in files of their own. Each has about a block per core, or more."""
+    count = min(WAVES, math.ceil(blocks.count() / parallelism(blocks.sparkSession))) or 1
+    ends = blocks.agg(F.percentile_approx("block", [(wave + 1) / count for wave in range(count)])).first()[0] or [0]
+    return [blocks.where(F.col("block").between(low + 1, high)) for low, high in pairwise([-1, *ends[:-1], 2**63 - 1])]
+
+
+def _replies(blocks: DataFrame, shards: DataFrame, scorer: _BlockScorer, tokens_per_task: int) -> DataFrame:
+    """Join the blocks' requests to the packed shards. A task holds one shard, and streams its share of requests."""
+    tokens = blocks.selectExpr("inline(rows)").selectExpr("coalesce(sum(n_words + 1), 0)").first()[0]
+    copies = math.ceil(max(tokens / tokens_per_task / scorer.shards, 1))
+    requests = block_requests(blocks, scorer.request, "shard bigint, keys array<bigint>")
+    asking = requests.withColumn("copy", F.expr(f"pmod(hash(block), {copies})"))
+    both = union_all([shards.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")), asking])
+    dealt = both.repartitionById(scorer.shards * copies, F.expr(f"int(shard * {copies} + copy)"))
+    schema = "block bigint, shard bigint, counts binary"
+    return store(dealt.sortWithinPartitions("shard", "block").mapInArrow(_answer, schema))
+
+
 @dataclass(frozen=True)
 class KneserNey:
     """A trained model: ``counts`` by ``ngram``, the ``discounts`` by size and count, and its texts' hashes."""
@@ -195,25 +217,11 @@ class KneserNey:
         """Remove the model's tables."""
         release(self.counts, self.training_texts)
 
-    def _replies(self, blocks: DataFrame, scorer: _BlockScorer, tokens_per_task: int) -> DataFrame:
-        """Join the blocks' requests to the shards. A task holds one shard, and streams its share of the requests."""
-        tokens = blocks.selectExpr("inline(rows)").selectExpr("coalesce(sum(n_words + 1), 0)").first()[0]
-        tasks = max(tokens / tokens_per_task, parallelism(blocks.sparkSession))
-        copies = math.ceil(tasks / scorer.shards)
-
-        shard = F.expr(f"shiftright((shiftright(ngram, 32) + {1 << 31}) * {scorer.shards}, 32)")
+    def _packed(self, shards: int) -> DataFrame:
+        """One row per shard, with its sorted ``keys`` and their ``counts``. The shard is that of ``shard_of``."""
+        shard = F.expr(f"shiftright((shiftright(ngram, 32) + {1 << 31}) * {shards}, 32)")
         by_shard = spread_by(self.counts.withColumn("shard", shard), "shard").groupBy("shard")
-        packed = by_shard.applyInArrow(_pack_shard, "shard bigint, keys array<bigint>, counts binary")
-        requests = block_requests(blocks, scorer.request, "shard bigint, keys array<bigint>")
-        both = union_all(
-            [
-                packed.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")),
-                requests.withColumn("copy", F.expr(f"pmod(hash(block), {copies})")),
-            ]
-        )
-        dealt = both.repartitionById(scorer.shards * copies, F.expr(f"int(shard * {copies} + copy)"))
-        schema = "block bigint, shard bigint, counts binary"
-        return store(dealt.sortWithinPartitions("shard", "block").mapInArrow(_answer, schema))
+        return store(by_shard.applyInArrow(_pack_shard, "shard bigint, keys array<bigint>, counts binary"))
 
     def score(
         self,
@@ -233,12 +241,15 @@ class KneserNey:
         blocks = store_blocks(marked.fillna(False, ["trained"]), spaced_words, block_bytes)
         shards = max(math.ceil(self.counts.count() / shard_ngrams), 1)
         scorer = _BlockScorer(self.discounts, KeyFilter(self.counts, "ngram"), shards)
-        replies = self._replies(blocks, scorer, tokens_per_task)
+        packed, scores = self._packed(shards), []
 
         kept = rows.drop("text").schema
         schema = f"{kept.toNullable().toDDL()}, trained boolean, n_words bigint, log10_probability double"
         measures = "n_words + 1 AS n_tokens", "log10_probability", "pow(10, -log10_probability / n_tokens) perplexity"
-        scores = store(join_replies(blocks, replies, scorer.score, schema).selectExpr(*kept.names, *measures))
-        release(blocks, replies)
+        for wave in _waves(blocks):
+            replies = _replies(wave, packed, scorer, tokens_per_task)
+            scores.append(store(join_replies(wave, replies, scorer.score, schema).selectExpr(*kept.names, *measures)))
+            release(replies)
+        release(blocks, packed)
         scorer.known.release()
-        return scores
+        return union_all(scores)
