@@ -11,6 +11,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,14 +79,33 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _write_table(compute(), path)
 
 
-def materialize_bucketed(frame: DataFrame, key: str) -> DataFrame:
+def bucket_count(spark: SparkSession, wanted: int) -> int:
+    """``wanted``, or the most buckets that a table may have."""
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def with_even_key(rows: DataFrame, number: str, count: int, key: str) -> DataFrame:
+    """Add a ``key`` for each ``number`` below ``count``, such that they fill ``bucket_count`` buckets in turn.
+
+    Spark hashes a bucket's key, which would leave a third of the buckets empty and give others several numbers.
+    """
+    buckets = bucket_count(rows.sparkSession, count)
+    bucket = f"pmod(hash(id), {buckets})"
+    turn = f"row_number() OVER (PARTITION BY {bucket} ORDER BY id) - 1"
+    tried = rows.sparkSession.range(2 * count + 20 * buckets)
+    keys = tried.selectExpr(f"({turn}) * {buckets} + {bucket} AS {number}", f"id AS {key}").where(f"{number} < {count}")
+    return rows.join(keys, number, "left").withColumn(key, F.expr(f"coalesce({key}, -1 - {number})"))
+
+
+def materialize_bucketed(frame: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
     """Like ``materialize``, but in buckets: joining or grouping the result by ``key`` does not shuffle it.
 
-    Each task writes a file per bucket that it has rows for, so this suits few, large rows.
+    Each task writes a file per bucket that it has rows for, so this suits few, large rows, or rows that
+    are already partitioned like the buckets.
     """
     spark = frame.sparkSession
     path, name = _new_folder(spark), f"sparkmine_{uuid.uuid4().hex}"
-    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    buckets = bucket_count(spark, buckets or shuffle_partitions(spark))
     frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
     # Only a catalog can tell a scan about buckets. The scan keeps them once the entry is gone.
     table = spark.table(name)
