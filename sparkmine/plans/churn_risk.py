@@ -2,78 +2,60 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.functions.arrays import matrix_udf
-from sparkmine.learning.binary_models import Fit
-from sparkmine.learning.shards import Shards
-from sparkmine.operators.encoders import impute_by_role, scaling_moments
+from sparkmine.learning.binary_models import DeepFm
+from sparkmine.learning.model_store import FitJob, SavedModel, fit_and_save
 from sparkmine.operators.joins import attach_labels
 from sparkmine.operators.ordering import with_position
-from sparkmine.plans.churn import FEATURE_SETS, INTERVALS, MODELS
-from sparkmine.runtime import materialize, scratch_folder, small_frame
-from sparkmine.sources.checkpoints import Checkpoint, CheckpointFolder
+from sparkmine.plans.churn import FEATURE_SETS, INTERVALS, churn_preparation, churn_settings
+from sparkmine.runtime import materialize, release, scratch_folder, small_frame
 from sparkmine.sources.tables import read_table, stage_table
 
 # The richest feature set that does not depend on a fold.
 FEATURE_SET = "diff"
 FEATURES = (*INTERVALS, *FEATURE_SETS[FEATURE_SET])
-# The models that need no dev rows and are a few tensors.
-RISK_MODELS = ("logistic", "boosted_trees", "kernel_svm", "mlp")
+# A model that stops early watches one in this many labelled users instead of training on them.
+WATCH_ONE_IN = 10
 
 _RANKED = "user_id bigint, label int, score double, prediction int, risk_rank bigint"
 
 
 def _users(features: DataFrame) -> DataFrame:
-    own = features.where((F.col("feature_set") == FEATURE_SET) & (F.col("fold") == 0))
-    return impute_by_role(own.select("user_id", *FEATURES), dense=FEATURES)
+    return features.where((F.col("feature_set") == FEATURE_SET) & (F.col("fold") == 0)).select("user_id", *FEATURES)
 
 
-def _scaled(scaling: np.ndarray) -> Column:
-    return F.array(*((F.col(name) - mean) / deviation for name, (mean, deviation) in zip(FEATURES, scaling.tolist())))
-
-
-def fit_risk_model(features: DataFrame, labels: DataFrame, path: str, model: str = "logistic") -> bool:
-    """Fit ``model`` to all labelled users and save it with its scaling. Returns False if they lack a class."""
-    if model not in RISK_MODELS:
-        raise ValueError(f"unknown model {model!r}; choose from {list(RISK_MODELS)}")
-    training, settings = attach_labels(_users(features), labels, "user_id"), MODELS[model][FEATURE_SET]
-    moments, both_classes = training.agg(scaling_moments(FEATURES), F.min("label") < F.max("label")).first()
-    if not both_classes:
-        return False
-    scaling = np.reshape(moments, (-1, 2))
-    examples = training.withColumn("features", _scaled(scaling).cast("array<float>")).selectExpr(
-        "0 AS dataset", "xxhash64(user_id) AS key", "0 AS part", "label", "features"
-    )
-    with Shards.dealt(examples, 4 * len(FEATURES) + 16) as shards:
-        (fitted,) = settings.fit_all(shards, {0: Fit(settings, len(FEATURES))}).values()
-    tensors = {"scaling": scaling} | {f"{model}.{name}": values for name, values in fitted.tensors.items()}
-    CheckpointFolder(features.sparkSession, path).save(Checkpoint(tensors, len(fitted.history), float("nan")))
-    return True
+def fit_risk_model(
+    features: DataFrame, labels: DataFrame, path: str, model: str = "logistic", changes: Mapping | None = None
+) -> bool:
+    """Fit and save ``model``, with ``changes`` to its usual settings. False if the labelled users lack a class."""
+    settings = churn_settings(model, FEATURE_SET, changes)
+    training, coded = materialize(attach_labels(_users(features), labels, "user_id")), isinstance(settings, DeepFm)
+    if both_classes := bool(training.agg(F.min("label") < F.max("label")).first()[0]):
+        watched = f"int({coded} AND pmod(hash(user_id), {WATCH_ONE_IN}) = 0)"
+        rows = training.withColumns({"key": F.xxhash64("user_id"), "part": F.expr(watched)})
+        job = FitJob(settings, churn_preparation(training, FEATURE_SET, coded), rows, path)
+        fit_and_save(features.sparkSession, [job])
+    release(training)
+    return both_classes
 
 
 def score_risk(features: DataFrame, path: str) -> DataFrame:
     """Each user's ``score``, ``prediction`` and ``risk_rank`` under the model last saved at ``path``."""
-    saved = CheckpointFolder(features.sparkSession, path).load().tensors
-    scaling, (model,) = saved.pop("scaling"), {name.partition(".")[0] for name in saved}
-    settings, tensors = MODELS[model][FEATURE_SET], {name.partition(".")[2]: saved[name] for name in saved}
-    score = matrix_udf(partial(settings.scores, tensors), "double")(_scaled(scaling))
-    scored = materialize(_users(features).select("user_id", score.alias("score")))
-    return with_position(scored, [F.desc("score"), "user_id"], "place").selectExpr(
-        "user_id", "score", f"int(score > {settings.threshold}) AS prediction", "place + 1 AS risk_rank"
-    )
+    scored = materialize(SavedModel.load(features.sparkSession, path).score(_users(features)))
+    ranked = with_position(scored, [F.desc("score"), "user_id"], "place")
+    return ranked.selectExpr("user_id", "score", "prediction", "place + 1 AS risk_rank")
 
 
 def churn_risk_scoring(
-    spark: SparkSession, folder: str, output: str | None = None, model: str = "logistic"
+    spark: SparkSession, folder: str, output: str | None = None, model: str = "logistic", changes: Mapping | None = None
 ) -> DataFrame:
     """Save a churn model as ``output/model``, and store all users ranked by their risk as ``output/scores``."""
     features, labels = (read_table(spark, folder, name) for name in ("churn_features", "churn_labels"))
     output, ranked = output or scratch_folder(spark, "churn-risk"), small_frame(spark, [], _RANKED)
-    if fit_risk_model(features, labels, f"{output}/model", model):
+    if fit_risk_model(features, labels, f"{output}/model", model, changes):
         ranked = score_risk(features, f"{output}/model").join(labels, "user_id", "left").select(*ranked.columns)
     return stage_table(ranked, f"{output}/scores")
