@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmine.clustering.linkage import LINKAGES
+from sparkmine.clustering.metrics import METRICS
+from sparkmine.clustering.stored_trees import cluster_table, cut_stored_tree
 from sparkmine.plans import (
     churn,
     churn_risk,
+    churn_selection,
     click_updates,
     clicks,
     demographics,
     image_training,
     images,
+    new_users,
     predictions,
     specimens,
     training_logs,
@@ -68,6 +74,18 @@ def _learn_and_predict(spark: SparkSession, options: Options) -> DataFrame:
     return demographics.demographics_from_learned_embeddings(spark, options.source, options.output, _training(options))
 
 
+def _fit_user_model(spark: SparkSession, options: Options) -> None:
+    """Fit one age and gender model to all labelled users of a folder of tables, and save it with all that it needs."""
+    inputs, settings = clicks.ClickInputs.from_tables(spark, options.source), _training(options)
+    users, vectors = inputs.roster(settings.fold_count), read_table(spark, options.source, "token_vectors")
+    new_users.fit_user_model(inputs.clean_clicks(), users.where("labelled"), vectors, options.output, settings)
+
+
+def _score_users(spark: SparkSession, options: Options) -> DataFrame:
+    """Predict the age and gender of the users in clicks.csv, from ads.csv and a saved model alone."""
+    return new_users.score_new_users(spark, options.source, options.saved, options.output)
+
+
 def _ensemble(spark: SparkSession, options: Options) -> DataFrame:
     """Average a folder of prediction files into a submission."""
     return predictions.write_submission(scan_predictions(spark, options.source), options.output)
@@ -89,15 +107,22 @@ def _refresh_users(spark: SparkSession, options: Options) -> DataFrame:
 def _churn(spark: SparkSession, options: Options) -> DataFrame:
     """Cross-validate churn models on a folder of feature files."""
     inputs = churn.ChurnInputs.from_csv(spark, options.source)
-    return churn.compare_models(
-        inputs, options.output, options.models, options.feature_sets, redo=options.redo, append=options.append
-    )
+    switches = {"redo": options.redo, "append": options.append, "changes": options.settings}
+    return churn.compare_models(inputs, options.output, options.models, options.feature_sets, **switches)
+
+
+def _churn_select(spark: SparkSession, options: Options) -> DataFrame:
+    """Cross-validate and save candidate churn models, or score users with the one that an earlier run chose."""
+    if options.saved is not None:
+        return stage_table(churn_selection.score_with_chosen(spark, options.source, options.saved), options.output)
+    inputs = churn.ChurnInputs.from_tables(spark, options.source)
+    return churn_selection.select_model(inputs, options.feature_set, options.candidates, options.output)
 
 
 def _churn_risk(spark: SparkSession, options: Options) -> DataFrame:
     """Rank all users by their risk of leaving, with a new model or a saved one."""
     if options.saved is None:
-        return churn_risk.churn_risk_scoring(spark, options.source, options.output, options.model)
+        return churn_risk.churn_risk_scoring(spark, options.source, options.output, options.model, options.settings)
     ranked = churn_risk.score_risk(read_table(spark, options.source, "churn_features"), options.saved)
     return stage_table(ranked, f"{options.output}/scores")
 
@@ -108,6 +133,19 @@ def _dbscan(spark: SparkSession, options: Options) -> DataFrame:
     return stage_table(labelled, options.output)
 
 
+def _tree(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the exact merge tree of a Parquet table of vectors, and cut it into clusters."""
+    rows = spark.read.parquet(options.source).withColumnRenamed(options.vector_column, "features")
+    choices = options.metric, options.linkage, options.clusters
+    found = cluster_table(rows, options.id_column, *choices, f"{options.output}/tree")
+    return stage_table(found, f"{options.output}/clusters")
+
+
+def _cut_tree(spark: SparkSession, options: Options) -> DataFrame:
+    """Cut a stored merge tree into another number of clusters."""
+    return stage_table(cut_stored_tree(spark, options.source, options.clusters), options.output)
+
+
 def _loss_points(spark: SparkSession, options: Options) -> DataFrame:
     """Parse a folder of EXPERIMENT/RUN.log files into a table of loss points."""
     return training_logs.write_loss_points(scan_run_files(spark, options.source), options.output)
@@ -166,9 +204,11 @@ def build_parser() -> argparse.ArgumentParser:
         command(job)
     command(_query)("--name", required=True, choices=sorted(QUERIES))
     command(_refresh_users)("--through-day", type=int, required=True)
+    command(_cut_tree)("--clusters", type=int, required=True)
+    command(_score_users)("--saved", required=True, help="the output of fit-user-model")
     command(_score_pictures)("--tables", required=True, help="the folder with the model_weights table")
 
-    training = {job: command(job) for job in (_demographics, _train_folds, _learn_and_predict)}
+    training = {job: command(job) for job in (_demographics, _train_folds, _learn_and_predict, _fit_user_model)}
     for option in training.values():
         for setting in fields(demographics.Training):
             option(f"--{setting.name.replace('_', '-')}", type=type(setting.default), default=setting.default)
@@ -177,15 +217,30 @@ def build_parser() -> argparse.ArgumentParser:
     training[_train_folds]("--folds", type=int, nargs="+", default=(), help="the folds to train; by default all")
 
     option = command(_churn_risk)
-    option("--model", choices=churn_risk.RISK_MODELS, default=churn_risk.RISK_MODELS[0])
+    option("--model", choices=churn.MODELS, default="logistic")
+    option("--settings", type=json.loads, help='changes to the usual settings, such as {"trees": 200}')
     option("--saved", help="the model folder of an earlier run; no labels are needed then")
 
     option = command(_churn)
     option("--models", nargs="+", choices=churn.MODELS, default=list(churn.MODELS))
     option("--feature-sets", nargs="+", choices=churn.FEATURE_SETS, default=list(churn.FEATURE_SETS))
+    option("--settings", type=json.loads, help='changes by model, such as {"mlp": {"hidden": 32}}')
     option("--redo", action="store_true", help="fit again what is already finished")
     option("--append", action="store_true", help="keep these models' earlier metrics")
 
+    option = command(_churn_select)
+    usual = [(model, {}) for model in churn.MODELS]
+    option("--candidates", type=json.loads, default=usual, help='such as [["mlp", {"hidden": 32}], ["logistic", {}]]')
+    option("--feature-set", choices=churn.FEATURE_SETS, default="diff")
+    option("--saved", help="the output of an earlier run, whose chosen models then score all users")
+
+    option = command(_tree)
+    option("--metric", choices=METRICS, default="euclidean")
+    option("--linkage", choices=LINKAGES, default="ward")
+    option("--clusters", type=int, required=True)
+    option("--id-column", default="id")
+    option("--vector-column", default="features")
+
     option = command(_dbscan)
     option("--eps", type=float, default=specimens.RADIUS)
     option("--min-points", type=int, default=2)

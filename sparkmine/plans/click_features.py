@@ -51,6 +51,7 @@ SEQUENCE_FIELDS = (
     "click_times",
 )
 ENCODED_FIELDS = ("creative_id", "ad_id", "product_id", "advertiser_id", "industry")
+NUMERIC_FIELDS = ("time", "click_times")
 COUNTED_FIELDS = ("ad_id", "creative_id", "advertiser_id", "industry", "product_id", "time")
 
 PROFILE = (
@@ -93,6 +94,13 @@ def feature_table(log: KeyedRows, roster: DataFrame, folds: int = FOLDS) -> Data
     return attach_features(activity_profile(roster.select("user_id"), log), mix, ["user_id"], MISSING)
 
 
+def audience_vectors(clicks: DataFrame, roster: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """The standardised out-of-fold audience ``vector`` of each ``field``, ``token`` and ``fold`` of clean clicks."""
+    labelled = with_indicators(with_user_folds(clicks, roster))
+    vectors = target_encoding.oof_value_vectors(labelled, ENCODED_FIELDS, INDICATORS, folds)
+    return vectors.selectExpr("field", "string(value) AS token", "fold", "vector")
+
+
 def leading_clicks(log: KeyedRows, users: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """The first ``length`` clicks of the given users, with their ``position`` and the users' columns."""
     first = log.per_key(lambda rows: first_rows(rows.distinct(), ["user_id"], CLICK_ORDER, length))
@@ -181,6 +189,26 @@ def padded_model_inputs(spark: SparkSession, folder: str, output: str | None = N
     return _as_text(stored.drop("matrix"), ["mask", *(f"ids_{field}" for field in SEQUENCE_FIELDS)])
 
 
+def padded_audience_inputs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the second block of model inputs: per click, five audience vectors and then the raw day and click count.
+
+    Every user gets a padded ``matrix`` and its ``mask``. Returns the kept positions as read back, one row per field.
+    """
+    clicks, roster = ClickInputs.from_tables(spark, folder).stored_clicks_and_roster()
+    leading = materialize(leading_clicks(KeyedRows.of(clicks, "user_id"), roster.select("user_id", "fold")))
+    vectors, width = audience_vectors(clicks, roster), len(INDICATORS)
+    padded = pad_sequences(roster, leading, "user_id", ENCODED_FIELDS, vectors, width, SEQUENCE_LENGTH, NUMERIC_FIELDS)
+    output = output or scratch_folder(spark, "padded-audiences")
+    stored = stage_table(padded.select("user_id", "length", "mask", "matrix"), output)
+
+    kept = stored.select("user_id", "length", F.expr("posexplode(slice(matrix, 1, length)) AS (position, numbers)"))
+    blocks = ", ".join(f"'{name}', slice(numbers, {at * width + 1}, {width})" for at, name in enumerate(ENCODED_FIELDS))
+    raw = f"slice(numbers, -{len(NUMERIC_FIELDS)}, {len(NUMERIC_FIELDS)}) AS raw"
+    by_field = kept.selectExpr("*", raw, f"stack({len(ENCODED_FIELDS)}, {blocks}) AS (field, audience)")
+    values = *unpack("audience", INDICATORS), *unpack("raw", NUMERIC_FIELDS)
+    return by_field.select("user_id", "position", "field", "length", *values)
+
+
 def pooled_clicks(inputs: ClickInputs, vectors: DataFrame, width: int) -> DataFrame:
     """Per user and sequence field, the ``mean`` and ``max`` arrays of the leading clicks' token vectors."""
     clicks = leading_clicks(inputs.log_by_user(), inputs.user_ids())

@@ -84,6 +84,17 @@ raw AS (SELECT field, (value::HUGEINT * 10 + fold)::VARCHAR AS token,
 SELECT field, token, {_SCALED} FROM raw WINDOW f AS (PARTITION BY field)
 """
 
+PADDED_AUDIENCE_INPUTS = f"""
+WITH vectors AS ({OOF_TOKEN_VECTORS}), {_BASE},
+kept AS (SELECT *, (row_number() OVER (PARTITION BY user_id {_IN_ORDER}) - 1)::INT AS position,
+                least(count(*) OVER (PARTITION BY user_id), 128)::INT AS length
+         FROM clicks JOIN roster USING (user_id) QUALIFY position < 128)
+SELECT user_id, position, kept.field, length, {", ".join(INDICATORS)},
+       time::DOUBLE AS time, click_times::DOUBLE AS click_times
+FROM ({_long("kept", "user_id, position, length, fold, time, click_times", ENCODED_FIELDS)}) kept
+JOIN vectors ON vectors.field = kept.field AND token = (value::HUGEINT * 10 + fold)::VARCHAR
+"""
+
 TOKEN_VOCABULARY = f"""
 WITH clicks AS ({CLEAN_CLICKS})
 SELECT field, value::VARCHAR AS token, row_number() OVER (ORDER BY field, value) + 1 AS token_id,

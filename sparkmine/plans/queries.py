@@ -4,6 +4,7 @@ from sparkmine.plans import (
     audiences,
     churn,
     churn_risk,
+    churn_selection,
     classifiers,
     click_features,
     clicks,
@@ -32,6 +33,7 @@ QUERIES = {
         click_features.oof_token_vectors,
         click_features.token_vocabulary,
         click_features.padded_model_inputs,
+        click_features.padded_audience_inputs,
         click_features.pooled_sequence_vectors,
         click_features.embedding_text_exchange,
         click_features.sequence_embeddings,
@@ -53,6 +55,7 @@ QUERIES = {
         audiences.frequent_interests_by_gender,
         churn.churn_categorical_inputs,
         churn_risk.churn_risk_scoring,
+        churn_selection.churn_model_selection,
         training_logs.loss_curve_comparison,
         training_logs.running_batch_metrics,
         training_logs.best_checkpoints,
@@ -73,6 +76,7 @@ QUERIES = {
         dendrograms.dendrogram_cut,
         dendrograms.dendrogram_from_distances,
         dendrograms.whole_table_dendrogram,
+        dendrograms.metric_tree_clusters,
         dendrograms.single_linkage_tree,
         dendrograms.approx_ward_clusters,
         classifiers.relu_network_training,
