@@ -4,68 +4,58 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.documents import store, texts
-from sparkmine.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from sparkmine.llm.robust_covariance import RobustCovariance
 from sparkmine.llm.text_statistics import text_statistics
 from sparkmine.operators.joins import lookup_join
-from sparkmine.operators.ordering import dedup_first
-from sparkmine.runtime import release
 
 _PEERS = ("lang", "source")
-# Each feature, and the smallest deviation in it that matters. The arcsine of the root evens out the noise
-# of a share. Length is no feature, since a document is not bad for being long.
-FEATURES = {
-    "ln(word_chars / n_words)": 0.1,
-    "asin(sqrt(n_symbols / word_chars))": 0.05,
-    "asin(sqrt(n_capitals / word_chars))": 0.1,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.25,
-    "asin(sqrt(n_repeat_words / n_words))": 0.25,
-}
-
-
-def _peer_groups() -> Column:
-    """The names of a row's groups, narrowest first: its language and source, its language, everything."""
-    return F.array(F.to_json(F.array(*_PEERS)), F.to_json(F.array(_PEERS[0])), F.lit("[]"))
+# Log rates that vary among ordinary texts too. A count that is nearly always zero, such as that of repeated
+# lines, has no robust spread; repeats show in the variety of words instead, and symbols among the non-letters.
+FEATURES = (
+    "ln(word_chars / n_words)",
+    "ln((n_non_letters + 1) / (n_words + 1))",
+    "ln((n_capitals + 1) / (n_words + 1))",
+    "ln(n_distinct_words + 1) / ln(n_words + 1)",
+    "ln(n_words / n_lines)",
+)
 
 
 def quality_verdicts(
     documents: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    confidence: float = 0.999,
+    max_false_rejections: float = 0.04,
     support: float = 0.75,
-    min_peers: int = 50,
+    prior_texts: float = 50,
 ) -> DataFrame:
     """Judge every row of ``documents``, which also needs ``lang`` and ``source``.
 
     A row is ``base_failed`` if it has fewer than ``min_words`` words, or over ``max_repeat_percent`` of them
-    in repeated windows. The others get the ``distance`` of their ``FEATURES`` from a minimum covariance
-    determinant estimate of their peers, and are ``kept`` within the ``confidence`` quantile of such distances.
+    in repeated windows. The others get the Mahalanobis ``distance`` of their ``FEATURES`` from a minimum covariance
+    determinant estimate of their language and source. That leans on the estimate of the whole language as on
+    ``prior_texts`` more texts, and the language's on that of all texts.
+
+    Text statistics have far heavier tails than a normal distribution, so the distance up to which a row is ``kept``
+    comes from Chebyshev's inequality: whatever their distribution, at most the share ``max_false_rejections`` of
+    texts with the estimated mean and covariance lie beyond it.
 
     Returns ``doc_id``, ``text_hash``, ``lang``, ``source``, the counts of ``text_statistics`` and those three.
 
-    A source with fewer than ``min_peers`` such texts in a language is held against the whole language, and
-    so small a language against all texts. If even those are too few, ``distance`` is null and the row is
-    kept. A null language or source is a value like any other. Null and empty texts fail the base rules.
-    Copies of a text count once in an estimate, so that mass copying cannot make junk the norm.
+    A null language or source is a value like any other. Null and empty texts fail the base rules, and a text of
+    any length is measured whole. Copies of a text count once in an estimate, so that mass copying cannot make
+    junk the norm. Other columns have no effect, and an empty table gives an empty result.
     """
-    estimator = RobustCovariance(tuple(FEATURES.values()), support)
+    estimator = RobustCovariance(len(FEATURES), len(_PEERS), support, prior_texts)
     counted = store(text_statistics(texts(documents, *(documents[name].cast("string") for name in _PEERS))))
     failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-    rows = counted.withColumn("base_failed", F.expr(failed))
+    rows = counted.withColumns({"base_failed": F.expr(failed), "group": F.array(*_PEERS)})
     rows = rows.withColumn("features", F.expr(f"IF(base_failed, NULL, array({', '.join(FEATURES)}))"))
 
-    points = rows.where("NOT base_failed").select("text_hash", "features", F.explode(_peer_groups()).alias("group"))
-    points = store(points.distinct().drop("text_hash"))
-    estimates = estimator.fit(points, min_peers)
-    choices = counted.select(*_PEERS).distinct().select(*_PEERS, F.posexplode(_peer_groups()).alias("breadth", "group"))
-    chosen = store(dedup_first(choices.join(estimates, "group"), _PEERS, ["breadth"]))
-    release(points, estimates)
-
-    limit = math.sqrt(chi_square_quantile(confidence, len(FEATURES)))
-    judged = lookup_join(rows, chosen, _PEERS).withColumn("distance", F.sqrt(estimator.squared_distance()))
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
+    estimates = estimator.fit(rows.where("NOT base_failed").select("group", "features", "text_hash"))
+    judged = lookup_join(rows, estimates, "group").withColumn("distance", F.sqrt(estimator.squared_distance()))
+    kept = ~F.col("base_failed") & (F.col("distance") <= math.sqrt(len(FEATURES) / max_false_rejections))
     return judged.select(*counted.columns, "base_failed", "distance", kept.alias("kept"))

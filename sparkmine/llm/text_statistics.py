@@ -55,9 +55,9 @@ def text_statistics(rows: DataFrame) -> DataFrame:
     """Replace ``text``, which must not be null, by its counts.
 
     Words stand between ASCII white space, and lines are the parts between line feeds that have a word.
-    ``word_chars`` are the code points in words, ``n_symbols`` those of ``#*$%&|<>`` and ``n_capitals`` the
-    upper-case letters. ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in a window of three
-    words that occurs twice or more, the first time included.
+    ``word_chars`` are the code points in words, ``n_non_letters`` those that are no letters, ``n_symbols`` those of
+    ``#*$%&|<>`` and ``n_capitals`` the upper-case letters. ``n_dup_lines`` equal an earlier line.
+    ``n_repeat_words`` lie in a window of three words that occurs twice or more, the first time included.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = {
@@ -66,7 +66,9 @@ def text_statistics(rows: DataFrame) -> DataFrame:
     }
     counts = {
         "n_words": F.size(words),
+        "n_distinct_words": F.size(F.array_distinct(words)),
         "word_chars": F.length(F.concat_ws("", words)),
+        "n_non_letters": F.length(F.regexp_replace(text, rf"[\p{{L}}{_BLANKS}\p{{M}}]+", "")),
         "n_symbols": _characters(text, _SYMBOLS),
         "n_capitals": _characters(text, r"\p{Lu}+"),
         "n_lines": F.size(lines),

@@ -1,14 +1,18 @@
+import math
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
+from sparkmine.llm import robust_covariance
 from sparkmine.llm.quality_rules import quality_verdicts
 from sparkmine.llm.queries import load_table, quality_outliers
-from sparkmine.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from sparkmine.llm.robust_covariance import RobustCovariance, chi_square_quantile, consistency_factor
 from tests.llm.corpus import COLUMNS, documents_of, odd_documents, prose, split_words
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, rows_of
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
@@ -22,16 +26,77 @@ def counted(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def features(text):
+    words, lines = split_words(text), [line for line in text.split("\n") if split_words(line)]
+    joined, n = "".join(words), len(words)
+    rates = [(len(regex.findall(kind, joined)) + 1) / (n + 1) for kind in (r"[^\p{L}\p{M}]", r"\p{Lu}")]
+    variety = math.log(len(set(words)) + 1, n + 1)
+    return np.array([*np.log([len(joined) / n, *rates]), variety, math.log(n / len(lines))])
+
+
+def squared_distances(points, estimate):
+    mean, covariance = estimate
+    inverse = np.linalg.inv(covariance + robust_covariance.RIDGE * np.eye(len(mean)))
+    return np.einsum("ij,jk,ik->i", points - mean, inverse, points - mean)
+
+
+def moments(points, weights, share):
+    mean = weights @ points / (weights.sum() or 1)
+    scatter = (points - mean).T * weights @ (points - mean) / (weights.sum() or 1)
+    return mean, scatter * consistency_factor(share, len(mean))
+
+
+def around_medians(points):
+    grid = robust_covariance.QUARTILE_GRID
+    low, median, high = np.quantile(np.rint(points * grid), [0.25, 0.5, 0.75], axis=0) / grid
+    return median, np.diag((np.maximum(high - low, 1 / grid) / robust_covariance.NORMAL_QUARTILE_RANGE) ** 2)
+
+
+def concentrated(points, estimate, before=math.inf):
+    """The log determinant and the points' weights at which concentration steps come to rest."""
+    rings = np.floor(np.log(squared_distances(points, estimate) + 1e-9) * robust_covariance.RINGS_PER_E)
+    nearer, alike = (rings[:, None] > rings).sum(axis=1), (rings[:, None] == rings).sum(axis=1)
+    weights = np.clip((0.75 * len(points) - nearer) / alike, 0, 1)
+    estimate = moments(points, weights, 0.75)
+    log_det = np.linalg.slogdet(estimate[1] + robust_covariance.RIDGE * np.eye(points.shape[1]))[1]
+    return (log_det, weights) if before - log_det < 0.02 else concentrated(points, estimate, log_det)
+
+
+def blended(points, weights, share, parent):
+    (mean, covariance), own = moments(points, weights, share), weights.sum() / (weights.sum() + 50)
+    gap = np.outer(mean - parent[0], mean - parent[0])
+    return own * mean + (1 - own) * parent[0], own * covariance + (1 - own) * (parent[1] + own * gap)
+
+
+def plain_distances(rows, parents=None, depth=0):
+    """``(doc_id, distance)`` of rows ``(doc_id, text, lang, source)``, by estimating one group after the other."""
+    points = np.array([features(text) for text in {row[1] for row in rows}])
+    raw_parent, parent = parents or [around_medians(points)] * 2
+    starts = (points.mean(axis=0), np.cov(points.T, bias=True)), around_medians(points)
+    _, support = min((concentrated(points, start) for start in starts), key=lambda end: end[0])
+    raw = blended(points, support, 0.75, raw_parent)
+    final = blended(points, 1.0 * (squared_distances(points, raw) <= chi_square_quantile(0.975, 5)), 0.975, parent)
+    if depth == 2:
+        return [(row[0], math.sqrt(squared_distances(features(row[1])[None], final)[0])) for row in rows]
+    groups = ([row for row in rows if row[2 + depth] == name] for name in {row[2 + depth] for row in rows})
+    return [found for group in groups for found in plain_distances(group, (raw, final), depth + 1)]
+
+
+@pytest.fixture(scope="module")
+def sample_verdicts(spark, sample_folder):
+    return quality_outliers(spark, sample_folder).where("NOT base_failed")
+
+
 def test_counts_are_exact_and_a_text_is_judged_among_its_own_source(cluttered):
     def table(seed):
         return prose(100, seed).replace(" ", " | ")
 
     # Texts full of bars, made up for the test: the norm of one source, and a flood of copies in another.
     tables = [(1000 + seed, table(seed), "en", "tables") for seed in range(30)]
-    flood = documents_of([table("copied")] * 40, first_id=2000)
+    flood = documents_of([table("copied")] * 400, first_id=2000)
     edges = documents_of(["a b c a b c d", "x\n\nx\n \n \nx \nx", "A b c a b c", "b b b b"], first_id=3000)
-    rows = odd_documents() + tables + flood + edges
-    verdicts = quality_verdicts(cluttered(rows), min_peers=20)
+    rows = odd_documents() + tables + flood + edges + documents_of([prose(n, n) for n in range(99, 299)], 4000)
+    verdicts = quality_verdicts(cluttered(rows))
 
     expected = [(doc_id, *counted(text)) for doc_id, text, *_ in rows]
     assert_rows(verdicts.select("doc_id", *COUNTS, "base_failed"), expected)
@@ -41,30 +106,54 @@ def test_counts_are_exact_and_a_text_is_judged_among_its_own_source(cluttered):
     assert not re.search("Python|Pandas|Arrow", plan_of(verdicts))
 
 
+def test_distances_and_verdicts_are_those_of_a_plain_version(spark, sample_folder, sample_verdicts):
+    rows = rows_of(load_table(spark, sample_folder, "documents"), "doc_id", "text", "lang", "source")
+    distances = plain_distances([row for row in rows if not counted(row[1])[-1]])
+    expected = [(doc_id, distance, distance**2 <= 5 / 0.04) for doc_id, distance in distances]
+    assert_rows(sample_verdicts.select("doc_id", "distance", "kept"), expected, 1e-6)
+    assert np.median([distance for _, distance in distances]) ** 2 == pytest.approx(chi_square_quantile(0.5, 5), 0.25)
+
+
+def test_labelled_junk_goes_and_clean_documents_stay(spark, sample_folder, sample_verdicts):
+    labelled = sample_verdicts.join(load_table(spark, sample_folder, "labels"), "doc_id")
+    kept = labelled.toPandas().groupby("quality").kept.mean()
+    assert kept[1] > 0.99 and kept[0] < 0.05
+
+
+def test_a_text_goes_for_its_repeats_or_for_how_two_ordinary_rates_go_together(frame):
+    def sentences(seed, capital_every, stop_every):
+        draw = random.Random(seed)
+        words = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 9))) for _ in range(draw.randint(600, 900))]
+        words = [word.title() if at % capital_every == 0 else word for at, word in enumerate(words)]
+        words = [word + "." * (at % stop_every == 0) for at, word in enumerate(words)]
+        return "".join(word + " \n"[draw.random() < 0.04] for word in words)
+
+    # Made up for the test: texts with a stop per capital, one with many capitals but few stops, and one with repeats.
+    ordinary = [sentences(seed, 4 + seed % 17, 4 + seed % 17) for seed in range(1500)]
+    lines = sentences("lines", 9, 9).split("\n")
+    odd = [sentences("odd", 5, 18), "\n".join(lines + [max(lines, key=len)] * 4)]
+    verdicts = quality_verdicts(frame(COLUMNS, documents_of(odd + ordinary)), prior_texts=5)
+    assert rows_of(verdicts.where("NOT kept"), "doc_id", "base_failed") == [(0, False), (1, False)]
+
+
 def test_the_estimate_ignores_a_cluster_of_outliers_that_would_mask_itself(frame):
     rng, covariance = np.random.default_rng(1), np.array([[1.0, 0.8], [0.8, 1.0]])
     points = np.vstack([rng.multivariate_normal([3, -2], covariance, 1600), rng.normal([7, -6], 0.2, (400, 2))])
-    rows = [("mixed", point) for point in points.tolist()] + [("equal", [1.0, 1.0])] * 9 + [("few", [0.0, 0.0])]
-    table, estimator = frame("group string, features array<double>", rows), RobustCovariance((0.01, 0.01))
-    fitted = table.join(estimator.fit(table, min_points=5), "group").withColumn("squared", estimator.squared_distance())
-    groups = dict(list(fitted.toPandas().groupby("group")))
+    rows = [(["mixed"], point) for point in points.tolist()] + [(["alone"], [7.0, -6.0])]
+    table, estimator = frame("group array<string>, features array<double>", rows), RobustCovariance(2, 1)
+    fitted = table.join(estimator.fit(table), "group").withColumn("squared", estimator.squared_distance()).toPandas()
+    groups = dict(list(fitted.groupby(fitted.group.str[0])))
 
-    assert set(groups) == {"mixed", "equal"} and groups["equal"].squared.max() < 1e-6
     mixed = groups["mixed"]
     centred = np.stack(mixed.features) - [3, -2]
     assert (mixed.mean_0.iloc[0], mixed.mean_1.iloc[0]) == pytest.approx((3, -2), abs=0.1)
     ratios = mixed.squared / np.einsum("ij,jk,ik->i", centred, np.linalg.inv(covariance), centred)
-    assert 0.5 < ratios.median() < 1.1
+    assert 0.8 < ratios.median() < 1.1
     assert (mixed.squared > chi_square_quantile(0.999, 2)).sum() == pytest.approx(400, abs=3)
-
-
-def test_labelled_junk_goes_and_clean_documents_stay(spark, sample_folder):
-    labelled = quality_outliers(spark, sample_folder).join(load_table(spark, sample_folder, "labels"), "doc_id")
-    kept = labelled.where("NOT base_failed").toPandas().groupby("quality").kept.mean()
-    assert kept[1] > 0.99 and kept[0] < 0.05
+    assert groups["alone"].squared.iloc[0] > 100, "a group of one point is held against its parent"
 
 
 def test_an_empty_table_has_no_verdicts_and_a_lone_document_stays(frame):
     assert quality_verdicts(frame(COLUMNS, [])).isEmpty()
     alone = quality_verdicts(frame(COLUMNS, documents_of([prose(60, 0)])))
-    assert_rows(alone.select("distance", "kept"), [(None, True)])
+    assert rows_of(alone, "kept") == [(True,)]
