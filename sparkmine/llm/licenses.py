@@ -45,7 +45,7 @@ def _spelled_shingles(words: Column) -> Column:
 
 
 def _windows(text: str, size: int, stride: int) -> Column:
-    """A row every ``stride`` shingles: its ``start``, and the ``words`` and hashes (``window``) of ``size`` shingles."""
+    """A row every ``stride`` shingles: its ``start``, and the ``words`` and ``window`` of hashes of ``size``."""
 
     def cut(words: Column, hashes: Column) -> Column:
         def window(start: Column) -> Column:
@@ -102,7 +102,7 @@ class Banding:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], extended: Mapping) -> DataFrame:
-    """Each ``template``'s ``wording``, ``license``, the license that this ``extends``, and its distinct ``shingles``."""
+    """Each ``template``'s ``wording``, ``license``, the one that this ``extends``, and its distinct ``shingles``."""
     columns = {
         "license": [name for name, _ in templates],
         "wording": [wording for _, wording in templates],
@@ -134,8 +134,9 @@ def _matches(shared: DataFrame, min_containment: float) -> DataFrame:
     own = Window.partitionBy(*IDENTITY, "template").orderBy("scaled").rangeBetween(0, 1)
     # In these units, every template's stretch ends between its last shingle and the next.
     scaled = shared.withColumn("scaled", F.col("position") / (F.floor(F.col("length") / min_containment + 1e-9) - 0.5))
-    found = {"containment": F.size(F.collect_set("shingle").over(own)) / F.col("size"), "end": F.max("position").over(own)}
-    return scaled.withColumns(found).where(F.col("containment") >= min_containment)
+    containment = F.size(F.collect_set("shingle").over(own)) / F.col("size")
+    stretches = scaled.withColumns({"containment": containment, "end": F.max("position").over(own)})
+    return stretches.where(F.col("containment") >= min_containment)
 
 
 def _most_specific(matches: DataFrame) -> DataFrame:
@@ -145,7 +146,8 @@ def _most_specific(matches: DataFrame) -> DataFrame:
     match = F.expr("struct(containment, size, -template AS earlier, -position AS first, license) AS match")
     standing = matches.withColumn("extended", extended).where("NOT extended")
     covered = standing.select(*IDENTITY, match, F.expr("explode(sequence(position, end)) AS place"))
-    contested = covered.withColumn("wins", F.col("match") == F.max("match").over(Window.partitionBy(*IDENTITY, "place")))
+    best = F.max("match").over(Window.partitionBy(*IDENTITY, "place"))
+    contested = covered.withColumn("wins", F.col("match") == best)
     return contested.groupBy(*IDENTITY, "match").agg(F.bool_and("wins").alias("wins")).where("wins")
 
 

@@ -181,7 +181,7 @@ def _turn_digest() -> Column:
 
 def _strands(turns: DataFrame, members: DataFrame | None) -> DataFrame:
     """Each conversation as a strand, whose one load is the conversation itself."""
-    steps = turns.select("conv_id", F.struct("turn", "role", "turn_digest", F.length("text").alias("size")).alias("step"))
+    steps = turns.selectExpr("conv_id", "struct(turn, role, turn_digest, length(text) AS size) AS step")
     if members is not None:
         steps = union_all([steps, members.select(members["conv_id"].cast("bigint"))])
     paths = steps.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.expr("sort_array(collect_list(step)) AS steps"))

@@ -21,7 +21,8 @@ def turns_of(conv_id, texts):
 def odd_turns():
     """Bushy conversations, a flood of copies, two very long ones, and nulls, ties and repeats."""
     draw = random.Random(3)
-    bushy = {key: draw.choices(["hi", "héllo 😀", "", "ok then"], [6, 2, 1, 1], k=draw.randint(1, 6)) for key in range(150)}
+    texts = ["hi", "héllo 😀", "", "ok then"]
+    bushy = {key: draw.choices(texts, [6, 2, 1, 1], k=draw.randint(1, 6)) for key in range(150)}
     copies = {key: ["hi", "same"] for key in range(-30_000, 0, 500)}
     long = {901: ["hi"] * 300, 902: ["hi"] * 200 + ["x" * 200_000] + ["hi"] * 50}
     return [
