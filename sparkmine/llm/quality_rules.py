@@ -13,14 +13,27 @@ from sparkmine.llm.text_statistics import text_statistics
 from sparkmine.operators.joins import lookup_join
 
 _PEERS = ("lang", "source")
-# Log rates that vary among ordinary texts too. A count that is nearly always zero, such as that of repeated
+# Rates below about one in a hundred words all count as low, so that a count of zero says nothing about length.
+_LOW_RATE = 0.01
+
+
+def _log_rate(count: str, shift: int) -> str:
+    """SQL for the logarithm of a count per word.
+
+    Sixteen bits of the text's hash spread the count between itself and the next whole number. Otherwise most of a
+    source's texts could agree in it exactly, and any other text would be infinitely far from them.
+    """
+    return f"ln(({count} + (shiftright(text_hash, {shift}) & 65535) / 65536) / n_words + {_LOW_RATE}D)"
+
+
+# Statistics that vary among ordinary texts too. A count that is nearly always zero, such as that of repeated
 # lines, has no robust spread; repeats show in the variety of words instead, and symbols among the non-letters.
 FEATURES = (
     "ln(word_chars / n_words)",
-    "ln((n_non_letters + 1) / (n_words + 1))",
-    "ln((n_capitals + 1) / (n_words + 1))",
     "ln(n_distinct_words + 1) / ln(n_words + 1)",
-    "ln(n_words / n_lines)",
+    _log_rate("n_non_letters", 0),
+    _log_rate("n_capitals", 16),
+    _log_rate("n_lines", 32),
 )
 
 
