@@ -31,7 +31,7 @@ from sparkmine.llm.bit_packing import BLOCK_IDS, PackedIds, bits_for, write_pack
 from sparkmine.llm.documents import texts
 from sparkmine.llm.words import Splitter, encode_chunks, space_led_chunks, word_blocks
 from sparkmine.runtime import small_frame
-from sparkmine.sources.filesystem import arrow_location
+from sparkmine.sources.filesystem import arrow_location, qualified
 
 MANIFEST = "manifest.json"
 MAX_TOKENIZER_BYTES = 64 << 20
@@ -126,6 +126,7 @@ def write_token_files(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     bits = bits_for(max(end_id, *tokenizer.get_vocab().values()) + 1)
+    path = qualified(documents.sparkSession, path)
     system, root = arrow_location(path)
     if system.get_file_info(f"{root}/{MANIFEST}").is_file:
         raise FileExistsError(f"{path} already holds token files")
