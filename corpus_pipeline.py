@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given, extra ones included. An empty table stays empty.
+All but the last return the columns that they were given, extra ones included. Texts of any length are
+processed whole, and an empty table stays empty.
 
 Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``, with ``TOKENIZER_DIR`` set.
 """
@@ -9,12 +10,13 @@ Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``, with ``TOKENIZER_DI
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm.decontamination import benchmark_overlap
-from sparkmine.llm.documents import drop_documents, keep_one_row_each, store
+from sparkmine.llm.documents import drop_documents, keep_one_row_each, store_result
 from sparkmine.llm.quality_rules import quality_verdicts
 from sparkmine.llm.queries import PIECE_MODEL, load_table, tokenizer_path
 from sparkmine.llm.sentence_pieces import encode_pieces
@@ -37,13 +39,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are one group, and a null id stays only if its group has no other.
     """
-    return keep_one_row_each(docs, simhash_groups(docs).where("representative"))
+    return keep_one_row_each(docs, simhash_groups(docs), "representative")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that occur before, update ``n_chars``, and drop the documents that this leaves blank.
 
-    Rows that lose nothing, such as those with null or empty texts, stay exactly as they are.
+    Rows that lose nothing, such as those with null or empty texts, stay exactly as they are. Rows that tie for
+    the smallest id with a passage, such as repeated rows, all keep it.
     """
     cut, text = F.col("removed_bytes") > 0, F.col("document.text")
     rows = remove_repeated_passages(docs).where(~cut | text.rlike(r"\S"))
@@ -54,14 +57,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of the folder's ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold a window of the folder's ``benchmark``.
+
+    Null and empty texts stay. Every row is judged by its own text, so repeated rows go or stay together.
+    """
     return drop_documents(docs, benchmark_overlap(docs, load_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, SentencePiece ``token_ids``, the ``text`` that they decode to, and ``n_tokens``, for each row.
 
-    A null text is encoded as an empty one.
+    A null text is encoded as an empty one. Repeated rows and rows that share an id are each encoded.
     """
     encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL), decode=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
@@ -80,7 +86,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet in place of the one before."""
     docs = load_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        before, docs = docs, store(stage(spark, docs, sf_dir))
+        before, docs = docs, store_result(spark, partial(stage, spark, docs, sf_dir))
         release(before)
     return docs
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators.ordering import dedup_first
-from sparkmine.runtime import materialize, sql_setting
+from sparkmine.runtime import materialize, materialize_result, sql_setting
 
 IDENTITY = ("doc_id", "text_hash")
 # A key has at most 41 bytes, so this bounds a broadcast of them at some 50 MB.
 MAX_BROADCAST_KEYS = 500_000
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text(column: Column) -> Column:
@@ -38,34 +41,45 @@ def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     return rows.withColumn("document_key", document_key()).join(keyed, "document_key", "left").drop("document_key")
 
 
-def drop_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``documents`` but for those that rows of an operator's result name.
-
-    Up to ``MAX_BROADCAST_KEYS`` are sent to the texts. Beyond that, both sides are shuffled.
-    """
-    keys = store(unwanted.select(document_key().alias("key")).distinct())
+def _matching(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Up to ``MAX_BROADCAST_KEYS`` are sent to the texts. Beyond that, both sides are shuffled."""
     if keys.count() <= MAX_BROADCAST_KEYS:
         keys = F.broadcast(keys)
-    return documents.join(keys, F.concat_ws(":", *_identity(documents)) == keys["key"], "left_anti")
+    return documents.join(keys, F.concat_ws(":", *_identity(documents)) == keys["key"], how)
 
 
-def keep_one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each id and text that rows of an operator's result name.
+def drop_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``documents`` but for those that rows of an operator's result name."""
+    return _matching(documents, store(unwanted.select(document_key().alias("key")).distinct()), "left_anti")
 
-    Among rows that agree in both, a hash of the other columns picks the same one in every run.
+
+def keep_one_row_each(documents: DataFrame, verdicts: DataFrame, wanted: str) -> DataFrame:
+    """One row of ``documents`` for each id and text that is ``wanted`` in ``verdicts``, which has a row per row.
+
+    Only the rows that agree with another in both are regrouped. A hash of their other columns picks the
+    same one in every run.
     """
-    keys = store(wanted.select(document_key().alias("key")).distinct())
+    tallies = F.bool_or(wanted).alias("wanted"), F.count("*").alias("rows")
+    exceptions = store(verdicts.groupBy(document_key().alias("key")).agg(*tallies).where("NOT wanted OR rows > 1"))
+    single = _matching(documents, exceptions.select("key"), "left_anti")
+    if exceptions.where("wanted").isEmpty():
+        return single
     others = F.struct(*(documents[f"`{name.replace('`', '``')}`"] for name in documents.columns if name != "text"))
-    rows = documents.select(
+    repeated = _matching(documents, exceptions.where("wanted").select("key"), "left_semi").select(
         F.concat_ws(":", *_identity(documents)).alias("key"),
         F.xxhash64(others.cast("string")).alias("tie"),
         F.struct("*").alias("row"),
     )
-    # In this order each task drops its own repeats before the one shuffle, which the join then reuses.
-    return dedup_first(rows, ["key"], ["tie"]).join(keys, "key").select("row.*")
+    return single.union(dedup_first(repeated, ["key"], ["tie"]).select("row.*"))
 
 
 def store(frame: DataFrame) -> DataFrame:
     """Write a step to shared storage, and free the shuffle files behind it, which the table supersedes."""
-    with sql_setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with sql_setting(frame.sparkSession, _FREE_SHUFFLES, "true"):
         return materialize(frame)
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``compute`` returns, and remove the tables that it stored on the way."""
+    with sql_setting(spark, _FREE_SHUFFLES, "true"):
+        return materialize_result(spark, compute)

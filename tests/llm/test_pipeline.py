@@ -1,10 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from sparkmine.runtime import materialize
+from sparkmine.llm.queries import PIECE_MODEL, tokenizer_path
+from sparkmine.runtime import materialize, shared_root
+from sparkmine.sources.filesystem import glob
 from tests.llm.corpus import COLUMNS, documents_of, odd_documents, prose
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 # A benchmark question, made up for the test.
 QUESTION = prose(15, "question")
@@ -47,6 +50,15 @@ def test_a_filtering_stage_keeps_clean_rows_and_all_columns(spark, cluttered, fo
     assert kept.where("doc_id = 7").count() == (1 if stage is corpus_pipeline.drop_near_duplicates else 2)
 
 
+def test_the_last_stage_encodes_every_odd_row(spark, cluttered, folder):
+    library, rows = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL)), odd_documents()
+    encoded = corpus_pipeline.encode_documents(spark, cluttered(rows), folder)
+    expected = [(doc_id, library.encode(text or "")) for doc_id, text, *_ in rows]
+    assert_rows(encoded.select("doc_id", "token_ids"), expected)
+
+
 def test_an_empty_table_passes_all_stages(spark, frame, folder):
     frame(COLUMNS, []).write.parquet(f"{folder}/documents.parquet")
+    before = glob(spark, shared_root(spark), "*")
     assert corpus_pipeline.run(spark, folder).isEmpty()
+    assert len(glob(spark, shared_root(spark), "*")) == len(before) + 1, "only the last stage's result is left"
