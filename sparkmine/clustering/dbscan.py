@@ -3,7 +3,7 @@
 The diagonal of a cell is ``eps``, so the points of a cell are all neighbours. A cell with
 ``min_points`` points is therefore core without a single comparison, and clusters are connected
 components of cells. Only the points of sparser cells list their neighbours, which keeps the
-number of pairs linear in the points however dense a spot is.
+number of pairs linear in the points however dense a spot is. Longer vectors go to ``vector_density``.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.clustering.vector_density import NOISE, density_clusters
 from sparkmine.functions.numbers import TIE_TOLERANCE
 from sparkmine.operators.graphs import connected_components
 from sparkmine.operators.joins import lookup_join, tiled_join
 from sparkmine.operators.ordering import with_position
-from sparkmine.operators.pairs import MAX_GRID_AXES, grid_cells, suffixed, to_nearby_cells
+from sparkmine.operators.pairs import fits_grid, grid_cells, suffixed, to_nearby_cells
 from sparkmine.runtime import materialize
 
-NOISE = 0
 _CELL_REACH = 2
 _REGION_CELLS = 256
 
@@ -129,15 +129,19 @@ def _attach_borders(others: DataFrame, clustered: DataFrame, neighbours: DataFra
     return others.join(lowest, "id", "left").fillna(NOISE, ["cluster"])
 
 
-def dbscan(rows: DataFrame, id_column: str, coordinates: Sequence[str], eps: float, min_points: int) -> DataFrame:
+def dbscan(rows: DataFrame, id_column: str, coordinates: str | Sequence[str], eps: float, min_points: int) -> DataFrame:
     """Each point's id and coordinates, whether it is ``core``, and its ``cluster``.
 
     A point is core if ``min_points`` points, itself included, lie within ``eps``. Clusters are
     numbered from 1 by their smallest core id. Any other point joins the lowest-numbered cluster
-    with a core point in reach, or else is noise, cluster 0.
+    with a core point in reach, or else is noise, cluster 0. Ids must be unique, and ``coordinates``
+    is a list of any number of columns, or one array column.
     """
-    if not 1 <= len(coordinates) <= MAX_GRID_AXES:
-        raise ValueError(f"DBSCAN takes 1 to {MAX_GRID_AXES} coordinates, not {len(coordinates)}")
+    if not coordinates:
+        raise ValueError("DBSCAN needs at least one coordinate")
+    if not fits_grid(coordinates):
+        points = rows.select(id_column, *([coordinates] if isinstance(coordinates, str) else coordinates))
+        return points.join(density_clusters(points, id_column, coordinates, eps, min_points), id_column)
     grid = _Grid(len(coordinates), eps + TIE_TOLERANCE)
     own_names = ["id", *grid.names("p")]
     points = rows.select(id_column, *(F.col(name).cast("double") for name in coordinates)).toDF(*own_names)

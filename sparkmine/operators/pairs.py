@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sparkmine.functions.distances import Metric, Vector, euclidean
 from sparkmine.functions.numbers import TIE_TOLERANCE
 from sparkmine.operators.joins import TILE_ROWS, tiled_join
+from sparkmine.operators.pivots import CELL_ROWS, PivotCells
+from sparkmine.runtime import materialize
 
 MAX_GRID_AXES = 3
 
@@ -66,19 +68,37 @@ def to_nearby_cells(rows: DataFrame, cells: Sequence[str], reach: int) -> DataFr
     return rows
 
 
+def fits_grid(coordinates: str | Sequence[str]) -> bool:
+    """Whether these are so few coordinate columns that a grid cell has few adjacent ones."""
+    return not isinstance(coordinates, str) and len(coordinates) <= MAX_GRID_AXES
+
+
+def _member_pairs(cells: PivotCells, tile_rows: int) -> DataFrame:
+    """Spell the links between distinct vectors out for all the rows that have these vectors."""
+    both_ways = cells.links().selectExpr("stack(2, a, b, b, a) AS (node_a, node_b)", "distance")
+    pairs = both_ways.union(cells.nodes.selectExpr("node", "node", "0D"))
+    members = materialize(cells.members)
+    for end in ("a", "b"):
+        pairs = tiled_join(materialize(pairs), suffixed(members, end), [f"node_{end}"], tile_rows)
+    return pairs.select("id_a", "id_b", "distance")
+
+
 def radius_join(
-    points: DataFrame, id_column: str, coordinates: Sequence[str], radius: float, tile_rows: int = TILE_ROWS
+    points: DataFrame, id_column: str, coordinates: str | Sequence[str], radius: float, tile_rows: int | None = None
 ) -> DataFrame:
     """All ordered pairs of points within ``radius``, each point with itself too.
 
-    Points meet only in adjacent grid cells. With more than three coordinates the grid uses the
-    first three, which is still exact but compares more pairs.
+    Points with up to three coordinate columns meet only in adjacent grid cells. With more, or with an array
+    column, they meet in the cells of a pivot partition; ``PivotCells.links`` gives its pairs without the copies.
     """
+    if not fits_grid(coordinates):
+        partition = PivotCells.of(points, id_column, coordinates, radius, tile_rows or CELL_ROWS)
+        return _member_pairs(partition, tile_rows or TILE_ROWS).toDF(id_column, "neighbour_id", "distance")
     limit = radius + TIE_TOLERANCE
-    cells = grid_cells(coordinates[:MAX_GRID_AXES], limit * 1.001)
+    cells = grid_cells(coordinates, limit * 1.001)
     located = points.select(F.col(id_column).alias("id"), *coordinates).withColumns(cells)
     visitors = to_nearby_cells(suffixed(located, "a", cells), list(cells), 1)
-    pairs = tiled_join(visitors, suffixed(located, "b", cells), list(cells), tile_rows).select(
+    pairs = tiled_join(visitors, suffixed(located, "b", cells), list(cells), tile_rows or TILE_ROWS).select(
         F.col("id_a").alias(id_column),
         F.col("id_b").alias("neighbour_id"),
         euclidean(side(coordinates, "a"), side(coordinates, "b")).alias("distance"),

@@ -71,6 +71,10 @@ QUERIES = {
         specimens.site_sequential_kmeans,
         specimens.site_kmeans_comparison,
         specimens.dbscan_cluster_summary,
+        specimens.measurement_neighbours,
+        specimens.embedding_neighbours,
+        specimens.measurement_density_clusters,
+        specimens.embedding_density_clusters,
         dendrograms.site_dendrograms,
         dendrograms.site_merge_heights,
         dendrograms.dendrogram_cut,

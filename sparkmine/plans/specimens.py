@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkmine.clustering.dbscan import dbscan
 from sparkmine.clustering.kmeans import assign_to_centroids, fit_kmeans, kmeans_per_key
 from sparkmine.clustering.online_kmeans import sequential_kmeans
+from sparkmine.clustering.vector_density import density_clusters
 from sparkmine.functions import distances
 from sparkmine.functions.arrays import assemble, unpack
 from sparkmine.functions.numbers import all_finite
@@ -72,6 +73,16 @@ def radius_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return radius_join(located(spark, folder), "specimen_id", POSITION, RADIUS)
 
 
+def measurement_neighbours(spark: SparkSession, folder: str, radius: float = 0.1) -> DataFrame:
+    """For every specimen, those of any site whose four measurements lie within ``radius`` of its own."""
+    return radius_join(measured(spark, folder), "specimen_id", MEASUREMENTS, radius)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str, radius: float = 1.1) -> DataFrame:
+    """For every embedding, all within ``radius``. For unit vectors the default is a cosine of about 0.4."""
+    return radius_join(read_table(spark, folder, "embeddings"), "vec_id", "embedding", radius)
+
+
 def nearest_centroid(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest of the ten stored centroids for every embedding."""
     centroids = load_tensors(read_table(spark, folder, "model_weights"), {"centroids": (10, 64)})["centroids"]
@@ -147,3 +158,13 @@ def dbscan_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.min("specimen_id").alias("first_id"),
         *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in POSITION for end in ("min", "max")),
     )
+
+
+def measurement_density_clusters(spark: SparkSession, folder: str, eps: float = 0.25, min_points: int = 5) -> DataFrame:
+    """Each specimen's density cluster by its four measurements. Cluster 0 holds the finds that fit no common type."""
+    return density_clusters(measured(spark, folder), "specimen_id", MEASUREMENTS, eps, min_points)
+
+
+def embedding_density_clusters(spark: SparkSession, folder: str, eps: float = 1.1, min_points: int = 3) -> DataFrame:
+    """Each embedding's density cluster, for finding groups without knowing their number. Cluster 0 is noise."""
+    return density_clusters(read_table(spark, folder, "embeddings"), "vec_id", "embedding", eps, min_points)

@@ -28,10 +28,24 @@ FROM points a JOIN points b ON b.x BETWEEN a.x - 3 AND a.x + 3 WHERE distance <=
 """
 
 
-def dbscan_labels(min_points: int) -> str:
+def _near_vectors(id_column: str, vector: str, table: str, radius: float) -> str:
+    return f"""
+    WITH usable AS MATERIALIZED (
+        SELECT {id_column}, {vector}::DOUBLE[] AS v FROM {table}
+        WHERE len(v) > 0 AND len(list_filter(v, lambda value: isfinite(value))) = len(v))
+    SELECT a.{id_column}, b.{id_column} AS neighbour_id,
+           CASE WHEN len(a.v) = len(b.v) THEN list_distance(a.v, b.v) END AS distance
+    FROM usable a, usable b WHERE distance <= {radius} + 1e-9"""
+
+
+MEASUREMENT_NEIGHBOURS = _near_vectors("specimen_id", "[m0, m1, m2, m3]", "specimens", 0.1)
+EMBEDDING_NEIGHBOURS = _near_vectors("vec_id", "embedding", "embeddings", 1.1)
+
+
+def dbscan_labels(min_points: int, neighbours: str = RADIUS_NEIGHBOURS) -> str:
     """A WITH clause that ends in ``labelled``: each point's cluster and whether it is core."""
     return f"""
-    WITH RECURSIVE {_POINTS}, near AS ({RADIUS_NEIGHBOURS}),
+    WITH RECURSIVE {_POINTS}, near(specimen_id, neighbour_id, distance) AS ({neighbours}),
     cores AS (SELECT specimen_id FROM near GROUP BY ALL HAVING count(*) >= {min_points}),
     links AS (SELECT * FROM near WHERE specimen_id IN (FROM cores) AND neighbour_id IN (FROM cores)),
     reached(specimen_id, origin) AS (
@@ -49,6 +63,15 @@ SELECT cluster, count(*) AS size, count(*) FILTER (core) AS core_points, min(spe
 FROM labelled JOIN points USING (specimen_id) GROUP BY cluster
 """
 
+MEASUREMENT_DENSITY_CLUSTERS = f"""
+{dbscan_labels(5, _near_vectors("specimen_id", "[m0, m1, m2, m3]", "specimens", 0.25))}
+SELECT specimen_id, core, cluster FROM labelled
+"""
+
+EMBEDDING_DENSITY_CLUSTERS = f"""{dbscan_labels(3, EMBEDDING_NEIGHBOURS)}
+SELECT specimen_id AS vec_id, core, cluster FROM labelled
+"""
+
 NEAREST_CENTROID = """
 WITH centres AS (SELECT k::INT AS cluster, weights[64 * k + 1 : 64 * k + 64]::DOUBLE[] AS centre
                  FROM model_weights, range(10) numbers(k) WHERE tensor = 'centroids'),
