@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkmine.functions.arrays import to_numpy
 from sparkmine.runtime import materialize, release
@@ -27,9 +28,12 @@ from sparkmine.runtime import materialize, release
 SHARD_BYTES = 64 << 20
 MIN_SHARDS = 4
 MAX_BROADCAST_BYTES = 512 << 20
+# Parameters up to this size travel with the tasks' code, which is quicker than a broadcast of their own.
+MAX_INLINE_BYTES = 900_000
 FAN_IN = 32
 # Small shards share tasks: one per this many bytes, but not fewer than _MIN_TASKS.
 _TASK_BYTES, _MIN_TASKS = 1 << 20, 4
+_PAYLOAD = StructType().add("payload", "binary")
 
 
 @dataclass(frozen=True)
@@ -107,7 +111,7 @@ class Shards:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_as_batch((0, 0, _columns(batch))) for batch in batches if batch.num_rows)
 
-        blocks = rows.mapInArrow(pack, "payload binary").persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = rows.mapInArrow(pack, _PAYLOAD).persist(StorageLevel.MEMORY_AND_DISK)
         return cls(blocks, blocks.rdd.getNumPartitions())
 
     @classmethod
@@ -137,7 +141,7 @@ class Shards:
             placed = {name: placed[name].when(F.col("held_out") == side, values[name]) for name in placed}
             partitions = max(partitions, tasks)
         by_task = rows.withColumns(placed).repartitionById(partitions, "task").drop("task")
-        return cls(by_task.mapInArrow(_pack_shards, "payload binary").persist(StorageLevel.MEMORY_AND_DISK), partitions)
+        return cls(by_task.mapInArrow(_pack_shards, _PAYLOAD).persist(StorageLevel.MEMORY_AND_DISK), partitions)
 
     def update(self, change: Callable[[Block], Mapping[str, np.ndarray]]) -> None:
         """Add or replace the columns that ``change`` gives for each block, and store the new blocks."""
@@ -147,7 +151,7 @@ class Shards:
                 yield _as_batch((dataset, index, {**columns, **change(Block(dataset, index, columns))}))
 
         places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-        table = materialize(self._blocks.mapInArrow(apply, "payload binary").withColumns(places))
+        table = materialize(self._blocks.mapInArrow(apply, _PAYLOAD).withColumns(places))
         self.__exit__()
         as_before = table.repartitionById(self._partitions, "task").sortWithinPartitions("place").select("payload")
         self._blocks, self._tables = as_before.persist(StorageLevel.MEMORY_AND_DISK), [table]
@@ -155,28 +159,30 @@ class Shards:
     def total(self, kernel: Kernel, parameters: object = None) -> Sums:
         """Run ``kernel(block, parameters)`` on every block and add the results up by key.
 
-        ``parameters`` must be plain data and is broadcast after a check of its size. Sums are
+        ``parameters`` must be plain data and is sent to the tasks after a check of its size. Sums are
         combined in a tree, so at most ``FAN_IN`` of them are collected.
         """
         packed = pickle.dumps(parameters, pickle.HIGHEST_PROTOCOL)
         if len(packed) > MAX_BROADCAST_BYTES:
             raise ValueError(f"model state of {len(packed)} bytes exceeds the limit of {MAX_BROADCAST_BYTES}")
-        shared = self._blocks.sparkSession.sparkContext.broadcast(packed)
+        inline = len(packed) <= MAX_INLINE_BYTES
+        shared = packed if inline else self._blocks.sparkSession.sparkContext.broadcast(packed)
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            values = pickle.loads(shared.value)
+            values = pickle.loads(shared if inline else shared.value)
             yield _as_batch(_add_up(kernel(Block(*fields), values) for fields in _payloads(batches)))
 
         def sum_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _as_batch(_add_up(_payloads(batches)))
 
-        sums, partitions = self._blocks.mapInArrow(sum_blocks, "payload binary"), self._partitions
+        sums, partitions = self._blocks.mapInArrow(sum_blocks, _PAYLOAD), self._partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
             tagged = sums.withColumn("source", F.spark_partition_id())
             gathered = tagged.repartitionById(partitions, F.expr(f"int(source div {FAN_IN})"))
-            sums = gathered.sortWithinPartitions("source").mapInArrow(sum_sums, "payload binary")
+            sums = gathered.sortWithinPartitions("source").mapInArrow(sum_sums, _PAYLOAD)
         try:
             return _add_up(_payloads(sums.toArrow().to_batches()))
         finally:
-            shared.destroy()
+            if not inline:
+                shared.destroy()
