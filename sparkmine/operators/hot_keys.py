@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.operators.joins import lookup_join
-from sparkmine.runtime import materialize, small_frame, spread_by
+from sparkmine.runtime import materialize, materialize_bucketed, small_frame, spread_by
 
 HOT_KEY_ROWS = 50_000
 _MAX_LISTED_KEYS = 10_000
@@ -50,6 +50,10 @@ class KeyedRows:
         """Apply a step that adds no rows, such as a projection or a lookup, to both parts."""
         return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
 
+    def stored(self) -> KeyedRows:
+        """Store the ordinary rows in buckets by key, so that no later ``per_key`` shuffles them at all."""
+        return replace(self, ordinary=materialize_bucketed(spread_by(self.ordinary, self.key), self.key))
+
     def per_key(self, compute: Transform, compute_hot: Transform | None = None) -> DataFrame:
         """Apply ``compute``, which treats each key on its own, with one shuffle for all ordinary keys.
 

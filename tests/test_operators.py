@@ -59,6 +59,19 @@ def test_ordinary_keys_are_shuffled_once_and_hot_keys_give_the_same_result(spark
     assert rows_of(KeyedRows.of(rows, "key", limit=10).per_key(compute)) == rows_of(compute(rows))
 
 
+def test_stored_keyed_rows_are_never_shuffled_again_and_keep_their_hot_keys_apart(frame):
+    rows = frame("key int, a int, b int", [(at % 9 if at % 3 else None, at % 4, at) for at in range(60)])
+
+    def compute(part):
+        return part.distinct().groupBy("key").agg(F.count_distinct("a"))
+
+    narrow = KeyedRows.of(rows, "key").stored().transform(lambda part: part.select("key", "a"))
+    assert "Exchange" not in plan_of(narrow.per_key(compute))
+    skewed = KeyedRows.of(rows, "key", limit=10).stored()
+    assert skewed.hot.count() == 20
+    assert_rows(skewed.per_key(compute), rows_of(compute(rows)))
+
+
 def test_features_replace_their_namesakes_and_fill_gaps(frame):
     users = frame("id int, age int, clicks int", [(1, None, 9), (2, 30, 9)])
     attached = joins.attach_features(users, frame("id int, clicks int", [(1, 4)]), ["id"], fill=-1)
