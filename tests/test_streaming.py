@@ -42,6 +42,18 @@ def test_profiles_equal_the_batch_result_despite_a_replayed_batch(spark, odd_fol
     assert_matches_sql(stream.catch_up(), odd_folder, CLICKER_PROFILES)
 
 
+def test_state_stays_off_the_heap_in_a_session_with_the_default_store(spark, configure, odd_folder, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    configure({key: on_heap})
+    source, output = folders(tmp_path)
+    read_table(spark, odd_folder, "click_log").write.mode("append").parquet(source)
+    query = user_profile_stream(source, read_table(spark, odd_folder, "ad_catalog"), output).start(availableNow=True)
+    query.awaitTermination()
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators)
+    assert spark.conf.get(key) == on_heap
+
+
 def test_epoch_losses_ignore_repeats_and_arrival_order(spark, frame, tmp_path):
     source, output = folders(tmp_path)
     # The log lines are made up for the test.
