@@ -7,6 +7,7 @@ import pytest
 
 from sparkmine.clustering.dbscan import dbscan
 from sparkmine.clustering.vector_density import density_clusters
+from sparkmine.operators import pairs as pair_joins
 from sparkmine.operators import pivots
 from sparkmine.operators.pairs import radius_join
 from sparkmine.operators.pivots import PivotCells
@@ -65,6 +66,22 @@ def test_vectors_that_pivots_hardly_part_are_not_copied_more_often_as_they_grow(
     assert rows_of(density_clusters(rows, "id", "vector", 7.5, 4, tile_rows=20)) == expected
 
 
+def test_only_the_links_of_copied_vectors_are_joined_to_their_members(frame, monkeypatch):
+    joined, tiled_join = [], pair_joins.tiled_join
+
+    def counting_join(left, *others):
+        joined.append(left.count())
+        return tiled_join(left, *others)
+
+    monkeypatch.setattr(pair_joins, "tiled_join", counting_join)
+    places = [[step / 100] * 4 for step in range(30)] + [[9.0] * 4, [9.0] * 4, [9.1] * 4]
+    points = {None if number == 3 else f"p{number}": place for number, place in enumerate(places)}
+    found = radius_join(frame("id string, vector array<double>", points.items()), "id", "vector", 1.0).collect()
+    expected = {(a, b): math.dist(u, v) for a, u in points.items() for b, v in points.items() if math.dist(u, v) <= 1}
+    assert len(found) == len(expected) and {(a, b): distance for a, b, distance in found} == pytest.approx(expected)
+    assert max(joined) < 2 * len(points)
+
+
 def test_broken_vectors_are_left_out_and_other_lengths_are_no_neighbours(frame):
     broken = [None, [], [None, 0.0], [math.nan, 0.0], [math.inf, 0.0]]
     rows = frame("node string, cell array<float>", zip("abcdefgh", [[0.0, 0.0], [-0.0, 0.0], [0.0, 0.0, 0.0], *broken]))
