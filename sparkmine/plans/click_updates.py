@@ -46,11 +46,14 @@ def _merge_days(store: UpsertTable, rows: DataFrame, sizes: dict[int, int]) -> N
     arrived = clean_sentinels(rows, CLICK_ORDER).selectExpr(
         *CLICK_KEY, "arrival_day AS first_arrival_day", "arrival_day AS last_arrival_day", "1L AS copies"
     )
-    known = store.read(matching=arrived.select(*CLICK_KEY).distinct())
+    # Only late rows can be known. Once they are stored, Spark sees whether it can match them without a shuffle.
+    late = materialize(store.could_hold(arrived.select(*CLICK_KEY)).distinct())
+    known = store.read(matching=late)
     combined = [F.min("first_arrival_day"), F.max("last_arrival_day"), F.sum("copies")]
     receipt = small_frame(store.spark, sizes.items(), _RECEIPT).coalesce(1)
     write_output(receipt, f"{store.path}/receipts/version={max(sizes)}")
     store.upsert(arrived.unionByName(known).groupBy(*CLICK_KEY).agg(*combined).toDF(*arrived.columns), max(sizes))
+    release(late)
     store.compact(VERSIONS_PER_SNAPSHOT)
 
 
